@@ -1,0 +1,132 @@
+"""The record formats of the staff exports, the job API and the weather API."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from nestmill.functions.access import text_of
+from nestmill.functions.readers import (
+    as_bigint,
+    as_code,
+    as_cut_int,
+    as_date,
+    as_double,
+    as_int,
+    as_json,
+    as_list,
+    as_timestamp,
+)
+from nestmill.operators.records import Field, RecordFormat
+from nestmill.operators.unnest import keep_valid, parse_documents
+from nestmill.sources.inputs import read_for_parsing
+
+CAPTURE = ("captured_at", "captured_by")
+LANDING_ORDER = ("response_id", "pos")
+CAPTURE_ORDER = ("captured_at", *LANDING_ORDER)
+
+PERSON = RecordFormat(
+    text="text_json",
+    fields=(
+        Field("id", text_of),
+        Field("last_name", text_of),
+        Field("first_name", text_of),
+        Field("email", text_of),
+        Field("phone", text_of),
+        Field("gender", as_code(1)),
+        Field("company", text_of),
+        Field("position", as_json),
+    ),
+)
+
+POSTING = RecordFormat(
+    text="response",
+    fields=(
+        Field("id", text_of),
+        Field("url", text_of),
+        Field("position_title", text_of),
+        Field("minimum", as_cut_int),
+        Field("maximum", as_cut_int),
+        Field("rate_interval_code", text_of),
+        Field("start_date", as_date),
+        Field("end_date", as_date),
+        Field("locations", as_list),
+    ),
+)
+
+OBSERVATION = RecordFormat(
+    text="response",
+    list_key="list",
+    fields=(
+        Field("api_id", as_bigint, ("id",)),
+        Field("city_name", text_of, ("name",)),
+        Field("country", text_of, ("sys", "country")),
+        Field("lat", as_double, ("coord", "lat")),
+        Field("lon", as_double, ("coord", "lon")),
+        Field("ts", as_timestamp, ("dt",)),
+        Field("weather", as_list),
+        Field("temperature", as_double, ("main", "temp")),
+        Field("pressure", as_double, ("main", "pressure")),
+        Field("humidity", as_int, ("main", "humidity")),
+        Field("temp_min", as_double, ("main", "temp_min")),
+        Field("temp_max", as_double, ("main", "temp_max")),
+        Field("sea_level", as_double, ("main", "sea_level")),
+        Field("ground_level", as_double, ("main", "grnd_level")),
+        Field("wind_deg", as_double, ("wind", "deg")),
+        Field("wind_speed", as_double, ("wind", "speed")),
+        Field("cloudiness_pct", as_int, ("clouds", "all")),
+    ),
+)
+
+CONDITION_FIELDS = (
+    Field("forecast_id", as_int, ("id",)),
+    Field("icon_id", text_of, ("icon",)),
+    Field("category", text_of, ("main",)),
+    Field("description", text_of),
+)
+
+PERSON_COLUMNS = tuple(field.name for field in PERSON.fields)
+POSTING_COLUMNS = tuple(field.name for field in POSTING.fields)
+
+# A city is told from its namesakes by its coordinates.
+SITE = ("city_name", "lat", "lon")
+MAIN_MEASURES = (
+    "temperature",
+    "pressure",
+    "humidity",
+    "temp_min",
+    "temp_max",
+    "sea_level",
+    "ground_level",
+)
+SKY_MEASURES = ("wind_deg", "wind_speed", "cloudiness_pct")
+MEASURES = MAIN_MEASURES + SKY_MEASURES
+
+
+def people_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the lines of the staff exports."""
+    return read_for_parsing(spark, folder, "people_lines")
+
+
+def job_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the landed pages of the job API."""
+    return read_for_parsing(spark, folder, "job_responses")
+
+
+def weather_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the landed envelopes of the weather API."""
+    return read_for_parsing(spark, folder, "weather_responses")
+
+
+def feed_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the responses of the feeds of undeclared shape."""
+    return read_for_parsing(spark, folder, "api_documents")
+
+
+def feed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the valid feed responses, with the parsed value as ``doc``."""
+    return parse_documents(feed_responses(spark, folder), "response")
+
+
+def valid_feed_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the valid feed responses, for work on their text."""
+    return keep_valid(feed_responses(spark, folder), "response")

@@ -1,0 +1,52 @@
+"""CSV exports that read back without loss."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from nestmill.sources.filesystem import Files
+
+_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "lineSep": "\n",
+    "escape": '"',
+    "dateFormat": "yyyy-MM-dd",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+class CsvExport:
+    """A folder of exports, of which the last finished one is current.
+
+    Each export has a sub-folder of its own, so a reader never meets a half-replaced one. NULL is
+    written as nothing and empty text as a pair of quotes.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._files = spark, Files(spark, folder)
+
+    def write(self, rows: DataFrame) -> str:
+        """Replace the export and give its folder. Sorted rows stay sorted across files by name."""
+        root = self._files.root
+        name = f"{len(self._files.names(f'{root}/*.done')) + 1:06d}-{uuid.uuid4().hex[:8]}"
+        rows.write.options(**_DIALECT).csv(f"{root}/{name}")
+        self._files.publish_text(f"{root}/{name}.done", "")
+        return f"{root}/{name}"
+
+    def current_folder(self) -> str:
+        """Give the folder of the last finished export."""
+        marker = self._files.last_name(f"{self._files.root}/*.done")
+        if marker is None:
+            raise LookupError(f"there is no finished export in {self._files.root}")
+        return f"{self._files.root}/{marker.removesuffix('.done')}"
+
+    def read(self, schema: StructType | str) -> DataFrame:
+        """Read the current export with a declared schema, failing on any row that breaks it."""
+        # With the default null text, which is empty, a quoted empty field would also read as NULL.
+        options = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
+        return self._spark.read.schema(schema).options(**options).csv(self.current_folder())
