@@ -75,7 +75,7 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], value: str, nam
     own = F.col("_slice")
     is_last = F.struct(key, *order) == F.get(ends, own)
     places = F.when(is_last, F.array(own, own + 1)).otherwise(F.array(own))
-    placed = sliced.withColumn("_place", F.explode(places))
+    placed = sliced.withColumn("_place", F.explode(places)).repartitionById(_slice_count(df), "_place")
     window = Window.partitionBy("_place", key).orderBy(*order)
     lagged = placed.withColumn(name, F.lag(value).over(window))
     return lagged.where(F.col("_place") == own).drop("_slice", "_place")

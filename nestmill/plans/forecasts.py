@@ -29,12 +29,15 @@ def conditions_of(observations: DataFrame) -> DataFrame:
 def condition_variants(observations: DataFrame) -> DataFrame:
     """Reduce conditions to their distinct JSON values, with fields, count and first landing place."""
     listed = unnest_elements(observations, F.col("weather"), "condition_pos", "condition")
-    distinct = listed.groupBy(canonical(F.col("condition")).alias("condition_json")).agg(
+    condition = F.col("condition")
+    # The id is read first, since canonical JSON would turn the misfit 500.0 into the integer 500.
+    forecast_id, *wording = flatten(condition, CONDITION_FIELDS)
+    distinct = listed.groupBy(canonical(condition).alias("condition_json"), forecast_id).agg(
         F.min(F.struct(*LANDING_ORDER, "condition_pos")).alias("first_landed"),
         F.count("*").alias("occurrences"),
     )
     parsed = distinct.withColumn("condition", F.parse_json("condition_json"))
-    return parsed.select("*", *flatten(F.col("condition"), CONDITION_FIELDS)).drop("condition")
+    return parsed.select("*", *wording).drop("condition")
 
 
 def forecast_dimension(variants: DataFrame) -> DataFrame:

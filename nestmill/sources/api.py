@@ -114,11 +114,11 @@ def fetch(
             pending = pending.join(landed.read(), "request_url", "anti")
         return capture.stamp(api(pending).withColumn("outcome", outcome))
 
+    failures.drop()
     for wave in range(waves):
         with Load(warehouse) as load:
             # Staged, so that writing two tables does not call the API twice.
             answers = load.stage(lambda wave=wave: call(wave))()
-            record = failures.append if wave else failures.replace
-            record(answers.where(~is_landed), Batch("waves", wave))
+            failures.append(answers.where(~is_landed), Batch("waves", wave))
             landed.append(answers.where(is_landed), Batch("waves", (landed.progress("waves") or 0) + 1))
     return landed.read().unionByName(failures.read())

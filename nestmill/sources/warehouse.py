@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,13 +36,21 @@ class Batch(NamedTuple):
 
 
 @dataclass(frozen=True)
-class _Commit:
-    version: int = 0
+class _Version:
+    """What a commit file says. The schema is None before a table is created and after it is dropped."""
+
+    number: int = 0
     schema: dict | None = None
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
     progress: dict[str, int] = field(default_factory=dict)
 
+    def has(self, batch: Batch | None) -> bool:
+        return batch is not None and batch.source in self.progress and self.progress[batch.source] >= batch.number
+
+    def progress_after(self, batch: Batch | None) -> dict[str, int]:
+        return self.progress | dict([batch] if batch else [])
+
 
 class Warehouse:
     """A folder of tables, shown to SQL users as one namespace of the session's catalog."""
@@ -98,23 +106,20 @@ class Table:
         self.name, self.folder = name, f"{warehouse.folder}/{name}"
         self.partition_by: str | None = None
         self._spark, self._files, self._catalog = warehouse.spark, warehouse.files, warehouse.catalog
-        self._known = _Commit()
+        self._last_seen = _Version()
         self._written: set[str] = set()
 
+    @property
+    def schema(self) -> StructType:
+        """The declared columns."""
+        return self._schema_at(self._current())
+
     @property
     def partition_columns(self) -> list[str]:
         """The partition column in a list, which is empty if there is none."""
-        current = self._current()
-        column = current.partition_by if current.schema else self.partition_by
+        column = self._current().partition_by
         return [column] if column else []
 
-    @property
-    def schema(self) -> StructType:
-        """The declared columns."""
-        if (declared := self._current().schema) is None:
-            raise LookupError(f"there is no table at {self.folder}")
-        return StructType.fromJson(declared)
-
     def exists(self) -> bool:
         """Tell whether the table has been committed and not dropped since."""
         return self._current().schema is not None
@@ -123,65 +128,69 @@ class Table:
         """Give the number of the last batch taken in from a source."""
         return self._current().progress.get(source)
 
-    def has(self, batch: Batch | None) -> bool:
+    def has(self, batch: Batch) -> bool:
         """Tell whether a batch has been taken in."""
-        reached = None if batch is None else self.progress(batch.source)
-        return reached is not None and reached >= batch.number
+        return self._current().has(batch)
 
     def read(self) -> DataFrame:
         """Read the table as it is now. Later commits do not show in the result."""
-        return self._read(self._current().folders)
+        current = self._current()
+        return self._read(current, current.folders)
 
     def create(self, schema: StructType | str) -> None:
         """Create an empty table if there is none."""
-        if not self.exists():
-            self._commit([], StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+        if (base := self._current()).schema is None:
+            declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            self._commit(base, schema=declared.jsonValue())
 
     def add_columns(self, columns: str) -> None:
-        """Add the nullable columns of a DDL string that are missing. No data is rewritten."""
-        schema = self.schema
-        if added := [c for c in StructType.fromDDL(columns) if c.name not in schema.names]:
-            self._commit(self._current().folders, StructType([*schema, *added]))
+        """Add those nullable columns of a DDL string that are missing. No data is rewritten."""
+        base = self._current()
+        schema = self._schema_at(base)
+        if added := [column for column in StructType.fromDDL(columns) if column.name not in schema.names]:
+            self._commit(base, schema=StructType([*schema, *added]).jsonValue())
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make the table hold exactly these rows and columns, forgetting earlier batches."""
-        if not self.has(batch):
-            self._commit(self._write(rows), rows.schema.toNullable(), batch, progress={})
+        if not (base := self._current()).has(batch):
+            schema, progress = rows.schema.toNullable().jsonValue(), _Version().progress_after(batch)
+            self._commit(base, schema=schema, folders=self._write(base, rows), progress=progress)
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add rows by column name, unless the batch has been taken in already."""
-        if not self.has(batch):
-            schema = self.schema if self.exists() else rows.schema.toNullable()
-            self._commit(self._current().folders + self._write(conform(rows, schema)), schema, batch)
+        if not (base := self._current()).has(batch):
+            self._store(base, rows, batch, kept=base.folders)
 
-    def update(self, change: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
-        """Replace the rows by a function of them, keeping the columns and their types."""
-        if not self.has(batch):
-            self._rewrite(self._current().folders, change, batch)
+    def rewrite(self, rows: DataFrame, batch: Batch) -> None:
+        """Store the whole contents that result from taking in a batch, unless it has been already."""
+        if not (base := self._current()).has(batch):
+            self._store(base, rows, batch, kept=[])
 
     def merge(self, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], batch: Batch) -> None:
         """Fold new rows into the stored ones, unless the batch has been taken in already.
 
         ``fold`` reduces the union of both to one row per key.
         """
-        self.rewrite(fold(self.read().unionByName(rows) if self.exists() else rows), batch)
+        if not (base := self._current()).has(batch):
+            both = rows if base.schema is None else self._read(base, base.folders).unionByName(rows)
+            self._store(base, fold(both), batch, kept=[])
 
-    def rewrite(self, rows: DataFrame, batch: Batch) -> None:
-        """Store the contents that result from taking in a batch, creating the table if need be."""
-        if self.exists():
-            self.update(lambda _: rows, batch)
-        else:
-            self.replace(rows, batch)
+    def update(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows by a function of them, keeping the columns and their types."""
+        base = self._current()
+        self._store(base, change(self._read(base, base.folders)), None, kept=[])
 
     def delete(self, condition: Column) -> None:
         """Delete the rows that meet the condition. Partitions that have none are not rewritten."""
-        folders = self._current().folders
-        for column in self.partition_columns:
-            hit = self.read().where(condition).select(column).distinct().collect()
-            endings = tuple(f"/{column}={value}" for (value,) in hit)
-            folders = [folder for folder in folders if folder.endswith(endings)]
-        if folders:
-            self._rewrite(folders, lambda rows: delete_where(rows, condition))
+        base = self._current()
+        touched = base.folders
+        if base.partition_by:
+            values = self._read(base, touched).where(condition).select(base.partition_by).distinct().collect()
+            endings = tuple(f"/{base.partition_by}={value}" for (value,) in values)
+            touched = [folder for folder in touched if folder.endswith(endings)]
+        if touched:
+            remaining = delete_where(self._read(base, touched), condition)
+            self._store(base, remaining, None, kept=sorted(set(base.folders) - set(touched)))
 
     def compact(self) -> None:
         """Rewrite the folders of many small appends as one folder of well-sized files."""
@@ -189,76 +198,72 @@ class Table:
 
     def drop(self) -> None:
         """Drop the table if it exists, and remove the data that this object wrote for it."""
-        if self.exists():
+        if (base := self._current()).schema is not None:
             self._catalog.drop_table(self.name)
-            self._publish(_Commit(self._current().version + 1))
-            self._remove_own(keep=[])
+            self._publish(_Version(base.number + 1))
+            self._remove_own(kept=[])
 
     def register(self) -> None:
         """Point the catalog at the table as it is now. Every commit does so."""
         current = self._current()
-        self._catalog.put_table(self.name, self.schema, self.folder, current.folders, current.partition_by)
+        self._catalog.put_table(self.name, self._schema_at(current), self.folder, current.folders, current.partition_by)
 
     def unused_folders(self) -> list[str]:
         """List the data folders that the table no longer uses, for an operator to clear."""
         used = {folder.split("/")[0] for folder in self._current().folders}
-        names = self._files.names(f"{self.folder}/load_id=*")
-        return [f"{self.folder}/{name}" for name in names if name not in used]
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        schema = self.schema.toNullable()
-        reader = self._spark.read.schema(schema)
-        paths = [f"{self.folder}/{folder}" for folder in folders]
-        if self.partition_columns and paths:
+        return [f"{self.folder}/{name}" for name in self._files.names(f"{self.folder}/load_id=*") if name not in used]
+
+    def _current(self) -> _Version:
+        last = self._files.last_name(f"{self.folder}/_commits/*.json")
+        if last and (number := int(last.removesuffix(".json"))) > self._last_seen.number:
+            self._last_seen = _Version(**json.loads(self._files.read_text(self._commit_path(number))))
+        if self._last_seen.schema is None:
+            return replace(self._last_seen, partition_by=self.partition_by)
+        return self._last_seen
+
+    def _schema_at(self, version: _Version) -> StructType:
+        if version.schema is None:
+            raise LookupError(f"there is no table at {self.folder}")
+        return StructType.fromJson(version.schema)
+
+    def _read(self, version: _Version, folders: list[str]) -> DataFrame:
+        schema = self._schema_at(version).toNullable()
+        reader, paths = self._spark.read.schema(schema), [f"{self.folder}/{folder}" for folder in folders]
+        if version.partition_by and paths:
             return reader.option("basePath", self.folder).parquet(*paths).select(*schema.names)
         return reader.parquet(*paths)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        load, columns = f"load_id=x{uuid.uuid4().hex}", self.partition_columns
-        rows.write.parquet(f"{self.folder}/{load}", partitionBy=columns or None)
+    def _write(self, base: _Version, rows: DataFrame) -> list[str]:
+        load = f"load_id=x{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.folder}/{load}", partitionBy=base.partition_by)
         folders = [load]
-        for column in columns:
-            folders = [f"{load}/{n}" for n in self._files.names(f"{self.folder}/{load}/{column}=*")]
+        if base.partition_by:
+            folders = [f"{load}/{name}" for name in self._files.names(f"{self.folder}/{load}/{base.partition_by}=*")]
         self._written.update(folders)
         return folders
 
-    def _rewrite(
-        self, folders: list[str], change: Callable[[DataFrame], DataFrame], batch: Batch | None = None
-    ) -> None:
-        untouched = sorted(set(self._current().folders) - set(folders))
-        rows = conform(change(self._read(folders)), self.schema)
-        self._commit(untouched + self._write(rows), self.schema, batch)
-
-    def _commit(
-        self,
-        folders: list[str],
-        schema: StructType,
-        batch: Batch | None = None,
-        progress: dict[str, int] | None = None,
-    ) -> None:
-        before = self._known
-        progress = dict(before.progress if progress is None else progress)
-        progress.update([batch] if batch else [])
-        partition_by = before.partition_by if before.schema else self.partition_by
-        self._publish(_Commit(before.version + 1, schema.jsonValue(), partition_by, folders, progress))
-        self.register()
-        self._remove_own(keep=folders + before.folders)
+    def _store(self, base: _Version, rows: DataFrame, batch: Batch | None, kept: list[str]) -> None:
+        """Commit the rows beside the kept folders. A table that does not exist takes their columns."""
+        if base.schema is None:
+            schema = rows.schema.toNullable().jsonValue()
+        else:
+            schema, rows = base.schema, conform(rows, self._schema_at(base))
+        self._commit(base, schema=schema, folders=kept + self._write(base, rows), progress=base.progress_after(batch))
 
-    def _publish(self, commit: _Commit) -> None:
-        self._files.publish_text(self._commit_path(commit.version), json.dumps(asdict(commit)))
-        self._known = commit
+    def _commit(self, base: _Version, **changes: object) -> None:
+        following = replace(base, number=base.number + 1, **changes)
+        self._publish(following)
+        self.register()
+        self._remove_own(kept=base.folders + following.folders)
 
-    def _current(self) -> _Commit:
-        last = self._files.last_name(f"{self.folder}/_commits/*.json")
-        version = int(last.removesuffix(".json")) if last else 0
-        if version > self._known.version:
-            self._known = _Commit(**json.loads(self._files.read_text(self._commit_path(version))))
-        return self._known
+    def _publish(self, version: _Version) -> None:
+        self._files.publish_text(self._commit_path(version.number), json.dumps(asdict(version)))
+        self._last_seen = version
 
-    def _commit_path(self, version: int) -> str:
-        return f"{self.folder}/_commits/{version:010d}.json"
+    def _commit_path(self, number: int) -> str:
+        return f"{self.folder}/_commits/{number:010d}.json"
 
-    def _remove_own(self, keep: list[str]) -> None:
-        for folder in self._written - set(keep):
+    def _remove_own(self, kept: list[str]) -> None:
+        for folder in self._written - set(kept):
             self._files.remove(f"{self.folder}/{folder}")
-        self._written &= set(keep)
+        self._written &= set(kept)
