@@ -11,6 +11,19 @@ from nestmill.functions.parsing import NUMBER_PATTERN
 STATE_SUFFIX = r", [A-Z]{2}\z"
 
 
+def week_of(moment: Column | str) -> Column:
+    """Give the Monday that starts the week of a date or time."""
+    return F.trunc(moment, "week")
+
+
+def replace_first(text: Column, pattern: str, replacement: str) -> Column:
+    """Replace only the first match of a regular expression, by literal text."""
+    start = F.regexp_extract(text, rf"\A((?s:.*?))(?:{pattern})", 1)
+    through = F.regexp_extract(text, rf"\A(?s:.*?)(?:{pattern})", 0)
+    replaced = F.concat(start, F.lit(replacement), F.substr(text, F.length(through) + 1))
+    return F.when(text.rlike(pattern), replaced).otherwise(text)
+
+
 def has_state(location: Column) -> Column:
     """Test whether a location text has the form ``City, ST``."""
     return location.rlike(STATE_SUFFIX)

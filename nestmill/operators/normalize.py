@@ -28,7 +28,7 @@ def grow_dimension(
         values = values.subtract(known.select(*natural_key))
         highest = known.agg(F.max(name)).first()[0] or 0
     unnumbered = materialize(values).select(F.lit(None).cast("bigint").alias(name), "*")
-    return extend_keys(unnumbered, name, natural_key).withColumn(name, F.col(name) + highest)
+    return extend_keys(unnumbered, name, natural_key, above=highest)
 
 
 def with_first_id(df: DataFrame, natural_key: Sequence[str], row_id: str, name: str) -> DataFrame:

@@ -11,9 +11,10 @@ a stored or cached table.
 from __future__ import annotations
 
 import itertools
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -21,6 +22,14 @@ from nestmill.operators.joins import lookup_null_safe
 from nestmill.operators.staging import materialize
 
 _SAMPLES_PER_SLICE = 32
+_ROWS_PER_SLICE = 100_000
+_HASH_SLICES = 4096
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def nulls_highest(value: Column, descending: bool = False) -> list[Column]:
+    """Give ascending sort keys under which NULL is the highest value. Only numbers can descend."""
+    return [-value] if descending else [F.isnull(value), value]
 
 
 def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -30,23 +39,22 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
 def with_running_totals(df: DataFrame, order: Sequence[str], /, **weights: Column) -> DataFrame:
     """Add for each weight its sum over all rows up to and including this one, by a unique order."""
-    sliced, _ = _range_slices(df, order)
-    totals = sliced.groupBy("_slice").agg(*(F.sum(w).alias(name) for name, w in weights.items()))
-    return _add_up(sliced, order, totals.collect(), weights, start=0)
+    sliced, slices, _ = _range_slices(df, order)
+    totals = sliced.groupBy("_slice").agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
+    return _add_up(sliced.repartitionById(slices, "_slice"), order, totals.collect(), weights, start=0)
 
 
-def extend_keys(df: DataFrame, name: str, natural_key: Sequence[str]) -> DataFrame:
-    """Give the next free numbers to the rows whose serial key ``name`` is NULL.
+def extend_keys(df: DataFrame, name: str, natural_key: Sequence[str], above: int = 0) -> DataFrame:
+    """Give the next free numbers, beyond ``above``, to the rows whose serial key ``name`` is NULL.
 
-    ``natural_key`` must be unique. It alone decides which row gets which number, by a hash, so
-    there is no order to sample.
+    ``natural_key`` must be unique. Its hash alone decides which row gets which number, so there is
+    no order to sample.
     """
     is_new = F.isnull(name).cast("int")
-    sliced = df.withColumn("_slice", F.pmod(F.hash(*natural_key), F.lit(_slice_count(df))))
-    totals = sliced.groupBy("_slice").agg(F.sum(is_new).alias("_next"), F.max(name).alias("highest"))
-    per_slice = totals.collect()
-    highest = max((row.highest or 0 for row in per_slice), default=0)
-    numbered = _add_up(sliced, natural_key, per_slice, {"_next": is_new}, start=highest)
+    sliced = df.withColumn("_slice", F.pmod(F.xxhash64(*natural_key), F.lit(_HASH_SLICES)).cast("int"))
+    totals = sliced.groupBy("_slice").agg(F.sum(is_new).alias("_next"), F.max(name).alias("highest")).collect()
+    highest = max([above, *(row.highest or 0 for row in totals)])
+    numbered = _add_up(sliced, natural_key, totals, {"_next": is_new}, start=highest)
     return numbered.withColumn(name, F.coalesce(name, "_next")).drop("_next")
 
 
@@ -71,48 +79,48 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], value: str, nam
     A key with many rows spans many slices. The last row of each slice is lent to the next one,
     where it serves only as a predecessor.
     """
-    sliced, ends = _range_slices(df, [key, *order])
+    sliced, slices, ends = _range_slices(df, [key, *order])
     own = F.col("_slice")
     is_last = F.struct(key, *order) == F.get(ends, own)
     places = F.when(is_last, F.array(own, own + 1)).otherwise(F.array(own))
-    placed = sliced.withColumn("_place", F.explode(places)).repartitionById(_slice_count(df), "_place")
-    window = Window.partitionBy("_place", key).orderBy(*order)
-    lagged = placed.withColumn(name, F.lag(value).over(window))
+    placed = sliced.withColumn("_place", F.explode(places)).repartitionById(slices, "_place")
+    lagged = placed.withColumn(name, F.lag(value).over(Window.partitionBy("_place", key).orderBy(*order)))
     return lagged.where(F.col("_place") == own).drop("_slice", "_place")
 
 
-def _slice_count(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
+def _range_slices(df: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int, Column]:
+    """Add ``_slice``, which rises with ``order``. Also give the slices' number and last keys.
 
-def _range_slices(df: DataFrame, order: Sequence[str]) -> tuple[DataFrame, Column]:
-    """Add ``_slice``, rising with ``order``, and give the array of the slices' last keys."""
-    slices, key = _slice_count(df), F.struct(*order)
+    The sample only places the borders between slices. It has no effect on any result.
+    """
+    spark, key = df.sparkSession, F.struct(*order)
     keys = df.select(key.alias("key"))
-    share = min(1.0, slices * _SAMPLES_PER_SLICE / max(keys.count(), 1))
-    sample = keys.sample(share, seed=0).agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    spaced = F.filter("keys", lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
-    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    printed = sample.select(F.to_json(F.slice(spaced, 1, slices - 1), exact)).first()[0]
-    ends = F.from_json(F.lit(printed), ArrayType(keys.schema["key"].dataType), exact)
+    rows = max(keys.count(), 1)
+    worthwhile = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_SLICE)
+    slices = min(int(spark.conf.get("spark.sql.shuffle.partitions")), worthwhile)
+
+    sample = keys.sample(min(1.0, slices * _SAMPLES_PER_SLICE / rows), seed=0)
+    spaced = F.filter(F.sort_array(F.collect_list("key")), lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
+    printed = sample.agg(F.to_json(F.slice(spaced, 1, slices - 1), _EXACT_TIMES)).first()[0]
+    ends = F.from_json(F.lit(printed), ArrayType(keys.schema["key"].dataType), _EXACT_TIMES)
 
     # Binary search for the number of slice ends below the key.
     sliced, found = df.withColumn("_slice", F.lit(0)), F.col("_slice")
     for bit in reversed(range((slices - 1).bit_length())):
         further = found + (1 << bit)
         sliced = sliced.withColumn("_slice", F.when(F.get(ends, further - 1) < key, further).otherwise(found))
-    return sliced, ends
+    return sliced, slices, ends
 
 
 def _add_up(
-    sliced: DataFrame, order: Sequence[str], totals: list, weights: dict[str, Column], start: int
+    sliced: DataFrame, order: Sequence[str], totals: list[Row], weights: dict[str, Column], start: int
 ) -> DataFrame:
-    slices = _slice_count(sliced)
+    """Add to each slice's running sums the totals of all slices before it."""
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {}
     for name, weight in weights.items():
         sums = {row["_slice"]: row[name] or 0 for row in totals}
-        before = itertools.accumulate((sums.get(index, 0) for index in range(slices)), initial=start)
-        offsets = F.from_json(F.lit(str(list(before))), "array<bigint>")
+        before = itertools.accumulate((sums.get(index, 0) for index in range(max(sums, default=0))), initial=start)
+        offsets = F.from_json(F.lit(json.dumps(list(before))), "array<bigint>")
         running[name] = F.get(offsets, "_slice") + F.sum(F.ifnull(weight, F.lit(0))).over(so_far)
-    return sliced.repartitionById(slices, "_slice").withColumns(running).drop("_slice")
+    return sliced.withColumns(running).drop("_slice")

@@ -41,8 +41,12 @@ class SearchIndex(ABC):
         self.table, self.keys = table, list(keys)
 
     @abstractmethod
-    def tokenize(self, df: DataFrame, json: Column) -> DataFrame:
-        """Give each row once for every distinct token of ``json``, adding ``token_columns``."""
+    def parts_of(self, json: Column) -> Column:
+        """List the distinct parts of canonical JSON that get a token each."""
+
+    @abstractmethod
+    def token_of(self, part: Column) -> dict[str, Column]:
+        """Give the ``token_columns`` for one part."""
 
     def rebuild(self, documents: DataFrame) -> None:
         """Drop the index if it exists and index all documents."""
@@ -62,34 +66,35 @@ class SearchIndex(ABC):
 
         Filters that are unusable, or of a kind that this index does not serve, give no rows.
         """
-        usable = usable_filters(filters, *self.kinds)
-        is_pattern = F.col("test_kind") == "contains"
+        is_pattern, is_any = F.col("test_kind") == "contains", F.col("test_kind") == "has_any"
         sought = F.when(is_pattern, F.col("operand")).otherwise(F.to_json("wanted_keys"))
-        wanted = materialize(
-            self.tokenize(usable, sought).select("filter_id", "test_kind", *self.token_columns)
-        )
-        looked_up = documents.join(self._candidates(wanted), self.keys).join(usable, "filter_id")
-
-        # With nothing to look up, every document of a fitting outer form is a candidate.
-        blind = usable.where(F.col("test_kind") != "has_any").join(wanted, "filter_id", "anti")
-        forms = F.when(is_pattern, F.array(outer_form(F.col("operand")))).otherwise(F.lit(OUTER_FORMS))
-        scanned = documents.withColumn("_form", outer_form(F.col("doc_json"))).join(
-            blind.withColumn("_form", F.explode(forms)), "_form"
+        usable = materialize(usable_filters(filters, *self.kinds).withColumn("_parts", self.parts_of(sought)))
+        tokenized = usable.select("filter_id", "test_kind", F.explode("_parts").alias("_part"))
+        candidates = self._candidates(tokenized.withColumns(self.token_of(F.col("_part"))).drop("_part"))
+
+        # A document meets the filters that the index found it for. It also meets, through its outer
+        # form, those that have no token to look up, such as the pattern {}.
+        leads = (
+            F.when(is_any | (F.array_size("_parts") > 0), F.array(F.col("filter_id").cast("string")))
+            .when(is_pattern, F.array(outer_form(F.col("operand"))))
+            .otherwise(F.lit(OUTER_FORMS))
         )
-
-        contained = contains_pairwise(F.when(is_pattern, F.col("doc_json")), F.col("operand"))
-        has_keys = passes_key_test(top_level_keys(F.col("_doc")))
-        pairs = looked_up.unionByName(scanned.drop("_form"))
-        parsed = pairs.withColumn("_doc", F.when(~is_pattern, F.parse_json("doc_json")))
-        tested = with_computed(parsed, _passes=F.when(is_pattern, contained).otherwise(has_keys))
-        return tested.where("_passes").select("filter_id", *documents.columns)
+        json = F.col("doc_json")
+        found = lookup(documents, candidates, self.keys).withColumn("_doc", F.when(F.col("_needs_keys"), F.parse_json(json)))
+        keyed = with_computed(found, _keys=F.ifnull(top_level_keys(F.col("_doc")), F.array()))
+        offers = F.array_append(F.ifnull(F.col("_leads"), F.array().cast("array<string>")), outer_form(json))
+        pairs = keyed.withColumn("_lead", F.explode(offers)).join(usable.withColumn("_lead", F.explode(leads)), "_lead")
+        plausible = pairs.where(is_pattern | passes_key_test(F.col("_keys")))
+        contained = contains_pairwise(F.when(is_pattern, json), F.when(is_pattern, F.col("operand")))
+        return plausible.where(~is_pattern | contained).select("filter_id", *documents.columns)
 
     def _entries(self, documents: DataFrame) -> DataFrame:
-        entries = self.tokenize(documents, F.col("doc_json")).select(*self.token_columns, *self.keys)
+        parts = documents.withColumn("_part", F.explode(self.parts_of(F.col("doc_json"))))
+        entries = parts.withColumns(self.token_of(F.col("_part"))).select(*self.token_columns, *self.keys)
         return entries.sortWithinPartitions(*self.table.partition_columns, "token")
 
     def _candidates(self, wanted: DataFrame) -> DataFrame:
-        """Find (filter_id, keys) through each filter's rarest token, or all of them for has_any."""
+        """List per document the filters whose rarest token it holds, or any token for has_any."""
         tokens = list(self.token_columns)
         entries = self.table.read()
         listed = [row.token for row in wanted.select("token").take(_PUSHED_TOKENS + 1)]
@@ -97,14 +102,17 @@ class SearchIndex(ABC):
             entries = entries.where(F.col("token").isin(sorted(set(listed))))
 
         counts = entries.join(wanted, tokens, "semi").groupBy(*tokens).count()
-        counted = lookup(wanted, counts, tokens).fillna(0, "count")
-        is_any = F.col("test_kind") == "has_any"
-        token = F.struct(*tokens)
-        rarest = counted.where(~is_any).groupBy("filter_id").agg(
-            F.min_by(token, F.struct("count", token)).alias("lead")
+        token, choice = F.struct(*tokens), F.when(F.col("test_kind") == "has_any", F.col("token"))
+        rarest = F.min_by(token, F.struct("count", token)).alias("lead")
+        leads = wanted.join(counts, tokens, "left").groupBy("filter_id", "test_kind", choice).agg(rarest)
+        return (
+            entries.join(leads.select("filter_id", "test_kind", "lead.*"), tokens)
+            .groupBy(*self.keys)
+            .agg(
+                F.collect_set(F.col("filter_id").cast("string")).alias("_leads"),
+                F.bool_or(F.col("test_kind") != "contains").alias("_needs_keys"),
+            )
         )
-        leads = rarest.select("filter_id", "lead.*").unionByName(wanted.where(is_any).drop("test_kind"))
-        return entries.join(leads, tokens).select("filter_id", *self.keys).distinct()
 
 
 class KeyValueIndex(SearchIndex):
@@ -113,9 +121,11 @@ class KeyValueIndex(SearchIndex):
     kinds = (*KEY_KINDS, "contains")
     token_columns = ("token_kind", "token")
 
-    def tokenize(self, df: DataFrame, json: Column) -> DataFrame:
-        scalars = df.withColumn("_scalar", F.explode(scalars_of(json)))
-        return scalars.withColumns(key_value_token(F.col("_scalar"))).drop("_scalar")
+    def parts_of(self, json: Column) -> Column:
+        return scalars_of(json)
+
+    def token_of(self, part: Column) -> dict[str, Column]:
+        return key_value_token(part)
 
 
 class PathIndex(SearchIndex):
@@ -124,5 +134,8 @@ class PathIndex(SearchIndex):
     kinds = ("contains",)
     token_columns = ("token",)
 
-    def tokenize(self, df: DataFrame, json: Column) -> DataFrame:
-        return df.withColumn("token", F.explode(path_hashes(json)))
+    def parts_of(self, json: Column) -> Column:
+        return path_hashes(json)
+
+    def token_of(self, part: Column) -> dict[str, Column]:
+        return {"token": part}

@@ -14,20 +14,22 @@ The view ``flat_documents`` has one row per document and list element.
 
 from __future__ import annotations
 
-import functools
+import json
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from nestmill.functions.access import array_length, elements, is_given, members, string_of
+from nestmill.functions.access import array_length, elements, is_given, keys_of, member, members, string_of
 from nestmill.functions.inference import fitting_types, narrowest_type
 from nestmill.functions.parsing import canonical
 from nestmill.functions.readers import READER_OF_TYPE
 from nestmill.operators.normalize import dimension
 from nestmill.operators.staging import quoted
+from nestmill.operators.unnest import unnest_elements
 from nestmill.plans.formats import CAPTURE, feed_documents
 from nestmill.sources.loads import Load
 from nestmill.sources.warehouse import Warehouse
@@ -63,20 +65,16 @@ def normalize_documents(
     column. To give a feed tables of its own, pass only its documents.
     """
     with Load(warehouse) as load:
-        cells = load.stage(lambda: _cells(documents))()
-        entities, *lists = layouts = _propose(cells, min_share, max_columns)
+        staged = load.stage(lambda: documents.select(*_ORIGIN, "doc"))()
+        entities, *lists = layouts = _propose(_cells(staged), staged.count() * min_share, max_columns)
         bridged = [layout for layout in lists if layout.is_dimension]
-        tables: dict[str, Callable[[], DataFrame]] = {
-            entities.name: functools.partial(_pivot, cells, entities, _ORIGIN),
-            "leftovers": functools.partial(_leftovers, cells, layouts),
-        }
-        for layout in lists:
-            build = _value_dimension if layout in bridged else _children
-            tables[layout.name] = functools.partial(build, cells, layout)
-        load.write(**tables)
+        load.write(
+            entities=partial(_entities, staged, entities),
+            leftovers=partial(_leftovers, staged, layouts),
+            **{each.name: partial(_values if each in bridged else _children, staged, each) for each in lists},
+        )
         for layout in bridged:
-            values = warehouse.read(layout.name)
-            links = _children(cells, layout).join(values, list(layout.columns), "left")
+            links = _children(staged, layout).join(warehouse.read(layout.name), list(layout.columns), "left")
             warehouse.table(f"{layout.name}_links").replace(links.select("doc_id", "pos", "value_id"))
     warehouse.catalog.save_view("flat_documents", _flat_view(lists))
     return layouts
@@ -91,41 +89,45 @@ def auto_normalize_documents(
     return warehouse.catalog.read("flat_documents")
 
 
+def _cells(documents: DataFrame) -> DataFrame:
+    """Open a document's members, then lists among them, then the members of what that gives."""
+    no_keys, value, in_list = F.array().cast("array<string>"), F.col("val"), F.isnotnull("pos")
+    top = _open_objects(documents.select("doc_id", no_keys.alias("keys"), F.col("doc").alias("val")))
+    listed = _unless_filled(top, elements(value)).select("*", F.posexplode_outer("inside").alias("pos", "part"))
+    placed = listed.select(
+        "doc_id",
+        F.when(in_list, F.to_json("keys")).otherwise(_NO_LIST).alias("list_path"),
+        "pos",
+        F.when(in_list, no_keys).otherwise(F.col("keys")).alias("keys"),
+        F.coalesce("part", value).alias("val"),
+    )
+    return _open_objects(placed).withColumn("cell_path", F.to_json("keys"))
+
+
 def _open_objects(df: DataFrame) -> DataFrame:
     """Replace each non-empty object in ``val`` by its members, extending ``keys``."""
-    opened = df.withColumn("inside", members(F.col("val")))
-    kept = opened.withColumn("val", F.when(F.size("inside") > 0, None).otherwise(F.col("val")))
-    listed = kept.select("*", F.explode_outer("inside").alias("key", "member"))
+    listed = _unless_filled(df, members(F.col("val"))).select("*", F.explode_outer("inside").alias("key", "part"))
     longer = F.when(F.isnull("key"), F.col("keys")).otherwise(F.array_append("keys", F.col("key")))
-    return listed.withColumns({"keys": longer, "val": F.coalesce("member", "val")}).drop("inside", "key", "member")
+    return listed.withColumns({"keys": longer, "val": F.coalesce("part", "val")}).drop("inside", "key", "part")
 
 
-def _cells(documents: DataFrame) -> DataFrame:
-    no_keys, value = F.array().cast("array<string>"), F.col("val")
-    top = _open_objects(documents.select(*_ORIGIN, no_keys.alias("keys"), F.col("doc").alias("val")))
-    opened = top.withColumns({"inside": elements(value), "val": F.when(array_length(value) > 0, None).otherwise(value)})
-    in_list = F.isnotnull("pos")
-    placed = opened.select("*", F.posexplode_outer("inside").alias("pos", "element")).withColumns(
-        {
-            "list_path": F.when(in_list, F.to_json("keys")).otherwise(_NO_LIST),
-            "keys": F.when(in_list, no_keys).otherwise(F.col("keys")),
-            "val": F.coalesce("element", "val"),
-        }
-    )
-    return _open_objects(placed).select(*_ORIGIN, "list_path", "pos", F.to_json("keys").alias("cell_path"), "val")
+def _unless_filled(df: DataFrame, inside: Column) -> DataFrame:
+    """Add ``inside``, and keep ``val`` only if that is empty, so a container is not copied to every part."""
+    is_empty = F.ifnull(F.size("inside"), F.lit(0)) <= 0
+    return df.withColumn("inside", inside).withColumn("val", F.when(is_empty, F.col("val")))
 
 
-def _propose(cells: DataFrame, min_share: float, max_columns: int) -> list[TableLayout]:
+def _propose(cells: DataFrame, min_cells: float, max_columns: int) -> list[TableLayout]:
     """Lay out the entity table, followed by one table per common list."""
     value = F.col("val")
-    documents = cells.agg(F.approx_count_distinct("doc_id")).scalar()
-    profile = cells.groupBy("list_path", "cell_path").agg(
+    judged = cells.withColumns({"fits": fitting_types(value), "text": F.when(F.size("keys") == 0, string_of(value))})
+    profile = judged.groupBy("list_path", "cell_path").agg(
         F.count("*").alias("cells"),
-        F.count(string_of(value)).alias("strings"),
-        F.approx_count_distinct(string_of(value)).alias("different_strings"),
-        narrowest_type(F.bit_and(fitting_types(value))).alias("column_type"),
+        F.count("text").alias("strings"),
+        F.approx_count_distinct("text", 0.1).alias("different_strings"),
+        narrowest_type(F.bit_and("fits")).alias("column_type"),
     )
-    common = profile.where(F.col("cells") >= documents * min_share)
+    common = profile.where(F.col("cells") >= min_cells)
     by_list: dict[str, list[Row]] = {_NO_LIST: []}
     for row in common.orderBy(F.desc("cells"), "list_path", "cell_path").take(max_columns):
         by_list.setdefault(row.list_path, []).append(row)
@@ -149,32 +151,44 @@ def _fresh_name(path: str, taken: set[str]) -> str:
     return name
 
 
-def _pivot(cells: DataFrame, layout: TableLayout, keys: Iterable[str]) -> DataFrame:
-    """Gather the cells of each row in a map, and read every column from it with its own type."""
-    paths = [profile.cell_path for profile in layout.columns.values()]
-    wanted = (F.col("list_path") == layout.list_path) & F.col("cell_path").isin(paths)
-    gathered = F.map_from_entries(F.collect_list(F.when(wanted, F.struct("cell_path", "val"))))
-    rows = cells.groupBy(*keys).agg(gathered.alias("_row"))
-    found = rows.withColumns({name: F.col("_row")[p.cell_path] for name, p in layout.columns.items()})
-    readers = {name: READER_OF_TYPE.get(p.column_type, _as_json_text) for name, p in layout.columns.items()}
-    return found.withColumns({name: read(F.col(name)) for name, read in readers.items()}).drop("_row")
+def _entities(documents: DataFrame, layout: TableLayout) -> DataFrame:
+    def cell(keys: list[str]) -> Column:
+        value = member(F.col("doc"), *keys)
+        parts = F.coalesce(F.array_size(keys_of(value)), array_length(value), F.lit(0))
+        return value if len(keys) == 2 else F.when(parts == 0, value)
 
+    return _typed(documents, _ORIGIN, layout, cell)
 
-def _as_json_text(value: Column) -> Column:
-    return F.when(is_given(value), canonical(value))
 
+def _children(documents: DataFrame, layout: TableLayout) -> DataFrame:
+    item = F.col("item")
 
-def _children(cells: DataFrame, layout: TableLayout) -> DataFrame:
-    return _pivot(cells.where(F.col("list_path") == layout.list_path), layout, ["doc_id", "pos"])
+    def cell(keys: list[str]) -> Column:
+        return member(item, *keys) if keys else F.when(F.ifnull(F.array_size(keys_of(item)), F.lit(0)) == 0, item)
+
+    listed = unnest_elements(documents, member(F.col("doc"), *json.loads(layout.list_path)), "pos", "item")
+    return _typed(listed, ["doc_id", "pos"], layout, cell)
+
+
+def _typed(df: DataFrame, kept: Sequence[str], layout: TableLayout, cell: Callable[[list[str]], Column]) -> DataFrame:
+    """Read each column of a layout from its cell. A value that was opened further is not a cell."""
+    cells = {name: cell(json.loads(profile.cell_path)) for name, profile in layout.columns.items()}
+    found = df.select(*kept, *(value.alias(name) for name, value in cells.items()))
+    readers = {name: READER_OF_TYPE.get(profile.column_type, _as_json_text) for name, profile in layout.columns.items()}
+    return found.select(*kept, *(read(F.col(name)).alias(name) for name, read in readers.items()))
+
+
+def _as_json_text(value: Column) -> Column:
+    return F.when(is_given(value), canonical(value))
 
 
-def _value_dimension(cells: DataFrame, layout: TableLayout) -> DataFrame:
-    return dimension(_children(cells, layout).dropna(), list(layout.columns), "value_id")
+def _values(documents: DataFrame, layout: TableLayout) -> DataFrame:
+    return dimension(_children(documents, layout).dropna(), list(layout.columns), "value_id")
 
 
-def _leftovers(cells: DataFrame, layouts: list[TableLayout]) -> DataFrame:
-    placed = [p.list_path + p.cell_path for layout in layouts for p in layout.columns.values()]
-    rest = cells.where(~F.concat("list_path", "cell_path").isin(placed))
+def _leftovers(documents: DataFrame, layouts: list[TableLayout]) -> DataFrame:
+    placed = [f"{p.list_path} {p.cell_path}" for layout in layouts for p in layout.columns.values()]
+    rest = _cells(documents).where(~F.concat_ws(" ", "list_path", "cell_path").isin(placed))
     return rest.select("doc_id", "list_path", "pos", "cell_path", canonical(F.col("val")).alias("val"))
 
 

@@ -26,6 +26,7 @@ from nestmill.operators.records import Field, fields_like, flatten, with_fields
 from nestmill.operators.staging import with_computed
 from nestmill.operators.unnest import unnest_elements, unnest_in_step
 from nestmill.plans.formats import CAPTURE, feed_documents, feed_responses, valid_feed_responses
+from nestmill.sources.inputs import read_for_parsing
 from nestmill.sources.loads import Load, append_new, id_batches
 from nestmill.sources.warehouse import Warehouse
 
@@ -201,9 +202,8 @@ def document_parallel_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Reduce documents to their distinct JSON values. Each spelling is parsed only once."""
-    spellings = feed_responses(spark, folder).groupBy("response").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
-    )
+    responses = read_for_parsing(spark, folder, "api_documents", by=F.col("response"))
+    spellings = responses.groupBy("response").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     values = with_computed(spellings, doc_json=canonical(parse(F.col("response"))))
     distinct = values.where(F.isnotnull("doc_json")).groupBy("doc_json").agg(
         F.min("doc_id").alias("first_doc_id"),

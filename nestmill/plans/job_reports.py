@@ -14,7 +14,7 @@ from nestmill.operators.quantiles import exact_median
 from nestmill.operators.staging import materialize
 from nestmill.operators.unnest import distinct_texts, unnest_elements, unnest_texts
 from nestmill.plans.formats import CAPTURE_ORDER, POSTING, job_responses
-from nestmill.plans.jobs import latest_jobs, with_city_and_state
+from nestmill.plans.jobs import job_places, latest_jobs, with_city_and_state
 from nestmill.sources.inputs import read_table
 
 
@@ -38,8 +38,12 @@ def frequent_job_locations(spark: SparkSession, folder: str, share: float = 0.00
     postings = POSTING.sound(job_responses(spark, folder))
     listed = unnest_texts(postings, F.col("locations"), "loc_pos", "loc")
     reported, tracked = math.ceil(2 / share), math.ceil(50 / share)
-    top = F.call_function("approx_top_k", F.col("loc"), F.lit(reported), F.lit(tracked))
-    found = listed.agg(top.alias("top"), F.count("loc").alias("total")).select(F.inline("top"), "total")
+    sketch = F.call_function("approx_top_k_accumulate", F.col("loc"), F.lit(tracked)).alias("sketch")
+    # Merging in two levels keeps the last task from having to merge one sketch per input task.
+    sketches = listed.groupBy(F.spark_partition_id() % 256).agg(sketch, F.count("loc").alias("texts"))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(reported))
+    found = sketches.agg(top.alias("top"), F.sum("texts").alias("total")).select(F.inline("top"), "total")
     frequent = found.where(F.isnotnull("item") & (F.col("count") >= F.col("total") * (0.8 * share)))
     return frequent.toDF("loc", "count_estimate", "total")
 
@@ -120,9 +124,7 @@ def top_paying_jobs_per_city(spark: SparkSession, folder: str, places: int = 3)
     """Rank the best-paid current jobs of each city and pay interval by their maximum."""
     group, shown = ("city", "state", "rate_interval_code"), ("position_title", "minimum", "maximum")
     jobs = _current_jobs(spark, folder, "rate_interval_code", *shown)
-    listed = jobs.where(all_present("maximum", "rate_interval_code")).withColumn(
-        "loc", F.explode(distinct_texts(F.col("locations")))
-    )
+    listed = job_places(jobs.where(all_present("maximum", "rate_interval_code")))
     # Spark applies the limit in every task before the shuffle, so a crowded city stays small.
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("maximum"), "id"))
     ranked = with_city_and_state(listed.where(has_state(F.col("loc")))).withColumn("pay_rank", rank)

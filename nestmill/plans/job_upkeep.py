@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nestmill.functions.access import members, text_at
 from nestmill.functions.parsing import canonical
+from nestmill.functions.scalars import week_of
 from nestmill.operators.changes import update_from
 from nestmill.operators.joins import latest, lookup
 from nestmill.operators.ordering import with_previous
@@ -29,8 +30,11 @@ from nestmill.sources.warehouse import Batch, Warehouse
 
 
 def upsert_jobs(responses: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
-    """Merge the responses up to the end of one of ``id_batches`` into ``jobs``, one row per id."""
-    jobs, quarantine = warehouse.table("jobs"), warehouse.table("jobs_quarantine")
+    """Merge the responses up to the end of one of ``id_batches`` into ``jobs``, one row per id.
+
+    A job lies in the week of its latest capture, so weeks whose jobs are no longer fetched stay as they are.
+    """
+    jobs, quarantine = warehouse.table("jobs", partition_by="week"), warehouse.table("jobs_quarantine")
     if jobs.has(batch):
         return
 
@@ -42,7 +46,7 @@ def upsert_jobs(responses: DataFrame, warehouse: Warehouse, batch: Batch) -> Non
         # The jobs table commits last, so its progress covers the quarantine's.
         append_new(quarantine, quarantined(audit, "response_id"), "response_id", batch)
         once = {"first_captured_at": F.col("captured_at"), "fetches": F.lit(1).cast("bigint")}
-        jobs.merge(accepted(audit).withColumns(once), fold, batch)
+        jobs.merge(accepted(audit).withColumns({**once, "week": week_of("captured_at")}), ["id"], fold, batch)
 
 
 def jobs_upsert_latest(

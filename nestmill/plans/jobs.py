@@ -15,7 +15,7 @@ from nestmill.operators.constraints import (
 )
 from nestmill.operators.joins import latest, lookup, repeat_rows
 from nestmill.operators.normalize import dimension, numbered_elements
-from nestmill.operators.ordering import with_rank
+from nestmill.operators.ordering import nulls_highest, with_rank
 from nestmill.operators.records import accepted, quarantined, reject
 from nestmill.operators.staging import materialize
 from nestmill.operators.unnest import distinct_texts, unnest_texts
@@ -142,14 +142,14 @@ def location_links(jobs: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def job_places(jobs: DataFrame) -> DataFrame:
-    """Give (job_id, loc) once for each different location text of a job."""
-    places = F.explode(distinct_texts(F.col("locations")))
-    return jobs.select(F.col("id").alias("job_id"), places.alias("loc"))
+    """Give each job once for every different text among its locations, as ``loc``."""
+    return jobs.withColumn("loc", F.explode(distinct_texts(F.col("locations"))))
 
 
-def place_links(jobs: DataFrame, locations: DataFrame) -> DataFrame:
+def place_links(jobs: DataFrame, locations: DataFrame, *carried: str) -> DataFrame:
     """Link jobs to locations by the original text, so that places without a state match too."""
-    return job_places(jobs).join(locations, "loc", "left").select("job_id", "location_id")
+    matched = job_places(jobs).join(locations, "loc", "left")
+    return matched.select(F.col("id").alias("job_id"), "location_id", *carried)
 
 
 def jobs_api_to_analysis(
@@ -205,7 +205,11 @@ def jobs_analysis_csv_export(spark: SparkSession, folder: str, target: str | Non
     links = _listed_locations(jobs).groupBy("id", stated).agg(F.count("*").alias("copies"))
     folded = materialize(lookup(jobs.drop("locations"), links, ["id"]).fillna(1, "copies"))
 
-    order = [-F.unix_date("end_date"), -F.unix_date("start_date"), F.isnull("id"), F.col("id")]
+    order = [
+        *nulls_highest(F.unix_date("end_date"), descending=True),
+        *nulls_highest(F.unix_date("start_date"), descending=True),
+        *nulls_highest(F.col("id")),
+    ]
     ranked = with_city_and_state(with_rank(folded, order, "sort_rank", F.col("copies")))
     # Sorting on the landing order too lets a large tie spread over several files.
     rows = repeat_rows(ranked.orderBy("sort_rank", *LANDING_ORDER), F.col("copies"), "copy")

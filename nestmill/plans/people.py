@@ -184,7 +184,7 @@ def people_merge_attributes(
         return latest(rows, ["entity", "attr"], _LINE_ORDER, times=F.sum("times"))
 
     for batch in id_batches(lines, "line_id", "people_lines", batches):
-        attributes.merge(not_yet_in(attributes, sent, "line_id", batch), last_sent, batch)
+        attributes.merge(not_yet_in(attributes, sent, "line_id", batch), ["entity", "attr"], last_sent, batch)
 
     names = ["last_name", "first_name", "email", "phone", "company", "position"]
     attr, val = F.col("attr"), F.col("val")

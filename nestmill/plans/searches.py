@@ -19,7 +19,7 @@ from nestmill.operators.filters import (
 )
 from nestmill.operators.records import flatten
 from nestmill.operators.search import KeyValueIndex, PathIndex
-from nestmill.operators.staging import cached, together
+from nestmill.operators.staging import together
 from nestmill.plans.formats import (
     LANDING_ORDER,
     OBSERVATION,
@@ -28,7 +28,7 @@ from nestmill.plans.formats import (
     people_lines,
 )
 from nestmill.plans.people import MAPS_AND_WELDS, WOMEN_AT_QUILLMERE
-from nestmill.sources.inputs import read_table
+from nestmill.sources.inputs import read_for_parsing, read_table
 from nestmill.sources.warehouse import Batch, Warehouse
 
 PERSON_PATTERNS = {
@@ -142,15 +142,15 @@ class ObservationArchive:
     def add(self, responses: DataFrame, batch: Batch) -> None:
         """Store and index the observations of further responses, once per batch."""
         record = F.col("record")
-        dated = responses.withColumn("capture_date", F.to_date("captured_at"))
-        rows = OBSERVATION.records(dated.hint("rebalance", "capture_date")).select(
+        label = f"{batch.source} {batch.number}"
+        rows = OBSERVATION.records(responses.withColumn("capture_date", F.to_date("captured_at"))).select(
             *self.index.keys,
             *flatten(record, OBSERVATION.pick("city_name")),
             canonical(record).alias("doc_json"),
+            F.lit(label).alias("batch"),
         )
-        with cached(rows):
-            self.index.add(rows, batch)
-            self.observations.append(rows, batch)
+        self.observations.append(rows, batch)
+        self.index.add(self.observations.read().where(F.col("batch") == label), batch)
 
     def expire(self, before: date) -> None:
         """Remove the observations captured before a day, and their index entries."""
@@ -171,7 +171,7 @@ def weather_index_refresh(
 ) -> DataFrame:
     """Index early observations, add the later ones, expire the oldest and search what remains."""
     archive = ObservationArchive(warehouse or Warehouse.scratch(spark, "search"))
-    responses = read_table(spark, folder, "weather_responses")
+    responses = read_for_parsing(spark, folder, "weather_responses", by=F.to_date("captured_at"))
     is_later = F.col("captured_at") >= added_from
     archive.add(responses.where(~is_later), Batch("refresh", 1))
     archive.add(responses.where(is_later), Batch("refresh", 2))

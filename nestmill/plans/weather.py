@@ -50,11 +50,13 @@ def load_weather(responses: DataFrame, warehouse: Warehouse, run: str | None = N
     """
     with Load(warehouse, run) as load:
         audit = load.stage(lambda: audit_observations(responses))
-        linked = load.stage(lambda: link_observations(accepted(audit())))
+        linked = load.stage(lambda: link_observations(accepted(audit()).drop("record")))
         variants = load.stage(lambda: condition_variants(accepted(audit())))
         load.write(
-            observations=lambda: linked().select(
-                "observation_id", *LANDING_ORDER, "city_id", "record", *CAPTURE, "ts"
+            observations=lambda: (
+                linked()
+                .join(audit().select(*LANDING_ORDER, "record"), list(LANDING_ORDER))
+                .select("observation_id", *LANDING_ORDER, "city_id", "record", *CAPTURE, "ts")
             ),
             cities=lambda: city_rows(linked()),
             measures=lambda: (
@@ -179,9 +181,10 @@ def weather_city_lookup(
     warehouse: Warehouse | None = None,
     names: Sequence[str] = ("Varnholt", "New Eldmoor"),
 ) -> DataFrame:
-    """Load all envelopes, save the views and look up the named cities."""
+    """Look up the named cities in the saved view, which is built first if the warehouse lacks it."""
     warehouse = warehouse or Warehouse.scratch(spark, "weather")
-    load_weather(weather_responses(spark, folder), warehouse)
+    if not warehouse.catalog.has("weather_analysis_folded"):
+        load_weather(weather_responses(spark, folder), warehouse)
     return look_up_cities(warehouse, names)
 
 

@@ -29,6 +29,8 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a running session and return it."""
     for name, value in SETTINGS.items():
         spark.conf.set(name, value)
+    # By default Spark lists many small files with one task each, which takes longer than reading them.
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
     return spark
 
 

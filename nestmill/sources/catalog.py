@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import string
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -16,13 +15,17 @@ class Catalog:
 
     def __init__(self, spark: SparkSession, namespace: str, folder: str):
         self._spark, self.namespace = spark, namespace
-        self._registered: set[str] = set()
+        self._layouts: dict[str, str] = {}
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION {_literal(folder)}")
 
     def name_of(self, name: str) -> str:
         """Give the name under which SQL finds a table or view."""
         return f"{quoted(self.namespace)}.{quoted(name)}"
 
+    def has(self, name: str) -> bool:
+        """Tell whether a table or view of that name is in the catalog."""
+        return self._spark.catalog.tableExists(self.name_of(name))
+
     def read(self, name: str) -> DataFrame:
         """Read a view or table as a SQL user would."""
         return self._spark.table(self.name_of(name))
@@ -35,28 +38,27 @@ class Catalog:
         Unless it is exactly one whole folder, the folders become partitions, and SQL users see a
         further column ``load_id``.
         """
-        columns = [f"{quoted(column.name)} {column.dataType.simpleString()}" for column in schema]
+        columns = ", ".join(f"{quoted(column.name)} {column.dataType.simpleString()}" for column in schema)
         if len(folders) == 1 and not partition_by:
-            self._create(name, columns, f"LOCATION {_literal(f'{root}/{folders[0]}')}")
+            layout, location = f"({columns}) USING parquet", f"{root}/{folders[0]}"
+            if self._layouts.get(name) == layout:
+                self._spark.sql(f"ALTER TABLE {self.name_of(name)} SET LOCATION {_literal(location)}")
+            else:
+                self._create(name, layout, location)
             return
-        keys = ", ".join(map(quoted, filter(None, ["load_id", partition_by])))
-        self._create(name, [*columns, "load_id string"], f"PARTITIONED BY ({keys}) LOCATION {_literal(root)}")
+        keys = ", ".join(quoted(key) for key in ("load_id", partition_by) if key)
+        self._create(name, f"({columns}, load_id string) USING parquet PARTITIONED BY ({keys})", root)
         if folders:
             partitions = " ".join(f"PARTITION ({_partition_spec(folder)})" for folder in folders)
             self._spark.sql(f"ALTER TABLE {self.name_of(name)} ADD {partitions}")
 
     def drop_table(self, name: str) -> None:
         """Forget an external table. Any other object of that name is not ours, and is refused."""
-        table, catalog = self.name_of(name), self._spark.catalog
-        foreign = (
-            name not in self._registered
-            and catalog.tableExists(table)
-            and catalog.getTable(table).tableType != "EXTERNAL"
-        )
-        if foreign:
+        table = self.name_of(name)
+        may_be_foreign = self._layouts.pop(name, None) is None and self.has(name)
+        if may_be_foreign and self._spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{table} exists and is not an external table")
         self._spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self._registered.discard(name)
 
     def save_view(self, name: str, query: str) -> None:
         """Save a view. In the query, ``{other}`` stands for a table or view of this namespace."""
@@ -69,18 +71,11 @@ class Catalog:
             if not view.isTemporary:
                 self._spark.sql(f"DROP VIEW {self.name_of(view.viewName)}")
 
-    def _create(self, name: str, columns: list[str], layout: str) -> None:
-        statement = f"CREATE TABLE {self.name_of(name)} ({', '.join(columns)}) USING parquet {layout}"
-        if name in self._registered:
-            self.drop_table(name)
-        try:
-            self._spark.sql(statement)
-        except AnalysisException as error:
-            if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
-                raise
+    def _create(self, name: str, layout: str, location: str) -> None:
+        if self.has(name):
             self.drop_table(name)
-            self._spark.sql(statement)
-        self._registered.add(name)
+        self._spark.sql(f"CREATE TABLE {self.name_of(name)} {layout} LOCATION {_literal(location)}")
+        self._layouts[name] = layout
 
 
 def _partition_spec(folder: str) -> str:

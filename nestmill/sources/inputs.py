@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from nestmill.session import configure
 from nestmill.sources.filesystem import Files
@@ -34,30 +34,27 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return configure(spark).read.schema(SCHEMAS[table]).parquet(_path(folder, table))
 
 
-def read_for_parsing(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read an input table whose JSON is about to be parsed."""
-    return spread(read_table(spark, folder, table), folder, table)
+def read_for_parsing(spark: SparkSession, folder: str, table: str, by: Column | None = None) -> DataFrame:
+    """Read an input table whose JSON is about to be parsed; see ``spread``."""
+    return spread(read_table(spark, folder, table), folder, table, by)
 
 
-def spread(rows: DataFrame, folder: str, table: str) -> DataFrame:
+def spread(rows: DataFrame, folder: str, table: str, by: Column | None = None) -> DataFrame:
     """Deal the rows of a small table out to all cores, as parsing costs far more than reading.
 
-    A table large enough to give every core a split of its own is not shuffled.
+    They are dealt ``by`` their id unless told otherwise. A table large enough to give every core a
+    split of its own is not shuffled.
     """
     spark, path = rows.sparkSession, _path(folder, table)
     cores = spark.sparkContext.defaultParallelism
     if Files(spark, path).size(path) >= cores * _SMALLEST_SPLIT_BYTES:
         return rows
-    return rows.repartition(cores, rows.columns[0])
+    return rows.repartition(cores, rows.columns[0] if by is None else by)
 
 
-def stream_table(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read an input table as a stream of its files, with its declared schema."""
-    reader = configure(spark).readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, folder: str, table: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
+    """Read an input table as a stream of its files. A backlog comes in batches of bounded size."""
+    reader = configure(spark).readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch)
     # The file source takes a single file only in the form of a glob pattern.
     return reader.parquet(_path(folder, "{" + table + "}"))
 

@@ -74,7 +74,7 @@ def id_batches(rows: DataFrame, row_id: str, source: str, count: int = 1) -> Ite
     holds, even if a later run draws other borders.
     """
     shares = [(number + 1) / count for number in range(count)]
-    borders, highest = rows.agg(F.percentile_approx(row_id, shares), F.max(row_id)).first()
+    borders, highest = rows.agg(F.percentile_approx(row_id, shares, 100), F.max(row_id)).first()
     if highest is None:
         yield Batch(source, -(2**63))
         return

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nestmill.operators.changes import conform, delete_where
+from nestmill.operators.joins import lookup
+from nestmill.operators.staging import materialize
 from nestmill.session import configure, scratch_path
 from nestmill.sources.catalog import Catalog
 from nestmill.sources.filesystem import Files
@@ -159,38 +161,50 @@ class Table:
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add rows by column name, unless the batch has been taken in already."""
         if not (base := self._current()).has(batch):
-            self._store(base, rows, batch, kept=base.folders)
+            self._store(base, rows, batch, replaced=[])
 
     def rewrite(self, rows: DataFrame, batch: Batch) -> None:
         """Store the whole contents that result from taking in a batch, unless it has been already."""
         if not (base := self._current()).has(batch):
-            self._store(base, rows, batch, kept=[])
+            self._store(base, rows, batch, replaced=base.folders)
 
-    def merge(self, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], batch: Batch) -> None:
+    def merge(
+        self, rows: DataFrame, keys: Sequence[str], fold: Callable[[DataFrame], DataFrame], batch: Batch
+    ) -> None:
         """Fold new rows into the stored ones, unless the batch has been taken in already.
 
-        ``fold`` reduces the union of both to one row per key.
+        ``fold`` reduces the rows of each key, and must give the same result when applied in steps.
+        Partitions that hold none of the new rows' keys are not rewritten, so a table that is
+        partitioned by recency costs a merge only its recent part.
         """
-        if not (base := self._current()).has(batch):
-            both = rows if base.schema is None else self._read(base, base.folders).unionByName(rows)
-            self._store(base, fold(both), batch, kept=[])
+        if (base := self._current()).has(batch):
+            return
+        if len(base.folders) > 1:
+            rows = materialize(fold(rows))
+        touched = self._folders_with(base, rows.select(*keys))
+        self._store(base, fold(self._read(base, touched).unionByName(rows) if touched else rows), batch, touched)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, batch: Batch) -> None:
+        """Put ``rows`` in place of all stored rows with one of the ``keys``, once per batch."""
+        if (base := self._current()).has(batch):
+            return
+        if touched := self._folders_with(base, keys):
+            rows = lookup(self._read(base, touched), keys, keys.columns, "anti").unionByName(rows)
+        self._store(base, rows, batch, touched)
 
     def update(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows by a function of them, keeping the columns and their types."""
         base = self._current()
-        self._store(base, change(self._read(base, base.folders)), None, kept=[])
+        self._store(base, change(self._read(base, base.folders)), None, replaced=base.folders)
 
     def delete(self, condition: Column) -> None:
         """Delete the rows that meet the condition. Partitions that have none are not rewritten."""
         base = self._current()
         touched = base.folders
-        if base.partition_by:
-            values = self._read(base, touched).where(condition).select(base.partition_by).distinct().collect()
-            endings = tuple(f"/{base.partition_by}={value}" for (value,) in values)
-            touched = [folder for folder in touched if folder.endswith(endings)]
+        if len(touched) > 1:
+            touched = _folders_of(self._read(base, touched, with_folder=True).where(condition))
         if touched:
-            remaining = delete_where(self._read(base, touched), condition)
-            self._store(base, remaining, None, kept=sorted(set(base.folders) - set(touched)))
+            self._store(base, delete_where(self._read(base, touched), condition), None, touched)
 
     def compact(self) -> None:
         """Rewrite the folders of many small appends as one folder of well-sized files."""
@@ -226,12 +240,22 @@ class Table:
             raise LookupError(f"there is no table at {self.folder}")
         return StructType.fromJson(version.schema)
 
-    def _read(self, version: _Version, folders: list[str]) -> DataFrame:
+    def _read(self, version: _Version, folders: list[str], with_folder: bool = False) -> DataFrame:
         schema = self._schema_at(version).toNullable()
         reader, paths = self._spark.read.schema(schema), [f"{self.folder}/{folder}" for folder in folders]
-        if version.partition_by and paths:
-            return reader.option("basePath", self.folder).parquet(*paths).select(*schema.names)
-        return reader.parquet(*paths)
+        if not (paths and (version.partition_by or with_folder)):
+            return reader.parquet(*paths)
+        parts = [F.concat_ws("=", F.lit(name), name) for name in ("load_id", version.partition_by) if name]
+        extra = [F.concat_ws("/", *parts).alias("_folder")] if with_folder else []
+        return reader.option("basePath", self.folder).parquet(*paths).select(*schema.names, *extra)
+
+    def _folders_with(self, version: _Version, keys: DataFrame) -> list[str]:
+        """Find the folders that may hold any of the keys, reading only the key columns."""
+        if len(version.folders) <= 1:
+            return version.folders
+        key = F.struct(*keys.columns).alias("key")
+        stored = self._read(version, version.folders, with_folder=True).select(key, "_folder")
+        return _folders_of(stored.join(keys.select(key), "key", "semi"))
 
     def _write(self, base: _Version, rows: DataFrame) -> list[str]:
         load = f"load_id=x{uuid.uuid4().hex}"
@@ -242,13 +266,14 @@ class Table:
         self._written.update(folders)
         return folders
 
-    def _store(self, base: _Version, rows: DataFrame, batch: Batch | None, kept: list[str]) -> None:
-        """Commit the rows beside the kept folders. A table that does not exist takes their columns."""
+    def _store(self, base: _Version, rows: DataFrame, batch: Batch | None, replaced: list[str]) -> None:
+        """Commit rows in place of some folders. A table that does not exist takes their columns."""
         if base.schema is None:
             schema = rows.schema.toNullable().jsonValue()
         else:
             schema, rows = base.schema, conform(rows, self._schema_at(base))
-        self._commit(base, schema=schema, folders=kept + self._write(base, rows), progress=base.progress_after(batch))
+        folders = sorted(set(base.folders) - set(replaced)) + self._write(base, rows)
+        self._commit(base, schema=schema, folders=folders, progress=base.progress_after(batch))
 
     def _commit(self, base: _Version, **changes: object) -> None:
         following = replace(base, number=base.number + 1, **changes)
@@ -267,3 +292,7 @@ class Table:
         for folder in self._written - set(kept):
             self._files.remove(f"{self.folder}/{folder}")
         self._written &= set(kept)
+
+
+def _folders_of(rows: DataFrame) -> list[str]:
+    return [folder for (folder,) in rows.select("_folder").distinct().collect()]

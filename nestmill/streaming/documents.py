@@ -36,7 +36,7 @@ def merge_keys(responses: DataFrame, warehouse: Warehouse, batch: Batch) -> None
             F.max("last_seen").alias("last_seen"),
         )
 
-    warehouse.table("key_catalogue").merge(sightings, fold, batch)
+    warehouse.table("key_catalogue").merge(sightings, ["feed", "attr", "json_type"], fold, batch)
 
 
 def stream_key_drift(
@@ -66,7 +66,7 @@ def log_matches(filters: DataFrame, responses: DataFrame, warehouse: Warehouse,
     with cached(matches.drop("doc")) as found:
         warehouse.table("filter_matches").append(found, batch)
         singles = found.withColumnRenamed("doc_id", "first_doc_id").withColumn("matches", F.lit(1))
-        warehouse.table("daily_matches").merge(singles, fold, batch)
+        warehouse.table("daily_matches").merge(singles, ["filter_id", "capture_date"], fold, batch)
 
 
 def stream_filter_matches(

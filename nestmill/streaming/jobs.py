@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nestmill.functions.scalars import week_of
 from nestmill.operators.normalize import grow_dimension
 from nestmill.operators.records import accepted, quarantined
 from nestmill.operators.staging import cached, together
@@ -21,11 +22,14 @@ from nestmill.streaming.runner import follow_table
 
 
 def normalize_pages(responses: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
-    """Upsert ``jobs``, add new ``job_locations`` and replace the links of the jobs in the batch."""
-    jobs, locations = warehouse.table("jobs"), warehouse.table("job_locations")
-    links = warehouse.table("job_location_links")
+    """Upsert ``jobs``, add new ``job_locations`` and replace the links of the jobs in the batch.
+
+    Jobs and links lie in the week of the job's latest capture, so old weeks are left alone.
+    """
+    jobs, links = (warehouse.table(name, partition_by="week") for name in ("jobs", "job_location_links"))
+    locations = warehouse.table("job_locations")
     with cached(audit_keyed_postings(responses)) as audit:
-        postings = accepted(audit).select(*JOB_COLUMNS)
+        postings = accepted(audit).select(*JOB_COLUMNS, week_of("captured_at").alias("week"))
 
         def add_locations() -> None:
             known = locations.read() if locations.exists() else None
@@ -35,16 +39,14 @@ def normalize_pages(responses: DataFrame, warehouse: Warehouse, batch: Batch) ->
         together(
             warehouse.spark,
             add_locations,
-            lambda: jobs.merge(postings, latest_jobs, batch),
+            lambda: jobs.merge(postings, ["id"], latest_jobs, batch),
             lambda: warehouse.table("jobs_quarantine").append(quarantined(audit, "response_id"), batch),
         )
 
         # The links come from the merged table, since the batch may hold only an outdated posting.
         touched = postings.select("id").distinct()
-        current = place_links(jobs.read().join(touched, "id", "semi"), locations.read())
-        if links.exists():
-            current = links.read().join(touched.toDF("job_id"), "job_id", "anti").unionByName(current)
-        links.rewrite(current, batch)
+        current = place_links(jobs.read().join(touched, "id", "semi"), locations.read(), "week")
+        links.replace_keys(touched.toDF("job_id"), current, batch)
 
 
 def stream_jobs_normalize(

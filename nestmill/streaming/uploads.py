@@ -12,6 +12,7 @@ from nestmill.operators.staging import cached
 from nestmill.plans.formats import CAPTURE
 from nestmill.sources.capture import Capture
 from nestmill.sources.lines import in_read_order, judge_lines, number_lines, read_lines
+from nestmill.sources.loads import Load
 from nestmill.sources.warehouse import Batch, Warehouse
 from nestmill.streaming.runner import catch_up
 
@@ -21,11 +22,12 @@ _PLACE = ("file_path", "line_no")
 def land_lines(capture: Capture, lines: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
     """Append well-formed lines to ``landed_lines`` and the others' bytes to ``rejected_lines``."""
     outcome = F.col("outcome")
-    with cached(judge_lines(in_read_order(lines))) as judged:
-        numbered = capture.stamp(number_lines(judged)).hint("rebalance")
-        landed = numbered.where(outcome == "landed").select(*_PLACE, "line", "doc", *CAPTURE)
+    with cached(in_read_order(lines)) as read, Load(warehouse) as load:
+        # Many small files make many small partitions, which are merged before anything is written.
+        judged = load.stage(lambda: capture.stamp(judge_lines(number_lines(read).hint("rebalance"))))()
+        landed = judged.where(outcome == "landed").select(*_PLACE, "line", "doc", *CAPTURE)
         warehouse.table("landed_lines").append(landed, batch)
-        rejected = numbered.where(~outcome.isin("landed", "blank")).select(
+        rejected = judged.where(~outcome.isin("landed", "blank")).select(
             *_PLACE, F.col("line").cast("binary").alias("line_bytes"), outcome.alias("reason"), *CAPTURE
         )
         warehouse.table("rejected_lines").append(rejected, batch)

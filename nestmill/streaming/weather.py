@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from nestmill.functions.scalars import week_of
 from nestmill.operators.joins import all_present
 from nestmill.operators.records import accepted, quarantined
 from nestmill.operators.staging import cached
@@ -28,7 +29,7 @@ def append_readings(responses: DataFrame, warehouse: Warehouse, batch: Batch) ->
     with cached(audit_observations(responses).drop("record", "weather")) as audit:
         warehouse.table("weather_quarantine").append(quarantined(audit, "response_id"), batch)
         keyed = accepted(audit).where(all_present(*READING_KEY))
-        new = keyed.select(*columns, F.trunc("ts", "week").alias("week")).distinct()
+        new = keyed.select(*columns, week_of("ts").alias("week")).distinct()
         if stored.exists():
             weeks = [week for (week,) in new.select("week").distinct().collect()]
             known = stored.read().where(F.col("week").isin(weeks))
@@ -60,14 +61,15 @@ def merge_hours(responses: DataFrame, warehouse: Warehouse, batch: Batch) -> Non
     singles = timed.select(
         "country",
         F.date_trunc("hour", "ts").alias("hour_start"),
+        week_of("ts").alias("week"),
         *(value.alias(name) for name, (value, _) in figures.items()),
     )
 
     def fold(rows: DataFrame) -> DataFrame:
         totals = (combine(name).alias(name) for name, (_, combine) in figures.items())
-        return rows.groupBy("country", "hour_start").agg(*totals)
+        return rows.groupBy("country", "hour_start", "week").agg(*totals)
 
-    warehouse.table("hourly_weather").merge(singles, fold, batch)
+    warehouse.table("hourly_weather", partition_by="week").merge(singles, ["week"], fold, batch)
 
 
 def stream_weather_hourly(
@@ -76,7 +78,7 @@ def stream_weather_hourly(
     """Catch up with arrived envelopes, and give the figures per country and hour of reading."""
     warehouse = follow_table(spark, folder, "weather_responses", merge_hours, "hourly", warehouse)
     parts = ("temperature_sum", "temperatures")
-    return warehouse.read("hourly_weather").withColumn("mean_temperature", F.try_divide(*parts)).drop(*parts)
+    return warehouse.read("hourly_weather").withColumn("mean_temperature", F.try_divide(*parts)).drop("week", *parts)
 
 
 def merge_city_readings(responses: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
@@ -94,7 +96,7 @@ def merge_city_readings(responses: DataFrame, warehouse: Warehouse, batch: Batch
         return top_two.groupBy("api_id").agg(nth(1).alias("newest"), nth(2).alias("previous"))
 
     singles = OBSERVATION.sound(responses).select("api_id", reading.alias("newest"), F.lit(None).alias("previous"))
-    warehouse.table("city_latest").merge(singles, fold, batch)
+    warehouse.table("city_latest").merge(singles, ["api_id"], fold, batch)
 
 
 def stream_city_latest(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
