@@ -46,6 +46,16 @@ def type_of(value: Column) -> Column:
     )
 
 
+def expect(value: Column, json_type: str) -> Column:
+    """Pass a value on, but fail the job if it is of another type.
+
+    The other functions give NULL or no rows for the wrong container. Wrap their argument in this
+    where that would hide a mistake.
+    """
+    message = F.concat(F.lit(f"expected a JSON {json_type} but found "), type_of(value))
+    return F.when(type_of(value) != json_type, F.raise_error(message)).otherwise(value)
+
+
 def string_of(value: Column) -> Column:
     """Give a JSON string's content, and NULL for every other type."""
     return F.try_variant_get(value, "$", "binary").cast("string")

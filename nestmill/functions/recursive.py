@@ -72,6 +72,11 @@ def tree_nodes(text: Column, children_key: str) -> Column:
 
 def contains_pairwise(outer: Column, inner: Column) -> Column:
     """Test containment where both sides vary by row; see ``predicates.contains`` for the rules."""
+    return containment_test()(outer, inner)
+
+
+def containment_test() -> Callable[[Column, Column], Column]:
+    """Make the Spark function behind ``contains_pairwise``."""
 
     def test(outer_texts: pa.Array, inner_texts: pa.Array) -> pa.Array:
         load = functools.lru_cache(maxsize=1024)(_load)
@@ -81,7 +86,7 @@ def contains_pairwise(outer: Column, inner: Column) -> Column:
             results.append(None if unknown else _contains(load(big), load(small), top=True))
         return pa.array(results, pa.bool_())
 
-    return F.arrow_udf(test, "boolean")(outer, inner)
+    return F.arrow_udf(test, "boolean")
 
 
 def plain_digits(number: str) -> str:

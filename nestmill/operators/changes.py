@@ -53,6 +53,11 @@ def retype(df: DataFrame, /, **types: DataType | str) -> DataFrame:
     return df.withColumns({name: strict_cast(name, to) for name, to in types.items()})
 
 
+def update_set(df: DataFrame, /, **values: Column) -> DataFrame:
+    """Recompute columns. Every expression sees the old row, and each column keeps its type."""
+    return retype(df.withColumns(values), **{name: df.schema[name].dataType for name in values})
+
+
 def delete_where(df: DataFrame, condition: Column) -> DataFrame:
     """Drop the rows for which the condition is true. Where it is NULL the row stays."""
     return df.where(~condition.eqNullSafe(True))

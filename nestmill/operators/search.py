@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 
 from nestmill.functions.predicates import top_level_keys
 from nestmill.functions.recursive import contains_pairwise
-from nestmill.functions.tokens import (
-    OUTER_FORMS,
-    key_value_token,
-    outer_form,
-    path_hashes,
-    scalars_of,
-)
+from nestmill.functions.tokens import OUTER_FORMS, key_value_token, outer_form, path_hashes, scalars_of
 from nestmill.operators.filters import KEY_KINDS, passes_key_test, usable_filters
 from nestmill.operators.joins import lookup
 from nestmill.operators.staging import materialize, with_computed

@@ -9,7 +9,6 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nestmill.session import scratch_path
 

@@ -30,7 +30,7 @@ from nestmill.functions.readers import READER_OF_TYPE
 from nestmill.operators.normalize import dimension
 from nestmill.operators.staging import quoted
 from nestmill.operators.unnest import unnest_elements
-from nestmill.plans.formats import CAPTURE, feed_documents
+from nestmill.sources.formats import CAPTURE, feed_documents
 from nestmill.sources.loads import Load
 from nestmill.sources.warehouse import Warehouse
 

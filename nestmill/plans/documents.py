@@ -25,7 +25,7 @@ from nestmill.functions.recursive import leaves, tree_nodes
 from nestmill.operators.records import Field, fields_like, flatten, with_fields
 from nestmill.operators.staging import with_computed
 from nestmill.operators.unnest import unnest_elements, unnest_in_step
-from nestmill.plans.formats import CAPTURE, feed_documents, feed_responses, valid_feed_responses
+from nestmill.sources.formats import CAPTURE, feed_documents, feed_responses, valid_feed_responses
 from nestmill.sources.inputs import read_for_parsing
 from nestmill.sources.loads import Load, append_new, id_batches
 from nestmill.sources.warehouse import Warehouse

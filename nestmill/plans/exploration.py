@@ -9,10 +9,11 @@ from nestmill.functions.access import is_given, is_object, member, members, stri
 from nestmill.functions.inference import fitting_types, narrowest_type
 from nestmill.functions.parsing import canonical, parse
 from nestmill.functions.recursive import path_counts
+from nestmill.operators.explore import discover_keys, inspect_first
 from nestmill.operators.joins import lookup_null_safe, stack
 from nestmill.operators.staging import materialize
-from nestmill.operators.unnest import parse_documents, to_eav, unnest_keys, unnest_members
-from nestmill.plans.formats import (
+from nestmill.operators.unnest import parse_documents, to_eav, unnest_members
+from nestmill.sources.formats import (
     LANDING_ORDER,
     OBSERVATION,
     PERSON,
@@ -46,8 +47,7 @@ def discover_record_keys(spark: SparkSession, folder: str) -> DataFrame:
         observation=OBSERVATION.records(weather).select("record"),
         envelope=weather.select(parse(F.col("response")).alias("record")),
     )
-    keys = unnest_keys(records, F.col("record"))
-    return keys.groupBy("record_kind", "attr").agg(F.count("*").alias("records"))
+    return discover_keys(records, F.col("record"), "record_kind")
 
 
 def weather_inspect_sample(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,14 +62,13 @@ def weather_inspect_sample(spark: SparkSession, folder: str) -> DataFrame:
         responses = earliest
 
     envelopes = parse_documents(responses, "response", "record").where(is_object(record))
-    observation = OBSERVATION.records(responses).orderBy(*LANDING_ORDER).limit(1)
-    samples = stack(
+    observations = OBSERVATION.records(responses)
+    return stack(
         "sample_of",
-        envelope=envelopes.orderBy("response_id").limit(1).select(record),
-        observation=observation.select(record),
-        main=observation.select(member(record, "main").alias("record")),
+        envelope=inspect_first(envelopes, record, ["response_id"]),
+        observation=inspect_first(observations, record, LANDING_ORDER),
+        main=inspect_first(observations, member(record, "main"), LANDING_ORDER),
     )
-    return unnest_members(samples, record).select("sample_of", "attr", canonical(F.col("val")).alias("val"))
 
 
 def document_shapes(spark: SparkSession, folder: str) -> DataFrame:

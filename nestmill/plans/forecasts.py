@@ -10,7 +10,7 @@ from nestmill.operators.constraints import primary_key_violations
 from nestmill.operators.joins import all_present, lookup_null_safe
 from nestmill.operators.records import flatten
 from nestmill.operators.unnest import unnest_elements
-from nestmill.plans.formats import CONDITION_FIELDS, LANDING_ORDER, OBSERVATION, weather_responses
+from nestmill.sources.formats import CONDITION_FIELDS, LANDING_ORDER, OBSERVATION, weather_responses
 from nestmill.sources.loads import Load
 from nestmill.sources.warehouse import Warehouse
 

@@ -9,11 +9,11 @@ from nestmill.functions.access import member, string_of, text_of
 from nestmill.functions.parsing import canonical
 from nestmill.functions.readers import as_int
 from nestmill.functions.scalars import cut_fraction, has_fraction, number_in
-from nestmill.operators.changes import retype
+from nestmill.operators.changes import retype, update_set
 from nestmill.operators.records import accepted, quarantined, reject
 from nestmill.operators.staging import with_computed
-from nestmill.plans.formats import CAPTURE, LANDING_ORDER, POSTING, job_responses
 from nestmill.plans.jobs import JOB_COLUMNS
+from nestmill.sources.formats import CAPTURE, LANDING_ORDER, POSTING, job_responses
 from nestmill.sources.loads import Load, append_new, id_batches
 from nestmill.sources.warehouse import Warehouse
 
@@ -61,8 +61,7 @@ def repair_pay(staged: DataFrame) -> DataFrame:
     """Cut text pay toward zero and note in ``lost_fraction`` whether that changed an amount."""
     cuts = [has_fraction(number_in(F.col(name))) for name in PAY]
     lost = F.greatest("lost_fraction", *cuts, F.lit(False))
-    repaired = {name: _whole_pay(name).cast("string") for name in PAY}
-    return staged.withColumns({**repaired, "lost_fraction": lost})
+    return update_set(staged, lost_fraction=lost, **{name: _whole_pay(name) for name in PAY})
 
 
 def jobs_salary_repair(

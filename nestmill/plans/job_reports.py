@@ -13,10 +13,12 @@ from nestmill.operators.joins import all_present, lookup_null_safe
 from nestmill.operators.quantiles import exact_median
 from nestmill.operators.staging import materialize
 from nestmill.operators.unnest import distinct_texts, unnest_elements, unnest_texts
-from nestmill.plans.formats import CAPTURE_ORDER, POSTING, job_responses
 from nestmill.plans.jobs import job_places, latest_jobs, with_city_and_state
+from nestmill.sources.formats import CAPTURE_ORDER, POSTING, job_responses
 from nestmill.sources.inputs import read_table
 
+_SKETCH_GROUPS = 256
+
 
 def job_locations_count(spark: SparkSession, folder: str) -> DataFrame:
     """Count the listed locations, and exactly how many different JSON values they are."""
@@ -32,20 +34,19 @@ def job_locations_count(spark: SparkSession, folder: str) -> DataFrame:
 def frequent_job_locations(spark: SparkSession, folder: str, share: float = 0.005) -> DataFrame:
     """Find the locations that make up at least ``share`` of all listings, and so would skew joins.
 
-    Tasks exchange frequent-item sketches instead of every distinct text. A count is off by far less
+    Tasks exchange frequent-item sketches instead of every distinct text. A count is off by less
     than a fifth of ``share`` of the total, so the cut-off lies that much lower to miss none.
     """
     postings = POSTING.sound(job_responses(spark, folder))
     listed = unnest_texts(postings, F.col("locations"), "loc_pos", "loc")
-    reported, tracked = math.ceil(2 / share), math.ceil(50 / share)
-    sketch = F.call_function("approx_top_k_accumulate", F.col("loc"), F.lit(tracked)).alias("sketch")
-    # Merging in two levels keeps the last task from having to merge one sketch per input task.
-    sketches = listed.groupBy(F.spark_partition_id() % 256).agg(sketch, F.count("loc").alias("texts"))
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
-    top = F.call_function("approx_top_k_estimate", merged, F.lit(reported))
-    found = sketches.agg(top.alias("top"), F.sum("texts").alias("total")).select(F.inline("top"), "total")
-    frequent = found.where(F.isnotnull("item") & (F.col("count") >= F.col("total") * (0.8 * share)))
-    return frequent.toDF("loc", "count_estimate", "total")
+    reported, tracked = F.lit(math.ceil(10 / share)), F.lit(math.ceil(50 / share))
+    top = F.call_function("approx_top_k", F.col("loc"), reported, tracked).alias("top")
+    # Sketches are merged in groups, so that no task has to merge one from every input task.
+    task_group = (F.spark_partition_id() % _SKETCH_GROUPS).alias("task_group")
+    groups = materialize(listed.groupBy(task_group).agg(top, F.count("loc").alias("texts")))
+    counts = groups.select(F.inline("top")).groupBy("item").sum("count").toDF("loc", "count_estimate")
+    found = counts.where(F.isnotnull("loc")).withColumn("total", groups.agg(F.sum("texts")).scalar())
+    return found.where(F.col("count_estimate") >= F.col("total") * (0.8 * share))
 
 
 def job_pay_by_state(spark: SparkSession, folder: str) -> DataFrame:

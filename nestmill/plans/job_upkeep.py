@@ -16,15 +16,8 @@ from nestmill.operators.ordering import with_previous
 from nestmill.operators.records import accepted, quarantined
 from nestmill.operators.staging import cached, materialize, with_computed
 from nestmill.operators.unnest import unnest_texts
-from nestmill.plans.formats import (
-    CAPTURE,
-    CAPTURE_ORDER,
-    LANDING_ORDER,
-    POSTING,
-    POSTING_COLUMNS,
-    job_responses,
-)
 from nestmill.plans.jobs import JOB_COLUMNS, audit_keyed_postings, latest_jobs
+from nestmill.sources.formats import CAPTURE, CAPTURE_ORDER, LANDING_ORDER, POSTING, POSTING_COLUMNS, job_responses
 from nestmill.sources.loads import append_new, id_batches, not_yet_in
 from nestmill.sources.warehouse import Batch, Warehouse
 

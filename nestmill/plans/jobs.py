@@ -7,28 +7,16 @@ from pyspark.sql import functions as F
 
 from nestmill.functions.access import text_of
 from nestmill.functions.scalars import city_of, has_state, state_of
-from nestmill.operators.constraints import (
-    enforce,
-    foreign_key_violations,
-    null_violations,
-    primary_key_violations,
-)
+from nestmill.operators.constraints import enforce, foreign_key_violations, null_violations, primary_key_violations
 from nestmill.operators.joins import latest, lookup, repeat_rows
 from nestmill.operators.normalize import dimension, numbered_elements
 from nestmill.operators.ordering import nulls_highest, with_rank
 from nestmill.operators.records import accepted, quarantined, reject
 from nestmill.operators.staging import materialize
 from nestmill.operators.unnest import distinct_texts, unnest_texts
-from nestmill.plans.formats import (
-    CAPTURE,
-    CAPTURE_ORDER,
-    LANDING_ORDER,
-    POSTING,
-    POSTING_COLUMNS,
-    job_responses,
-)
 from nestmill.session import scratch_path
 from nestmill.sources.csv_export import CsvExport
+from nestmill.sources.formats import CAPTURE, CAPTURE_ORDER, LANDING_ORDER, POSTING, POSTING_COLUMNS, job_responses
 from nestmill.sources.loads import Load
 from nestmill.sources.warehouse import Warehouse
 

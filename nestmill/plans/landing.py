@@ -6,22 +6,14 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DateType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from nestmill.functions.access import array_length
 from nestmill.functions.parsing import parse
 from nestmill.operators.changes import with_default
-from nestmill.plans.formats import CAPTURE
 from nestmill.sources.api import Api, RecordedApi, fetch, with_page_offsets
 from nestmill.sources.capture import Capture
+from nestmill.sources.formats import CAPTURE
 from nestmill.sources.inputs import read_table
 from nestmill.sources.loads import append_new, id_batches
 from nestmill.sources.warehouse import Warehouse

@@ -16,7 +16,9 @@ from nestmill.functions.access import elements, is_object, keys_of, members, tex
 from nestmill.operators.clustering import cluster_sets
 from nestmill.operators.joins import all_present
 from nestmill.operators.staging import cached, materialize
-from nestmill.plans.formats import (
+from nestmill.plans.jobs import latest_jobs
+from nestmill.session import scratch_path
+from nestmill.sources.formats import (
     CAPTURE_ORDER,
     LANDING_ORDER,
     OBSERVATION,
@@ -25,8 +27,6 @@ from nestmill.plans.formats import (
     job_responses,
     weather_responses,
 )
-from nestmill.plans.jobs import latest_jobs
-from nestmill.session import scratch_path
 
 _TRAINED_BEFORE = datetime(2024, 3, 4, tzinfo=UTC)
 

@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 
 from nestmill.functions.access import array_length, element, is_given, member, text_of
 from nestmill.functions.parsing import canonical
-from nestmill.functions.predicates import (
-    Pattern,
-    contained_by,
-    contains,
-    has_all_keys,
-    has_any_key,
-    has_key,
-)
+from nestmill.functions.predicates import Pattern, contained_by, contains, has_all_keys, has_any_key, has_key
 from nestmill.functions.readers import as_int
 from nestmill.operators.constraints import enforce, foreign_key_violations
 from nestmill.operators.joins import latest, lookup
@@ -23,7 +16,7 @@ from nestmill.operators.ordering import number_rows
 from nestmill.operators.records import Field, accepted, flatten, quarantined, with_fields
 from nestmill.operators.staging import cached
 from nestmill.operators.unnest import parse_documents, texts_of, to_eav
-from nestmill.plans.formats import PERSON, PERSON_COLUMNS, people_lines
+from nestmill.sources.formats import PERSON, PERSON_COLUMNS, people_lines
 from nestmill.sources.lines import in_read_order, judge_lines, number_lines, read_lines
 from nestmill.sources.loads import Load, id_batches, not_yet_in
 from nestmill.sources.warehouse import Warehouse

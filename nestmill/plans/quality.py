@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestmill.functions.access import text_at
-from nestmill.functions.parsing import is_valid
+from nestmill.functions.access import member, text_at, type_of
+from nestmill.functions.parsing import canonical, is_valid
 from nestmill.operators.constraints import (
     foreign_key_violations,
     length_violations,
@@ -14,17 +14,11 @@ from nestmill.operators.constraints import (
     required_path_counts,
 )
 from nestmill.operators.joins import stack
+from nestmill.operators.records import RecordFormat
 from nestmill.operators.staging import with_computed
 from nestmill.plans.forecasts import condition_variants
-from nestmill.plans.formats import (
-    OBSERVATION,
-    PERSON,
-    POSTING,
-    job_responses,
-    people_lines,
-    weather_responses,
-)
 from nestmill.sources.api import with_page_offsets
+from nestmill.sources.formats import OBSERVATION, PERSON, POSTING, job_responses, people_lines, weather_responses
 from nestmill.sources.inputs import read_table
 
 REQUIRED_PATHS = {
@@ -96,6 +90,27 @@ def check_code_lengths(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def record_misfits(spark: SparkSession, folder: str) -> DataFrame:
+    """Count per field and JSON type the values that got a record rejected, with the lowest as example."""
+
+    def misfits(layout: RecordFormat, rows: DataFrame) -> DataFrame:
+        unsound = layout.typed(rows, with_record=True).where(F.col("misfits") != "")
+        names = F.lit([field.name for field in layout.fields])
+        values = F.map_from_arrays(names, F.array(*(member(F.col("record"), *field.keys) for field in layout.fields)))
+        named = unsound.withColumn("field", F.explode(F.split("misfits", ",")))
+        return named.select("field", values[F.col("field")].alias("value"))
+
+    found = stack(
+        "record_kind",
+        person=misfits(PERSON, people_lines(spark, folder)),
+        posting=misfits(POSTING, job_responses(spark, folder)),
+        observation=misfits(OBSERVATION, weather_responses(spark, folder)),
+    )
+    return found.groupBy("record_kind", "field", type_of(F.col("value")).alias("json_type")).agg(
+        F.count("*").alias("records"), F.min(canonical(F.col("value"))).alias("example")
+    )
+
+
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Account for every response and list element per API, capture day and user."""
     kept = (F.to_date("captured_at").alias("capture_date"), "captured_by", "pos", "outcome")

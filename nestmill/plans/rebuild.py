@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestmill.operators.joins import stack
-from nestmill.plans.formats import job_responses, people_lines, weather_responses
 from nestmill.plans.jobs import load_jobs
 from nestmill.plans.people import load_people
 from nestmill.plans.weather import load_weather
+from nestmill.sources.formats import job_responses, people_lines, weather_responses
 from nestmill.sources.warehouse import Warehouse
 
 _LOADS = {

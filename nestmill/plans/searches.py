@@ -17,17 +17,12 @@ from nestmill.operators.filters import (
     review_filters,
     usable_filters,
 )
+from nestmill.operators.joins import stack
 from nestmill.operators.records import flatten
-from nestmill.operators.search import KeyValueIndex, PathIndex
+from nestmill.operators.search import KeyValueIndex, PathIndex, SearchIndex
 from nestmill.operators.staging import together
-from nestmill.plans.formats import (
-    LANDING_ORDER,
-    OBSERVATION,
-    PERSON,
-    feed_documents,
-    people_lines,
-)
 from nestmill.plans.people import MAPS_AND_WELDS, WOMEN_AT_QUILLMERE
+from nestmill.sources.formats import LANDING_ORDER, OBSERVATION, PERSON, feed_documents, people_lines
 from nestmill.sources.inputs import read_for_parsing, read_table
 from nestmill.sources.warehouse import Batch, Warehouse
 
@@ -127,6 +122,24 @@ def path_index_search(
     return found.select(F.col("filter_id").cast("int").alias("pattern_no"), *index.keys, "id")
 
 
+def search_index_comparison(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Build both kinds of index over the documents and compare their size and sharpness."""
+    warehouse = warehouse or Warehouse.scratch(spark, "search")
+    documents = warehouse.table("indexed_documents")
+    documents.replace(_printed_documents(spark, folder))
+
+    def measure(index: SearchIndex) -> DataFrame:
+        index.rebuild(documents.read())
+        return index.table.read().groupBy(*index.token_columns).count().agg(
+            F.ifnull(F.sum("count"), F.lit(0)).alias("entries"),
+            F.count("*").alias("tokens"),
+            F.max("count").alias("most_documents_per_token"),
+        )
+
+    by_path = PathIndex(warehouse.table("document_path_index"), ["doc_id"])
+    return stack("index_kind", key_value=measure(_document_index(warehouse)), path=measure(by_path))
+
+
 class ObservationArchive:
     """Raw observations with a key and value index.
 

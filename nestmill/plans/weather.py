@@ -22,14 +22,7 @@ from nestmill.plans.forecasts import (
     forecast_dimension,
     forecast_problems,
 )
-from nestmill.plans.formats import (
-    CAPTURE,
-    LANDING_ORDER,
-    MEASURES,
-    OBSERVATION,
-    SITE,
-    weather_responses,
-)
+from nestmill.sources.formats import CAPTURE, LANDING_ORDER, MEASURES, OBSERVATION, SITE, weather_responses
 from nestmill.sources.loads import Load
 from nestmill.sources.warehouse import Warehouse
 

@@ -11,14 +11,7 @@ from nestmill.operators.joins import all_present, latest, lookup
 from nestmill.operators.normalize import with_first_id
 from nestmill.operators.ordering import with_rank
 from nestmill.operators.staging import materialize
-from nestmill.plans.formats import (
-    CAPTURE_ORDER,
-    LANDING_ORDER,
-    MAIN_MEASURES,
-    OBSERVATION,
-    SITE,
-    weather_responses,
-)
+from nestmill.sources.formats import CAPTURE_ORDER, LANDING_ORDER, MAIN_MEASURES, OBSERVATION, SITE, weather_responses
 
 READING_KEY = ("api_id", "ts")
 

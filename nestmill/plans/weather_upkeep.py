@@ -15,7 +15,8 @@ from nestmill.operators.normalize import first_ids
 from nestmill.operators.ordering import extend_keys, number_rows
 from nestmill.operators.records import flatten
 from nestmill.operators.staging import cached
-from nestmill.plans.formats import (
+from nestmill.plans.weather import city_rows
+from nestmill.sources.formats import (
     CAPTURE,
     CAPTURE_ORDER,
     LANDING_ORDER,
@@ -25,7 +26,6 @@ from nestmill.plans.formats import (
     SKY_MEASURES,
     weather_responses,
 )
-from nestmill.plans.weather import city_rows
 from nestmill.sources.loads import Load
 from nestmill.sources.warehouse import Batch, Table, Warehouse
 

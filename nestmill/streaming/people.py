@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nestmill.operators.records import quarantined
 from nestmill.operators.staging import cached
-from nestmill.plans.formats import PERSON
 from nestmill.plans.people import people_rows
+from nestmill.sources.formats import PERSON
 from nestmill.sources.warehouse import Batch, Warehouse
 from nestmill.streaming.runner import follow_table
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from nestmill.functions.parsing import canonical
 from nestmill.operators.staging import cached
-from nestmill.plans.formats import CAPTURE
 from nestmill.sources.capture import Capture
+from nestmill.sources.formats import CAPTURE
 from nestmill.sources.lines import in_read_order, judge_lines, number_lines, read_lines
 from nestmill.sources.loads import Load
 from nestmill.sources.warehouse import Batch, Warehouse

@@ -9,9 +9,9 @@ from nestmill.functions.scalars import week_of
 from nestmill.operators.joins import all_present
 from nestmill.operators.records import accepted, quarantined
 from nestmill.operators.staging import cached
-from nestmill.plans.formats import CAPTURE_ORDER, MEASURES, OBSERVATION
 from nestmill.plans.weather import audit_observations
 from nestmill.plans.weather_reports import READING_KEY, readings
+from nestmill.sources.formats import CAPTURE_ORDER, MEASURES, OBSERVATION
 from nestmill.sources.warehouse import Batch, Warehouse
 from nestmill.streaming.runner import follow_table
 

@@ -67,8 +67,8 @@ _POSTING = {
     **{key: (key, model.text) for key in "id url position_title rate_interval_code".split()},
     **{key: (key, model.to_pay) for key in ("minimum", "maximum")},
     **{key: (key, model.to_date) for key in ("start_date", "end_date")},
-    "places": ("locations", model.to_list),
-    "locations": ("locations", model.to_json),
+    "locations": ("locations", model.to_list),
+    "locations_json": ("locations", model.to_json),
 }
 _OBSERVATION = {
     "api_id": ("id", model.to_bigint),
@@ -155,13 +155,13 @@ class Inputs:
         for row in self.table(table):
             for pos, raw in enumerate(model.listed(model.get(model.load(row[column]), *path))):
                 if isinstance(raw, dict):
-                    record = Record(row, pos=pos, raw=raw, sound=True)
+                    record = Record(row, pos=pos, raw=raw, misfits={})
                     for name, (keys, read) in fields.items():
                         value = model.get(raw, *keys.split("."))
                         record[name] = read(value)
                         if record[name] is None and model.text(value) is not None:
-                            record["sound"] = False
-                    records.append(record)
+                            record.misfits[name] = value
+                    records.append(Record(record, sound=not record.misfits))
         return records
 
 

@@ -1,6 +1,7 @@
 """The column functions, on chosen edge cases and against the Python model on generated values."""
 
 import json
+import re
 from decimal import Decimal
 
 import pytest
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 from nestmill.functions import access, predicates, readers, scalars
 from nestmill.functions.parsing import canonical, is_valid, parse, quote_numbers
 from nestmill.functions.recursive import contains_pairwise, leaves
+from nestmill.functions.sql import register_functions
+from nestmill.sources.formats import feed_responses
 from tests import awkward
 from tests import json_model as model
-from tests.inputs import rows_of
+from tests.inputs import assert_rows, rows_of
 
 # Each example is a whole batch of values, evaluated in one Spark job.
 batched = settings(
@@ -181,3 +184,46 @@ def test_locations_split_only_at_a_final_state(spark):
     places = [*awkward.PLACES, None]
     actual = evaluate(spark, places, lambda text, _: [scalars.city_of(text), scalars.state_of(text)])
     assert actual == [model.split_location(place) for place in places]
+
+
+@pytest.mark.parametrize("pattern", [r"\.\d+", "a|b", "x*", "(😀)."])
+def test_replace_first_leaves_later_matches(spark, pattern):
+    texts = ["15.75 and 2.5", "one\n1.0.0", "😀ba😀a", ""]
+    actual = evaluate(spark, texts, lambda text, _: [scalars.replace_first(text, pattern, "$1")])
+    assert actual == [(re.sub(pattern, "$1", text, count=1),) for text in texts]
+
+
+def test_expect_fails_on_the_wrong_container_but_not_on_null(spark):
+    def length(_, value):
+        return [access.array_length(access.expect(value, "array"))]
+
+    assert evaluate(spark, ["[1]", None], length) == [(1,), (None,)]
+    with pytest.raises(Exception, match="expected a JSON array but found object"):
+        evaluate(spark, ["{}"], length)
+
+
+def test_sql_functions_agree_with_the_column_functions(spark, inputs):
+    register_functions(spark)
+    doc, keys = F.col("doc"), ["status", "tags"]
+    documents = feed_responses(spark, inputs.folder).withColumn("doc", parse(F.col("response")))
+    pairs = {
+        "doc_type(doc)": access.type_of(doc),
+        "doc_length(doc)": access.array_length(doc),
+        "doc_type(doc_member(doc, 'size \"xl\"'))": access.type_of(access.member(doc, 'size "xl"')),
+        "doc_string(doc_element(doc, 1))": access.string_of(access.element(doc, 1)),
+        "doc_text(doc_path(doc, array('items', '1', 'qty')))": access.text_at(doc, "items", 1, "qty"),
+        "doc_has_key(doc, 'status')": predicates.has_key(doc, "status"),
+        "doc_has_any(doc, array('status', 'tags', NULL))": predicates.has_any_key(doc, keys),
+        "doc_has_all(doc, array('status', 'tags', NULL))": predicates.has_all_keys(doc, keys),
+        "doc_contains(doc, parse_json('{\"tags\":[\"pier\"]}'))": predicates.contains(doc, {"tags": ["pier"]}),
+    }
+    expected = documents.select("doc_id", *(column.alias(f"c{n}") for n, column in enumerate(pairs.values())))
+    assert_rows(documents.selectExpr("doc_id", *pairs), rows_of(expected))
+
+    steps = """
+        SELECT doc_id, CAST(pos AS string), doc_type(value) FROM {documents}, LATERAL doc_elements(doc)
+        UNION ALL
+        SELECT doc_id, key, doc_type(value) FROM {documents}, LATERAL doc_members(doc)
+    """
+    parts = [(d.doc_id, path, value) for d in inputs.documents for path, value in model.walk(d.doc) if len(path) == 1]
+    assert_rows(spark.sql(steps, documents=documents), [(n, str(path[0]), model.type_name(v)) for n, path, v in parts])

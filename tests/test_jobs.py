@@ -14,13 +14,13 @@ from tests.inputs import assert_rows, assert_serial, grouped, newest, newest_per
 from tests.json_model import canonical, get, split_location, text
 
 FACTS = "id position_title minimum maximum start_date end_date"
-STORED = "id url position_title minimum maximum rate_interval_code start_date end_date locations"
+STORED = "id url position_title minimum maximum rate_interval_code start_date end_date locations_json"
 PAY = ("minimum", "maximum")
 MARCH = datetime(2024, 3, 1, tzinfo=UTC)
 
 
 def locs(posting):
-    return [text(place) for place in posting.places or []]
+    return [text(place) for place in posting.locations or []]
 
 
 def distinct_locs(posting):
@@ -175,7 +175,7 @@ def test_posting_changes(spark, inputs):
 
 
 def test_locations_count(spark, inputs):
-    values = [canonical(place) for p in sound(inputs.postings) for place in p.places or []]
+    values = [canonical(place) for p in sound(inputs.postings) for place in p.locations or []]
     assert_rows(job_reports.job_locations_count(spark, inputs.folder), [(len(values), len(set(values)))])
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from nestmill.plans import models
-from nestmill.plans.formats import feed_documents
+from nestmill.sources.formats import feed_documents
 from tests.inputs import Inputs, assert_rows, grouped, newest_per, rows_of, sound
 from tests.json_model import canonical
 

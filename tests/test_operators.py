@@ -133,3 +133,8 @@ def test_enforce_names_each_broken_rule(spark):
             key=constraints.primary_key_violations(rows, ["id"]),
             parent=constraints.foreign_key_violations(rows, spark.range(3), ["id"]),
         )
+
+
+def test_an_update_reads_only_old_values_and_keeps_types(spark):
+    swapped = changes.update_set(spark.sql("SELECT 1 AS a, '2' AS b"), a=F.col("b"), b=F.col("a"))
+    assert_rows(swapped, [(2, "1")])

@@ -89,3 +89,15 @@ def test_page_gaps(spark, inputs):
             if not any(isinstance(body, list) for body in bodies):
                 expected.append((*key, offset, len(bodies)))
     assert_rows(quality.job_page_gaps(spark, inputs.folder), expected)
+
+
+def test_record_misfits(spark, inputs):
+    records = {"person": inputs.persons, "posting": inputs.postings, "observation": inputs.observations}
+    misfits = [
+        (kind, field, model.type_name(value), model.canonical(value))
+        for kind, group in records.items()
+        for record in group
+        for field, value in record.misfits.items()
+    ]
+    expected = [(*key, len(group), min(group)[3]) for key, group in grouped(misfits, lambda m: m[:3]).items()]
+    assert_rows(quality.record_misfits(spark, inputs.folder), expected)

@@ -44,7 +44,7 @@ def commits(warehouse, section, table):
 
 def test_rebuild_resumes_without_redoing_finished_tables(spark, inputs, warehouse):
     observations = sound(inputs.observations)
-    places = [model.text(place) for posting in sound(inputs.postings) for place in posting.places or []]
+    places = [model.text(place) for posting in sound(inputs.postings) for place in posting.locations or []]
     expected = {
         "people": len(sound(inputs.persons)),
         "jobs": len(sound(inputs.postings)),

@@ -1,6 +1,7 @@
 """Filter matching and index searches against testing every document."""
 
 import json
+from collections import Counter
 from datetime import UTC, datetime
 
 from nestmill.plans import searches
@@ -29,18 +30,36 @@ def test_contained_by(spark, inputs):
     assert_rows(searches.document_contained_by(spark, inputs.folder), expected)
 
 
-def test_index_holds_every_key_and_value(spark, inputs):
-    expected = set()
+def key_value_entries(inputs):
+    entries = set()
     for d in inputs.documents:
         for path, value in model.walk(d.doc):
             is_member = bool(path) and isinstance(path[-1], str)
             if is_member:
-                expected.add(("key", path[-1], d.doc_id))
+                entries.add(("key", path[-1], d.doc_id))
             if isinstance(value, str) and not is_member:
-                expected.add(("key", value, d.doc_id))
+                entries.add(("key", value, d.doc_id))
             elif not isinstance(value, dict | list):
-                expected.add(("value", canonical(value), d.doc_id))
-    assert_rows(searches.key_value_index_build(spark, inputs.folder), expected)
+                entries.add(("value", canonical(value), d.doc_id))
+    return entries
+
+
+def test_index_holds_every_key_and_value(spark, inputs):
+    assert_rows(searches.key_value_index_build(spark, inputs.folder), key_value_entries(inputs))
+
+
+def test_index_comparison(spark, inputs):
+    path_entries = {
+        (tuple(step for step in path if isinstance(step, str)), canonical(value), d.doc_id)
+        for d in inputs.documents
+        for path, value in model.walk(d.doc)
+        if not isinstance(value, dict | list)
+    }
+    expected = []
+    for kind, entries in [("key_value", key_value_entries(inputs)), ("path", path_entries)]:
+        tokens = Counter(entry[:2] for entry in entries)
+        expected.append((kind, len(entries), len(tokens), max(tokens.values(), default=None)))
+    assert_rows(searches.search_index_comparison(spark, inputs.folder), expected)
 
 
 def test_key_value_index_search(spark, inputs):

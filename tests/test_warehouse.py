@@ -135,3 +135,15 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(cluster, "x")
+
+
+def test_a_merge_moves_keys_between_partitions_and_leaves_the_others_alone(spark, warehouse):
+    def newest(rows):
+        return rows.groupBy("key").agg(F.max("part").alias("part"))
+
+    table = warehouse.table("t", partition_by="part")
+    table.merge(spark.sql("VALUES ('a', 1), (NULL, 2), ('c', 2) AS t(key, part)"), ["key"], newest, Batch("feed", 1))
+    before = data_files(table)
+    table.merge(spark.sql("VALUES (NULL, 3), ('d', 3) AS t(key, part)"), ["key"], newest, Batch("feed", 2))
+    assert_rows(table.read(), [("a", 1), ("c", 2), (None, 3), ("d", 3)])
+    assert {path.parent.name for path in data_files(table) - before} == {"part=2", "part=3"}
