@@ -60,7 +60,7 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("input", help="the folder of the input tables")
-        command.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
+        command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
         for parameter in inspect.signature(job).parameters.values():
             flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
             if parameter.name == "warehouse":
@@ -68,6 +68,6 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
                 command.add_argument("--namespace", default="nestmill", help="the tables' SQL namespace")
             elif default is False:
                 command.add_argument(flag, action="store_true")
-            elif type(default) in _OPTION_TYPES:
-                command.add_argument(flag, type=_OPTION_TYPES[type(default)], default=default, help="default: %(default)s")
+            elif read := _OPTION_TYPES.get(type(default)):
+                command.add_argument(flag, type=read, default=default, help="default: %(default)s")
     return parser

@@ -32,7 +32,7 @@ def leaves(text: Column, positions: bool = True) -> Column:
 
     def find(document: str) -> list[tuple]:
         return [
-            (f"[{path[1:]}]", depth, _TYPE_NAMES[type(value)], _print_leaf(value))
+            (f"[{path[1:]}]", depth, _TYPE_NAMES[type(value)], _print(value))
             for path, depth, value in _walk(document, ",{}" if positions else "")
             if not (value and isinstance(value, dict | list))
         ]
@@ -53,21 +53,23 @@ def path_counts(text: Column) -> Column:
 
 
 def tree_nodes(text: Column, children_key: str) -> Column:
-    """List the objects nested through ``children_key`` as (positions, subtree_nodes).
+    """List an object and all objects nested in it through ``children_key`` as (positions, node).
 
-    Parents come first, so a node's subtree is the ``subtree_nodes`` entries starting at its own.
+    ``positions`` leads from the root to the node, and ``node`` is its JSON text without the children.
     """
 
-    def descend(node: dict, positions: list[int]) -> list[tuple]:
-        below = []
-        children = node.get(children_key)
-        for position, child in enumerate(children if isinstance(children, list) else ()):
-            if isinstance(child, dict):
-                below += descend(child, [*positions, position])
-        return [(positions, len(below) + 1), *below]
+    def find(document: str) -> list[tuple]:
+        found, pending = [], [([], json.loads(document, parse_int=str.encode, parse_float=str.encode))]
+        while pending:
+            positions, node = pending.pop()
+            if isinstance(node, dict):
+                children = node.pop(children_key, None)
+                found.append((positions, _print(node)))
+                if isinstance(children, list):
+                    pending += [([*positions, place], child) for place, child in enumerate(children)]
+        return found
 
-    row = _rows(positions=pa.list_(pa.int32()), subtree_nodes=pa.int32())
-    return _apply(lambda document: descend(_load(document), []), row, text)
+    return _apply(find, _rows(positions=pa.list_(pa.int32()), node=pa.string()), text)
 
 
 def contains_pairwise(outer: Column, inner: Column) -> Column:
@@ -126,10 +128,14 @@ def _quote(text: str) -> str:
     return re.sub(r"(\\u)(....)|\\.", lambda m: m[1] + m[2].upper() if m[1] else m[0], quoted)
 
 
-def _print_leaf(value: object) -> str:
+def _print(value: object) -> str:
     if isinstance(value, bytes):
         return value.decode()
-    return _quote(value) if isinstance(value, str) else json.dumps(value)
+    if isinstance(value, str):
+        return _quote(value)
+    if isinstance(value, dict):
+        return "{" + ",".join([f"{_quote(key)}:{_print(inner)}" for key, inner in value.items()]) + "}"
+    return "[" + ",".join(map(_print, value)) + "]" if isinstance(value, list) else json.dumps(value)
 
 
 def _walk(text: str, position_step: str) -> Iterator[tuple[str, int, object]]:

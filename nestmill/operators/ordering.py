@@ -39,9 +39,7 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
 def with_running_totals(df: DataFrame, order: Sequence[str], /, **weights: Column) -> DataFrame:
     """Add for each weight its sum over all rows up to and including this one, by a unique order."""
-    sliced, slices, _ = _range_slices(df, order)
-    totals = sliced.groupBy("_slice").agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
-    return _add_up(sliced.repartitionById(slices, "_slice"), order, totals.collect(), weights, start=0)
+    return _running_totals(df, order, weights, df.count())
 
 
 def extend_keys(df: DataFrame, name: str, natural_key: Sequence[str], above: int = 0) -> DataFrame:
@@ -58,19 +56,24 @@ def extend_keys(df: DataFrame, name: str, natural_key: Sequence[str], above: int
     return numbered.withColumn(name, F.coalesce(name, "_next")).drop("_next")
 
 
-def with_rank(df: DataFrame, order: Sequence[Column], name: str, copies: Column | None = None) -> DataFrame:
-    """Add 1 plus the number of rows that sort strictly earlier by the ascending ``order``.
+def sort_with_rank(df: DataFrame, order: Sequence[Column], name: str, copies: Column | None = None) -> DataFrame:
+    """Sort by the ascending ``order``, adding 1 plus the number of rows that sort strictly earlier.
 
-    A row may stand for several, given by ``copies``. Ties are counted before they are ranked, so a
-    huge tie is no more work for a task than a single row.
+    A row may stand for several, given by ``copies``. Ties are counted before they are ranked, and
+    their rows are then scattered over the places that the tie takes up. So every partition gets
+    about the same number of copies, however large a tie is.
     """
     keys = {f"_order_{number}": column for number, column in enumerate(order)}
     keyed = df.withColumns(keys)
-    tied = F.sum(F.lit(1) if copies is None else copies).alias("_tied")
-    groups = materialize(keyed.groupBy(*keys).agg(tied))
-    counted = with_running_totals(groups, list(keys), _through=F.col("_tied"))
-    ranks = counted.select(*keys, (F.col("_through") - F.col("_tied") + 1).alias(name))
-    return lookup_null_safe(keyed, ranks, list(keys)).drop(*keys)
+    groups = materialize(keyed.groupBy(*keys).agg(F.sum(F.lit(1) if copies is None else copies).alias("_tied")))
+    group_count, places = groups.agg(F.count("*"), F.ifnull(F.sum("_tied"), F.lit(1))).first()
+    counted = _running_totals(groups, list(keys), {"_through": F.col("_tied")}, group_count)
+    ranks = counted.select(*keys, "_tied", (F.col("_through") - F.col("_tied") + 1).alias(name))
+
+    slices = _slice_count(df, places)
+    place = F.col(name) - 1 + F.pmod(F.xxhash64(*df.columns), F.col("_tied"))
+    ranked = lookup_null_safe(keyed, ranks, list(keys)).repartitionById(slices, (place / places * slices).cast("int"))
+    return ranked.select(*df.columns, name).sortWithinPartitions(name)
 
 
 def with_previous(df: DataFrame, key: str, order: Sequence[str], value: str, name: str) -> DataFrame:
@@ -79,7 +82,7 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], value: str, nam
     A key with many rows spans many slices. The last row of each slice is lent to the next one,
     where it serves only as a predecessor.
     """
-    sliced, slices, ends = _range_slices(df, [key, *order])
+    sliced, slices, ends = _range_slices(df, [key, *order], df.count())
     own = F.col("_slice")
     is_last = F.struct(key, *order) == F.get(ends, own)
     places = F.when(is_last, F.array(own, own + 1)).otherwise(F.array(own))
@@ -88,18 +91,26 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], value: str, nam
     return lagged.where(F.col("_place") == own).drop("_slice", "_place")
 
 
-def _range_slices(df: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int, Column]:
+def _running_totals(df: DataFrame, order: Sequence[str], weights: dict[str, Column], rows: int) -> DataFrame:
+    sliced, slices, _ = _range_slices(df, order, rows)
+    totals = sliced.groupBy("_slice").agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
+    return _add_up(sliced.repartitionById(slices, "_slice"), order, totals.collect(), weights, start=0)
+
+
+def _slice_count(df: DataFrame, rows: int) -> int:
+    spark = df.sparkSession
+    worthwhile = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_SLICE)
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), worthwhile)
+
+
+def _range_slices(df: DataFrame, order: Sequence[str], rows: int) -> tuple[DataFrame, int, Column]:
     """Add ``_slice``, which rises with ``order``. Also give the slices' number and last keys.
 
     The sample only places the borders between slices. It has no effect on any result.
     """
-    spark, key = df.sparkSession, F.struct(*order)
+    slices, key = _slice_count(df, rows), F.struct(*order)
     keys = df.select(key.alias("key"))
-    rows = max(keys.count(), 1)
-    worthwhile = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_SLICE)
-    slices = min(int(spark.conf.get("spark.sql.shuffle.partitions")), worthwhile)
-
-    sample = keys.sample(min(1.0, slices * _SAMPLES_PER_SLICE / rows), seed=0)
+    sample = keys.sample(min(1.0, slices * _SAMPLES_PER_SLICE / max(rows, 1)), seed=0)
     spaced = F.filter(F.sort_array(F.collect_list("key")), lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
     printed = sample.agg(F.to_json(F.slice(spaced, 1, slices - 1), _EXACT_TIMES)).first()[0]
     ends = F.from_json(F.lit(printed), ArrayType(keys.schema["key"].dataType), _EXACT_TIMES)

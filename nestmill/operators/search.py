@@ -74,7 +74,8 @@ class SearchIndex(ABC):
             .otherwise(F.lit(OUTER_FORMS))
         )
         json = F.col("doc_json")
-        found = lookup(documents, candidates, self.keys).withColumn("_doc", F.when(F.col("_needs_keys"), F.parse_json(json)))
+        parsed_if_needed = F.when(F.col("_needs_keys"), F.parse_json(json))
+        found = lookup(documents, candidates, self.keys).withColumn("_doc", parsed_if_needed)
         keyed = with_computed(found, _keys=F.ifnull(top_level_keys(F.col("_doc")), F.array()))
         offers = F.array_append(F.ifnull(F.col("_leads"), F.array().cast("array<string>")), outer_form(json))
         pairs = keyed.withColumn("_lead", F.explode(offers)).join(usable.withColumn("_lead", F.explode(leads)), "_lead")

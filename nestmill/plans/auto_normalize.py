@@ -36,6 +36,7 @@ from nestmill.sources.warehouse import Warehouse
 
 _ORIGIN = ("doc_id", "feed", *CAPTURE)
 _NO_LIST = ""
+_TYPES_THAT_TAKE_CONTAINERS = ("string", "json", "unknown")
 
 
 @dataclass(frozen=True)
@@ -152,30 +153,33 @@ def _fresh_name(path: str, taken: set[str]) -> str:
 
 
 def _entities(documents: DataFrame, layout: TableLayout) -> DataFrame:
-    def cell(keys: list[str]) -> Column:
-        value = member(F.col("doc"), *keys)
-        parts = F.coalesce(F.array_size(keys_of(value)), array_length(value), F.lit(0))
-        return value if len(keys) == 2 else F.when(parts == 0, value)
+    def is_opened(value: Column, depth: int) -> Column:
+        return F.lit(depth < 2) & (F.coalesce(F.array_size(keys_of(value)), array_length(value)) > 0)
 
-    return _typed(documents, _ORIGIN, layout, cell)
+    return _typed(documents, _ORIGIN, F.col("doc"), layout, is_opened)
 
 
 def _children(documents: DataFrame, layout: TableLayout) -> DataFrame:
-    item = F.col("item")
-
-    def cell(keys: list[str]) -> Column:
-        return member(item, *keys) if keys else F.when(F.ifnull(F.array_size(keys_of(item)), F.lit(0)) == 0, item)
+    def is_opened(value: Column, depth: int) -> Column:
+        return F.lit(depth < 1) & (F.array_size(keys_of(value)) > 0)
 
     listed = unnest_elements(documents, member(F.col("doc"), *json.loads(layout.list_path)), "pos", "item")
-    return _typed(listed, ["doc_id", "pos"], layout, cell)
+    return _typed(listed, ["doc_id", "pos"], F.col("item"), layout, is_opened)
 
 
-def _typed(df: DataFrame, kept: Sequence[str], layout: TableLayout, cell: Callable[[list[str]], Column]) -> DataFrame:
-    """Read each column of a layout from its cell. A value that was opened further is not a cell."""
-    cells = {name: cell(json.loads(profile.cell_path)) for name, profile in layout.columns.items()}
-    found = df.select(*kept, *(value.alias(name) for name, value in cells.items()))
-    readers = {name: READER_OF_TYPE.get(profile.column_type, _as_json_text) for name, profile in layout.columns.items()}
-    return found.select(*kept, *(read(F.col(name)).alias(name) for name, read in readers.items()))
+def _typed(
+    df: DataFrame, kept: Sequence[str], root: Column, layout: TableLayout, is_opened: Callable[[Column, int], Column]
+) -> DataFrame:
+    """Read a layout's columns below ``root``. A value that was opened further is not a cell itself."""
+    cells, columns = [], []
+    for name, profile in layout.columns.items():
+        keys, value = json.loads(profile.cell_path), F.col(name)
+        cells.append((member(F.col("_top")[keys[0]], *keys[1:]) if keys else root).alias(name))
+        typed = READER_OF_TYPE.get(profile.column_type, _as_json_text)(value)
+        if profile.column_type in _TYPES_THAT_TAKE_CONTAINERS:
+            typed = F.when(is_opened(value, len(keys)), None).otherwise(typed)
+        columns.append(F.when(F.isnotnull(value), typed).alias(name))
+    return df.withColumn("_top", members(root)).select(*kept, *cells).select(*kept, *columns)
 
 
 def _as_json_text(value: Column) -> Column:

@@ -26,7 +26,7 @@ from nestmill.operators.records import Field, fields_like, flatten, with_fields
 from nestmill.operators.staging import with_computed
 from nestmill.operators.unnest import unnest_elements, unnest_in_step
 from nestmill.sources.formats import CAPTURE, feed_documents, feed_responses, valid_feed_responses
-from nestmill.sources.inputs import read_for_parsing
+from nestmill.sources.inputs import read_table, spread
 from nestmill.sources.loads import Load, append_new, id_batches
 from nestmill.sources.warehouse import Warehouse
 
@@ -35,6 +35,7 @@ TYPED_DOCUMENTS_SCHEMA = (
 )
 
 ITEM_FIELDS = (Field("code", text_of), Field("qty", as_int), Field("price", as_double))
+NODE_FIELDS = (Field("node_name", text_of, ("name",)), Field("staff", as_int))
 
 
 def document_validate_normalize(
@@ -202,9 +203,9 @@ def document_parallel_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Reduce documents to their distinct JSON values. Each spelling is parsed only once."""
-    responses = read_for_parsing(spark, folder, "api_documents", by=F.col("response"))
+    responses = read_table(spark, folder, "api_documents")
     spellings = responses.groupBy("response").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    values = with_computed(spellings, doc_json=canonical(parse(F.col("response"))))
+    values = with_computed(spread(spellings, folder, "api_documents"), doc_json=canonical(parse(F.col("response"))))
     distinct = values.where(F.isnotnull("doc_json")).groupBy("doc_json").agg(
         F.min("doc_id").alias("first_doc_id"),
         F.sum("copies").alias("copies"),
@@ -221,34 +222,20 @@ def document_leaf_values(spark: SparkSession, folder: str) -> DataFrame:
 def document_tree_table(spark: SparkSession, folder: str) -> DataFrame:
     """Turn nested ``children`` lists into a parent-child table with totals over each subtree.
 
-    A tree lies within one document, so the totals need no shuffle.
+    Every node reports to itself and to each of its ancestors. A tree lies within one task, so these
+    reports are added up before the shuffle.
     """
-    doc = F.col("doc")
-    roots = feed_documents(spark, folder).where(is_array(member(doc, "children")))
-    shapes = with_computed(roots, shape=tree_nodes(F.col("response"), "children"))
-
-    def path(positions: Column, step: str) -> Column:
-        return F.array_join(F.transform(positions, lambda position: F.format_string(step, position)), "")
-
-    def describe(node: Column) -> Column:
-        place = F.concat(F.lit("$"), path(node.positions, ".children[%d]"))
-        return node.withField("own", F.try_variant_get(doc, place, "struct<name:variant,staff:variant>"))
-
-    def total(node: Column, index: Column) -> Column:
-        subtree = F.array_compact(F.slice("staff", index + 1, node.subtree_nodes))
-        return node.withField("subtree_staff", F.aggregate(subtree, F.lit(0).cast("bigint"), lambda a, b: a + b))
-
-    trees = shapes.withColumn("nodes", F.transform("shape", describe))
-    staffed = trees.withColumn("staff", F.transform("nodes.own.staff", as_int))
-    nodes = staffed.select("doc_id", F.inline(F.transform("nodes", total)))
-    positions, depth = F.col("positions"), F.array_size("positions")
-    return nodes.select(
-        "doc_id",
-        path(positions, "/%d").alias("node_path"),
-        F.when(depth > 0, path(F.slice(positions, 1, depth - 1), "/%d")).alias("parent_path"),
-        depth.alias("depth"),
-        text_of(F.col("own.name")).alias("node_name"),
-        as_int(F.col("own.staff")).alias("staff"),
-        F.col("subtree_nodes").cast("bigint"),
-        "subtree_staff",
+    roots = feed_documents(spark, folder).where(is_array(member(F.col("doc"), "children")))
+    listed = roots.select("doc_id", F.inline(tree_nodes(F.col("response"), "children")))
+    nodes = listed.withColumn("node", parse(F.col("node"))).select("*", *flatten(F.col("node"), NODE_FIELDS))
+
+    own_depth, depth, path = F.array_size("positions"), F.col("depth"), F.col("node_path")
+    steps = F.slice("positions", 1, depth).cast("array<string>")
+    reports = nodes.withColumn("depth", F.explode(F.sequence(F.lit(0), own_depth)))
+    totals = reports.groupBy("doc_id", F.concat_ws("/", F.lit(""), steps).alias("node_path"), "depth").agg(
+        *(F.max(F.when(depth == own_depth, F.col(field.name))).alias(field.name) for field in NODE_FIELDS),
+        F.count("*").alias("subtree_nodes"),
+        F.sum(F.ifnull(F.col("staff"), F.lit(0))).alias("subtree_staff"),
     )
+    parent_path = F.when(depth > 0, F.regexp_replace(path, "/[0-9]+$", "")).alias("parent_path")
+    return totals.select("doc_id", path, parent_path, depth, "node_name", "staff", "subtree_nodes", "subtree_staff")

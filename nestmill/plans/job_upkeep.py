@@ -14,32 +14,37 @@ from nestmill.operators.changes import update_from
 from nestmill.operators.joins import latest, lookup
 from nestmill.operators.ordering import with_previous
 from nestmill.operators.records import accepted, quarantined
-from nestmill.operators.staging import cached, materialize, with_computed
+from nestmill.operators.staging import materialize, with_computed
 from nestmill.operators.unnest import unnest_texts
 from nestmill.plans.jobs import JOB_COLUMNS, audit_keyed_postings, latest_jobs
 from nestmill.sources.formats import CAPTURE, CAPTURE_ORDER, LANDING_ORDER, POSTING, POSTING_COLUMNS, job_responses
-from nestmill.sources.loads import append_new, id_batches, not_yet_in
-from nestmill.sources.warehouse import Batch, Warehouse
+from nestmill.sources.loads import Load, append_new, id_batches, not_yet_in
+from nestmill.sources.warehouse import Warehouse
 
 
-def upsert_jobs(responses: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
-    """Merge the responses up to the end of one of ``id_batches`` into ``jobs``, one row per id.
+def upsert_jobs(responses: DataFrame, warehouse: Warehouse, batches: int = 1) -> None:
+    """Merge the responses that ``jobs`` has not seen into it, keeping one row per id.
 
-    A job lies in the week of its latest capture, so weeks whose jobs are no longer fetched stay as they are.
+    Each batch is a commit of its own. A job lies in the week of its latest capture, so weeks whose
+    jobs are no longer fetched stay as they are.
     """
     jobs, quarantine = warehouse.table("jobs", partition_by="week"), warehouse.table("jobs_quarantine")
-    if jobs.has(batch):
+    pending = [batch for batch in id_batches(responses, "response_id", "job_responses", batches) if not jobs.has(batch)]
+    if not pending:
         return
 
     def fold(versions: DataFrame) -> DataFrame:
         totals = {"first_captured_at": F.min("first_captured_at"), "fetches": F.sum("fetches")}
         return latest(versions, ["id"], CAPTURE_ORDER, **totals)
 
-    with cached(audit_keyed_postings(not_yet_in(jobs, responses, "response_id", batch))) as audit:
-        # The jobs table commits last, so its progress covers the quarantine's.
-        append_new(quarantine, quarantined(audit, "response_id"), "response_id", batch)
-        once = {"first_captured_at": F.col("captured_at"), "fetches": F.lit(1).cast("bigint")}
-        jobs.merge(accepted(audit).withColumns({**once, "week": week_of("captured_at")}), ["id"], fold, batch)
+    with Load(warehouse) as load:
+        audit = load.stage(lambda: audit_keyed_postings(not_yet_in(jobs, responses, "response_id", pending[-1])))()
+        # The quarantine commits first, so it is never behind the jobs table.
+        append_new(quarantine, quarantined(audit, "response_id"), "response_id", pending[-1])
+        once = {"first_captured_at": F.col("captured_at"), "fetches": F.lit(1), "week": week_of("captured_at")}
+        postings = accepted(audit).withColumns(once)
+        for batch in pending:
+            jobs.merge(not_yet_in(jobs, postings, "response_id", batch), ["id"], fold, batch)
 
 
 def jobs_upsert_latest(
@@ -50,9 +55,7 @@ def jobs_upsert_latest(
     A capture that lands late never replaces a newer one. A rerun merges only new responses.
     """
     warehouse = warehouse or Warehouse.scratch(spark, "jobs")
-    responses = job_responses(spark, folder)
-    for batch in id_batches(responses, "response_id", "job_responses", batches):
-        upsert_jobs(responses, warehouse, batch)
+    upsert_jobs(job_responses(spark, folder), warehouse, batches)
     jobs = warehouse.read("jobs").select(*POSTING_COLUMNS, *CAPTURE, "first_captured_at", "fetches")
     return jobs.withColumn("locations", canonical(F.col("locations")))
 

@@ -10,7 +10,7 @@ from nestmill.functions.scalars import city_of, has_state, state_of
 from nestmill.operators.constraints import enforce, foreign_key_violations, null_violations, primary_key_violations
 from nestmill.operators.joins import latest, lookup, repeat_rows
 from nestmill.operators.normalize import dimension, numbered_elements
-from nestmill.operators.ordering import nulls_highest, with_rank
+from nestmill.operators.ordering import nulls_highest, sort_with_rank
 from nestmill.operators.records import accepted, quarantined, reject
 from nestmill.operators.staging import materialize
 from nestmill.operators.unnest import distinct_texts, unnest_texts
@@ -25,18 +25,22 @@ JOB_COLUMNS = (*LANDING_ORDER, *POSTING_COLUMNS, *CAPTURE)
 _JOB_FACTS = ("id", "position_title", "minimum", "maximum", "start_date", "end_date")
 
 # Links belong to a job id and not to one fetch of it, so a job fetched n times shows n * n rows per
-# location. Equal links are counted before the join and repeated after it, which keeps the join's
-# right side small for an id that was fetched very often.
+# location. Equal links are counted before the join. They are repeated only after the fetches of an
+# id have been spread over all tasks again.
 JOBS_ANALYSIS_VIEW = """
-SELECT j.id, j.position_title, j.minimum, j.maximum, j.start_date, j.end_date, l.city, l.state, j.url
-FROM {jobs} j
-LEFT JOIN (
+WITH link_counts AS (
     SELECT /*+ REBALANCE */ job_id, location_id, CAST(count(*) AS int) AS copies
     FROM {job_location_links}
     GROUP BY job_id, location_id
-) x ON x.job_id = j.id
-LEFT JOIN {job_locations} l ON l.location_id = x.location_id
-LATERAL VIEW OUTER explode(array_repeat(true, x.copies)) AS copy
+), folded AS (
+    SELECT /*+ REPARTITION({tasks}, response_id, pos) */ j.*, l.city, l.state, x.copies
+    FROM {jobs} j
+    LEFT JOIN link_counts x ON x.job_id = j.id
+    LEFT JOIN {job_locations} l ON l.location_id = x.location_id
+)
+SELECT id, position_title, minimum, maximum, start_date, end_date, city, state, url
+FROM folded
+LATERAL VIEW OUTER explode(array_repeat(true, copies)) AS copy
 """
 
 CURRENT_JOBS_VIEW = """
@@ -64,7 +68,8 @@ def load_jobs(responses: DataFrame, warehouse: Warehouse, run: str | None = None
         )
         jobs, locations = warehouse.read("jobs"), warehouse.read("job_locations")
         load.write(job_location_links=lambda: location_links(jobs, locations))
-    warehouse.catalog.save_view("jobs_analysis", JOBS_ANALYSIS_VIEW)
+    tasks = warehouse.spark.conf.get("spark.sql.shuffle.partitions")
+    warehouse.catalog.save_view("jobs_analysis", JOBS_ANALYSIS_VIEW, tasks=tasks)
 
 
 def load_current_jobs(responses: DataFrame, warehouse: Warehouse, run: str | None = None) -> None:
@@ -198,10 +203,8 @@ def jobs_analysis_csv_export(spark: SparkSession, folder: str, target: str | Non
         *nulls_highest(F.unix_date("start_date"), descending=True),
         *nulls_highest(F.col("id")),
     ]
-    ranked = with_city_and_state(with_rank(folded, order, "sort_rank", F.col("copies")))
-    # Sorting on the landing order too lets a large tie spread over several files.
-    rows = repeat_rows(ranked.orderBy("sort_rank", *LANDING_ORDER), F.col("copies"), "copy")
-    rows = rows.select("sort_rank", *_JOB_FACTS, "city", "state", "url")
+    ranked = with_city_and_state(sort_with_rank(folded, order, "sort_rank", F.col("copies")))
+    rows = repeat_rows(ranked, F.col("copies"), "copy").select("sort_rank", *_JOB_FACTS, "city", "state", "url")
 
     export = CsvExport(spark, target or scratch_path(spark, "jobs_analysis"))
     export.write(rows)

@@ -10,7 +10,7 @@ from nestmill.plans.jobs import load_jobs
 from nestmill.plans.people import load_people
 from nestmill.plans.weather import load_weather
 from nestmill.sources.formats import job_responses, people_lines, weather_responses
-from nestmill.sources.warehouse import Warehouse
+from nestmill.sources.warehouse import Batch, Warehouse
 
 _LOADS = {
     "people": (people_lines, load_people, ["people"]),
@@ -24,23 +24,22 @@ _LOADS = {
 
 
 def rebuild_all_tables(
-    spark: SparkSession,
-    folder: str,
-    warehouse: Warehouse | None = None,
-    run: str = "initial",
-    start_over: bool = False,
+    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, start_over: bool = False
 ) -> DataFrame:
     """Run the three loads, each in a namespace of its own, and count the rows of the main tables.
 
-    Calling again with the same ``run`` resumes it and skips its finished tables. Another name
-    replaces them. ``start_over`` first drops all views and tables.
+    Writing ``row_counts`` marks a rebuild as finished. Until then, calling again resumes it and skips
+    its finished tables; afterwards it begins the next one. ``start_over`` first drops all views and tables.
     """
     warehouse = warehouse or Warehouse.scratch(spark, "rebuild")
-    counts = {}
+    sections, row_counts = {name: warehouse.section(name) for name in _LOADS}, warehouse.table("row_counts")
+    if start_over:
+        for section in sections.values():
+            section.drop_all()
+
+    rebuild, counts = Batch("rebuilds", (row_counts.progress("rebuilds") or 0) + 1), {}
     for name, (read, load, main_tables) in _LOADS.items():
-        part = warehouse.section(name)
-        if start_over:
-            part.drop_all()
-        load(read(spark, folder), part, run)
-        counts |= {table: part.read(table).agg(F.count("*").alias("row_count")) for table in main_tables}
-    return stack("table_name", **counts)
+        load(read(spark, folder), sections[name], run=f"rebuild {rebuild.number}")
+        counts |= {table: sections[name].read(table).agg(F.count("*").alias("row_count")) for table in main_tables}
+    row_counts.replace(stack("table_name", **counts), rebuild)
+    return row_counts.read()

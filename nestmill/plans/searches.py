@@ -23,7 +23,7 @@ from nestmill.operators.search import KeyValueIndex, PathIndex, SearchIndex
 from nestmill.operators.staging import together
 from nestmill.plans.people import MAPS_AND_WELDS, WOMEN_AT_QUILLMERE
 from nestmill.sources.formats import LANDING_ORDER, OBSERVATION, PERSON, feed_documents, people_lines
-from nestmill.sources.inputs import read_for_parsing, read_table
+from nestmill.sources.inputs import read_table, spread
 from nestmill.sources.warehouse import Batch, Warehouse
 
 PERSON_PATTERNS = {
@@ -184,7 +184,9 @@ def weather_index_refresh(
 ) -> DataFrame:
     """Index early observations, add the later ones, expire the oldest and search what remains."""
     archive = ObservationArchive(warehouse or Warehouse.scratch(spark, "search"))
-    responses = read_for_parsing(spark, folder, "weather_responses", by=F.to_date("captured_at"))
+    # Neighbours of one day stay together, which keeps down the number of files.
+    neighbours = F.struct(F.to_date("captured_at"), F.shiftright("response_id", 8))
+    responses = spread(read_table(spark, folder, "weather_responses"), folder, "weather_responses", neighbours)
     is_later = F.col("captured_at") >= added_from
     archive.add(responses.where(~is_later), Batch("refresh", 1))
     archive.add(responses.where(is_later), Batch("refresh", 2))

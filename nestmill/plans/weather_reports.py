@@ -9,7 +9,7 @@ from nestmill.functions.access import elements, text_at
 from nestmill.operators.components import lowest_connected
 from nestmill.operators.joins import all_present, latest, lookup
 from nestmill.operators.normalize import with_first_id
-from nestmill.operators.ordering import with_rank
+from nestmill.operators.ordering import sort_with_rank
 from nestmill.operators.staging import materialize
 from nestmill.sources.formats import CAPTURE_ORDER, LANDING_ORDER, MAIN_MEASURES, OBSERVATION, SITE, weather_responses
 
@@ -26,10 +26,8 @@ def city_measures_by_latitude(spark: SparkSession, folder: str) -> DataFrame:
     """List measures in rank order of whole degrees of latitude (halves to even) and city name."""
     located = _observations(spark, folder).where(all_present(*SITE))
     measures = materialize(located.select(*LANDING_ORDER, *SITE, *MAIN_MEASURES))
-    ranked = with_rank(measures, [F.rint("lat"), F.col("city_name")], "sort_rank")
-    # Sorting on the landing order too lets a much-observed city spread over several tasks.
-    in_order = ranked.orderBy("sort_rank", *LANDING_ORDER)
-    return in_order.select(*LANDING_ORDER, "sort_rank", *SITE, *MAIN_MEASURES)
+    ranked = sort_with_rank(measures, [F.rint("lat"), F.col("city_name")], "sort_rank")
+    return ranked.select(*LANDING_ORDER, "sort_rank", *SITE, *MAIN_MEASURES)
 
 
 def city_daily_weather(spark: SparkSession, folder: str) -> DataFrame:

@@ -122,11 +122,13 @@ def cities_incremental_merge(
     borders: Sequence[datetime] = (datetime(2024, 2, 19, tzinfo=UTC), datetime(2024, 3, 1, tzinfo=UTC)),
 ) -> DataFrame:
     """Grow ``cities`` period by period of capture time. A city keeps the key that it first got."""
-    cities = (warehouse or Warehouse.scratch(spark, "weather")).table("cities")
-    later = OBSERVATION.sound(weather_responses(spark, folder))
-    for number, border in enumerate(borders, start=1):
-        merge_cities(later.where(F.col("captured_at") < border), cities, Batch("periods", number))
-        later = later.where(F.col("captured_at") >= border)
-    merge_cities(later, cities, Batch("periods", len(borders) + 1))
+    warehouse = warehouse or Warehouse.scratch(spark, "weather")
+    cities = warehouse.table("cities")
+    period = sum(((F.col("captured_at") >= border).cast("int") for border in borders), F.lit(1)).alias("period")
+    sound = OBSERVATION.sound(weather_responses(spark, folder))
+    with Load(warehouse) as load:
+        staged = load.stage(lambda: sound.select(period, *SITE, "api_id", "country", *CAPTURE_ORDER))
+        for number in range((cities.progress("periods") or 0) + 1, len(borders) + 2):
+            merge_cities(staged().where(F.col("period") == number), cities, Batch("periods", number))
     last_captured = F.col("captured_at").alias("last_captured_at")
     return cities.read().select("city_id", *SITE, "api_id", "country", "first_batch", last_captured, "observations")

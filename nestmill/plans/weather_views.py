@@ -8,12 +8,15 @@ WITH link_counts AS (
     FROM {city_forecast_links}
     GROUP BY city_id, forecast_id
 ), city_forecasts AS (
-    SELECT /*+ REBALANCE */
-        x.city_id, f.forecast_id, f.icon_id, f.category, f.description, f.icon_url,
-        sum(x.links) AS copies
+    SELECT x.city_id, f.forecast_id, f.icon_id, f.category, f.description, f.icon_url, sum(x.links) AS copies
     FROM link_counts x
     LEFT JOIN {forecasts} f ON f.forecast_id = x.forecast_id
     GROUP BY ALL
+), linked_cities AS (
+    SELECT /*+ REBALANCE */ c.*, f.* EXCEPT (city_id)
+    FROM (SELECT DISTINCT city_id FROM {observations}) used
+    JOIN {cities} c ON c.city_id = used.city_id
+    LEFT JOIN city_forecasts f ON f.city_id = c.city_id
 )
 SELECT
     o.observation_id, o.response_id, o.pos, c.forecast_id, c.icon_id,
@@ -24,11 +27,7 @@ SELECT
     coalesce(c.copies, 1) AS copies
 FROM {observations} o
 LEFT JOIN {measures} m ON m.observation_id = o.observation_id
-LEFT JOIN (
-    SELECT /*+ REBALANCE */ c.*, f.* EXCEPT (city_id)
-    FROM {cities} c
-    LEFT JOIN city_forecasts f ON f.city_id = c.city_id
-) c ON c.city_id = o.city_id
+LEFT JOIN linked_cities c ON c.city_id = o.city_id
 """
 
 ANALYSIS_VIEW = """

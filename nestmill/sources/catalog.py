@@ -60,10 +60,10 @@ class Catalog:
             raise ValueError(f"{table} exists and is not an external table")
         self._spark.sql(f"DROP TABLE IF EXISTS {table}")
 
-    def save_view(self, name: str, query: str) -> None:
-        """Save a view. In the query, ``{other}`` stands for a table or view of this namespace."""
+    def save_view(self, name: str, query: str, **values: str) -> None:
+        """Save a view. A name in braces stands for one of ``values``, or else for a table or view here."""
         names = {used: self.name_of(used) for _, used, _, _ in string.Formatter().parse(query) if used}
-        self._spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(name)} AS {query.format(**names)}")
+        self._spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(name)} AS {query.format_map(names | values)}")
 
     def drop_views(self) -> None:
         """Drop all saved views of the namespace."""

@@ -34,16 +34,16 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return configure(spark).read.schema(SCHEMAS[table]).parquet(_path(folder, table))
 
 
-def read_for_parsing(spark: SparkSession, folder: str, table: str, by: Column | None = None) -> DataFrame:
+def read_for_parsing(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read an input table whose JSON is about to be parsed; see ``spread``."""
-    return spread(read_table(spark, folder, table), folder, table, by)
+    return spread(read_table(spark, folder, table), folder, table)
 
 
 def spread(rows: DataFrame, folder: str, table: str, by: Column | None = None) -> DataFrame:
     """Deal the rows of a small table out to all cores, as parsing costs far more than reading.
 
-    They are dealt ``by`` their id unless told otherwise. A table large enough to give every core a
-    split of its own is not shuffled.
+    They are dealt ``by`` their first column unless told otherwise. A table large enough to give
+    every core a split of its own is not shuffled.
     """
     spark, path = rows.sparkSession, _path(folder, table)
     cores = spark.sparkContext.defaultParallelism

@@ -56,7 +56,8 @@ def test_inspect_sample(spark, inputs):
 def test_inspect_sample_looks_past_many_useless_responses(spark, tmp_path):
     bodies = ["["] * 150 + ['{"a":1}', '{"list":[3,{"main":7}]}']
     folder = write_tables(tmp_path, weather_responses=[{"response_id": n, "response": b} for n, b in enumerate(bodies)])
-    assert_rows(exploration.weather_inspect_sample(spark, folder), [("envelope", "a", "1"), ("observation", "main", "7")])
+    shown = exploration.weather_inspect_sample(spark, folder)
+    assert_rows(shown, [("envelope", "a", "1"), ("observation", "main", "7")])
 
 
 def test_shapes(spark, inputs):

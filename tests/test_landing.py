@@ -77,8 +77,9 @@ def test_landing_by_day_adds_no_row_twice(spark, inputs, warehouse):
     def shared(row):
         return *row("response captured_at captured_by"), row.captured_at.date()
 
-    expected = [("jobs", *r("response_id search_id"), None, r.page_offset, *shared(r)) for r in inputs.table("job_responses")]
-    expected += [("weather", r.response_id, None, r.point_id, 0, *shared(r)) for r in inputs.table("weather_responses")]
+    pages, envelopes = inputs.table("job_responses"), inputs.table("weather_responses")
+    expected = [("jobs", *r("response_id search_id"), None, r.page_offset, *shared(r)) for r in pages]
+    expected += [("weather", r.response_id, None, r.point_id, 0, *shared(r)) for r in envelopes]
     for _ in range(2):
         assert_rows(landing.landing_append_by_day(spark, inputs.folder, warehouse), expected)
     one_day = warehouse.catalog.read("responses").where("capture_date = DATE '2024-02-19'")

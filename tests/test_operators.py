@@ -39,9 +39,12 @@ def test_numbering_equals_a_global_sort_but_stays_spread_out(skewed):
     assert largest_partition(numbered) < ROWS / 4
 
 
-def test_ranks_equal_a_global_sort(skewed):
-    ranked = ordering.with_rank(skewed, [F.col("key")], "rank")
-    assert_rows(ranked, rows_of(skewed.withColumn("rank", F.rank().over(Window.orderBy("key")))))
+def test_ranks_equal_a_global_sort_and_a_large_tie_is_spread_out(skewed):
+    ranked = ordering.sort_with_rank(skewed, [F.col("key")], "rank")
+    rows = rows_of(ranked)
+    assert_rows(rows, rows_of(skewed.withColumn("rank", F.rank().over(Window.orderBy("key")))))
+    assert [row[-1] for row in rows] == sorted(row[-1] for row in rows)
+    assert largest_partition(ranked) < ROWS / 4
 
 
 def test_previous_rows_cross_the_slices_of_a_hot_key(spark, skewed):
