@@ -61,6 +61,11 @@ def canonical(value: Column) -> Column:
     )
 
 
+def may_hide_spelling(text: Column) -> Column:
+    """Test for numbers that parse as decimals even without a point: exponents and very long integers."""
+    return text.rlike(rf"{_EXPONENT}|[0-9]{{{_BIGINT_DIGITS}}}")
+
+
 def quote_numbers(text: Column) -> Column:
     """Turn every number in valid JSON text into a string, so that parsing keeps its spelling."""
     up_to_number = rf'\G((?:[^"0-9-]++|{STRING_PATTERN})*+)({NUMBER_PATTERN})'

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,10 +12,16 @@ from nestmill.functions.parsing import NUMBER_PATTERN
 # A location ends in its state if the last characters are a comma, a blank and two capitals.
 STATE_SUFFIX = r", [A-Z]{2}\z"
 
+_PLAUSIBLE_WEEKS = (date(2000, 1, 3), date(2050, 1, 3))
+
+
+def partition_week(moment: Column | str) -> Column:
+    """Give the Monday of a time's week, for partitioning.
 
-def week_of(moment: Column | str) -> Column:
-    """Give the Monday that starts the week of a date or time."""
-    return F.trunc(moment, "week")
+    Implausible times share the first or last week, so that garbage cannot create endless partitions.
+    """
+    first, last = (F.lit(day) for day in _PLAUSIBLE_WEEKS)
+    return F.greatest(first, F.least(F.trunc(moment, "week"), last))
 
 
 def replace_first(text: Column, pattern: str, replacement: str) -> Column:

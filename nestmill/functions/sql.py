@@ -6,7 +6,9 @@ After ``register_functions(spark)`` a session can run, for example::
     FROM people_raw, LATERAL doc_elements(doc) person
     WHERE doc_contains(person.value, parse_json('{"position": {"skills": ["welding"]}}'))
 
-They follow the same rules as the column functions, and keys, paths and patterns may vary by row.
+They follow the rules of the column functions, except that objects print in Spark's own key order.
+Keys, paths and patterns may vary by row. Spark does not accept a call of them as the argument of a
+table function, so compute such an argument in a subquery or with ``variant_get``.
 """
 
 from __future__ import annotations

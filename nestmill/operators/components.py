@@ -30,7 +30,7 @@ def lowest_connected(edges: DataFrame, one: str, other: str) -> DataFrame:
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     links = links.where(F.col("node") != F.col("root"))
     while True:
-        links = materialize(links.distinct().mapInArrow(_contract, "node bigint, root bigint"))
+        links = materialize(links.distinct().mapInArrow(_collapse, "node bigint, root bigint"))
         if _is_forest_of_stars(links):
             return links
         links = _small_star(_large_star(links))
@@ -56,7 +56,7 @@ def _is_forest_of_stars(links: DataFrame) -> bool:
     return roles.where((F.col("up") > 0) & (F.col("all") > 1)).isEmpty()
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Collapse what is connected within each batch into stars, which saves whole passes."""
     for batch in batches:
         ids, ends = np.unique(np.stack([c.to_numpy() for c in batch.columns]), return_inverse=True)

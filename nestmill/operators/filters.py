@@ -40,14 +40,14 @@ def filters_from(spark: SparkSession, tests: Mapping[int, tuple[str, Pattern]])
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), row_type)))
 
 
-def review_filters(filters: DataFrame) -> DataFrame:
+def vet_filters(filters: DataFrame) -> DataFrame:
     """Add ``problem``, which says why a filter cannot be used and is NULL if it can."""
-    return _reviewed(filters).drop("_operand")
+    return _vetted(filters).drop("_operand")
 
 
 def usable_filters(filters: DataFrame, *kinds: str) -> DataFrame:
     """Give the usable filters of some kinds, with a canonical operand and its ``wanted_keys``."""
-    usable = _reviewed(filters.where(F.col("test_kind").isin(*kinds))).where(F.isnull("problem"))
+    usable = _vetted(filters.where(F.col("test_kind").isin(*kinds))).where(F.isnull("problem"))
     value = F.col("_operand")
     ready = with_computed(usable, operand=canonical(value), wanted_keys=top_level_keys(value))
     return ready.select("filter_id", "test_kind", "operand", "wanted_keys")
@@ -101,7 +101,7 @@ def match_containment(documents: DataFrame, value: Column, filters: DataFrame) -
     return pairs.where(contains_pairwise(outer, inner)).select("filter_id", *documents.columns)
 
 
-def _reviewed(filters: DataFrame) -> DataFrame:
+def _vetted(filters: DataFrame) -> DataFrame:
     kind, value = F.col("test_kind"), F.col("_operand")
     problem = (
         F.when(F.isnull(kind) | ~kind.isin(*KEY_KINDS, *CONTAINMENT_KINDS), "unknown_kind")

@@ -73,6 +73,10 @@ class RecordFormat:
         by_name = {field.name: field for field in self.fields}
         return [by_name[name] for name in names]
 
+    def only(self, *fields: Field) -> RecordFormat:
+        """Give the same records with other fields."""
+        return replace(self, fields=fields)
+
     def reading(self, **readers: Reader) -> RecordFormat:
         """Give the same format with other readers for the named fields."""
         fields = (replace(field, read=readers.get(field.name, field.read)) for field in self.fields)
@@ -83,9 +87,12 @@ class RecordFormat:
         split = df.select("*", F.posexplode(self._elements).alias("pos", "record"))
         return split.drop(self.text).where(is_object(F.col("record")))
 
-    def records_with_spelling(self, df: DataFrame) -> DataFrame:
-        """Give every ``record`` and, as ``spelled``, a copy with its numbers quoted as written."""
-        spelled = self._list_in(quote_numbers(F.col(self.text)), "variant")
+    def records_with_spelling(self, df: DataFrame, only_if: Column) -> DataFrame:
+        """Give every ``record`` and, as ``spelled``, a copy with its numbers quoted as written.
+
+        The copy takes a second parse, so it is NULL in the rows that do not meet ``only_if``.
+        """
+        spelled = F.ifnull(F.when(only_if, self._list_in(quote_numbers(F.col(self.text)), "variant")), F.array())
         pairs = F.arrays_zip(self._elements.alias("record"), spelled.alias("spelled"))
         split = df.select("*", F.posexplode(pairs).alias("pos", "_pair")).select("*", "_pair.*")
         return split.drop(self.text, "_pair").where(is_object(F.col("record")))

@@ -14,22 +14,33 @@ from nestmill.session import scratch_path
 
 T = TypeVar("T")
 
+# Spark does not split files into pieces smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
-def with_computed(df: DataFrame, /, **columns: Column) -> DataFrame:
-    """Add columns that are computed once per row, even if later steps filter or join on them."""
-    return fence(df.withColumns(columns), *columns)
 
+def spread(df: DataFrame, by: Column | None = None) -> DataFrame:
+    """Deal a small input out to all cores, as parsing it costs far more than reading it.
+
+    Rows are dealt ``by`` their first column unless told otherwise. An input that is large enough to
+    give every core a split of its own is not shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size >= cores * _SMALLEST_SPLIT_BYTES:
+        return df
+    return df.repartition(cores, df.columns[0] if by is None else by)
 
-def fence(df: DataFrame, *names: str) -> DataFrame:
-    """Keep filters on the named columns from being pushed below this point.
 
-    Pushing a filter through a projection copies the column's expression into it, which would
-    parse each document again for every use. A filter stops at the output of a generator, so the
-    columns pass through one that emits a single row. Filters on other columns still reach the scan.
+def with_computed(df: DataFrame, /, **columns: Column) -> DataFrame:
+    """Add columns that are computed once per row, even if later steps filter or join on them.
+
+    Pushing a filter through a projection copies the column's expression into it, which would parse
+    each document again for every use. A filter stops at the output of a generator, so the columns
+    pass through one that emits a single row. Filters on other columns still reach the scan.
     """
-    fenced = ", ".join(map(quoted, names))
-    others = [quoted(name) for name in df.columns if name not in names]
-    return df.selectExpr(*others, f"inline(array(struct({fenced})))")
+    computed = ", ".join(map(quoted, columns))
+    others = [quoted(name) for name in df.columns if name not in columns]
+    return df.withColumns(columns).selectExpr(*others, f"inline(array(struct({computed})))")
 
 
 def quoted(name: str) -> str:

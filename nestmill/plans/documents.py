@@ -23,10 +23,10 @@ from nestmill.functions.predicates import has_key
 from nestmill.functions.readers import as_bigint, as_double, as_int
 from nestmill.functions.recursive import leaves, tree_nodes
 from nestmill.operators.records import Field, fields_like, flatten, with_fields
-from nestmill.operators.staging import with_computed
+from nestmill.operators.staging import spread, with_computed
 from nestmill.operators.unnest import unnest_elements, unnest_in_step
 from nestmill.sources.formats import CAPTURE, feed_documents, feed_responses, valid_feed_responses
-from nestmill.sources.inputs import read_table, spread
+from nestmill.sources.inputs import read_table
 from nestmill.sources.loads import Load, append_new, id_batches
 from nestmill.sources.warehouse import Warehouse
 
@@ -205,7 +205,7 @@ def distinct_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Reduce documents to their distinct JSON values. Each spelling is parsed only once."""
     responses = read_table(spark, folder, "api_documents")
     spellings = responses.groupBy("response").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    values = with_computed(spread(spellings, folder, "api_documents"), doc_json=canonical(parse(F.col("response"))))
+    values = with_computed(spread(spellings), doc_json=canonical(parse(F.col("response"))))
     distinct = values.where(F.isnotnull("doc_json")).groupBy("doc_json").agg(
         F.min("doc_id").alias("first_doc_id"),
         F.sum("copies").alias("copies"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestmill.functions.access import member, string_of, text_of
-from nestmill.functions.parsing import canonical
+from nestmill.functions.parsing import canonical, may_hide_spelling
 from nestmill.functions.readers import as_int
 from nestmill.functions.scalars import cut_fraction, has_fraction, number_in
 from nestmill.operators.changes import retype, update_set
@@ -47,11 +47,14 @@ def jobs_strict_load(spark: SparkSession, folder: str, warehouse: Warehouse | No
 
 def jobs_decimal_salaries(spark: SparkSession, folder: str) -> DataFrame:
     """Find the postings whose pay is spelled with a point, even if only as in 98000.0."""
-    postings = POSTING.records_with_spelling(job_responses(spark, folder))
-    flags = {
-        f"{key}_has_point": string_of(member(F.col("spelled"), key)).contains(".").eqNullSafe(True)
-        for key in PAY
-    }
+
+    def has_point(key: str) -> Column:
+        value = member(F.coalesce("spelled", "record"), key)
+        is_decimal = F.schema_of_variant(value).startswith("DECIMAL")
+        return F.coalesce(string_of(value).contains("."), is_decimal, F.lit(False))
+
+    postings = POSTING.records_with_spelling(job_responses(spark, folder), may_hide_spelling(F.col("response")))
+    flags = {f"{key}_has_point": has_point(key) for key in PAY}
     found = with_computed(postings, **flags).where(F.greatest(*flags))
     shown = (canonical(member(F.col("record"), key)).alias(f"{key}_json") for key in ("id", *PAY))
     return found.select(*LANDING_ORDER, *shown, *flags)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nestmill.functions.access import members, text_at
 from nestmill.functions.parsing import canonical
-from nestmill.functions.scalars import week_of
+from nestmill.functions.scalars import partition_week
 from nestmill.operators.changes import update_from
 from nestmill.operators.joins import latest, lookup
 from nestmill.operators.ordering import with_previous
@@ -41,7 +41,7 @@ def upsert_jobs(responses: DataFrame, warehouse: Warehouse, batches: int = 1) ->
         audit = load.stage(lambda: audit_keyed_postings(not_yet_in(jobs, responses, "response_id", pending[-1])))()
         # The quarantine commits first, so it is never behind the jobs table.
         append_new(quarantine, quarantined(audit, "response_id"), "response_id", pending[-1])
-        once = {"first_captured_at": F.col("captured_at"), "fetches": F.lit(1), "week": week_of("captured_at")}
+        once = {"first_captured_at": F.col("captured_at"), "fetches": F.lit(1), "week": partition_week("captured_at")}
         postings = accepted(audit).withColumns(once)
         for batch in pending:
             jobs.merge(not_yet_in(jobs, postings, "response_id", batch), ["id"], fold, batch)

@@ -9,6 +9,7 @@ from nestmill.functions.access import array_length, element, is_given, member, t
 from nestmill.functions.parsing import canonical
 from nestmill.functions.predicates import Pattern, contained_by, contains, has_all_keys, has_any_key, has_key
 from nestmill.functions.readers import as_int
+from nestmill.functions.sql import register_functions
 from nestmill.operators.constraints import enforce, foreign_key_violations
 from nestmill.operators.joins import latest, lookup
 from nestmill.operators.normalize import dimension
@@ -26,6 +27,17 @@ MAPS_AND_WELDS = {"position": {"skills": ["mapping", "welding"]}}
 
 _LINE_ORDER = ("line_id", "pos")
 
+_SKILL_DEMAND = """
+WITH positions AS (
+    SELECT doc_member(position, 'skills') AS skills, doc_has_key(position, 'bonus') AS got_bonus FROM {people}
+), listings AS (
+    SELECT doc_text(value) AS skill, got_bonus FROM positions, LATERAL doc_elements(skills)
+)
+SELECT skill, count(*) AS listings, count_if(got_bonus) AS with_bonus
+FROM listings
+GROUP BY skill
+"""
+
 
 def load_people_files(folder: str, warehouse: Warehouse) -> DataFrame:
     """Load a folder of export files, each line a JSON list of persons, and give the people table.
@@ -110,6 +122,12 @@ def people_skills_bridge(
     return linked.select("person_id", "skill", "skill_pos", "skill_id")
 
 
+def people_skill_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, with the SQL functions, how often each skill is listed and how often beside a bonus."""
+    register_functions(spark)
+    return spark.sql(_SKILL_DEMAND, people=PERSON.sound(people_lines(spark, folder)))
+
+
 def people_path_probe(spark: SparkSession, folder: str) -> DataFrame:
     """Probe each valid line's length and third element, showing JSON beside unquoted text."""
     lines = parse_documents(people_lines(spark, folder), "text_json")

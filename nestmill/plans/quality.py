@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestmill.functions.access import member, text_at, type_of
+from nestmill.functions.access import member, text_of, type_of
 from nestmill.functions.parsing import canonical, is_valid
 from nestmill.operators.constraints import (
     foreign_key_violations,
@@ -14,8 +14,7 @@ from nestmill.operators.constraints import (
     required_path_counts,
 )
 from nestmill.operators.joins import stack
-from nestmill.operators.records import RecordFormat
-from nestmill.operators.staging import with_computed
+from nestmill.operators.records import Field, RecordFormat
 from nestmill.plans.forecasts import condition_variants
 from nestmill.sources.api import with_page_offsets
 from nestmill.sources.formats import OBSERVATION, PERSON, POSTING, job_responses, people_lines, weather_responses
@@ -77,16 +76,14 @@ def check_required_values(spark: SparkSession, folder: str) -> DataFrame:
 def check_code_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """Find genders of more than one character and countries of more than two."""
 
-    def too_long(records: DataFrame, row_id: str, path: tuple[str, ...], width: int) -> DataFrame:
-        codes = with_computed(records, code=text_at(F.col("record"), *path))
+    def too_long(layout: RecordFormat, rows: DataFrame, row_id: str, path: tuple[str, ...], width: int) -> DataFrame:
+        codes = layout.only(Field("code", text_of, path)).typed(rows)
         return length_violations(codes.select(F.col(row_id).alias("row_id"), "pos", "code"), "code", width)
 
-    persons = PERSON.records(people_lines(spark, folder))
-    observations = OBSERVATION.records(weather_responses(spark, folder))
     return stack(
         "code_name",
-        gender=too_long(persons, "line_id", ("gender",), 1),
-        country=too_long(observations, "response_id", ("sys", "country"), 2),
+        gender=too_long(PERSON, people_lines(spark, folder), "line_id", ("gender",), 1),
+        country=too_long(OBSERVATION, weather_responses(spark, folder), "response_id", ("sys", "country"), 2),
     )
 
 

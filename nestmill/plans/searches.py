@@ -10,20 +10,14 @@ from pyspark.sql import functions as F
 
 from nestmill.functions.parsing import canonical
 from nestmill.functions.predicates import Pattern
-from nestmill.operators.filters import (
-    filters_from,
-    match_containment,
-    match_key_filters,
-    review_filters,
-    usable_filters,
-)
+from nestmill.operators.filters import filters_from, match_containment, match_key_filters, usable_filters, vet_filters
 from nestmill.operators.joins import stack
 from nestmill.operators.records import flatten
 from nestmill.operators.search import KeyValueIndex, PathIndex, SearchIndex
-from nestmill.operators.staging import together
+from nestmill.operators.staging import spread, together
 from nestmill.plans.people import MAPS_AND_WELDS, WOMEN_AT_QUILLMERE
 from nestmill.sources.formats import LANDING_ORDER, OBSERVATION, PERSON, feed_documents, people_lines
-from nestmill.sources.inputs import read_table, spread
+from nestmill.sources.inputs import read_table
 from nestmill.sources.warehouse import Batch, Warehouse
 
 PERSON_PATTERNS = {
@@ -46,7 +40,7 @@ OBSERVATION_TESTS = {
 
 def unusable_filters(spark: SparkSession, folder: str) -> DataFrame:
     """List the saved filters that no search can use, and why."""
-    return review_filters(_saved_filters(spark, folder)).where(F.isnotnull("problem"))
+    return vet_filters(_saved_filters(spark, folder)).where(F.isnotnull("problem"))
 
 
 def document_key_filters(
@@ -186,7 +180,7 @@ def weather_index_refresh(
     archive = ObservationArchive(warehouse or Warehouse.scratch(spark, "search"))
     # Neighbours of one day stay together, which keeps down the number of files.
     neighbours = F.struct(F.to_date("captured_at"), F.shiftright("response_id", 8))
-    responses = spread(read_table(spark, folder, "weather_responses"), folder, "weather_responses", neighbours)
+    responses = spread(read_table(spark, folder, "weather_responses"), by=neighbours)
     is_later = F.col("captured_at") >= added_from
     archive.add(responses.where(~is_later), Batch("refresh", 1))
     archive.add(responses.where(is_later), Batch("refresh", 2))

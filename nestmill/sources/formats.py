@@ -17,8 +17,9 @@ from nestmill.functions.readers import (
     as_timestamp,
 )
 from nestmill.operators.records import Field, RecordFormat
+from nestmill.operators.staging import spread
 from nestmill.operators.unnest import keep_valid, parse_documents
-from nestmill.sources.inputs import read_for_parsing
+from nestmill.sources.inputs import read_table
 
 CAPTURE = ("captured_at", "captured_by")
 LANDING_ORDER = ("response_id", "pos")
@@ -104,22 +105,22 @@ MEASURES = MAIN_MEASURES + SKY_MEASURES
 
 def people_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read the lines of the staff exports."""
-    return read_for_parsing(spark, folder, "people_lines")
+    return spread(read_table(spark, folder, "people_lines"))
 
 
 def job_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Read the landed pages of the job API."""
-    return read_for_parsing(spark, folder, "job_responses")
+    return spread(read_table(spark, folder, "job_responses"))
 
 
 def weather_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Read the landed envelopes of the weather API."""
-    return read_for_parsing(spark, folder, "weather_responses")
+    return spread(read_table(spark, folder, "weather_responses"))
 
 
 def feed_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Read the responses of the feeds of undeclared shape."""
-    return read_for_parsing(spark, folder, "api_documents")
+    return spread(read_table(spark, folder, "api_documents"))
 
 
 def feed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestmill.functions.scalars import week_of
+from nestmill.functions.scalars import partition_week
 from nestmill.operators.normalize import grow_dimension
 from nestmill.operators.records import accepted, quarantined
 from nestmill.operators.staging import cached, together
@@ -29,7 +29,7 @@ def normalize_pages(responses: DataFrame, warehouse: Warehouse, batch: Batch) ->
     jobs, links = (warehouse.table(name, partition_by="week") for name in ("jobs", "job_location_links"))
     locations = warehouse.table("job_locations")
     with cached(audit_keyed_postings(responses)) as audit:
-        postings = accepted(audit).select(*JOB_COLUMNS, week_of("captured_at").alias("week"))
+        postings = accepted(audit).select(*JOB_COLUMNS, partition_week("captured_at").alias("week"))
 
         def add_locations() -> None:
             known = locations.read() if locations.exists() else None

@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from nestmill.sources.inputs import spread, stream_table
+from nestmill.operators.staging import spread
+from nestmill.sources.inputs import stream_table
 from nestmill.sources.warehouse import Batch, Warehouse
 
 # A step writes one micro-batch to its tables, passing the batch along with every commit.
@@ -44,7 +45,7 @@ def follow_table(
     warehouse = warehouse or Warehouse.scratch(spark, "stream")
 
     def on_all_cores(rows: DataFrame, target: Warehouse, batch: Batch) -> None:
-        step(spread(rows, folder, table), target, batch)
+        step(spread(rows), target, batch)
 
     catch_up(stream_table(spark, folder, table), on_all_cores, warehouse, name)
     return warehouse

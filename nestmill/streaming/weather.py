@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nestmill.functions.scalars import week_of
+from nestmill.functions.scalars import partition_week
 from nestmill.operators.joins import all_present
 from nestmill.operators.records import accepted, quarantined
 from nestmill.operators.staging import cached
@@ -29,7 +29,7 @@ def append_readings(responses: DataFrame, warehouse: Warehouse, batch: Batch) ->
     with cached(audit_observations(responses).drop("record", "weather")) as audit:
         warehouse.table("weather_quarantine").append(quarantined(audit, "response_id"), batch)
         keyed = accepted(audit).where(all_present(*READING_KEY))
-        new = keyed.select(*columns, week_of("ts").alias("week")).distinct()
+        new = keyed.select(*columns, partition_week("ts").alias("week")).distinct()
         if stored.exists():
             weeks = [week for (week,) in new.select("week").distinct().collect()]
             known = stored.read().where(F.col("week").isin(weeks))
@@ -61,7 +61,7 @@ def merge_hours(responses: DataFrame, warehouse: Warehouse, batch: Batch) -> Non
     singles = timed.select(
         "country",
         F.date_trunc("hour", "ts").alias("hour_start"),
-        week_of("ts").alias("week"),
+        partition_week("ts").alias("week"),
         *(value.alias(name) for name, (value, _) in figures.items()),
     )
 

@@ -9,7 +9,7 @@ import pytest
 
 from nestmill.plans import models
 from nestmill.sources.formats import feed_documents
-from tests.inputs import Inputs, assert_rows, grouped, newest_per, rows_of, sound
+from tests.inputs import Inputs, assert_rows, grouped, newest_per, rows_of, sound, write_tables
 from tests.json_model import canonical
 
 CUT_OFF = datetime(2024, 3, 4, tzinfo=UTC)
@@ -54,6 +54,21 @@ def test_predictions_are_null_without_training_rows(spark, inputs):
         assert {row[-1] for row in rows_of(predict(spark, inputs.folder, trained_before=LONG_AGO))} == {None}
 
 
+def test_a_single_training_row_is_enough_for_a_prediction(spark, tmp_path):
+    def stamped(key, *bodies):
+        moments = (LONG_AGO, CUT_OFF)
+        return [{key: n, "feed": "", "response": b, "captured_at": moments[n]} for n, b in enumerate(bodies)]
+
+    folder = write_tables(
+        tmp_path,
+        api_documents=stamped("doc_id", "{}", "[null]"),
+        job_responses=stamped("response_id", '[{"id":1,"minimum":2,"maximum":3}]', '[{"id":2,"minimum":10}]'),
+    )
+    assert_rows(models.predict_document_feed(spark, folder), [(1, "", "")])
+    assert_rows(models.predict_job_maximum(spark, folder), [("2", 10, None, 15.0)])
+    assert_rows(models.cluster_document_shapes(spark, folder), [(0, 0, 0)])
+
+
 def test_filled_temperatures_match_a_direct_fit(spark, larger):
     def terms(o):
         return [1, abs(o.lat), o.pressure, o.humidity]

@@ -64,6 +64,13 @@ def test_skills_bridge(spark, inputs):
     assert_serial((row[1], row[3]) for row in actual)
 
 
+def test_skill_demand(spark, inputs):
+    positions = [get(person.raw, "position") for person in sound(inputs.persons)]
+    listings = [(text(skill), "bonus" in p) for p in positions for skill in model.listed(get(p, "skills"))]
+    expected = [(skill, len(g), sum(b for _, b in g)) for skill, g in grouped(listings, lambda x: x[0]).items()]
+    assert_rows(people.people_skill_demand(spark, inputs.folder), expected)
+
+
 def test_path_probe(spark, inputs):
     expected = []
     for line in inputs.table("people_lines"):
