@@ -27,26 +27,16 @@ def parse(text: Column, path: str = "", as_type: str = "variant") -> Column:
 
     ``path`` (such as ``["list"]``) and ``as_type`` pick and convert one part of the value, which
     is cheaper than copying the whole value first.
-
-    The text is parsed as the first element of a list whose second element is the text's own hash.
-    That hash arrives in second place only if the parser consumed the text as one whole value.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), _plain_numbers(text), F.lit(","), seal.cast("string"), F.lit("]"))
     return _using(
-        F.try_parse_json(sealed),
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "bigint") == seal,
-            F.try_variant_get(pair, f"$[0]{path}", as_type),
-        ),
+        _sealed(text, _plain_numbers(text)),
+        lambda pair: F.when(_is_intact(pair, text), F.try_variant_get(pair, f"$[0]{path}", as_type)),
     )
 
 
 def is_valid(text: Column) -> Column:
-    """Test whether the whole text is one JSON value, with white space allowed around it."""
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    return F.equal_null(F.try_variant_get(F.try_parse_json(sealed), "$[1]", "bigint"), seal)
+    """Test whether the whole text is one JSON value in UTF-8, with white space allowed around it."""
+    return _is_intact(_sealed(text, text), text)
 
 
 def canonical(value: Column) -> Column:
@@ -77,6 +67,16 @@ def members_as_written(text: Column) -> Column:
     return F.map_entries(F.from_json(_plain_numbers(text), "map<string,variant>"))
 
 
+def _sealed(text: Column, spelled: Column) -> Column:
+    """Parse a spelling of the text as the first element of a list that ends in the text's own hash."""
+    return F.try_parse_json(F.concat(F.lit("["), spelled, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def _is_intact(pair: Column, text: Column) -> Column:
+    """The hash arrives in second place only if the parser took all of the text for one value."""
+    return F.equal_null(F.try_variant_get(pair, "$[1]", "bigint"), F.xxhash64(text)) & F.is_valid_utf8(text)
+
+
 def _using(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` uses it."""
     return F.get(F.transform(F.array(value), body), 0)

@@ -13,6 +13,9 @@ from nestmill.functions.access import string_of
 from nestmill.functions.parsing import STRING_PATTERN
 from nestmill.functions.recursive import leaves
 
+# The marks for an object, an array and a scalar. None of them is a token or a number.
+OUTER_FORMS = ["{", "[", ","]
+
 _SCALAR_WITH_COLON = rf':?{STRING_PATTERN}|[^"{{}}\[\],:]++'
 
 
@@ -36,7 +39,7 @@ def key_value_token(scalar: Column) -> dict[str, Column]:
     )
     return {
         "token_kind": F.when(is_key, "key").otherwise("value"),
-        "token": F.when(is_key, content).otherwise(F.ltrim(scalar, F.lit(":"))),
+        "token": F.when(is_key, content).otherwise(F.btrim(scalar, F.lit(":"))),
     }
 
 
@@ -51,6 +54,3 @@ def path_hashes(json: Column) -> Column:
 def outer_form(json: Column) -> Column:
     """Tell from its first character whether canonical JSON is an object, an array or a scalar."""
     return F.when(json.startswith("{"), "{").when(json.startswith("["), "[").otherwise(",")
-
-
-OUTER_FORMS = ["{", "[", ","]

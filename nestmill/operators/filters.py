@@ -8,7 +8,8 @@ A filter is a row (filter_id, test_kind, operand) whose operand is JSON text:
 - contained_by: the operand contains it
 
 Documents and filters meet in an equi-join on a key or token that they must share, so a document is
-tested only against the filters that it could pass.
+tested only against the filters that it could pass. A filter table of proven small size is broadcast,
+and the documents never move. A larger one is joined to the documents' ids first.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from nestmill.operators.staging import with_computed
 KEY_KINDS = ("has_key", "has_any", "has_all")
 CONTAINMENT_KINDS = ("contains", "contained_by")
 
+BROADCAST_BYTES = 64 << 20
+
 
 def filters_from(spark: SparkSession, tests: Mapping[int, tuple[str, Pattern]]) -> DataFrame:
     """Make a filter table from {filter_id: (test_kind, operand as a Python value)}."""
@@ -55,29 +58,35 @@ def usable_filters(filters: DataFrame, *kinds: str) -> DataFrame:
 
 def passes_key_test(keys: Column) -> Column:
     """Test a document's top-level keys against the usable key filter in the same row."""
-    has_all = F.array_size(F.array_except("wanted_keys", keys)) == 0
     has_any = F.arrays_overlap("wanted_keys", keys)
-    return F.when(F.col("test_kind") == "has_any", has_any).otherwise(has_all)
+    return F.when(F.col("test_kind") == "has_any", has_any).otherwise(_all_among("wanted_keys", keys))
+
+
+def can_broadcast(filters: DataFrame) -> bool:
+    """Check an upper bound on the filters' size, were each one repeated for every token it has."""
+    length = F.ifnull(F.octet_length("operand"), F.lit(0)).cast("double") + 16
+    return (filters.agg(F.sum(4 * length * length)).first()[0] or 0) <= BROADCAST_BYTES
+
 
+def match_key_filters(documents: DataFrame, key: str, value: Column, filters: DataFrame) -> DataFrame:
+    """Give each document row once for every key filter that it passes, with ``filter_id``.
 
-def match_key_filters(documents: DataFrame, value: Column, filters: DataFrame) -> DataFrame:
-    """Give each document row once for every key filter that it passes, with ``filter_id``."""
+    ``key`` is the column that identifies a document, and ``value`` is its parsed JSON.
+    """
     is_any = F.col("test_kind") == "has_any"
-    # NULL stands for "any document", which is what has_all asks for when it lists no key.
+    # Every document offers NULL, which is all that has_all asks for when it lists no key.
     leads = F.when(is_any, F.col("wanted_keys")).otherwise(F.array(F.get("wanted_keys", 0)))
-    probes = usable_filters(filters, *KEY_KINDS).withColumn("_lead", F.explode(leads))
-
+    offers = F.array_append("_keys", F.lit(None).cast("string"))
     keyed = with_computed(documents, _keys=top_level_keys(value))
-    offers = keyed.withColumn("_key", F.explode(F.array_append("_keys", F.lit(None).cast("string"))))
+    pairs = _meet(keyed, key, offers, usable_filters(filters, *KEY_KINDS), leads, can_broadcast(filters))
+
     # A has_any filter may meet a document through several keys, of which only the first counts.
-    first_meeting = ~is_any | (F.get(F.array_intersect("wanted_keys", "_keys"), 0) == F.col("_key"))
-    pairs = offers.join(probes, F.col("_key").eqNullSafe(F.col("_lead")))
-    passing = pairs.where(first_meeting & passes_key_test(F.col("_keys")))
-    return passing.select("filter_id", *documents.columns)
+    first_meeting = ~is_any | (F.get(F.array_intersect("wanted_keys", "_keys"), 0) == F.col("_offer"))
+    return pairs.where(first_meeting & passes_key_test(F.col("_keys"))).select("filter_id", *documents.columns)
 
 
-def match_containment(documents: DataFrame, value: Column, filters: DataFrame) -> DataFrame:
-    """Give each document row once for every containment filter that it passes, with ``filter_id``.
+def match_containment(documents: DataFrame, key: str, value: Column, filters: DataFrame) -> DataFrame:
+    """Like ``match_key_filters``, for the filters that test containment in either direction.
 
     The contained side is looked up by one of its tokens among all tokens of the containing side.
     Only pairs in which it has no foreign token at all go on to the exact test.
@@ -85,20 +94,30 @@ def match_containment(documents: DataFrame, value: Column, filters: DataFrame) -
     forward = F.col("test_kind") == "contains"
     operands = with_computed(usable_filters(filters, *CONTAINMENT_KINDS), _wanted=_tokens("operand"))
     leads = F.when(forward, F.array(_lead("_wanted", "operand"))).otherwise(_offers("_wanted", "operand"))
-    probes = operands.withColumn("_token", F.explode(leads))
-
     printed = with_computed(documents.where(F.isnotnull(value)), _json=canonical(value))
     tokenized = with_computed(printed, _held=_tokens("_json"))
-    offers = tokenized.withColumn("_token", F.explode(_offers("_held", "_json")))
+    pairs = _meet(tokenized, key, _offers("_held", "_json"), operands, leads, can_broadcast(filters))
 
-    could_contain = F.array_size(F.array_except("_wanted", "_held")) == 0
-    could_be_inside = (F.col("_token") == _lead("_held", "_json")) & (
-        F.array_size(F.array_except("_held", "_wanted")) == 0
-    )
-    pairs = offers.join(probes, "_token").where(F.when(forward, could_contain).otherwise(could_be_inside))
+    could_contain = _all_among("_wanted", "_held")
+    could_be_inside = (F.col("_offer") == _lead("_held", "_json")) & _all_among("_held", "_wanted")
+    plausible = pairs.where(F.when(forward, could_contain).otherwise(could_be_inside))
     outer = F.when(forward, F.col("_json")).otherwise(F.col("operand"))
     inner = F.when(forward, F.col("operand")).otherwise(F.col("_json"))
-    return pairs.where(contains_pairwise(outer, inner)).select("filter_id", *documents.columns)
+    return plausible.where(contains_pairwise(outer, inner)).select("filter_id", *documents.columns)
+
+
+def _meet(documents: DataFrame, key: str, offers: Column, filters: DataFrame, leads: Column, small: bool) -> DataFrame:
+    """Pair each document with the filters that have one of its offers, kept as ``_offer``, as a lead."""
+    offer, lead = F.explode(offers).alias("_offer"), F.explode(leads).alias("_lead")
+    shared = F.col("_offer").eqNullSafe(F.col("_lead"))
+    if small:
+        return documents.select("*", offer).join(F.broadcast(filters.select("*", lead)), shared)
+    meetings = documents.select(key, offer).join(filters.select("filter_id", lead), shared)
+    return meetings.join(filters, "filter_id").join(documents, key)
+
+
+def _all_among(some: str, others: Column | str) -> Column:
+    return F.array_size(F.array_except(some, others)) == 0
 
 
 def _vetted(filters: DataFrame) -> DataFrame:

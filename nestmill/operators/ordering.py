@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from nestmill.operators.joins import lookup_null_safe
-from nestmill.operators.staging import materialize
+from nestmill.operators.staging import materialize, with_computed
 
 _SAMPLES_PER_SLICE = 32
 _ROWS_PER_SLICE = 100_000
@@ -116,7 +116,7 @@ def _range_slices(df: DataFrame, order: Sequence[str], rows: int) -> tuple[DataF
     ends = F.from_json(F.lit(printed), ArrayType(keys.schema["key"].dataType), _EXACT_TIMES)
 
     # Binary search for the number of slice ends below the key.
-    sliced, found = df.withColumn("_slice", F.lit(0)), F.col("_slice")
+    sliced, found = with_computed(df, _slice=F.lit(0)), F.col("_slice")
     for bit in reversed(range((slices - 1).bit_length())):
         further = found + (1 << bit)
         sliced = sliced.withColumn("_slice", F.when(F.get(ends, further - 1) < key, further).otherwise(found))

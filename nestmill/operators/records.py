@@ -160,7 +160,7 @@ class RecordFormat:
             .when(is_valid(text), "no_list")
             .otherwise("invalid")
         )
-        return outcome, F.when(F.col("outcome") != "sound", F.coalesce(text, canonical(record)))
+        return outcome, F.when(F.col("outcome") != "sound", F.coalesce(F.make_valid_utf8(text), canonical(record)))
 
 
 def reject(audited: DataFrame, condition: Column, reason: str) -> DataFrame:

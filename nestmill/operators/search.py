@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from nestmill.functions.predicates import top_level_keys
 from nestmill.functions.recursive import contains_pairwise
 from nestmill.functions.tokens import OUTER_FORMS, key_value_token, outer_form, path_hashes, scalars_of
-from nestmill.operators.filters import KEY_KINDS, passes_key_test, usable_filters
+from nestmill.operators.filters import KEY_KINDS, can_broadcast, passes_key_test, usable_filters
 from nestmill.operators.joins import lookup
 from nestmill.operators.staging import materialize, with_computed
 from nestmill.sources.warehouse import Batch, Table
@@ -60,51 +60,55 @@ class SearchIndex(ABC):
 
         Filters that are unusable, or of a kind that this index does not serve, give no rows.
         """
-        is_pattern, is_any = F.col("test_kind") == "contains", F.col("test_kind") == "has_any"
+        is_pattern, json = F.col("test_kind") == "contains", F.col("doc_json")
         sought = F.when(is_pattern, F.col("operand")).otherwise(F.to_json("wanted_keys"))
         usable = materialize(usable_filters(filters, *self.kinds).withColumn("_parts", self.parts_of(sought)))
-        tokenized = usable.select("filter_id", "test_kind", F.explode("_parts").alias("_part"))
-        candidates = self._candidates(tokenized.withColumns(self.token_of(F.col("_part"))).drop("_part"))
-
-        # A document meets the filters that the index found it for. It also meets, through its outer
-        # form, those that have no token to look up, such as the pattern {}.
+        strategy = "broadcast" if can_broadcast(filters) else "merge"
+        found = lookup(documents, self._candidates(usable, strategy), self.keys)
+        parsed = found.withColumn("_doc", F.when(F.col("_needs_keys"), F.parse_json(json)))
+        keyed = with_computed(parsed, _keys=F.ifnull(top_level_keys(F.col("_doc")), F.array()))
+
+        # A document meets the filters that the index found it for, by their id. It also meets those
+        # that have no token to look up, such as the pattern {}, by its outer form.
+        offers = F.array_append(F.ifnull(F.col("_filter_ids"), F.array()), outer_form(json))
+        is_looked_up = (F.col("test_kind") == "has_any") | (F.array_size("_parts") > 0)
         leads = (
-            F.when(is_any | (F.array_size("_parts") > 0), F.array(F.col("filter_id").cast("string")))
+            F.when(is_looked_up, F.array(F.col("filter_id").cast("string")))
             .when(is_pattern, F.array(outer_form(F.col("operand"))))
             .otherwise(F.lit(OUTER_FORMS))
         )
-        json = F.col("doc_json")
-        parsed_if_needed = F.when(F.col("_needs_keys"), F.parse_json(json))
-        found = lookup(documents, candidates, self.keys).withColumn("_doc", parsed_if_needed)
-        keyed = with_computed(found, _keys=F.ifnull(top_level_keys(F.col("_doc")), F.array()))
-        offers = F.array_append(F.ifnull(F.col("_leads"), F.array().cast("array<string>")), outer_form(json))
-        pairs = keyed.withColumn("_lead", F.explode(offers)).join(usable.withColumn("_lead", F.explode(leads)), "_lead")
+        probes = usable.withColumn("_lead", F.explode(leads)).hint(strategy)
+        pairs = keyed.withColumn("_lead", F.explode(offers)).join(probes, "_lead")
+
         plausible = pairs.where(is_pattern | passes_key_test(F.col("_keys")))
         contained = contains_pairwise(F.when(is_pattern, json), F.when(is_pattern, F.col("operand")))
         return plausible.where(~is_pattern | contained).select("filter_id", *documents.columns)
 
+    def _with_tokens(self, df: DataFrame, parts: Column) -> DataFrame:
+        return df.withColumn("_part", F.explode(parts)).withColumns(self.token_of(F.col("_part")))
+
     def _entries(self, documents: DataFrame) -> DataFrame:
-        parts = documents.withColumn("_part", F.explode(self.parts_of(F.col("doc_json"))))
-        entries = parts.withColumns(self.token_of(F.col("_part"))).select(*self.token_columns, *self.keys)
+        entries = self._with_tokens(documents, self.parts_of(F.col("doc_json"))).select(*self.token_columns, *self.keys)
         return entries.sortWithinPartitions(*self.table.partition_columns, "token")
 
-    def _candidates(self, wanted: DataFrame) -> DataFrame:
+    def _candidates(self, filters: DataFrame, strategy: str) -> DataFrame:
         """List per document the filters whose rarest token it holds, or any token for has_any."""
         tokens = list(self.token_columns)
+        wanted = self._with_tokens(filters, F.col("_parts")).select("filter_id", "test_kind", *tokens)
         entries = self.table.read()
         listed = [row.token for row in wanted.select("token").take(_PUSHED_TOKENS + 1)]
         if len(listed) <= _PUSHED_TOKENS:
             entries = entries.where(F.col("token").isin(sorted(set(listed))))
 
-        counts = entries.join(wanted, tokens, "semi").groupBy(*tokens).count()
-        token, choice = F.struct(*tokens), F.when(F.col("test_kind") == "has_any", F.col("token"))
+        counts = entries.join(wanted.hint(strategy), tokens, "semi").groupBy(*tokens).count()
+        token, alternative = F.struct(*tokens), F.when(F.col("test_kind") == "has_any", F.col("token"))
         rarest = F.min_by(token, F.struct("count", token)).alias("lead")
-        leads = wanted.join(counts, tokens, "left").groupBy("filter_id", "test_kind", choice).agg(rarest)
+        leads = wanted.join(counts, tokens, "left").groupBy("filter_id", "test_kind", alternative).agg(rarest)
         return (
-            entries.join(leads.select("filter_id", "test_kind", "lead.*"), tokens)
+            entries.join(leads.select("filter_id", "test_kind", "lead.*").hint(strategy), tokens)
             .groupBy(*self.keys)
             .agg(
-                F.collect_set(F.col("filter_id").cast("string")).alias("_leads"),
+                F.collect_set(F.col("filter_id").cast("string")).alias("_filter_ids"),
                 F.bool_or(F.col("test_kind") != "contains").alias("_needs_keys"),
             )
         )

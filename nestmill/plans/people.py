@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestmill.functions.access import array_length, element, is_given, member, text_of
-from nestmill.functions.parsing import canonical
+from nestmill.functions.parsing import canonical, parse
 from nestmill.functions.predicates import Pattern, contained_by, contains, has_all_keys, has_any_key, has_key
 from nestmill.functions.readers import as_int
 from nestmill.functions.sql import register_functions
@@ -18,7 +18,7 @@ from nestmill.operators.records import Field, accepted, flatten, quarantined, wi
 from nestmill.operators.staging import cached
 from nestmill.operators.unnest import parse_documents, texts_of, to_eav
 from nestmill.sources.formats import PERSON, PERSON_COLUMNS, people_lines
-from nestmill.sources.lines import in_read_order, judge_lines, number_lines, read_lines
+from nestmill.sources.lines import in_read_order, number_lines, read_lines
 from nestmill.sources.loads import Load, id_batches, not_yet_in
 from nestmill.sources.warehouse import Warehouse
 
@@ -46,13 +46,10 @@ def load_people_files(folder: str, warehouse: Warehouse) -> DataFrame:
     value. ``load_people`` does the rest.
     """
     raw = warehouse.table("people_raw")
-    with cached(in_read_order(read_lines(warehouse.spark, folder))) as lines:
-        with cached(number_lines(lines)) as placed:
-            numbered = judge_lines(number_rows(placed, ["file_path", "line_no"], "line_id"))
-            text = F.make_valid_utf8("line").alias("text_json")
-            raw.replace(numbered.select("line_id", "file_path", "line_no", "outcome", text, "doc"))
-    readable = F.when(F.col("outcome") != "bad_encoding", F.col("text_json"))
-    load_people(raw.read().select("line_id", readable.alias("text_json")), warehouse)
+    with cached(in_read_order(read_lines(warehouse.spark, folder))) as lines, cached(number_lines(lines)) as placed:
+        numbered, text = number_rows(placed, ["file_path", "line_no"], "line_id"), F.col("line")
+        raw.replace(numbered.withColumns({"text_json": text, "doc": parse(text)}).drop("line"))
+    load_people(raw.read(), warehouse)
     return warehouse.read("people").select(*PERSON_COLUMNS)
 
 
@@ -111,7 +108,8 @@ def people_skills_bridge(
     first_place = (F.array_position("skills", F.col("skill")) - 1).cast("int")
 
     skills, bridge = warehouse.table("skills"), warehouse.table("person_skills")
-    with cached(each.select("person_id", "skill", first_place.alias("skill_pos"))) as pairs:
+    with Load(warehouse) as load:
+        pairs = load.stage(lambda: each.select("person_id", "skill", first_place.alias("skill_pos")))()
         skills.replace(dimension(pairs, ["skill"], "skill_id"))
         bridge.replace(pairs.join(skills.read(), "skill", "left").drop("skill"))
     enforce(

@@ -48,7 +48,7 @@ def document_key_filters(
 ) -> DataFrame:
     """Pair each saved key filter with the documents that pass it, and store ``unusable_filters``."""
     _report_unusable(spark, folder, warehouse)
-    matches = match_key_filters(feed_documents(spark, folder), F.col("doc"), _saved_filters(spark, folder))
+    matches = match_key_filters(feed_documents(spark, folder), "doc_id", F.col("doc"), _saved_filters(spark, folder))
     return matches.select("filter_id", "doc_id")
 
 
@@ -58,13 +58,14 @@ def document_containment_join(
     """Pair each saved pattern with the documents that contain it, and store ``unusable_filters``."""
     _report_unusable(spark, folder, warehouse)
     patterns = _saved_filters(spark, folder).where(F.col("test_kind") == "contains")
-    return match_containment(feed_documents(spark, folder), F.col("doc"), patterns).select("filter_id", "doc_id")
+    matches = match_containment(feed_documents(spark, folder), "doc_id", F.col("doc"), patterns)
+    return matches.select("filter_id", "doc_id")
 
 
 def document_contained_by(spark: SparkSession, folder: str) -> DataFrame:
     """Find the documents that hold nothing beyond what a saved value allows."""
     allowed = _saved_filters(spark, folder).where(F.col("test_kind") == "contained_by")
-    matches = match_containment(feed_documents(spark, folder), F.col("doc"), allowed)
+    matches = match_containment(feed_documents(spark, folder), "doc_id", F.col("doc"), allowed)
     return matches.select("filter_id", "doc_id", canonical(F.col("doc")).alias("doc_json"))
 
 

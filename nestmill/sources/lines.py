@@ -44,7 +44,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Add the parsed ``doc`` and an ``outcome``: 'landed', 'blank', 'bad_encoding' or 'bad_json'."""
     line = F.col("line")
-    parsed = with_computed(lines, doc=F.when(F.is_valid_utf8(line), parse(line)))
+    parsed = with_computed(lines, doc=parse(line))
     outcome = (
         F.when(F.isnotnull("doc"), "landed")
         .when(~F.is_valid_utf8(line), "bad_encoding")

@@ -56,7 +56,8 @@ def log_matches(filters: DataFrame, responses: DataFrame, warehouse: Warehouse,
     """Append every match to ``filter_matches`` and add it to the counts in ``daily_matches``."""
     day, doc = F.to_date("captured_at").alias("capture_date"), F.col("doc")
     documents = parse_documents(responses, "response").select("doc_id", day, "doc")
-    matches = match_key_filters(documents, doc, filters).unionByName(match_containment(documents, doc, filters))
+    by_keys = match_key_filters(documents, "doc_id", doc, filters)
+    matches = by_keys.unionByName(match_containment(documents, "doc_id", doc, filters))
 
     def fold(rows: DataFrame) -> DataFrame:
         return rows.groupBy("filter_id", "capture_date").agg(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from nestmill.operators.staging import spread
+from nestmill.session import configure
 from nestmill.sources.inputs import stream_table
 from nestmill.sources.warehouse import Batch, Warehouse
 
@@ -26,9 +27,15 @@ def start(
     All state is in the tables and none in the stream. No watermark is needed to bound it, so a row
     counts however late it arrives.
     """
+
+    def run_step(rows: DataFrame, number: int) -> None:
+        # A micro-batch comes in a copy of the session, in which Spark may have turned off adaptive execution.
+        configure(rows.sparkSession)
+        step(rows, warehouse, Batch(name, number))
+
     writer = stream.writeStream.option("checkpointLocation", f"{warehouse.folder}/_streams/{name}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(lambda rows, number: step(rows, warehouse, Batch(name, number))).start()
+    return writer.foreachBatch(run_step).start()
 
 
 def catch_up(stream: DataFrame, step: Step, warehouse: Warehouse, name: str) -> None:

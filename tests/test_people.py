@@ -27,7 +27,7 @@ def test_file_load_keeps_sound_persons_and_quarantines_the_rest(warehouse, tmp_p
     )
     assert_rows(
         warehouse.read("people_quarantine").select("line_id", "pos", "reason"),
-        [(1, 1, "stray"), (2, None, "invalid"), (3, None, "no_list"), (4, None, "missing"), (5, 0, "misfit")],
+        [(1, 1, "stray"), (2, None, "invalid"), (3, None, "no_list"), (4, None, "invalid"), (5, 0, "misfit")],
     )
     assert warehouse.read("person_records").count() == 3
     assert dict(warehouse.read("people_parsed").dtypes)["position"] == "variant"

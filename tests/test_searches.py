@@ -4,6 +4,8 @@ import json
 from collections import Counter
 from datetime import UTC, datetime
 
+import pytest
+
 from nestmill.plans import searches
 from nestmill.streaming.documents import stream_filter_matches
 from tests import json_model as model
@@ -13,6 +15,15 @@ from tests.json_model import canonical
 KEY_KINDS = ("has_key", "has_any", "has_all")
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, monkeypatch):
+    """Run a test as it is, and again as if the filter table were too large to broadcast or push down."""
+    if request.param == "shuffled":
+        monkeypatch.setattr("nestmill.operators.filters.BROADCAST_BYTES", 0)
+        monkeypatch.setattr("nestmill.operators.search._PUSHED_TOKENS", 0)
+
+
+@pytest.mark.usefixtures("either_join")
 def test_key_filters_and_the_report_of_unusable_ones(spark, inputs, warehouse):
     expected = [(f.filter_id, d.doc_id) for f, d in inputs.matches(*KEY_KINDS)]
     assert_rows(searches.document_key_filters(spark, inputs.folder, warehouse), expected)
@@ -20,11 +31,13 @@ def test_key_filters_and_the_report_of_unusable_ones(spark, inputs, warehouse):
     assert_rows(warehouse.read("unusable_filters").select("filter_id"), unusable)
 
 
+@pytest.mark.usefixtures("either_join")
 def test_containment_join(spark, inputs):
     expected = [(f.filter_id, d.doc_id) for f, d in inputs.matches("contains")]
     assert_rows(searches.document_containment_join(spark, inputs.folder), expected)
 
 
+@pytest.mark.usefixtures("either_join")
 def test_contained_by(spark, inputs):
     expected = [(f.filter_id, d.doc_id, canonical(d.doc)) for f, d in inputs.matches("contained_by")]
     assert_rows(searches.document_contained_by(spark, inputs.folder), expected)
@@ -62,6 +75,7 @@ def test_index_comparison(spark, inputs):
     assert_rows(searches.search_index_comparison(spark, inputs.folder), expected)
 
 
+@pytest.mark.usefixtures("either_join")
 def test_key_value_index_search(spark, inputs):
     found = grouped(inputs.matches(*KEY_KINDS, "contains"), lambda pair: pair[0].filter_id)
     expected = []
