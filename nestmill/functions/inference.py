@@ -41,5 +41,12 @@ def narrowest_type(mask: Column) -> Column:
     return F.coalesce(*named, F.lit("unknown"))
 
 
+def mostly_fitting(masks: Column, share: float) -> Column:
+    """Aggregate masks into that of the types which hold at least a share of the values."""
+    needed = F.greatest(F.count(masks) * share, F.lit(1))
+    bits = map(_mask, COLUMN_TYPES)
+    return sum(F.when(F.count_if(masks.bitwiseAND(bit) != 0) >= needed, bit).otherwise(0) for bit in bits)
+
+
 def _mask(*names: str) -> int:
     return sum(1 << COLUMN_TYPES.index(name) for name in names)

@@ -5,9 +5,9 @@ and the keys that lead to it from the document or from the list's element. A pro
 then decides the layout:
 
 - common cells outside lists become typed columns of ``entities``, with nested objects flattened
-- a common list of strings becomes a dimension and a bridge
+- a common list of repeating strings becomes a dimension and a bridge
 - any other common list becomes a typed child table, keyed by (doc_id, pos)
-- all remaining cells are kept as JSON in ``leftovers``, so no value is lost
+- rare cells, and values that do not fit their column, are kept as JSON in ``leftovers``, so none is lost
 
 The view ``flat_documents`` has one row per document and list element.
 """
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -24,11 +25,11 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from nestmill.functions.access import array_length, elements, is_given, keys_of, member, members, string_of
-from nestmill.functions.inference import fitting_types, narrowest_type
+from nestmill.functions.inference import fitting_types, mostly_fitting, narrowest_type
 from nestmill.functions.parsing import canonical
 from nestmill.functions.readers import READER_OF_TYPE
 from nestmill.operators.normalize import dimension
-from nestmill.operators.staging import quoted
+from nestmill.operators.staging import quoted, with_computed
 from nestmill.operators.unnest import unnest_elements
 from nestmill.sources.formats import CAPTURE, feed_documents
 from nestmill.sources.loads import Load
@@ -36,7 +37,7 @@ from nestmill.sources.warehouse import Warehouse
 
 _ORIGIN = ("doc_id", "feed", *CAPTURE)
 _NO_LIST = ""
-_TYPES_THAT_TAKE_CONTAINERS = ("string", "json", "unknown")
+_TYPES_THAT_TAKE_ANYTHING = ("string", "json", "unknown")
 
 
 @dataclass(frozen=True)
@@ -46,28 +47,21 @@ class TableLayout:
     name: str
     list_path: str
     columns: dict[str, Row]
-
-    @property
-    def is_dimension(self) -> bool:
-        """Whether the list holds mostly strings that repeat, and so is worth a dimension."""
-        if self.list_path == _NO_LIST or len(self.columns) != 1:
-            return False
-        [profile] = self.columns.values()
-        mostly_strings = profile.cell_path == "[]" and 2 * profile.strings > profile.cells
-        return mostly_strings and 2 * profile.different_strings <= profile.strings
+    is_dimension: bool
 
 
 def normalize_documents(
-    documents: DataFrame, warehouse: Warehouse, min_share: float = 0.002, max_columns: int = 200
+    documents: DataFrame, warehouse: Warehouse, min_share: float = 0.002, max_columns: int = 200, min_fit: float = 0.9
 ) -> list[TableLayout]:
     """Write the tables and the view for rows of (doc_id, feed, captured_at, captured_by, doc).
 
     Up to ``max_columns`` kinds of cell that occur at least ``min_share`` times per document get a
-    column. To give a feed tables of its own, pass only its documents.
+    column, of the narrowest type that holds the share ``min_fit`` of their values. To give a feed
+    tables of its own, pass only its documents.
     """
     with Load(warehouse) as load:
         staged = load.stage(lambda: documents.select(*_ORIGIN, "doc"))()
-        entities, *lists = layouts = _propose(_cells(staged), staged.count() * min_share, max_columns)
+        entities, *lists = layouts = _propose(_cells(staged), staged.count() * min_share, max_columns, min_fit)
         bridged = [layout for layout in lists if layout.is_dimension]
         load.write(
             entities=partial(_entities, staged, entities),
@@ -118,29 +112,41 @@ def _unless_filled(df: DataFrame, inside: Column) -> DataFrame:
     return df.withColumn("inside", inside).withColumn("val", F.when(is_empty, F.col("val")))
 
 
-def _propose(cells: DataFrame, min_cells: float, max_columns: int) -> list[TableLayout]:
+def _propose(cells: DataFrame, min_cells: float, max_columns: int, min_fit: float) -> list[TableLayout]:
     """Lay out the entity table, followed by one table per common list."""
     value = F.col("val")
     judged = cells.withColumns({"fits": fitting_types(value), "text": F.when(F.size("keys") == 0, string_of(value))})
+    # An empty list or object says that there is nothing, which is no reason for a column.
     profile = judged.groupBy("list_path", "cell_path").agg(
-        F.count("*").alias("cells"),
+        F.count_if(~_part_count(value).eqNullSafe(0)).alias("cells"),
         F.count("text").alias("strings"),
         F.approx_count_distinct("text", 0.1).alias("different_strings"),
-        narrowest_type(F.bit_and("fits")).alias("column_type"),
+        mostly_fitting(F.col("fits"), min_fit).alias("fits"),
     )
-    common = profile.where(F.col("cells") >= min_cells)
+    common = profile.where(F.col("cells") >= min_cells).withColumn("column_type", narrowest_type(F.col("fits")))
     by_list: dict[str, list[Row]] = {_NO_LIST: []}
     for row in common.orderBy(F.desc("cells"), "list_path", "cell_path").take(max_columns):
         by_list.setdefault(row.list_path, []).append(row)
 
     layouts, table_names, column_names = [], set(), {*_ORIGIN, "pos", "list_name", "value_id"}
     for list_path, rows in by_list.items():
-        name = "entities" if list_path == _NO_LIST else f"{_fresh_name(list_path, table_names)}_list"
-        columns = {_fresh_name(list_path + row.cell_path, column_names): row for row in rows}
-        layouts.append(TableLayout(name, list_path, columns))
+        is_list = list_path != _NO_LIST
+        is_dimension = is_list and _repeats_strings(rows[0], min_fit * sum(row.cells for row in rows))
+        name = f"{_fresh_name(list_path, table_names)}_list" if is_list else "entities"
+        kept = rows[:1] if is_dimension else rows
+        columns = {_fresh_name(list_path + row.cell_path, column_names): row for row in kept}
+        layouts.append(TableLayout(name, list_path, columns, is_dimension))
     return layouts
 
 
+def _repeats_strings(profile: Row, at_least: float) -> bool:
+    return profile.strings >= max(at_least, 2 * profile.different_strings)
+
+
+def _part_count(value: Column) -> Column:
+    return F.coalesce(F.array_size(keys_of(value)), array_length(value))
+
+
 def _fresh_name(path: str, taken: set[str]) -> str:
     """Make a plain SQL name from a path, numbering it if need be, and mark it as taken."""
     name = stem = "_".join(re.findall("[a-z0-9]+", path.lower()))[:100] or "value"
@@ -154,7 +160,7 @@ def _fresh_name(path: str, taken: set[str]) -> str:
 
 def _entities(documents: DataFrame, layout: TableLayout) -> DataFrame:
     def is_opened(value: Column, depth: int) -> Column:
-        return F.lit(depth < 2) & (F.coalesce(F.array_size(keys_of(value)), array_length(value)) > 0)
+        return F.lit(depth < 2) & (_part_count(value) > 0)
 
     return _typed(documents, _ORIGIN, F.col("doc"), layout, is_opened)
 
@@ -176,7 +182,7 @@ def _typed(
         keys, value = json.loads(profile.cell_path), F.col(name)
         cells.append((member(F.col("_top")[keys[0]], *keys[1:]) if keys else root).alias(name))
         typed = READER_OF_TYPE.get(profile.column_type, _as_json_text)(value)
-        if profile.column_type in _TYPES_THAT_TAKE_CONTAINERS:
+        if profile.column_type in _TYPES_THAT_TAKE_ANYTHING:
             typed = F.when(is_opened(value, len(keys)), None).otherwise(typed)
         columns.append(F.when(F.isnotnull(value), typed).alias(name))
     return df.withColumn("_top", members(root)).select(*kept, *cells).select(*kept, *columns)
@@ -191,8 +197,18 @@ def _values(documents: DataFrame, layout: TableLayout) -> DataFrame:
 
 
 def _leftovers(documents: DataFrame, layouts: list[TableLayout]) -> DataFrame:
-    placed = [f"{p.list_path} {p.cell_path}" for layout in layouts for p in layout.columns.values()]
-    rest = _cells(documents).where(~F.concat_ws(" ", "list_path", "cell_path").isin(placed))
+    paths_by_type = defaultdict(list)
+    for layout in layouts:
+        for profile in layout.columns.values():
+            paths_by_type[profile.column_type].append(f"{profile.list_path} {profile.cell_path}")
+    value, has_column = F.col("val"), F.lit(False)
+    for column_type, paths in paths_by_type.items():
+        fits = F.col("path").isin(paths)
+        if column_type not in _TYPES_THAT_TAKE_ANYTHING:
+            fits &= F.is_variant_null(value) | F.isnotnull(READER_OF_TYPE[column_type](value))
+        has_column |= fits
+    cells = _cells(documents).withColumn("path", F.concat_ws(" ", "list_path", "cell_path"))
+    rest = with_computed(cells, has_column=has_column).where(~F.col("has_column"))
     return rest.select("doc_id", "list_path", "pos", "cell_path", canonical(F.col("val")).alias("val"))
 
 
