@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nestmill.operators.staging import with_computed
+
 _CHUNK = 10_000
 
 
@@ -17,9 +19,10 @@ def lookup(facts: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
 
     Adaptive execution broadcasts the summary if its measured size allows, and otherwise splits hot
     keys across tasks. It can split only a join that reads both sides straight from shuffles, which
-    is not so when a side was just grouped by the join keys. Rebalancing the summary makes it so.
+    is not so when a side was just grouped by the join keys. Passing the summary's keys through
+    ``with_computed`` hides that grouping, so the summary gets a shuffle of its own.
     """
-    return facts.join(summary.hint("rebalance"), list(keys), how)
+    return facts.join(with_computed(summary, **{key: F.col(key) for key in keys}), list(keys), how)
 
 
 def lookup_null_safe(facts: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:

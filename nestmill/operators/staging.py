@@ -5,15 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from nestmill.session import scratch_path
+from nestmill.sources.filesystem import Files
 
 T = TypeVar("T")
 
+_written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
+
 # Spark does not split files into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -49,12 +53,29 @@ def quoted(name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write rows to the shared scratch folder and read them back, which cuts their lineage."""
-    path = scratch_path(df.sparkSession, "stage")
+    """Write rows to the shared scratch folder and read them back, which cuts their lineage.
+
+    Inside a ``scratch_scope`` the files last until it ends. Elsewhere they stay, like a checkpoint.
+    """
+    path = scratch_path(df.sparkSession, "staging")
+    _written_in_scope.get([]).append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of a block all that was materialized in it."""
+    written: list[str] = []
+    outer = _written_in_scope.set(written)
+    try:
+        yield
+    finally:
+        _written_in_scope.reset(outer)
+        for path in written:
+            Files(spark, path).remove(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost blocks are recomputed."""
@@ -68,5 +89,5 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 def together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -29,7 +29,7 @@ from nestmill.functions.inference import fitting_types, mostly_fitting, narrowes
 from nestmill.functions.parsing import canonical
 from nestmill.functions.readers import READER_OF_TYPE
 from nestmill.operators.normalize import dimension
-from nestmill.operators.staging import quoted, with_computed
+from nestmill.operators.staging import materialize, quoted, with_computed
 from nestmill.operators.unnest import unnest_elements
 from nestmill.sources.formats import CAPTURE, feed_documents
 from nestmill.sources.loads import Load
@@ -60,7 +60,7 @@ def normalize_documents(
     tables of its own, pass only its documents.
     """
     with Load(warehouse) as load:
-        staged = load.stage(lambda: documents.select(*_ORIGIN, "doc"))()
+        staged = materialize(documents.select(*_ORIGIN, "doc"))
         entities, *lists = layouts = _propose(_cells(staged), staged.count() * min_share, max_columns, min_fit)
         bridged = [layout for layout in lists if layout.is_dimension]
         load.write(

@@ -23,7 +23,7 @@ from nestmill.functions.predicates import has_key
 from nestmill.functions.readers import as_bigint, as_double, as_int
 from nestmill.functions.recursive import leaves, tree_nodes
 from nestmill.operators.records import Field, fields_like, flatten, with_fields
-from nestmill.operators.staging import spread, with_computed
+from nestmill.operators.staging import materialize, scratch_scope, spread, with_computed
 from nestmill.operators.unnest import unnest_elements, unnest_in_step
 from nestmill.sources.formats import CAPTURE, feed_documents, feed_responses, valid_feed_responses
 from nestmill.sources.inputs import read_table
@@ -79,8 +79,8 @@ def document_typed_records(
         F.array_size(F.array_except(keys_of(F.col("doc")), F.lit(names))).alias("ignored_keys"),
         F.when(has_misfit, F.col("response")).alias("rejected"),
     )
-    with Load(warehouse) as load:
-        staged = load.stage(lambda: typed)()
+    with scratch_scope(spark):
+        staged = materialize(typed)
         fitting = staged.where(F.isnull("bad_fields")).drop("bad_fields", "rejected")
         for batch in id_batches(staged, "doc_id", "api_documents"):
             append_new(target, fitting, "doc_id", batch)

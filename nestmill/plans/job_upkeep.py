@@ -14,11 +14,11 @@ from nestmill.operators.changes import update_from
 from nestmill.operators.joins import latest, lookup
 from nestmill.operators.ordering import with_previous
 from nestmill.operators.records import accepted, quarantined
-from nestmill.operators.staging import materialize, with_computed
+from nestmill.operators.staging import materialize, scratch_scope, with_computed
 from nestmill.operators.unnest import unnest_texts
 from nestmill.plans.jobs import JOB_COLUMNS, audit_keyed_postings, latest_jobs
 from nestmill.sources.formats import CAPTURE, CAPTURE_ORDER, LANDING_ORDER, POSTING, POSTING_COLUMNS, job_responses
-from nestmill.sources.loads import Load, append_new, id_batches, not_yet_in
+from nestmill.sources.loads import append_new, id_batches, not_yet_in
 from nestmill.sources.warehouse import Warehouse
 
 
@@ -37,8 +37,8 @@ def upsert_jobs(responses: DataFrame, warehouse: Warehouse, batches: int = 1) ->
         totals = {"first_captured_at": F.min("first_captured_at"), "fetches": F.sum("fetches")}
         return latest(versions, ["id"], CAPTURE_ORDER, **totals)
 
-    with Load(warehouse) as load:
-        audit = load.stage(lambda: audit_keyed_postings(not_yet_in(jobs, responses, "response_id", pending[-1])))()
+    with scratch_scope(warehouse.spark):
+        audit = materialize(audit_keyed_postings(not_yet_in(jobs, responses, "response_id", pending[-1])))
         # The quarantine commits first, so it is never behind the jobs table.
         append_new(quarantine, quarantined(audit, "response_id"), "response_id", pending[-1])
         once = {"first_captured_at": F.col("captured_at"), "fetches": F.lit(1), "week": partition_week("captured_at")}

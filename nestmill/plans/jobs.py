@@ -12,7 +12,7 @@ from nestmill.operators.joins import latest, lookup, repeat_rows
 from nestmill.operators.normalize import dimension, numbered_elements
 from nestmill.operators.ordering import nulls_highest, sort_with_rank
 from nestmill.operators.records import accepted, quarantined, reject
-from nestmill.operators.staging import materialize
+from nestmill.operators.staging import materialize, scratch_scope
 from nestmill.operators.unnest import distinct_texts, unnest_texts
 from nestmill.session import scratch_path
 from nestmill.sources.csv_export import CsvExport
@@ -29,7 +29,7 @@ _JOB_FACTS = ("id", "position_title", "minimum", "maximum", "start_date", "end_d
 # id have been spread over all tasks again.
 JOBS_ANALYSIS_VIEW = """
 WITH link_counts AS (
-    SELECT /*+ REBALANCE */ job_id, location_id, CAST(count(*) AS int) AS copies
+    SELECT job_id, location_id, CAST(count(*) AS int) AS copies
     FROM {job_location_links}
     GROUP BY job_id, location_id
 ), folded AS (
@@ -168,7 +168,8 @@ def job_locations_dimension(
 ) -> DataFrame:
     """Write ``job_locations`` on its own and check its key."""
     table = (warehouse or Warehouse.scratch(spark, "jobs")).table("job_locations")
-    table.replace(location_dimension(_listed_locations(POSTING.sound(job_responses(spark, folder)))))
+    with scratch_scope(spark):
+        table.replace(location_dimension(_listed_locations(POSTING.sound(job_responses(spark, folder)))))
     enforce(location_key=primary_key_violations(table.read(), ["location_id"]))
     return table.read()
 

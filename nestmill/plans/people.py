@@ -15,7 +15,7 @@ from nestmill.operators.joins import latest, lookup
 from nestmill.operators.normalize import dimension
 from nestmill.operators.ordering import number_rows
 from nestmill.operators.records import Field, accepted, flatten, quarantined, with_fields
-from nestmill.operators.staging import cached
+from nestmill.operators.staging import cached, materialize, scratch_scope
 from nestmill.operators.unnest import parse_documents, texts_of, to_eav
 from nestmill.sources.formats import PERSON, PERSON_COLUMNS, people_lines
 from nestmill.sources.lines import in_read_order, number_lines, read_lines
@@ -108,8 +108,8 @@ def people_skills_bridge(
     first_place = (F.array_position("skills", F.col("skill")) - 1).cast("int")
 
     skills, bridge = warehouse.table("skills"), warehouse.table("person_skills")
-    with Load(warehouse) as load:
-        pairs = load.stage(lambda: each.select("person_id", "skill", first_place.alias("skill_pos")))()
+    with scratch_scope(spark):
+        pairs = materialize(each.select("person_id", "skill", first_place.alias("skill_pos")))
         skills.replace(dimension(pairs, ["skill"], "skill_id"))
         bridge.replace(pairs.join(skills.read(), "skill", "left").drop("skill"))
     enforce(

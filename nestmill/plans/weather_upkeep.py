@@ -14,7 +14,7 @@ from nestmill.operators.joins import all_present, latest
 from nestmill.operators.normalize import first_ids
 from nestmill.operators.ordering import extend_keys, number_rows
 from nestmill.operators.records import flatten
-from nestmill.operators.staging import materialize
+from nestmill.operators.staging import materialize, scratch_scope
 from nestmill.plans.weather import city_rows
 from nestmill.sources.formats import (
     CAPTURE,
@@ -111,7 +111,8 @@ def merge_cities(observations: DataFrame, cities: Table, batch: Batch) -> None:
         first_batch=F.min("first_batch"),
         observations=F.sum("observations"),
     )
-    cities.rewrite(extend_keys(materialize(merged), "city_id", SITE), batch)
+    with scratch_scope(merged.sparkSession):
+        cities.rewrite(extend_keys(materialize(merged), "city_id", SITE), batch)
 
 
 def cities_incremental_merge(

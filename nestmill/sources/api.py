@@ -18,8 +18,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from nestmill.functions.parsing import is_valid
 from nestmill.operators.joins import latest, repeat_rows
+from nestmill.operators.staging import materialize, scratch_scope
 from nestmill.sources.capture import Capture
-from nestmill.sources.loads import Load
 from nestmill.sources.warehouse import Batch, Warehouse
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -116,9 +116,9 @@ def fetch(
 
     failures.drop()
     for wave in range(waves):
-        with Load(warehouse) as load:
+        with scratch_scope(warehouse.spark):
             # Staged, so that writing two tables does not call the API twice.
-            answers = load.stage(lambda wave=wave: call(wave))()
+            answers = materialize(call(wave))
             failures.append(answers.where(~is_landed), Batch("waves", wave))
             landed.append(answers.where(is_landed), Batch("waves", (landed.progress("waves") or 0) + 1))
     return landed.read().unionByName(failures.read())

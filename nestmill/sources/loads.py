@@ -6,13 +6,12 @@ import functools
 import threading
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestmill.operators.staging import together
-from nestmill.session import scratch_path
-from nestmill.sources.filesystem import Files
+from nestmill.operators.staging import materialize, scratch_scope, together
 from nestmill.sources.warehouse import Batch, Table, Warehouse
 
 Rows = Callable[[], DataFrame]
@@ -28,25 +27,18 @@ class Load:
     def __init__(self, warehouse: Warehouse, run: str | None = None):
         self._warehouse = warehouse
         self._batch = Batch(f"run {run or uuid.uuid4().hex}")
-        self._stages: list[str] = []
+        self._scope = ExitStack()
 
     def __enter__(self) -> Load:
+        self._scope.enter_context(scratch_scope(self._warehouse.spark))
         return self
 
     def __exit__(self, *_: object) -> None:
-        for path in self._stages:
-            Files(self._warehouse.spark, path).remove(path)
+        self._scope.close()
 
     def stage(self, rows: Rows) -> Rows:
         """Declare a staging table. It is written at first use and dropped when the run ends."""
-        spark, lock = self._warehouse.spark, threading.Lock()
-
-        @functools.cache
-        def write() -> DataFrame:
-            path, staged = scratch_path(spark, "staging"), rows()
-            self._stages.append(path)
-            staged.write.parquet(path)
-            return spark.read.schema(staged.schema).parquet(path)
+        write, lock = functools.cache(lambda: materialize(rows())), threading.Lock()
 
         def read() -> DataFrame:
             with lock:

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from nestmill.operators.changes import conform, delete_where
 from nestmill.operators.joins import lookup
-from nestmill.operators.staging import materialize
+from nestmill.operators.staging import materialize, scratch_scope
 from nestmill.session import configure, scratch_path
 from nestmill.sources.catalog import Catalog
 from nestmill.sources.filesystem import Files
@@ -90,6 +90,11 @@ class Warehouse:
         """List the tables that exist."""
         return [name for name in self.files.names(f"{self.folder}/*") if self.table(name).exists()]
 
+    def register_tables(self) -> None:
+        """Show all tables in a session whose catalog has not seen them, as when there is no metastore."""
+        for name in self.table_names():
+            self.table(name).register()
+
     def drop_all(self) -> None:
         """Drop every view and table."""
         self.catalog.drop_views()
@@ -179,10 +184,11 @@ class Table:
         """
         if (base := self._current()).has(batch):
             return
-        if len(base.folders) > 1:
-            rows = materialize(fold(rows))
-        touched = self._folders_with(base, rows.select(*keys))
-        self._store(base, fold(self._read(base, touched).unionByName(rows) if touched else rows), batch, touched)
+        with scratch_scope(self._spark):
+            if len(base.folders) > 1:
+                rows = materialize(fold(rows))
+            touched = self._folders_with(base, rows.select(*keys))
+            self._store(base, fold(self._read(base, touched).unionByName(rows) if touched else rows), batch, touched)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, batch: Batch) -> None:
         """Put ``rows`` in place of all stored rows with one of the ``keys``, once per batch."""
@@ -255,7 +261,7 @@ class Table:
             return version.folders
         key = F.struct(*keys.columns).alias("key")
         stored = self._read(version, version.folders, with_folder=True).select(key, "_folder")
-        return _folders_of(stored.join(keys.select(key), "key", "semi"))
+        return _folders_of(lookup(stored, keys.select(key).distinct(), ["key"], "semi"))
 
     def _write(self, base: _Version, rows: DataFrame) -> list[str]:
         load = f"load_id=x{uuid.uuid4().hex}"

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from nestmill.operators.staging import spread
+from nestmill.operators.staging import scratch_scope, spread
 from nestmill.session import configure
 from nestmill.sources.inputs import stream_table
 from nestmill.sources.warehouse import Batch, Warehouse
@@ -31,7 +31,8 @@ def start(
     def run_step(rows: DataFrame, number: int) -> None:
         # A micro-batch comes in a copy of the session, in which Spark may have turned off adaptive execution.
         configure(rows.sparkSession)
-        step(rows, warehouse, Batch(name, number))
+        with scratch_scope(warehouse.spark):
+            step(rows, warehouse, Batch(name, number))
 
     writer = stream.writeStream.option("checkpointLocation", f"{warehouse.folder}/_streams/{name}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

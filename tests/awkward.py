@@ -194,7 +194,8 @@ def _documents(w: _Writer, size: int) -> list[dict]:
     )
     deep = '{"staff":1,"children":[' * 45 + "]}" * 45
     long = "[" + ",".join(map(str, range(1500))) + "]"
-    bodies = [*w.bodies(document, size), deep, long, "{}", "[]", "[[]]", '"status"', '["status"]', "null"]
+    wide = "{" + ",".join(f"{w.string(key)}:{w.anything()}" for key in [*TEXTS, *KEYS, "id", *KEYS]) + "}"
+    bodies = [*w.bodies(document, size), deep, long, wide, "{}", "[]", "[[]]", '"status"', '["status"]', "null"]
     rows = [{"doc_id": n, "feed": w.pick(["odd", "Odd", "", None]), **c} for n, c in w.captures(bodies)]
     for number, value in enumerate(["true", "1", "2147483648", "2.0", '"2024-02-29"', '"1"', "[]", "null"]):
         rows.append({**rows[0], "doc_id": FIRST_ID + 3 * number + 1, "feed": value, "response": f'{{"a":{value}}}'})

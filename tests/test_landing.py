@@ -1,6 +1,9 @@
 """Fetching from APIs and landing responses and files."""
 
 from datetime import UTC, datetime
+from io import BytesIO
+from unittest.mock import patch
+from urllib.error import HTTPError
 from urllib.parse import quote_plus
 
 import pytest
@@ -73,6 +76,17 @@ def test_a_second_fetch_calls_only_what_has_not_landed(spark, warehouse, tmp_pat
     assert warehouse.read("pages_failures").isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("statuses", "body"),
+    [([503, 429, 200], "[]"), ([500, 500, 500], None), ([404], None)],
+)
+def test_only_errors_that_may_pass_are_retried(statuses, body):
+    answers = [BytesIO(b"[]") if status == 200 else HTTPError("", status, "", None, None) for status in statuses]
+    with patch("urllib.request.urlopen", side_effect=answers) as call:
+        assert HttpApi(first_pause_seconds=0).get("https://api.example/") == body
+    assert call.call_count == len(statuses)
+
+
 def test_landing_by_day_adds_no_row_twice(spark, inputs, warehouse):
     def shared(row):
         return *row("response captured_at captured_by"), row.captured_at.date()

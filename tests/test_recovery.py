@@ -10,7 +10,8 @@ import pytest
 from nestmill.plans import job_pay, job_upkeep, people
 from nestmill.plans.rebuild import rebuild_all_tables
 from nestmill.sources.filesystem import Files
-from nestmill.streaming import documents, jobs, weather
+from nestmill.sources.inputs import stream_table
+from nestmill.streaming import documents, jobs, runner, weather
 from nestmill.streaming.people import stream_people_files
 from tests import json_model as model
 from tests.inputs import assert_rows, rows_of, sound, write_tables
@@ -38,6 +39,10 @@ def stopped_before_commit_of(table, skip=0):
         yield
 
 
+def staging_tables(spark):
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("staging-*"))
+
+
 def commits(warehouse, section, table):
     return len(list(Path(warehouse.folder.removeprefix("file:"), section, table, "_commits").glob("*.json")))
 
@@ -56,6 +61,7 @@ def test_rebuild_resumes_without_redoing_finished_tables(spark, inputs, warehous
         "city_forecast_links": sum(len(o.conditions) for o in observations),
         "forecasts": len(forecast_conditions(inputs)),
     }
+    staged_before = staging_tables(spark)
     with stopped_before_commit_of("job_location_links"):
         rebuild_all_tables(spark, inputs.folder, warehouse)
     assert not warehouse.section("jobs").table("job_location_links").exists()
@@ -65,7 +71,7 @@ def test_rebuild_resumes_without_redoing_finished_tables(spark, inputs, warehous
 
     assert_rows(rebuild_all_tables(spark, inputs.folder, warehouse, start_over=True), expected.items())
     assert commits(warehouse, "jobs", "jobs") == 3
-    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("staging-*"))
+    assert staging_tables(spark) == staged_before
 
 
 def test_upserts_resume_under_other_batch_borders(spark, inputs, warehouse):
@@ -113,7 +119,7 @@ def typed_people(inputs):
 def test_streams_ignore_arrival_order_and_restarts(
     spark, inputs, warehouse, tmp_path, stream, source, last_table, expected
 ):
-    rows = inputs.table(source)
+    rows, staged_before = inputs.table(source), staging_tables(spark)
     random.Random(11).shuffle(rows)
     folder = write_tables(tmp_path, saved_filters=inputs.table("saved_filters"), **{source: rows[::2]})
     early = rows_of(stream(spark, folder, warehouse))
@@ -123,10 +129,25 @@ def test_streams_ignore_arrival_order_and_restarts(
         stream(spark, folder, reopened(warehouse))
     final = stream(spark, folder, reopened(warehouse))
     assert_rows(final.drop("location_id"), expected(inputs))
+    assert staging_tables(spark) == staged_before
     if "location_id" in final.columns:
         assert {row[:2] for row in early} <= set(rows_of(final.select("location_id", "loc")))
 
 
+def test_a_running_stream_works_off_a_backlog_file_by_file(spark, inputs, warehouse, tmp_path):
+    rows = inputs.table("weather_responses")
+    for start in range(4):
+        folder = write_tables(tmp_path, weather_responses=rows[start::4])
+    stream = stream_table(spark, folder, "weather_responses", bytes_per_batch=1)
+    query = runner.start(stream, weather.merge_hours, warehouse, "hourly", every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert warehouse.table("hourly_weather").progress("hourly") == 3
+    assert_rows(weather.stream_weather_hourly(spark, folder, warehouse), hourly_figures(inputs))
+
+
 def test_a_stream_without_any_file_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "people_lines.parquet").mkdir()
     assert stream_people_files(spark, str(tmp_path)).isEmpty()

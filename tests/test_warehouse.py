@@ -75,6 +75,13 @@ def test_views_follow_their_tables(spark, warehouse):
     assert [t.name for t in spark.catalog.listTables(warehouse.catalog.namespace) if not t.isTemporary] == []
 
 
+def test_tables_can_be_shown_in_another_catalog_namespace(spark, warehouse):
+    warehouse.table("t").replace(spark.range(2))
+    elsewhere = Warehouse(spark, warehouse.folder, f"{warehouse.catalog.namespace}_again")
+    elsewhere.register_tables()
+    assert_rows(elsewhere.catalog.read("t"), ids(0, 1))
+
+
 def test_added_columns_read_as_null_without_a_rewrite(spark, warehouse):
     table = warehouse.table("t")
     table.replace(spark.range(1))
