@@ -13,10 +13,9 @@ from nestmill.functions.recursive import contains_pairwise
 from nestmill.functions.tokens import OUTER_FORMS, key_value_token, outer_form, path_hashes, scalars_of
 from nestmill.operators.filters import KEY_KINDS, can_broadcast, passes_key_test, usable_filters
 from nestmill.operators.joins import lookup
-from nestmill.operators.staging import materialize, with_computed
+from nestmill.operators.staging import materialize, spread, with_computed
 from nestmill.sources.warehouse import Batch, Table
 
-# Up to this many tokens are pushed into the Parquet scan. More are matched by the join alone.
 _PUSHED_TOKENS = 1000
 
 
@@ -64,7 +63,7 @@ class SearchIndex(ABC):
         sought = F.when(is_pattern, F.col("operand")).otherwise(F.to_json("wanted_keys"))
         usable = materialize(usable_filters(filters, *self.kinds).withColumn("_parts", self.parts_of(sought)))
         strategy = "broadcast" if can_broadcast(filters) else "merge"
-        found = lookup(documents, self._candidates(usable, strategy), self.keys)
+        found = lookup(spread(documents, *self.keys), self._candidates(usable, strategy), self.keys)
         parsed = found.withColumn("_doc", F.when(F.col("_needs_keys"), F.parse_json(json)))
         keyed = with_computed(parsed, _keys=F.ifnull(top_level_keys(F.col("_doc")), F.array()))
 
@@ -96,9 +95,10 @@ class SearchIndex(ABC):
         tokens = list(self.token_columns)
         wanted = self._with_tokens(filters, F.col("_parts")).select("filter_id", "test_kind", *tokens)
         entries = self.table.read()
-        listed = [row.token for row in wanted.select("token").take(_PUSHED_TOKENS + 1)]
+        # A short list of tokens is pushed into the Parquet scan. A long one is matched by the joins alone.
+        listed = [row.token for row in wanted.select("token").distinct().take(_PUSHED_TOKENS + 1)]
         if len(listed) <= _PUSHED_TOKENS:
-            entries = entries.where(F.col("token").isin(sorted(set(listed))))
+            entries = entries.where(F.col("token").isin(listed))
 
         counts = entries.join(wanted.hint(strategy), tokens, "semi").groupBy(*tokens).count()
         token, alternative = F.struct(*tokens), F.when(F.col("test_kind") == "has_any", F.col("token"))

@@ -22,7 +22,7 @@ _written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
-def spread(df: DataFrame, by: Column | None = None) -> DataFrame:
+def spread(df: DataFrame, *by: Column | str) -> DataFrame:
     """Deal a small input out to all cores, as parsing it costs far more than reading it.
 
     Rows are dealt ``by`` their first column unless told otherwise. An input that is large enough to
@@ -32,7 +32,7 @@ def spread(df: DataFrame, by: Column | None = None) -> DataFrame:
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     if size >= cores * _SMALLEST_SPLIT_BYTES:
         return df
-    return df.repartition(cores, df.columns[0] if by is None else by)
+    return df.repartition(cores, *(by or df.columns[:1]))
 
 
 def with_computed(df: DataFrame, /, **columns: Column) -> DataFrame:

@@ -14,7 +14,7 @@ from nestmill.operators.filters import filters_from, match_containment, match_ke
 from nestmill.operators.joins import stack
 from nestmill.operators.records import flatten
 from nestmill.operators.search import KeyValueIndex, PathIndex, SearchIndex
-from nestmill.operators.staging import spread, together
+from nestmill.operators.staging import cached, spread, together
 from nestmill.plans.people import MAPS_AND_WELDS, WOMEN_AT_QUILLMERE
 from nestmill.sources.formats import LANDING_ORDER, OBSERVATION, PERSON, feed_documents, people_lines
 from nestmill.sources.inputs import read_table
@@ -150,15 +150,13 @@ class ObservationArchive:
     def add(self, responses: DataFrame, batch: Batch) -> None:
         """Store and index the observations of further responses, once per batch."""
         record = F.col("record")
-        label = f"{batch.source} {batch.number}"
         rows = OBSERVATION.records(responses.withColumn("capture_date", F.to_date("captured_at"))).select(
             *self.index.keys,
             *flatten(record, OBSERVATION.pick("city_name")),
             canonical(record).alias("doc_json"),
-            F.lit(label).alias("batch"),
         )
-        self.observations.append(rows, batch)
-        self.index.add(self.observations.read().where(F.col("batch") == label), batch)
+        with cached(rows):
+            together(self._spark, lambda: self.observations.append(rows, batch), lambda: self.index.add(rows, batch))
 
     def expire(self, before: date) -> None:
         """Remove the observations captured before a day, and their index entries."""
@@ -181,7 +179,7 @@ def weather_index_refresh(
     archive = ObservationArchive(warehouse or Warehouse.scratch(spark, "search"))
     # Neighbours of one day stay together, which keeps down the number of files.
     neighbours = F.struct(F.to_date("captured_at"), F.shiftright("response_id", 8))
-    responses = spread(read_table(spark, folder, "weather_responses"), by=neighbours)
+    responses = spread(read_table(spark, folder, "weather_responses"), neighbours)
     is_later = F.col("captured_at") >= added_from
     archive.add(responses.where(~is_later), Batch("refresh", 1))
     archive.add(responses.where(is_later), Batch("refresh", 2))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestmill.functions.parsing import canonical
-from nestmill.operators.staging import cached, materialize
+from nestmill.operators.staging import cached, materialize, spread
 from nestmill.sources.capture import Capture
 from nestmill.sources.formats import CAPTURE
 from nestmill.sources.lines import in_read_order, judge_lines, number_lines, read_lines
@@ -21,9 +21,9 @@ _PLACE = ("file_path", "line_no")
 def land_lines(capture: Capture, lines: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
     """Append well-formed lines to ``landed_lines`` and the others' bytes to ``rejected_lines``."""
     outcome = F.col("outcome")
-    with cached(in_read_order(lines)) as read:
+    with cached(spread(in_read_order(lines), "file_path", "line")) as read:
         # Many small files make many small partitions, which are merged before anything is written.
-        judged = materialize(capture.stamp(judge_lines(number_lines(read).hint("rebalance"))))
+        judged = materialize(capture.stamp(judge_lines(number_lines(read))).hint("rebalance"))
         landed = judged.where(outcome == "landed").select(*_PLACE, "line", "doc", *CAPTURE)
         warehouse.table("landed_lines").append(landed, batch)
         rejected = judged.where(~outcome.isin("landed", "blank")).select(
