@@ -23,8 +23,8 @@ class SearchIndex(ABC):
     """A table from tokens to the documents that hold them.
 
     Documents are rows identified by ``keys``, with canonical JSON in the column ``doc_json``.
-    Each index file is sorted by token, so a search skips most of its pages, and building needs no
-    shuffle that a common token could skew.
+    Each index file is sorted by token, so a search can skip pages of large files, and building
+    needs no shuffle that a common token could skew.
     """
 
     kinds: tuple[str, ...]

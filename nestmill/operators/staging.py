@@ -18,19 +18,19 @@ T = TypeVar("T")
 
 _written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
 
-# Spark does not split files into pieces smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+# A Parquet row group cannot be split, so with less input than this per core most cores would idle.
+_AMPLE_BYTES_PER_CORE = 32 << 20
 
 
 def spread(df: DataFrame, *by: Column | str) -> DataFrame:
     """Deal a small input out to all cores, as parsing it costs far more than reading it.
 
     Rows are dealt ``by`` their first column unless told otherwise. An input that is large enough to
-    give every core a split of its own is not shuffled.
+    keep the cores busy as it is read is not shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size >= cores * _SMALLEST_SPLIT_BYTES:
+    if size >= cores * _AMPLE_BYTES_PER_CORE:
         return df
     return df.repartition(cores, *(by or df.columns[:1]))
 

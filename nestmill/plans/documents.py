@@ -205,7 +205,7 @@ def distinct_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Reduce documents to their distinct JSON values. Each spelling is parsed only once."""
     responses = read_table(spark, folder, "api_documents")
     spellings = responses.groupBy("response").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    values = with_computed(spread(spellings), doc_json=canonical(parse(F.col("response"))))
+    values = with_computed(spread(spellings, "doc_id"), doc_json=canonical(parse(F.col("response"))))
     distinct = values.where(F.isnotnull("doc_json")).groupBy("doc_json").agg(
         F.min("doc_id").alias("first_doc_id"),
         F.sum("copies").alias("copies"),

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from nestmill.operators.staging import spread
 from nestmill.plans import documents, exploration, job_reports, people, quality, searches, weather_reports
 from nestmill.sources.formats import OBSERVATION, weather_responses
 
@@ -51,5 +52,10 @@ def test_filters_and_column_choices_reach_the_scan_through_record_typing(spark,
     assert "request_url" not in plan
 
 
+def test_only_a_small_input_is_shuffled_before_parsing(spark, plan_of):
+    assert "Exchange" in plan_of(spread(spark.range(1000)))
+    assert "Exchange" not in plan_of(spread(spark.range(10**10)))
+
+
 def test_a_ranking_is_cut_short_before_its_shuffle(spark, inputs, plan_of):
     assert "row_number(), 3, Partial" in plan_of(job_reports.top_paying_jobs_per_city(spark, inputs.folder))
