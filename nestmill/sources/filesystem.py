@@ -15,6 +15,10 @@ class Files:
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self.root: str = self._system.makeQualified(self._path(root)).toString()
 
+    def exists(self, path: str) -> bool:
+        """Tell whether there is a file or folder."""
+        return self._system.exists(self._path(path))
+
     def size(self, path: str) -> int:
         """Give the bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
@@ -48,6 +52,11 @@ class Files:
             self._system.delete(draft, False)
             raise FileExistsError(path)
 
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file or folder a name that is not in use."""
+        if self.exists(new_path) or not self._system.rename(self._path(path), self._path(new_path)):
+            raise FileExistsError(new_path)
+
     def remove(self, path: str) -> None:
         """Remove a folder. Callers pass only folders that they wrote themselves in this run."""
         self._system.delete(self._path(path), True)
