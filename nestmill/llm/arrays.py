@@ -212,7 +212,7 @@ def pack(buckets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     for first, end in itertools.pairwise([*firsts, len(buckets)]):
         block = np.stack([column[first:end].view(np.uint64) for column in columns], axis=1)
         block[1:, 0] = np.diff(block[:, 0])
-        packed.append(block.view(np.uint8).T.tobytes())
+        packed.append(block.nbytes.to_bytes(4) + pa.compress(block.view(np.uint8).T.tobytes(), "zstd", asbytes=True))
     return pa.record_batch({"bucket": pa.array(buckets[firsts], pa.int32()), "packed": pa.array(packed, pa.binary())})
 
 
@@ -220,7 +220,9 @@ def unpack(packed: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Give back the ``width`` columns of packed rows."""
     blocks = [np.empty((0, width), np.uint64)]
     for value in packed:
-        block = np.frombuffer(value.as_buffer(), np.uint8).reshape(8 * width, -1).T.copy().view(np.uint64)
+        stored = value.as_buffer()
+        planes = np.frombuffer(pa.decompress(stored[4:], int.from_bytes(stored[:4]), "zstd"), np.uint8)
+        block = planes.reshape(8 * width, -1).T.copy().view(np.uint64)
         block[:, 0] = np.cumsum(block[:, 0])
         blocks.append(block)
     return np.concatenate(blocks).T.copy()

@@ -15,7 +15,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from nestmill.llm.arrays import Texts, slices
-from nestmill.operators.staging import materialize
 from nestmill.session import configure
 
 Kernel = Callable[..., Mapping[str, object]]
@@ -93,6 +92,13 @@ def per_text(kernel: Kernel, schema: str, text: Column, *others: Column, slice_b
     return F.arrow_udf(apply, result)(F.struct(*inputs))
 
 
+def sliced(batches: Iterator[pa.RecordBatch], slice_bytes: int = 1 << 20) -> Iterator[tuple[Texts, pa.RecordBatch]]:
+    """Cut batches that have a column ``text`` into slices of whole texts, and give each with its rows."""
+    for batch in batches:
+        for rows in slices(batch["text"], slice_bytes):
+            yield Texts.of(batch["text"][rows]), batch[rows]
+
+
 def bucket_count(df: DataFrame, amount: int | None, per_bucket: int) -> int:
     """Choose enough buckets that each holds at most about ``per_bucket``, and every core gets some."""
     return max(2 * df.sparkSession.sparkContext.defaultParallelism, -(-(amount or 0) // per_bucket))
