@@ -1,212 +1,134 @@
-"""Byte-pair encoding and decoding of a corpus, sharing the work on common prefixes of words.
+"""Byte-pair encoding and decoding of a corpus, without a shuffle.
 
-The encoding of a word without its last token is the encoding of the shorter word. So each prefix needs
-only one state, its last token: the one token that ends the prefix and that no merge would join across
-to the last token of what comes before it. Each task puts its distinct new words into a trie and passes
-these states down depth first. See Berglund and van der Merwe, "Formalizing BPE Tokenization" (2023).
-
-Models are read from files of the ``tokenizers`` library, whose normalizer and pre-tokenizer also make
-the words, so that Unicode is treated the same. The pre-tokenizer must end a word before white space.
+Each task reduces its texts to the distinct words that its worker has not met yet, and encodes those in
+one walk over their trie; see ``merges``. Models are files of the ``tokenizers`` library, whose
+normalizer and pre-tokenizer also make the words, so that Unicode is treated the same. The
+pre-tokenizer must end a word before white space.
 """
 
 from __future__ import annotations
 
 import functools
-import itertools
 import json
 import re
-from array import array
-from collections.abc import Iterable
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from nestmill.llm.arrays import WHITE_SPACE, Texts, lists
-from nestmill.llm.chunks import Memo, distinct_chunks
+from nestmill.llm.chunks import SLICE_BYTES, Memo, SharedModel, cut_chunks
 from nestmill.llm.frames import configured, per_text, text_or_empty, with_fields
+from nestmill.llm.merges import MergeTable
 
-# A vocabulary is broadcast, so files beyond this number of tokens are refused.
-_MAX_VOCABULARY = 2_000_000
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add ``ids``, the tokens of each whole ``text`` under a byte-level BPE model file.
+def encode_texts(docs: DataFrame, tokenizer_path: str, with_decoded: bool = False) -> DataFrame:
+    """Add ``ids``, the tokens of each whole ``text``, and on request what ``decode_ids`` makes of them.
 
     No special tokens are added, but those spelled out in a text are recognized. A NULL or empty text
     has no tokens, and bytes that are not UTF-8 count as U+FFFD. Each row is encoded on its own, so
-    repeated rows stay and an empty table gives no rows. A column named ``ids`` is replaced.
+    repeated rows stay and an empty table gives no rows. Clashing columns are replaced.
     """
-    tokenizer, spec = _load(tokenizer_path)
-    special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-    parts = vars(MergeTable.of(spec["model"])), tokenizer.normalizer, tokenizer.pre_tokenizer, special
-    encoder = _Encoder(docs.sparkSession.sparkContext.broadcast(parts))
-    text = F.make_valid_utf8(text_or_empty())
-    return with_fields(configured(docs), per_text(encoder, "ids array<int>", text, slice_bytes=8 << 20))
+    model = SharedModel(docs.sparkSession, tokenizer_path, _Codec)
+
+    def encode(texts: Texts) -> dict[str, pa.Array]:
+        ids = model.tool().encode(texts)
+        return {"ids": ids, "decoded": model.tool().decode(ids) if with_decoded else None}
+
+    schema, text = "ids array<int>" + ", decoded binary" * with_decoded, F.make_valid_utf8(text_or_empty())
+    encoded = with_fields(configured(docs), per_text(encode, schema, text, slice_bytes=SLICE_BYTES))
+    return _decoded_as_text(encoded) if with_decoded else encoded
 
 
 def decode_ids(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``decoded``, the text of each row's ``ids``, with special tokens kept.
 
-    A file with a byte-level decoder gives back the original bytes. One without a decoder gives the
+    A file with a byte-level decoder gives back the original text. One without a decoder gives the
     tokens' spellings with blanks between them. Unknown and NULL ids are skipped, and a NULL list gives
     the empty text. A column named ``decoded`` is replaced.
     """
-    tokenizer, spec = _load(tokenizer_path)
-    by_id = {number: token for token, number in tokenizer.get_vocab().items()}
-    if spec["decoder"] is None:
-        spell, separator = str.encode, b" "
-    elif spec["decoder"]["type"] == "ByteLevel":
-        spell, separator = _bytes_of, b""
-    else:
-        raise ValueError(f"the decoder {spec['decoder']['type']} is not supported")
-    spellings = pa.array([spell(by_id[number]) if number in by_id else None for number in range(max(by_id) + 2)])
-    shared = rows.sparkSession.sparkContext.broadcast(spellings)
+    model = SharedModel(rows.sparkSession, tokenizer_path, _Codec)
 
     def decode(ids: pa.Array) -> pa.Array:
-        unknown = len(shared.value) - 1
-        numbers = np.minimum(ids.flatten().fill_null(unknown).to_numpy().view(np.uint32), unknown)
-        tokens, counts = shared.value.take(numbers), pc.list_value_length(ids).fill_null(0).to_numpy()
+        return model.tool().decode(ids)
+
+    decoded = F.arrow_udf(decode, "binary")(F.col("ids").cast("array<int>"))
+    return _decoded_as_text(with_fields(configured(rows), F.struct(decoded.alias("decoded"))))
+
+
+def _decoded_as_text(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
+
+
+class _Codec:
+    """Encodes and decodes slices of rows. A chunk is a run of other characters with the white space before it."""
+
+    def __init__(self, content: bytes):
+        self._library = Tokenizer.from_buffer(content)
+        spec = json.loads(self._library.to_str())
+        if unsupported := _unsupported(spec):
+            raise ValueError(f"not a plain byte-level BPE model, because of: {', '.join(unsupported)}")
+        if any(len(self._library.pre_tokenizer.pre_tokenize_str(f"{end}\n")[0][0]) > 1 for end in "a1."):
+            raise ValueError("the pre-tokenizer does not end words before white space")
+        self._merges, self._has_decoder = MergeTable(spec["model"]), spec["decoder"] is not None
+        self._special = {token["content"]: np.int32(token["id"]).tobytes() for token in spec["added_tokens"]}
+        names = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
+        self._around_special = re.compile(f"({names or '(?!)'})")
+        self._word_ids = Memo(lambda words: pa.array(self._merges.encode(words.to_pylist()), pa.large_binary()))
+        self._chunk_ids = Memo(self._encode_chunks)
+
+    def encode(self, texts: Texts) -> pa.Array:
+        chunks, offsets = cut_chunks(texts, _white_space_starts(texts.data))
+        packed = Texts.of(self._chunk_ids(chunks))
+        return lists(packed.data.view(np.int32), np.diff(packed.offsets[offsets]) // 4)
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        unknown = len(self._spellings) - 1
+        tokens = self._spellings.take(np.minimum(ids.flatten().fill_null(unknown).to_numpy().view(np.uint32), unknown))
+        counts = pc.list_value_length(ids).fill_null(0).to_numpy()
         if tokens.null_count:
             counts = np.bincount(pc.list_parent_indices(ids).filter(tokens.is_valid()), minlength=len(ids))
-        return pc.binary_join(lists(tokens.drop_null(), counts), separator)
-
-    decoded = F.arrow_udf(decode, "binary")(F.col("ids").cast("array<int>")).cast("string")
-    return with_fields(configured(rows), F.struct(F.make_valid_utf8(decoded).alias("decoded")))
-
-
-@dataclass(frozen=True)
-class MergeTable:
-    """A model's tokens, numbered in the order in which they arise: single symbols first, then merges.
-
-    ``inner`` and ``final`` find by spelling the tokens that can stand inside a word and at its end.
-    """
-
-    inner: dict[str, int]
-    final: dict[str, int]
-    halves: list[tuple[int, int] | None]
-    merged: dict[tuple[int, int], int]
-    ids: list[int]
-
-    @classmethod
-    def of(cls, model: dict) -> MergeTable:
-        """Read the ``model`` part of a tokenizer file."""
-        suffix, made = model["end_of_word_suffix"] or "", [left + right for left, right in model["merges"]]
-        tokens = [token for token in model["vocab"] if len(token.removesuffix(suffix)) == 1] + made
-        number = {token: index for index, token in enumerate(tokens)}
-        halves = [None] * (len(tokens) - len(made)) + [(number[left], number[right]) for left, right in model["merges"]]
-        merged = {pair: index for index, pair in enumerate(halves) if pair}
-        if len(number) < len(tokens) or any(max(pair) > index for pair, index in merged.items()):
-            raise ValueError("each token must come from one merge of earlier tokens")
-        table = cls({}, {}, halves, merged, [model["vocab"][token] for token in tokens])
-        arises: list[bool] = []
-        for index, (token, pair) in enumerate(zip(tokens, halves)):
-            arises.append(not pair or arises[pair[0]] and arises[pair[1]] and table.stay_apart(*pair, index))
-            if arises[index] and token.endswith(suffix):
-                table.final[token.removesuffix(suffix)] = index
-            if arises[index] and not (suffix and token.endswith(suffix)):
-                table.inner[token] = index
-        return table
-
-    def stay_apart(self, left: int, right: int, until: int) -> bool:
-        """Tell whether no merge before ``until`` joins symbols across the border of two tokens.
-
-        The merges that built them are undone, latest first. Each pair that meets at the border must
-        have had its turn only after the merge that took one of the two away.
-        """
-        merged, halves = self.merged, self.halves
-        while merged.get((left, right), until) >= until:
-            if left > right and halves[left]:
-                until, left = left, halves[left][1]
-            elif halves[right]:
-                # Of two overlapping places for one merge, the left one is taken.
-                until, right = right + 1, halves[right][0]
-            else:
-                return True
-        return False
-
-    def encode(self, words: Iterable[str]) -> dict[str, bytes]:
-        """Give the ids of each distinct word as packed 32-bit integers."""
-        trie: dict = {}
-        for word in words:
-            node = trie
-            for symbol in word[:-1]:
-                node = node.get(symbol) or node.setdefault(symbol, {})
-            node[word[-1], "end"] = word
-
-        inner, final, ids, stay_apart = self.inner, self.final, self.ids, self.stay_apart
-        longest, never = max(map(len, itertools.chain(inner, final))), len(ids)
-        # For each prefix on the current path, by length: its last token and where that starts.
-        states: dict[int, tuple[int, int]] = {}
-        encoded, pending = {}, [(1, "", edge) for edge in trie.items()]
-        while pending:
-            depth, tail, (symbol, below) = pending.pop()
-            is_leaf = type(below) is str
-            tokens, tail = final if is_leaf else inner, (tail + symbol[0])[-longest:]
-            for start in range(depth - len(tail), depth):
-                token = tokens.get(tail[start - depth :])
-                if token is not None and (not start or stay_apart(states[start][0], token, never)):
-                    break
-            else:
-                raise ValueError(f"the vocabulary lacks the symbol {symbol[0]!r}")
-            if is_leaf:
-                backwards = [ids[token]]
-                while start:
-                    token, start = states[start]
-                    backwards.append(ids[token])
-                encoded[below] = array("i", backwards[::-1]).tobytes()
-            else:
-                states[depth] = token, start
-                for edge in below.items():
-                    pending.append((depth + 1, tail, edge))
-        return encoded
-
-
-class _Encoder:
-    """Encodes the texts of one task. A chunk is a run of other characters with the white space before it."""
-
-    def __init__(self, model: Broadcast):
-        self._model = model
-        self._chunk_ids, self._word_ids = Memo(self._encode_chunks), Memo(self._encode_words)
-
-    def __call__(self, texts: Texts) -> dict[str, pa.Array]:
-        chunks, occurrences, offsets = distinct_chunks(texts, _white_space_starts(texts.data))
-        packed = Texts.of(pa.array(self._chunk_ids(chunks), pa.large_binary()).take(occurrences))
-        return {"ids": lists(packed.data.view(np.int32), np.diff(packed.offsets[offsets]) // 4)}
-
-    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
-        return MergeTable(**self._model.value[0]).encode(words)
-
-    def _encode_chunks(self, chunks: list[bytes]) -> dict[bytes, bytes]:
-        _, normalizer, pre_tokenizer, special = self._model.value
-        normalize = normalizer.normalize_str if normalizer is not None else str
-        names = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
-        split = re.compile(f"({names or '(?!)'})").split
-        parts, counts = [], []
-        for chunk in chunks:
-            before = len(parts)
-            for piece in split(chunk.decode()):
-                if piece in special:
-                    parts.append(special[piece])
+        return pc.binary_join(lists(tokens.drop_null(), counts), b"" if self._has_decoder else b" ")
+
+    @functools.cached_property
+    def _spellings(self) -> pa.Array:
+        """The bytes of each id, followed by NULL for all ids beyond the vocabulary."""
+        # Printable Latin-1 bytes stand for themselves in tokens, and the others are numbered from U+0100.
+        hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+        byte_of = {chr(256 + hidden.index(byte) if byte in hidden else byte): byte for byte in range(256)}
+        spellings = {
+            number: bytes(map(byte_of.get, token)) if self._has_decoder and byte_of.keys() >= set(token) else token
+            for token, number in self._library.get_vocab().items()
+        }
+        return pa.array(map(spellings.get, range(max(spellings) + 2)), pa.binary())
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        normalize = str if self._library.normalizer is None else self._library.normalizer.normalize_str
+        split = self._library.pre_tokenizer.pre_tokenize_str
+        words, special, ends = [], [], [0]
+        for chunk in chunks.to_pylist():
+            for piece in self._around_special.split(chunk):
+                if piece in self._special:
+                    words.append(None)
+                    special.append(self._special[piece])
                 else:
-                    parts.extend([word for word, _ in pre_tokenizer.pre_tokenize_str(normalize(piece))])
-            counts.append(len(parts) - before)
-        words = iter(self._word_ids([part for part in parts if type(part) is str]))
-        packed = (next(words) if type(part) is str else array("i", [part]).tobytes() for part in parts)
-        return {chunk: b"".join(itertools.islice(packed, count)) for chunk, count in zip(chunks, counts)}
+                    words.extend([word for word, _ in split(normalize(piece))])
+            ends.append(len(words))
+        words = pa.array(words, pa.large_string())
+        ids = pa.concat_arrays([self._word_ids(words.drop_null()), pa.array(special, pa.large_binary())])
+        packed = Texts.of(ids.take(np.argsort(np.argsort(words.is_null(), kind="stable"), kind="stable")))
+        return Texts(packed.data, packed.offsets[ends]).to_arrow()
 
 
 def _white_space_starts(data: np.ndarray) -> np.ndarray:
     """Mark the ASCII white space that follows a character which is certainly no white space."""
-    is_white = np.isin(np.arange(256), list(WHITE_SPACE))
-    marks = is_white[data]
+    marks = np.isin(np.arange(256), list(WHITE_SPACE))[data]
     marks[1:] &= data[:-1] > ord(" ")
     # All white space beyond ASCII has one of these first bytes in UTF-8.
     marks[2:] &= data[:-2] != 0xC2
@@ -214,28 +136,14 @@ def _white_space_starts(data: np.ndarray) -> np.ndarray:
     return marks
 
 
-def _load(path: str) -> tuple[Tokenizer, dict]:
-    tokenizer = Tokenizer.from_file(path)
-    spec = json.loads(tokenizer.to_str())
-    unsupported = [option for option in _UNSUPPORTED_MODEL_OPTIONS if spec["model"].get(option)]
-    for token in spec["added_tokens"]:
-        unsupported += [option for option in _UNSUPPORTED_TOKEN_OPTIONS if token[option]]
-        unsupported += ["white space in a special token"] * bool(re.search(r"\s", token["content"]))
-    unsupported += ["add_prefix_space"] * ('"add_prefix_space": true' in json.dumps(spec["pre_tokenizer"]))
-    if spec["model"]["type"] != "BPE" or spec["pre_tokenizer"] is None or unsupported:
-        raise ValueError(f"{path} is not a plain byte-level BPE model: {unsupported}")
-    if tokenizer.get_vocab_size() > _MAX_VOCABULARY:
-        raise ValueError(f"{path} has over {_MAX_VOCABULARY} tokens")
-    return tokenizer, spec
-
-
-@functools.cache
-def _byte_of_symbol() -> dict[str, int]:
-    """Printable Latin-1 bytes stand for themselves, and the others are numbered from U+0100."""
-    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
-    return {chr(256 + hidden.index(byte) if byte in hidden else byte): byte for byte in range(256)}
-
-
-def _bytes_of(token: str) -> bytes:
-    found = list(map(_byte_of_symbol().get, token))
-    return token.encode() if None in found else bytes(found)
+def _unsupported(spec: dict) -> list[str]:
+    pre_tokenizer, added = json.dumps(spec["pre_tokenizer"]), spec["added_tokens"]
+    findings = {
+        "its type": spec["model"]["type"] != "BPE",
+        "its pre-tokenizer": "ByteLevel" not in pre_tokenizer or '"add_prefix_space": true' in pre_tokenizer,
+        "its decoder": spec["decoder"] is not None and spec["decoder"]["type"] != "ByteLevel",
+        "white space in a special token": any(re.search(r"\s", token["content"]) for token in added),
+        **{option: spec["model"].get(option) for option in _UNSUPPORTED_MODEL_OPTIONS},
+        **{option: any(token[option] for token in added) for option in _UNSUPPORTED_TOKEN_OPTIONS},
+    }
+    return [finding for finding, applies in findings.items() if applies]

@@ -1,18 +1,24 @@
-"""Do tokenizer work once for each distinct word of a task, and not once for each occurrence."""
+"""Do tokenizer work once for each distinct word that a worker meets, and not once for each occurrence."""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
-from typing import AnyStr, Generic, TypeVar
+from collections.abc import Callable
+from typing import Generic, TypeVar
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from nestmill.llm.arrays import Texts
 
-Value = TypeVar("Value")
+Tool = TypeVar("Tool")
 
-_REMEMBERED_LENGTH = 64
+# Words are looked up a slice at a time, and larger slices have more repeats.
+SLICE_BYTES = 8 << 20
+
+_MAX_MODEL_BYTES = 64 << 20
 
 
 def tokenizer_file(name: str) -> str:
@@ -20,32 +26,53 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def distinct_chunks(texts: Texts, cuts: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """Cut texts before the bytes that ``cuts`` marks.
+class SharedModel(Generic[Tool]):
+    """Broadcasts a tokenizer file of bounded size. Each Python worker builds its tool from it once."""
 
-    The result is the distinct chunks, the index among them of each occurrence, and the offsets of
-    each text's occurrences.
-    """
-    marks = np.append(cuts, True)
-    marks[texts.offsets] = True
-    borders = np.flatnonzero(marks)
-    encoded = Texts(texts.data, borders).to_arrow().dictionary_encode()
-    return encoded.dictionary.to_pylist(), encoded.indices.to_numpy(), np.searchsorted(borders, texts.offsets)
+    def __init__(self, spark: SparkSession, path: str, build: Callable[[bytes], Tool]):
+        if os.path.getsize(path) > _MAX_MODEL_BYTES:
+            raise ValueError(f"{path} has over {_MAX_MODEL_BYTES} bytes")
+        with open(path, "rb") as file:
+            content = file.read()
+        # An unsupported file is refused here, and not in the middle of a job.
+        build(content)
+        self._build, self._shared = build, spark.sparkContext.broadcast({"content": content})
 
+    def tool(self) -> Tool:
+        """Give this worker's tool, which lives as long as its copy of the broadcast."""
+        held = self._shared.value
+        if "tool" not in held:
+            held["tool"] = self._build(held["content"])
+        return held["tool"]
 
-class Memo(Generic[AnyStr, Value]):
-    """Wraps a function of many words, remembering its results for the first ``capacity`` short ones.
+
+class Memo:
+    """Wraps a function of an array of distinct words, and remembers its first ``capacity`` bytes of results.
 
     Frequent words come early, so these are the ones worth their memory.
     """
 
-    def __init__(self, compute: Callable[[list[AnyStr]], dict[AnyStr, Value]], capacity: int = 400_000):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 64 << 20):
         self._compute, self._capacity = compute, capacity
-        self._known: dict[AnyStr, Value] = {}
-
-    def __call__(self, words: Sequence[AnyStr]) -> list[Value]:
-        results = list(map(self._known.get, words))
-        fresh = self._compute([word for word, result in zip(words, results) if result is None])
-        if len(self._known) < self._capacity:
-            self._known.update(entry for entry in fresh.items() if len(entry[0]) <= _REMEMBERED_LENGTH)
-        return [fresh[word] if result is None else result for word, result in zip(words, results)]
+        self._words = pa.array([], pa.large_string())
+        self._results = compute(self._words)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        encoded = words.dictionary_encode()
+        places = pc.index_in(self._words, encoded.dictionary)
+        sources = np.full(len(encoded.dictionary), -1)
+        sources[places.drop_null()] = np.flatnonzero(places.is_valid())
+        new = encoded.dictionary.filter(sources < 0)
+        results = pa.concat_arrays([self._results, self._compute(new)])
+        sources[sources < 0] = np.arange(len(self._results), len(results))
+        if self._words.nbytes + new.nbytes + results.nbytes <= self._capacity:
+            self._words, self._results = pa.concat_arrays([self._words, new]), results
+        return results.take(sources[encoded.indices])
+
+
+def cut_chunks(texts: Texts, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts before the characters that ``cuts`` marks, and give the chunks and each text's offset among them."""
+    marks = np.append(cuts, True)
+    marks[texts.offsets] = True
+    borders = np.flatnonzero(marks)
+    return Texts(texts.data, borders).to_arrow().view(pa.large_string()), np.searchsorted(borders, texts.offsets)

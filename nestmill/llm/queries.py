@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestmill.llm.boilerplate import find_boilerplate
-from nestmill.llm.bpe import decode_ids, encode_texts
+from nestmill.llm.bpe import encode_texts
 from nestmill.llm.chunks import tokenizer_file
 from nestmill.llm.decontamination import find_contamination
 from nestmill.llm.frames import text_or_empty
@@ -107,8 +107,7 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_path: str | None
 
 def tokenized(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Give each document's token ids with their number, their digest and that of their decoding."""
-    path = tokenizer_path or tokenizer_file(BPE_MODEL)
-    return decode_ids(encode_texts(docs, path), path).select(
+    return encode_texts(docs, tokenizer_path or tokenizer_file(BPE_MODEL), with_decoded=True).select(
         "doc_id",
         _count("ids").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

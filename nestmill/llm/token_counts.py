@@ -2,34 +2,30 @@
 
 An Aho-Corasick automaton finds all vocabulary pieces in a word, in the order of their ends. Viterbi's
 recurrence then needs only the best score and its number of pieces at each position, and no way back.
-Each task does this once for each distinct word.
+Each worker does this once for each distinct word, and nothing is shuffled.
 """
 
 from __future__ import annotations
 
-import functools
 import math
 import re
-from pathlib import Path
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from nestmill.llm.arrays import Texts
-from nestmill.llm.chunks import Memo, distinct_chunks
+from nestmill.llm.chunks import SLICE_BYTES, Memo, SharedModel, cut_chunks
 from nestmill.llm.frames import configured, per_text, text_or_empty, with_fields
 
 # SentencePiece's sign for a blank, and how far below its worst piece it scores an unknown character.
 _BLANK = "▁"
 _UNKNOWN_PENALTY = 10.0
 
-# A model is broadcast, so files beyond this size are refused.
-_MAX_MODEL_BYTES = 64 << 20
+_BEST = pa.struct({"score": pa.float64(), "n_tokens": pa.int64()})
 
 
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
@@ -43,15 +39,9 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     A NULL or empty text has no tokens, and bytes that are not UTF-8 count as U+FFFD. Each row is counted
     on its own, so repeated rows stay and an empty table gives no rows. Clashing columns are replaced.
     """
-    model = Path(model_path).read_bytes()
-    if len(model) > _MAX_MODEL_BYTES:
-        raise ValueError(f"{model_path} has over {_MAX_MODEL_BYTES} bytes")
-    scores, _ = vocabulary_of(SentencePieceProcessor(model_proto=model))
-    if _BLANK not in scores or any(re.search(f"[^{_BLANK}]{_BLANK}", piece) for piece in scores):
-        raise ValueError(f"the pieces of {model_path} do not stop at the ends of words")
-    counter = _Counter(docs.sparkSession.sparkContext.broadcast(model))
-    text = F.make_valid_utf8(text_or_empty())
-    return with_fields(configured(docs), per_text(counter, "n_tokens bigint, score double", text, slice_bytes=8 << 20))
+    model, text = SharedModel(docs.sparkSession, model_path, _Counter), F.make_valid_utf8(text_or_empty())
+    counts = per_text(lambda texts: model.tool()(texts), "n_tokens bigint, score double", text, slice_bytes=SLICE_BYTES)
+    return with_fields(configured(docs), counts)
 
 
 def vocabulary_of(model: SentencePieceProcessor) -> tuple[dict[str, float], bool]:
@@ -96,31 +86,22 @@ class Segmenter:
 
 
 class _Counter:
-    """Counts the texts of one task."""
+    """Counts slices of texts."""
 
-    def __init__(self, model: Broadcast):
-        self._model, self._best = model, Memo(self._segment)
+    def __init__(self, content: bytes):
+        self._library = SentencePieceProcessor(model_proto=content)
+        scores, byte_pieces = vocabulary_of(self._library)
+        if _BLANK not in scores or any(map(re.compile(f"[^{_BLANK}]{_BLANK}").search, scores)):
+            raise ValueError("the model's pieces do not stop at the ends of words")
+        best = Segmenter(scores, byte_pieces).best
+        self._best = Memo(lambda words: pa.array(map(best, words.to_pylist()), _BEST))
 
     def __call__(self, texts: Texts) -> dict[str, np.ndarray]:
-        normal = Texts.of(pa.array(map(self._processor.normalize, texts.to_arrow().to_pylist()), pa.large_binary()))
-        words, occurrences, offsets = distinct_chunks(normal, _word_starts(normal.data))
+        normal = Texts.of(pa.array(map(self._library.normalize, texts.to_arrow().to_pylist()), pa.large_binary()))
+        words, offsets = cut_chunks(normal, _word_starts(normal.data))
         rows = np.repeat(np.arange(len(texts)), np.diff(offsets))
-        best = np.array(self._best(words), float).reshape(-1, 2)
-        scores, counts = (np.bincount(rows, values[occurrences], len(texts)) for values in best.T)
-        return {"n_tokens": counts.astype(np.int64), "score": scores}
-
-    @property
-    def _processor(self) -> SentencePieceProcessor:
-        return self._loaded[0]
-
-    @functools.cached_property
-    def _loaded(self) -> tuple[SentencePieceProcessor, Segmenter]:
-        processor = SentencePieceProcessor(model_proto=self._model.value)
-        return processor, Segmenter(*vocabulary_of(processor))
-
-    def _segment(self, words: list[bytes]) -> dict[bytes, tuple[float, int]]:
-        best = self._loaded[1].best
-        return {word: best(word.decode()) for word in words}
+        scores, counts = (np.bincount(rows, values, len(texts)) for values in self._best(words).flatten())
+        return {"n_tokens": counts.astype(np.int64), "score": scores.astype(float)}
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
