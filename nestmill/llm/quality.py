@@ -41,14 +41,14 @@ class QualityRules:
 
     The base rules ask for ``min_words`` and allow ``max_repeat_percent`` of the words in repeated
     windows. A distance is judged only from ``min_class_chars`` characters or ``min_histogram_words``
-    words on, and its limit is widened by what chance alone adds in a text of that length.
+    words on, and its limit is widened by what chance alone adds in a text of that many words.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_class_distance: float = 0.2
-    max_word_distance: float = 0.33
-    min_class_chars: int = 80
+    max_class_distance: float = 0.25
+    max_word_distance: float = 0.28
+    min_class_chars: int = 200
     min_histogram_words: int = 50
 
 
@@ -142,7 +142,7 @@ def _judge(reference: Column, rules: QualityRules) -> Column:
     def decide(measured: Column) -> Column:
         words = measured["n_words"]
         failed = (words < rules.min_words) | (100 * measured["n_repeat_words"] > rules.max_repeat_percent * words)
-        class_limit = _widened(rules.max_class_distance, reference["class_shares"], F.length(text))
+        class_limit = _widened(rules.max_class_distance, reference["class_shares"], words)
         word_limit = _widened(rules.max_word_distance, reference["word_shares"], words)
         diverges = (measured["class_distance"] > class_limit) | (measured["word_distance"] > word_limit)
         return measured.withField("base_failed", failed).withField("kept", ~failed & ~diverges.eqNullSafe(True))
@@ -169,7 +169,10 @@ def _total(values: Column) -> Column:
 
 
 def _shares(counts: Column) -> Column:
-    return _let(counts, lambda bins: _let(_total(bins), lambda total: F.transform(bins, lambda n: F.try_divide(n, total))))
+    def divide(bins: Column) -> Column:
+        return _let(_total(bins), lambda total: F.transform(bins, lambda count: F.try_divide(count, total)))
+
+    return _let(counts, divide)
 
 
 def _with_rest(counts: Column, total: Column) -> Column:
@@ -214,7 +217,8 @@ def _words_in_repeated_windows(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["place"])
 
     def covered(places: Column) -> Column:
-        return _total(F.transform(places, lambda at, index: F.least(F.get(places, index + 1) - at, F.lit(_REPEAT_WINDOW))))
+        whole = F.lit(_REPEAT_WINDOW)
+        return _total(F.transform(places, lambda place, index: F.least(F.get(places, index + 1) - place, whole)))
 
     def count(windows: Column) -> Column:
         placed = F.transform(windows, lambda value, place: F.struct(value.alias("window"), place.alias("place")))
