@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestmill.llm.arrays import WHITE_SPACE
-from nestmill.llm.frames import configured, fingerprint, text_or_empty, with_match
+from nestmill.llm.frames import configured, fingerprint, growing, text_or_empty, with_match
 from nestmill.operators.joins import lookup
 from nestmill.operators.staging import materialize
 
@@ -39,8 +39,9 @@ def find_boilerplate(docs: DataFrame, host: Column, max_share: float = 0.02, min
     lines = lines.where(trimmed != "").select("key", "key.site", "line_no", fingerprint(trimmed).alias("line"))
 
     frequent = materialize(_frequent_lines(docs.select(site.alias("site"), "text"), max_share, min_pages))
-    dropped = lines.join(frequent, ["site", "line"], "semi").groupBy("key").agg(F.collect_set("line_no").alias("lines"))
-    return with_match(docs, page, materialize(dropped), _without_lines)
+    dropped = lines.join(frequent, ["site", "line"], "semi").groupBy("key")
+    dropped = dropped.agg(F.collect_set("line_no").alias("lines"))
+    return with_match(docs, page, growing(materialize(dropped)), _without_lines)
 
 
 def remove_boilerplate(docs: DataFrame, host: Column, **limits: float) -> DataFrame:

@@ -60,11 +60,16 @@ def with_fields(df: DataFrame, fields: Column) -> DataFrame:
     return computed.drop(*computed.schema[name].dataType.names).select("*", f"{name}.*").drop(name)
 
 
+def growing(table: DataFrame) -> DataFrame:
+    """Mark a table that grows with the corpus. It is never broadcast, and the texts joined to it are not sorted."""
+    return table.hint("shuffle_hash")
+
+
 def with_match(df: DataFrame, key: Column, table: DataFrame, fields: Callable[[Column], Column]) -> DataFrame:
     """Add the ``fields`` that follow from each row's match, a struct or NULL, in a stored table.
 
-    The table's column ``key`` is unique. Spark broadcasts the table if its size allows, and otherwise
-    shuffles both sides and splits hot keys.
+    The table's column ``key`` is unique. Unless it is ``growing``, Spark broadcasts it if its size allows.
+    Otherwise both sides are shuffled, and hot keys are split.
     """
     key_name, match = free_name(df, "_key"), free_name(df, "_match")
     values = F.struct(*(name for name in table.columns if name != "key"))

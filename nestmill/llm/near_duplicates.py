@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from nestmill.llm import sketches
 from nestmill.llm.arrays import Texts, lists
-from nestmill.llm.frames import configured, fingerprint, per_text, text_or_empty, with_fields, with_match
+from nestmill.llm.frames import configured, fingerprint, growing, per_text, text_or_empty, with_fields, with_match
 from nestmill.operators.components import lowest_connected
 from nestmill.operators.joins import lookup
 from nestmill.operators.staging import materialize
@@ -101,9 +101,8 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")
     led = lookup(rooted, rooted.groupBy("root").agg(F.min(rank).alias("leader")), ["root"])
     leads = F.col("key") == F.col("leader.key")
-    return materialize(
-        led.select("key", "n_shingles", "ties", F.col("leader.doc_id").alias("component_id"), leads.alias("leads"))
-    )
+    component = F.col("leader.doc_id").alias("component_id")
+    return growing(materialize(led.select("key", "n_shingles", "ties", component, leads.alias("leads"))))
 
 
 def _sketch_distinct(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -118,7 +117,7 @@ def _sketch_distinct(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _link(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Give (node, root) for every node that is linked, directly or not, to a lower one."""
     members = materialize(_shared_buckets(nodes.select("node", F.explode("bands").alias("bucket"))))
-    involved = nodes.join(members.select("node").distinct(), "node", "semi")
+    involved = growing(nodes.join(members.select("node").distinct(), "node", "semi"))
     row = F.struct("key", "doc_id").alias("row")
     candidates = texts.select(row, "text").join(involved.select(row, "node", "n_shingles", "sketch"), "row")
     candidates = materialize(candidates.drop("row").dropDuplicates(["node"]))

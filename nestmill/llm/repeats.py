@@ -39,7 +39,16 @@ from nestmill.llm.arrays import (
     starts_run,
     unpack,
 )
-from nestmill.llm.frames import bucket_count, configured, fingerprint, per_text, sliced, text_or_empty, with_match
+from nestmill.llm.frames import (
+    bucket_count,
+    configured,
+    fingerprint,
+    growing,
+    per_text,
+    sliced,
+    text_or_empty,
+    with_match,
+)
 from nestmill.llm.suffixes import longest_previous_factors, suffix_array
 from nestmill.operators.staging import materialize
 
@@ -68,10 +77,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, hot_anchor_texts: int =
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
     key, doc_id = fingerprint(text_or_empty()), F.ifnull(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID))
-    texts = configured(docs).select(key.alias("key"), doc_id.alias("owner"), text_or_empty().cast("binary").alias("text"))
+    text = text_or_empty().cast("binary")
     # A text's short label stands for it in shuffles. With the owner's id it is as distinct as its key.
-    texts = texts.withColumn("label", F.xxhash64("text"))
-    firsts = materialize(texts.groupBy("key", "label", F.length("text").alias("size")).agg(F.min("owner").alias("owner")))
+    texts = configured(docs).select(key, doc_id, F.xxhash64(text), text).toDF("key", "owner", "label", "text")
+    distinct = texts.groupBy("key", "label", F.length("text").alias("size"))
+    firsts = materialize(distinct.agg(F.min("owner").alias("owner")))
 
     shared = _shared_anchors(texts, firsts.agg(F.sum("size")).first()[0], min_bytes)
     spans = _repeated_spans(texts, firsts, shared, min_bytes, hot_anchor_texts)
@@ -84,7 +94,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, hot_anchor_texts: int =
         kept = F.ifnull(done["rest"], text_or_empty().cast("binary")).alias("kept_bytes")
         return F.struct(size.alias("n_bytes"), done["n_removed"].alias("n_removed"), done["spans"].alias("spans"), kept)
 
-    return with_match(docs, key, verdicts, cut)
+    return with_match(docs, key, growing(verdicts), cut)
 
 
 def _shared_anchors(texts: DataFrame, total_bytes: int | None, min_bytes: int) -> DataFrame:
@@ -106,7 +116,7 @@ def _repeated_spans(texts: DataFrame, firsts: DataFrame, shared: DataFrame, min_
     wanted = materialize(anchors.join(firsts.select("label", "owner"), "label"))
     buckets = bucket_count(texts, shared.count() * min_bytes // 4, _SUFFIXES_PER_BUCKET)
     send = functools.partial(_send_segments, min_bytes=min_bytes, buckets=buckets)
-    segments = texts.drop("key").join(wanted, ["label", "owner"]).mapInArrow(send, _SEGMENTS)
+    segments = texts.drop("key").join(growing(wanted), ["label", "owner"]).mapInArrow(send, _SEGMENTS)
     spans = materialize(segments.groupBy("bucket").applyInArrow(lambda rows: _find_spans(rows, min_bytes), _SPANS))
     return spans.groupBy("label", "owner").agg(F.collect_set("span").alias("spans"))
 
