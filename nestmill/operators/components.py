@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestmill.operators.joins import lookup
-from nestmill.operators.staging import materialize
+from nestmill.operators.staging import iterate
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -28,12 +28,12 @@ def lowest_connected(edges: DataFrame, one: str, other: str) -> DataFrame:
     folder, so lineage stays short and a lost executor repeats at most one pass.
     """
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    links = links.where(F.col("node") != F.col("root"))
-    while True:
-        links = materialize(links.distinct().mapInArrow(_collapse, "node bigint, root bigint"))
-        if _is_forest_of_stars(links):
-            return links
-        links = _small_star(_large_star(links))
+    links = _collapsed(links.where(F.col("node") != F.col("root")))
+    return iterate(links, lambda rest: _collapsed(_small_star(_large_star(rest))), _is_forest_of_stars)
+
+
+def _collapsed(links: DataFrame) -> DataFrame:
+    return links.distinct().mapInArrow(_collapse, "node bigint, root bigint")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

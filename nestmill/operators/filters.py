@@ -25,7 +25,7 @@ from nestmill.functions.parsing import canonical, parse
 from nestmill.functions.predicates import Pattern, top_level_keys
 from nestmill.functions.recursive import contains_pairwise
 from nestmill.functions.tokens import outer_form, scalars_of
-from nestmill.operators.staging import with_computed
+from nestmill.operators.staging import literal_rows, with_computed
 
 KEY_KINDS = ("has_key", "has_any", "has_all")
 CONTAINMENT_KINDS = ("contains", "contained_by")
@@ -35,12 +35,8 @@ BROADCAST_BYTES = 64 << 20
 
 def filters_from(spark: SparkSession, tests: Mapping[int, tuple[str, Pattern]]) -> DataFrame:
     """Make a filter table from {filter_id: (test_kind, operand as a Python value)}."""
-    rows = [
-        {"filter_id": number, "test_kind": kind, "operand": json.dumps(operand)}
-        for number, (kind, operand) in tests.items()
-    ]
-    row_type = "array<struct<filter_id:bigint,test_kind:string,operand:string>>"
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), row_type)))
+    rows = ((number, kind, json.dumps(operand)) for number, (kind, operand) in tests.items())
+    return literal_rows(spark, rows, "filter_id bigint, test_kind string, operand string")
 
 
 def vet_filters(filters: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import json
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -10,6 +11,8 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from nestmill.session import scratch_path
 from nestmill.sources.filesystem import Files
@@ -20,6 +23,7 @@ _written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
 
 # A Parquet row group cannot be split, so with less input than this per core most cores would idle.
 _AMPLE_BYTES_PER_CORE = 32 << 20
+_ACTIONS_AT_ONCE = 16
 
 
 def spread(df: DataFrame, *by: Column | str) -> DataFrame:
@@ -52,14 +56,49 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Make a small table of texts and numbers that is read without a Python worker."""
+    row_type = StructType.fromDDL(schema)
+    printed = json.dumps([dict(zip(row_type.names, row, strict=True)) for row in rows])
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(printed), ArrayType(row_type))))
+
+
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write rows to the shared scratch folder and read them back, which cuts their lineage.
 
     Inside a ``scratch_scope`` the files last until it ends. Elsewhere they stay, like a checkpoint.
     """
-    path = scratch_path(df.sparkSession, "staging")
+    return _stored_at(_staging_path(df.sparkSession), df, partition_by)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the rows that a function gives, and remove all that it materialized on the way."""
+    path = _staging_path(spark)
+    with scratch_scope(spark):
+        return _stored_at(path, compute())
+
+
+def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], done: Callable[[DataFrame], bool]) -> DataFrame:
+    """Apply a step until the rows are done. Each pass is materialized, and removed once the next one is."""
+    spark, outdated = rows.sparkSession, None
+    while True:
+        path = _staging_path(spark)
+        rows = _stored_at(path, rows)
+        if outdated:
+            Files(spark, outdated).remove(outdated)
+        if done(rows):
+            return rows
+        rows, outdated = step(rows), path
+
+
+def _staging_path(spark: SparkSession) -> str:
+    path = scratch_path(spark, "staging")
     _written_in_scope.get([]).append(path)
-    df.write.parquet(path)
+    return path
+
+
+def _stored_at(path: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -88,6 +127,6 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 def together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, and return their results in order."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
