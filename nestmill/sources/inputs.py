@@ -24,6 +24,9 @@ SCHEMAS = {
     "saved_filters": "filter_id bigint, test_kind string, operand string",
 }
 
+# By default a stream ignores a file that is dated a week before its newest, as a restored one may be.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read an input table with its declared schema."""
@@ -32,7 +35,8 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, table: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
     """Read an input table as a stream of its files. A backlog comes in batches of bounded size."""
-    reader = configure(spark).readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch)
+    reader = configure(spark).readStream.schema(SCHEMAS[table])
+    reader = reader.options(maxBytesPerTrigger=bytes_per_batch, **FILES_OF_ANY_AGE)
     # The file source takes a single file only in the form of a glob pattern.
     return reader.parquet(_path(folder, "{" + table + "}"))
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from nestmill.functions.parsing import parse
 from nestmill.operators.joins import lookup
-from nestmill.operators.staging import with_computed
+from nestmill.operators.ordering import with_running_totals
+from nestmill.operators.staging import materialize, with_computed
 from nestmill.session import configure
+from nestmill.sources.inputs import FILES_OF_ANY_AGE
 
 _SPLIT = ("file_path", "split_start")
 
@@ -19,7 +21,7 @@ def read_lines(spark: SparkSession, folder: str, streaming: bool = False) -> Dat
     Only a line feed ends a line. A byte order mark at the start of a file is dropped. Large files
     are read in splits by many tasks.
     """
-    reader = configure(spark).readStream if streaming else configure(spark).read
+    reader = configure(spark).readStream.options(**FILES_OF_ANY_AGE) if streaming else configure(spark).read
     return reader.text(folder, lineSep="\n").select(
         F.col("_metadata.file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -32,13 +34,19 @@ def in_read_order(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_read_no", F.monotonically_increasing_id())
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_no``, from 1 in each file, to stored or cached rows of ``in_read_order``."""
+def number_lines(lines: DataFrame, serial: str | None = None) -> DataFrame:
+    """Add ``line_no``, from 1 in each file, to stored or cached rows of ``in_read_order``.
+
+    A column named by ``serial`` counts on through all files. Only the splits' sizes are shuffled for this.
+    """
     splits = lines.groupBy(*_SPLIT).agg(F.max("_read_no").alias("_last"), F.count("*").alias("_lines"))
-    through = F.sum("_lines").over(Window.partitionBy("file_path").orderBy("split_start"))
-    shifts = splits.select(*_SPLIT, (through - F.col("_last")).alias("_shift"))
-    numbered = lookup(lines, shifts, _SPLIT).withColumn("line_no", F.col("_read_no") + F.col("_shift"))
-    return numbered.drop("split_start", "_read_no", "_shift")
+    through = {"line_no": F.sum("_lines").over(Window.partitionBy("file_path").orderBy("split_start"))}
+    if serial:
+        splits = with_running_totals(materialize(splits), _SPLIT, **{serial: F.col("_lines")})
+        through[serial] = F.col(serial)
+    shifts = splits.select(*_SPLIT, *((last - F.col("_last")).alias(name) for name, last in through.items()))
+    numbered = lookup(lines, shifts, _SPLIT).withColumns({name: F.col("_read_no") + F.col(name) for name in through})
+    return numbered.drop("split_start", "_read_no")
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import os
+import time
 import uuid
 from collections import Counter, defaultdict
 from functools import cached_property
@@ -165,12 +167,13 @@ class Inputs:
         return records
 
 
-def write_tables(folder: Path, **tables: list[dict]) -> str:
+def write_tables(folder: Path, days_old: int = 0, **tables: list[dict]) -> str:
     """Add one Parquet file to each of the named input tables in a folder."""
     for name, rows in tables.items():
-        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        table = pa.Table.from_pylist(rows, pa.schema(_COLUMNS[name]))
-        pq.write_table(table, folder / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet")
+        path = folder / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.Table.from_pylist(rows, pa.schema(_COLUMNS[name])), path)
+        os.utime(path, (time.time() - days_old * 86400,) * 2)
     return str(folder)
 
 
