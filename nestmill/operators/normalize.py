@@ -7,11 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nestmill.functions.access import array_length
 from nestmill.operators.joins import all_present, lookup
 from nestmill.operators.ordering import extend_keys, with_running_totals
 from nestmill.operators.staging import materialize
-from nestmill.operators.unnest import unnest_elements
 
 
 def dimension(df: DataFrame, natural_key: Sequence[str], name: str) -> DataFrame:
@@ -42,14 +40,14 @@ def first_ids(df: DataFrame, natural_key: Sequence[str], row_id: str, name: str)
 
 
 def numbered_elements(
-    df: DataFrame, order: Sequence[str], value: Column, position: str, name: str
+    df: DataFrame, order: Sequence[str], items: Column, position: str, name: str
 ) -> DataFrame:
     """Give one row per array element, with ``link_id`` counting from 1 by row, then list order.
 
     The parents are counted before they are unnested, so the elements are never shuffled.
     """
-    sized = df.withColumn("_length", array_length(value))
+    sized = df.withColumn("_length", F.array_size(items))
     counted = with_running_totals(sized, order, _through=F.col("_length"))
     link_id = F.col("_through") - F.col("_length") + F.col(position) + 1
-    links = unnest_elements(counted, value, position, name).withColumn("link_id", link_id)
+    links = counted.select("*", F.posexplode(items).alias(position, name)).withColumn("link_id", link_id)
     return links.drop("_length", "_through")

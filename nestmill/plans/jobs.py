@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestmill.functions.access import text_of
 from nestmill.functions.scalars import city_of, has_state, state_of
 from nestmill.operators.constraints import enforce, foreign_key_violations, null_violations, primary_key_violations
 from nestmill.operators.joins import latest, lookup, repeat_rows
@@ -13,9 +12,9 @@ from nestmill.operators.normalize import dimension, numbered_elements
 from nestmill.operators.ordering import nulls_highest, sort_with_rank
 from nestmill.operators.records import accepted, quarantined, reject
 from nestmill.operators.staging import materialize, scratch_scope
-from nestmill.operators.unnest import distinct_texts, unnest_texts
+from nestmill.operators.unnest import distinct_texts, texts_of
 from nestmill.session import scratch_path
-from nestmill.sources.csv_export import CsvExport
+from nestmill.sources.exports import Export
 from nestmill.sources.formats import CAPTURE, CAPTURE_ORDER, LANDING_ORDER, POSTING, POSTING_COLUMNS, job_responses
 from nestmill.sources.loads import Load
 from nestmill.sources.warehouse import Warehouse
@@ -27,22 +26,26 @@ _JOB_FACTS = ("id", "position_title", "minimum", "maximum", "start_date", "end_d
 # Links belong to a job id and not to one fetch of it, so a job fetched n times shows n * n rows per
 # location. Equal links are counted before the join. They are repeated only after the fetches of an
 # id have been spread over all tasks again.
-JOBS_ANALYSIS_VIEW = """
+TRACED_ANALYSIS_VIEW = """
 WITH link_counts AS (
     SELECT job_id, location_id, CAST(count(*) AS int) AS copies
     FROM {job_location_links}
     GROUP BY job_id, location_id
 ), folded AS (
-    SELECT /*+ REPARTITION({tasks}, response_id, pos) */ j.*, l.city, l.state, x.copies
+    SELECT /*+ REBALANCE(response_id, pos) */ j.*, l.city, l.state, x.copies
     FROM {jobs} j
     LEFT JOIN link_counts x ON x.job_id = j.id
     LEFT JOIN {job_locations} l ON l.location_id = x.location_id
 )
-SELECT id, position_title, minimum, maximum, start_date, end_date, city, state, url
+SELECT
+    response_id, pos, id, position_title, minimum, maximum, start_date, end_date, city, state, url,
+    captured_at, captured_by
 FROM folded
 LATERAL VIEW OUTER explode(array_repeat(true, copies)) AS copy
 """
 
+JOBS_ANALYSIS_VIEW = "SELECT * EXCEPT (response_id, pos, captured_at, captured_by) FROM {jobs_analysis_traced}"
+
 CURRENT_JOBS_VIEW = """
 SELECT j.id, j.position_title, j.minimum, j.maximum, j.start_date, j.end_date, l.city, l.state, j.url
 FROM {jobs} j
@@ -58,18 +61,19 @@ def load_jobs(responses: DataFrame, warehouse: Warehouse, run: str | None = None
     - ``job_locations``: the distinct location texts, split into city and state
     - ``job_location_links``: one row per listed location, without a match if it has no state
     - ``jobs_quarantine``: bad responses, stray elements and unsound postings, with the reason
+
+    ``jobs_analysis_traced`` is the same view with the response, position and capture of each posting.
     """
     with Load(warehouse, run) as load:
-        audit = load.stage(lambda: audit_postings(responses).drop("record"))
+        audit = load.stage(lambda: _with_places(audit_postings(responses).drop("record")))
         load.write(
             jobs=lambda: accepted(audit()).select(*JOB_COLUMNS),
             jobs_quarantine=lambda: quarantined(audit(), "response_id"),
             job_locations=lambda: location_dimension(_listed_locations(accepted(audit()))),
         )
-        jobs, locations = warehouse.read("jobs"), warehouse.read("job_locations")
-        load.write(job_location_links=lambda: location_links(jobs, locations))
-    tasks = warehouse.spark.conf.get("spark.sql.shuffle.partitions")
-    warehouse.catalog.save_view("jobs_analysis", JOBS_ANALYSIS_VIEW, tasks=tasks)
+        load.write(job_location_links=lambda: location_links(accepted(audit()), warehouse.read("job_locations")))
+    warehouse.catalog.save_view("jobs_analysis_traced", TRACED_ANALYSIS_VIEW)
+    warehouse.catalog.save_view("jobs_analysis", JOBS_ANALYSIS_VIEW)
 
 
 def load_current_jobs(responses: DataFrame, warehouse: Warehouse, run: str | None = None) -> None:
@@ -124,13 +128,11 @@ def with_city_and_state(listed: DataFrame) -> DataFrame:
 
 
 def location_links(jobs: DataFrame, locations: DataFrame) -> DataFrame:
-    """Number every listed location and look it up by the dimension's ``City, ST`` spelling."""
-    listing = jobs.select(*LANDING_ORDER, F.col("id").alias("job_id"), "locations")
-    links = numbered_elements(listing, LANDING_ORDER, F.col("locations"), "loc_pos", "loc")
+    """Number every text in the jobs' ``places`` and look it up by the dimension's ``City, ST`` spelling."""
+    listing = jobs.select(*LANDING_ORDER, F.col("id").alias("job_id"), "places")
+    links = numbered_elements(listing, LANDING_ORDER, F.col("places"), "loc_pos", "loc")
     spelled = F.concat("city", F.lit(", "), "state").alias("loc")
-    matched = links.withColumn("loc", text_of(F.col("loc"))).join(
-        locations.select(spelled, "location_id"), "loc", "left"
-    )
+    matched = links.join(locations.select(spelled, "location_id"), "loc", "left")
     return matched.select("link_id", "job_id", "loc", "location_id")
 
 
@@ -168,8 +170,9 @@ def job_locations_dimension(
 ) -> DataFrame:
     """Write ``job_locations`` on its own and check its key."""
     table = (warehouse or Warehouse.scratch(spark, "jobs")).table("job_locations")
+    postings = _with_places(POSTING.sound(job_responses(spark, folder)))
     with scratch_scope(spark):
-        table.replace(location_dimension(_listed_locations(POSTING.sound(job_responses(spark, folder)))))
+        table.replace(location_dimension(_listed_locations(postings)))
     enforce(location_key=primary_key_violations(table.read(), ["location_id"]))
     return table.read()
 
@@ -181,7 +184,7 @@ def job_locations_bridge(
     warehouse = warehouse or Warehouse.scratch(spark, "jobs")
     postings = POSTING.sound(job_responses(spark, folder))
     with Load(warehouse) as load:
-        jobs = load.stage(lambda: postings.select(*LANDING_ORDER, "id", "locations"))
+        jobs = load.stage(lambda: _with_places(postings).select(*LANDING_ORDER, "id", "places"))
         load.write(job_locations=lambda: location_dimension(_listed_locations(jobs())))
         load.write(job_location_links=lambda: location_links(jobs(), warehouse.read("job_locations")))
     matched = F.isnotnull("location_id").alias("matched")
@@ -193,24 +196,28 @@ def jobs_analysis_csv_export(spark: SparkSession, folder: str, target: str | Non
 
     The order is end date and start date descending, then id, with NULL as the highest value.
     """
-    postings = POSTING.sound(job_responses(spark, folder))
-    jobs = materialize(postings.select(*LANDING_ORDER, *_JOB_FACTS, "url", "locations"))
+    postings = _with_places(POSTING.sound(job_responses(spark, folder)))
+    export = Export(spark, target or scratch_path(spark, "jobs_analysis"))
     stated = F.when(has_state(F.col("loc")), F.col("loc")).alias("loc")
-    links = _listed_locations(jobs).groupBy("id", stated).agg(F.count("*").alias("copies"))
-    folded = materialize(lookup(jobs.drop("locations"), links, ["id"]).fillna(1, "copies"))
-
     order = [
         *nulls_highest(F.unix_date("end_date"), descending=True),
         *nulls_highest(F.unix_date("start_date"), descending=True),
         *nulls_highest(F.col("id")),
     ]
-    ranked = with_city_and_state(sort_with_rank(folded, order, "sort_rank", F.col("copies")))
-    rows = repeat_rows(ranked, F.col("copies"), "copy").select("sort_rank", *_JOB_FACTS, "city", "state", "url")
+    with scratch_scope(spark):
+        jobs = materialize(postings.select(*LANDING_ORDER, *_JOB_FACTS, "url", "places"))
+        links = _listed_locations(jobs).groupBy("id", stated).agg(F.count("*").alias("copies"))
+        folded = materialize(lookup(jobs.drop("places"), links, ["id"]).fillna(1, "copies"))
+        ranked = with_city_and_state(sort_with_rank(folded, order, "sort_rank", F.col("copies")))
+        rows = repeat_rows(ranked, F.col("copies"), "copy").select("sort_rank", *_JOB_FACTS, "city", "state", "url")
+        export.write_csv(rows)
+    return export.read_csv(rows.schema)
+
 
-    export = CsvExport(spark, target or scratch_path(spark, "jobs_analysis"))
-    export.write(rows)
-    return export.read(rows.schema)
+def _with_places(jobs: DataFrame) -> DataFrame:
+    """Add ``places``, the texts of a job's locations, so that they are printed only once."""
+    return jobs.withColumn("places", texts_of(F.col("locations")))
 
 
 def _listed_locations(jobs: DataFrame) -> DataFrame:
-    return unnest_texts(jobs, F.col("locations"), "loc_pos", "loc")
+    return jobs.withColumn("loc", F.explode(F.ifnull("places", F.array())))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import string
+import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,13 +12,27 @@ from pyspark.sql.types import StructType
 from nestmill.operators.staging import quoted
 
 
+class _Definition(NamedTuple):
+    """An external table: its columns and options in SQL, its folder, and the partitions below that."""
+
+    layout: str
+    location: str
+    partitions: frozenset[str]
+
+
 class Catalog:
-    """One namespace of external tables and views. Nothing here touches data files."""
+    """One namespace of tables and views. Nothing here touches data files.
+
+    A table's name is a view of an external table in the namespace ``<namespace>__files``. A change that
+    takes more than one statement is made to a new external table, to which the view then switches. So
+    whenever a job stops, SQL users see all of the old rows or all of the new ones.
+    """
 
     def __init__(self, spark: SparkSession, namespace: str, folder: str):
-        self._spark, self.namespace = spark, namespace
-        self._layouts: dict[str, str] = {}
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION {_literal(folder)}")
+        self._spark, self.namespace, self._hidden = spark, namespace, quoted(f"{namespace}__files")
+        self._shown: dict[str, tuple[str, _Definition]] = {}
+        for name in (quoted(namespace), self._hidden):
+            self._run(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {_literal(folder)}")
 
     def name_of(self, name: str) -> str:
         """Give the name under which SQL finds a table or view."""
@@ -33,54 +49,80 @@ class Catalog:
     def put_table(
         self, name: str, schema: StructType, root: str, folders: list[str], partition_by: str | None
     ) -> None:
-        """Define an external table over some folders below ``root``.
-
-        Unless it is exactly one whole folder, the folders become partitions, and SQL users see a
-        further column ``load_id``.
-        """
+        """Make a name show the rows in some folders below ``root``, all at once."""
         columns = ", ".join(f"{quoted(column.name)} {column.dataType.simpleString()}" for column in schema)
         if len(folders) == 1 and not partition_by:
-            layout, location = f"({columns}) USING parquet", f"{root}/{folders[0]}"
-            if self._layouts.get(name) == layout:
-                self._spark.sql(f"ALTER TABLE {self.name_of(name)} SET LOCATION {_literal(location)}")
-            else:
-                self._create(name, layout, location)
-            return
-        keys = ", ".join(quoted(key) for key in ("load_id", partition_by) if key)
-        self._create(name, f"({columns}, load_id string) USING parquet PARTITIONED BY ({keys})", root)
-        if folders:
-            partitions = " ".join(f"PARTITION ({_partition_spec(folder)})" for folder in folders)
-            self._spark.sql(f"ALTER TABLE {self.name_of(name)} ADD {partitions}")
+            wanted = _Definition(f"({columns}) USING parquet", f"{root}/{folders[0]}", frozenset())
+        else:
+            keys = ", ".join(quoted(key) for key in ("load_id", partition_by) if key)
+            layout = f"({columns}, load_id string) USING parquet PARTITIONED BY ({keys})"
+            wanted = _Definition(layout, root, frozenset(folders))
+        external, shown = self._shown.pop(name, (None, None))
+        if not (shown and self._spark.catalog.tableExists(external) and self._alter(external, shown, wanted)):
+            external = self._switch(name, schema.names, wanted)
+        self._shown[name] = external, wanted
 
     def drop_table(self, name: str) -> None:
-        """Forget an external table. Any other object of that name is not ours, and is refused."""
-        table = self.name_of(name)
-        may_be_foreign = self._layouts.pop(name, None) is None and self.has(name)
-        if may_be_foreign and self._spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} exists and is not an external table")
-        self._spark.sql(f"DROP TABLE IF EXISTS {table}")
-
-    def save_view(self, name: str, query: str, **values: str) -> None:
-        """Save a view. A name in braces stands for one of ``values``, or else for a table or view here."""
+        """Forget a table. Any other object of that name is not ours, and is refused."""
+        outdated = self._external_tables(name)
+        self._shown.pop(name, None)
+        self._run(f"DROP VIEW IF EXISTS {self.name_of(name)}")
+        for external in outdated:
+            self._run(f"DROP TABLE {external}")
+
+    def save_view(self, name: str, query: str) -> None:
+        """Save a view. A name in braces stands for a table or view here."""
         names = {used: self.name_of(used) for _, used, _, _ in string.Formatter().parse(query) if used}
-        self._spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(name)} AS {query.format_map(names | values)}")
+        self._put_view(name, query.format_map(names))
 
     def drop_views(self) -> None:
-        """Drop all saved views of the namespace."""
-        for view in self._spark.sql(f"SHOW VIEWS IN {quoted(self.namespace)}").collect():
+        """Drop all views of the namespace, also those that show its tables."""
+        for view in self._run(f"SHOW VIEWS IN {quoted(self.namespace)}").collect():
             if not view.isTemporary:
-                self._spark.sql(f"DROP VIEW {self.name_of(view.viewName)}")
-
-    def _create(self, name: str, layout: str, location: str) -> None:
-        if self.has(name):
-            self.drop_table(name)
-        self._spark.sql(f"CREATE TABLE {self.name_of(name)} {layout} LOCATION {_literal(location)}")
-        self._layouts[name] = layout
-
-
-def _partition_spec(folder: str) -> str:
+                self._run(f"DROP VIEW {self.name_of(view.viewName)}")
+
+    def _alter(self, external: str, shown: _Definition, wanted: _Definition) -> bool:
+        """Change an external table in place if one statement can do it, and tell whether it could."""
+        added, dropped = wanted.partitions - shown.partitions, shown.partitions - wanted.partitions
+        if shown.layout != wanted.layout or dropped:
+            return False
+        if shown.location != wanted.location:
+            self._run(f"ALTER TABLE {external} SET LOCATION {_literal(wanted.location)}")
+        elif added:
+            self._run(f"ALTER TABLE {external} ADD {' '.join(map(_partition, sorted(added)))}")
+        return True
+
+    def _switch(self, name: str, columns: list[str], wanted: _Definition) -> str:
+        outdated = self._external_tables(name)
+        external = f"{self._hidden}.{quoted(f'{name}__{uuid.uuid4().hex[:12]}')}"
+        self._run(f"CREATE TABLE {external} {wanted.layout} LOCATION {_literal(wanted.location)}")
+        self._alter(external, wanted._replace(partitions=frozenset()), wanted)
+        self._put_view(name, f"SELECT {', '.join(map(quoted, columns))} FROM {external}")
+        for table in outdated:
+            self._run(f"DROP TABLE {table}")
+        return external
+
+    def _external_tables(self, name: str) -> list[str]:
+        """List the tables behind a name that is in use, making sure that it is one of ours."""
+        if not self.has(name):
+            return []
+        listed = (table.tableName for table in self._run(f"SHOW TABLES IN {self._hidden}").collect())
+        own = [f"{self._hidden}.{quoted(table)}" for table in listed if table.rpartition("__")[0] == name.lower()]
+        if not own:
+            raise ValueError(f"{self.name_of(name)} exists and is not an external table of this warehouse")
+        return own
+
+    def _put_view(self, name: str, query: str) -> None:
+        # CREATE OR REPLACE would drop the view first.
+        self._run(f"{'ALTER' if self.has(name) else 'CREATE'} VIEW {self.name_of(name)} AS {query}")
+
+    def _run(self, statement: str) -> DataFrame:
+        return self._spark.sql(statement)
+
+
+def _partition(folder: str) -> str:
     pairs = (part.split("=", 1) for part in folder.split("/"))
-    return ", ".join(f"{quoted(column)} = {_literal(value)}" for column, value in pairs)
+    return "PARTITION (" + ", ".join(f"{quoted(column)} = {_literal(value)}" for column, value in pairs) + ")"
 
 
 def _literal(text: str) -> str:

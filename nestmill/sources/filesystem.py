@@ -19,9 +19,9 @@ class Files:
         """Tell whether there is a file or folder."""
         return self._system.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        """Give the bytes in a file, or in all files below a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
+    def sizes(self, pattern: str) -> list[int]:
+        """Give the bytes in each file that matches a glob pattern."""
+        return [status.getLen() for status in self._matches(pattern)]
 
     def names(self, pattern: str) -> list[str]:
         """Give the sorted names of the entries that match a glob pattern."""
@@ -54,6 +54,7 @@ class Files:
 
     def rename(self, path: str, new_path: str) -> None:
         """Give a file or folder a name that is not in use."""
+        self._system.mkdirs(self._path(new_path).getParent())
         if self.exists(new_path) or not self._system.rename(self._path(path), self._path(new_path)):
             raise FileExistsError(new_path)
 

@@ -51,9 +51,7 @@ class Load:
 
         def build(name: str) -> None:
             table = self._warehouse.table(name)
-            if table.has(self._batch):
-                table.register()
-            else:
+            if not table.has(self._batch):
                 table.replace(tables[name](), self._batch)
 
         together(self._warehouse.spark, *(functools.partial(build, name) for name in tables))

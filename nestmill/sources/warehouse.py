@@ -13,7 +13,9 @@ A job that stops before its commit leaves the table as it was. A table takes one
 from __future__ import annotations
 
 import json
+import math
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
@@ -29,6 +31,9 @@ from nestmill.session import configure, scratch_path
 from nestmill.sources.catalog import Catalog
 from nestmill.sources.filesystem import Files
 
+_FILE_BYTES = 128 << 20
+_MOST_FOLDERS = 16
+
 
 class Batch(NamedTuple):
     """One numbered delivery from a source. A table ignores numbers that it has already passed."""
@@ -73,13 +78,14 @@ class Warehouse:
         """Open a warehouse in a sub-folder, with the namespace ``<this namespace>_<name>``."""
         return Warehouse(self.spark, f"{self.folder}/{name}", f"{self.catalog.namespace}_{name}")
 
-    def table(self, name: str, partition_by: str | None = None) -> Table:
+    def table(self, name: str, partition_by: str | None = None, sort_by: Sequence[str] = ()) -> Table:
         """Give the table of that name, whether or not it exists yet.
 
-        ``partition_by`` lays a new table out by a date or integer column that is never NULL.
+        ``partition_by`` lays a new table out by a date or integer column that is never NULL. With
+        ``sort_by``, each write puts ranges of those columns in files of their own, which a scan can skip.
         """
         table = self._tables.setdefault(name, Table(self, name))
-        table.partition_by = partition_by or table.partition_by
+        table.partition_by, table.sort_by = partition_by or table.partition_by, sort_by or table.sort_by
         return table
 
     def read(self, name: str) -> DataFrame:
@@ -112,6 +118,7 @@ class Table:
     def __init__(self, warehouse: Warehouse, name: str):
         self.name, self.folder = name, f"{warehouse.folder}/{name}"
         self.partition_by: str | None = None
+        self.sort_by: Sequence[str] = ()
         self._spark, self._files, self._catalog = warehouse.spark, warehouse.files, warehouse.catalog
         self._last_seen = _Version()
         self._written: set[str] = set()
@@ -121,12 +128,6 @@ class Table:
         """The declared columns."""
         return self._schema_at(self._current())
 
-    @property
-    def partition_columns(self) -> list[str]:
-        """The partition column in a list, which is empty if there is none."""
-        column = self._current().partition_by
-        return [column] if column else []
-
     def exists(self) -> bool:
         """Tell whether the table has been committed and not dropped since."""
         return self._current().schema is not None
@@ -135,9 +136,19 @@ class Table:
         """Give the number of the last batch taken in from a source."""
         return self._current().progress.get(source)
 
-    def has(self, batch: Batch) -> bool:
-        """Tell whether a batch has been taken in."""
-        return self._current().has(batch)
+    def has(self, batch: Batch | None) -> bool:
+        """Tell whether a batch has been taken in.
+
+        If so, the catalog is brought up to date, as the run that took it in may have stopped before that.
+        """
+        taken_in = self._current().has(batch)
+        if taken_in:
+            self.register()
+        return taken_in
+
+    def file_sizes(self) -> list[int]:
+        """Give the bytes in each of the table's current data files."""
+        return [size for folder in self._current().folders for size in self._file_sizes(folder)]
 
     def read(self) -> DataFrame:
         """Read the table as it is now. Later commits do not show in the result."""
@@ -149,29 +160,36 @@ class Table:
         if (base := self._current()).schema is None:
             declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             self._commit(base, schema=declared.jsonValue())
+        self.register()
 
-    def add_columns(self, columns: str) -> None:
-        """Add those nullable columns of a DDL string that are missing. No data is rewritten."""
+    def add_columns(self, columns: StructType | str) -> None:
+        """Add those nullable columns that are missing. No data is rewritten."""
         base = self._current()
-        schema = self._schema_at(base)
-        if added := [column for column in StructType.fromDDL(columns) if column.name not in schema.names]:
+        schema, declared = self._schema_at(base), StructType.fromDDL(columns) if isinstance(columns, str) else columns
+        if added := [column for column in declared if column.name not in schema.names]:
             self._commit(base, schema=StructType([*schema, *added]).jsonValue())
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make the table hold exactly these rows and columns, forgetting earlier batches."""
-        if not (base := self._current()).has(batch):
-            schema, progress = rows.schema.toNullable().jsonValue(), _Version().progress_after(batch)
-            self._commit(base, schema=schema, folders=self._write(base, rows), progress=progress)
+        if not self.has(batch):
+            base, schema = self._current(), rows.schema.toNullable().jsonValue()
+            self._commit(base, schema=schema, folders=self._write(base, rows), progress=_Version().progress_after(batch))
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
-        """Add rows by column name, unless the batch has been taken in already."""
-        if not (base := self._current()).has(batch):
-            self._store(base, rows, batch, replaced=[])
+        """Add rows by column name, unless the batch has been taken in already.
 
-    def rewrite(self, rows: DataFrame, batch: Batch) -> None:
-        """Store the whole contents that result from taking in a batch, unless it has been already."""
-        if not (base := self._current()).has(batch):
-            self._store(base, rows, batch, replaced=base.folders)
+        Once a partition has many folders, a second commit merges the smaller half of them. Their number
+        stays bounded, and large folders are seldom rewritten.
+        """
+        if self.has(batch):
+            return
+        self._store(self._current(), rows, batch, replaced=[])
+        by_partition = defaultdict(list)
+        for folder in self._current().folders:
+            by_partition[_partition_of(folder)].append(folder)
+        crowded = (folders for folders in by_partition.values() if len(folders) > _MOST_FOLDERS)
+        by_size = (sorted(folders, key=lambda folder: sum(self._file_sizes(folder))) for folders in crowded)
+        self._compact([folder for folders in by_size for folder in folders[: -_MOST_FOLDERS // 2]])
 
     def merge(
         self, rows: DataFrame, keys: Sequence[str], fold: Callable[[DataFrame], DataFrame], batch: Batch
@@ -180,10 +198,12 @@ class Table:
 
         ``fold`` reduces the rows of each key, and must give the same result when applied in steps.
         Partitions that hold none of the new rows' keys are not rewritten, so a table that is
-        partitioned by recency costs a merge only its recent part.
+        partitioned by recency or by key costs a merge only that part. If the partition column is
+        among the ``keys``, the other partitions are not even read.
         """
-        if (base := self._current()).has(batch):
+        if self.has(batch):
             return
+        base = self._current()
         with scratch_scope(self._spark):
             if len(base.folders) > 1:
                 rows = materialize(fold(rows))
@@ -192,8 +212,9 @@ class Table:
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, batch: Batch) -> None:
         """Put ``rows`` in place of all stored rows with one of the ``keys``, once per batch."""
-        if (base := self._current()).has(batch):
+        if self.has(batch):
             return
+        base = self._current()
         if touched := self._folders_with(base, keys):
             rows = lookup(self._read(base, touched), keys, keys.columns, "anti").unionByName(rows)
         self._store(base, rows, batch, touched)
@@ -214,7 +235,7 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the folders of many small appends as one folder of well-sized files."""
-        self.update(lambda rows: rows.hint("rebalance", *self.partition_columns))
+        self._compact(self._current().folders)
 
     def drop(self) -> None:
         """Drop the table if it exists, and remove the data that this object wrote for it."""
@@ -234,8 +255,12 @@ class Table:
         return [f"{self.folder}/{name}" for name in self._files.names(f"{self.folder}/load_id=*") if name not in used]
 
     def _current(self) -> _Version:
-        last = self._files.last_name(f"{self.folder}/_commits/*.json")
-        if last and (number := int(last.removesuffix(".json"))) > self._last_seen.number:
+        number = self._last_seen.number
+        if number == 0 and (last := self._files.last_name(f"{self.folder}/_commits/*.json")):
+            number = int(last.removesuffix(".json"))
+        while self._files.exists(self._commit_path(number + 1)):
+            number += 1
+        if number > self._last_seen.number:
             self._last_seen = _Version(**json.loads(self._files.read_text(self._commit_path(number))))
         if self._last_seen.schema is None:
             return replace(self._last_seen, partition_by=self.partition_by)
@@ -257,14 +282,32 @@ class Table:
 
     def _folders_with(self, version: _Version, keys: DataFrame) -> list[str]:
         """Find the folders that may hold any of the keys, reading only the key columns."""
-        if len(version.folders) <= 1:
-            return version.folders
+        folders = version.folders
+        if len(folders) > 1 and version.partition_by in keys.columns:
+            partitions = {str(value) for (value,) in keys.select(version.partition_by).distinct().collect()}
+            return [folder for folder in folders if _partition_of(folder) in partitions]
+        if len(folders) <= 1:
+            return folders
         key = F.struct(*keys.columns).alias("key")
-        stored = self._read(version, version.folders, with_folder=True).select(key, "_folder")
+        stored = self._read(version, folders, with_folder=True).select(key, "_folder")
         return _folders_of(lookup(stored, keys.select(key).distinct(), ["key"], "semi"))
 
-    def _write(self, base: _Version, rows: DataFrame) -> list[str]:
+    def _file_sizes(self, folder: str) -> list[int]:
+        return self._files.sizes(f"{self.folder}/{folder}/part-*")
+
+    def _compact(self, folders: list[str]) -> None:
+        if folders:
+            base, size = self._current(), sum(sum(self._file_sizes(folder)) for folder in folders)
+            rows = self._read(base, folders)
+            rows = rows if self.sort_by else rows.hint("rebalance", *filter(None, [base.partition_by]))
+            self._store(base, rows, None, folders, ranges=math.ceil(size / _FILE_BYTES))
+
+    def _write(self, base: _Version, rows: DataFrame, ranges: int | None = None) -> list[str]:
         load = f"load_id=x{uuid.uuid4().hex}"
+        if self.sort_by:
+            order = [*filter(None, [base.partition_by]), *self.sort_by]
+            # Without a number, adaptive execution sizes the ranges.
+            rows = rows.repartitionByRange(*filter(None, [ranges]), *order).sortWithinPartitions(*order)
         rows.write.parquet(f"{self.folder}/{load}", partitionBy=base.partition_by)
         folders = [load]
         if base.partition_by:
@@ -272,13 +315,15 @@ class Table:
         self._written.update(folders)
         return folders
 
-    def _store(self, base: _Version, rows: DataFrame, batch: Batch | None, replaced: list[str]) -> None:
+    def _store(
+        self, base: _Version, rows: DataFrame, batch: Batch | None, replaced: list[str], ranges: int | None = None
+    ) -> None:
         """Commit rows in place of some folders. A table that does not exist takes their columns."""
         if base.schema is None:
             schema = rows.schema.toNullable().jsonValue()
         else:
             schema, rows = base.schema, conform(rows, self._schema_at(base))
-        folders = sorted(set(base.folders) - set(replaced)) + self._write(base, rows)
+        folders = sorted(set(base.folders) - set(replaced)) + self._write(base, rows, ranges)
         self._commit(base, schema=schema, folders=folders, progress=base.progress_after(batch))
 
     def _commit(self, base: _Version, **changes: object) -> None:
@@ -300,5 +345,10 @@ class Table:
         self._written &= set(kept)
 
 
+def _partition_of(folder: str) -> str:
+    """Give the value of a folder's partition column as text, which is empty if there is none."""
+    return folder.partition("/")[2].partition("=")[2]
+
+
 def _folders_of(rows: DataFrame) -> list[str]:
     return [folder for (folder,) in rows.select("_folder").distinct().collect()]

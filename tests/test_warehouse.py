@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from nestmill.functions.parsing import parse
 from nestmill.functions.readers import as_int
 from nestmill.session import scratch_path
-from nestmill.sources.csv_export import CsvExport
+from nestmill.sources.exports import Export
 from nestmill.sources.warehouse import Batch, Warehouse
 from tests import awkward
 from tests.inputs import assert_rows
@@ -34,7 +34,7 @@ def test_a_batch_is_taken_in_once_even_by_a_later_run(spark, warehouse):
     table.append(spark.range(5, 6), Batch("feed", 2))
     table.append(spark.range(7, 8), Batch("other", 1))
     assert_rows(table.read(), ids(0, 1, 5, 7))
-    assert_rows(warehouse.catalog.read("t").drop("load_id"), ids(0, 1, 5, 7))
+    assert_rows(warehouse.catalog.read("t"), ids(0, 1, 5, 7))
 
     table.compact()
     assert table.has(Batch("feed", 2))
@@ -127,11 +127,28 @@ def test_stored_json_still_tells_integers_from_decimals(spark, warehouse):
 
 
 def test_a_second_export_replaces_the_first_and_reads_back_whole(spark, tmp_path):
-    export = CsvExport(spark, str(tmp_path))
-    export.write(spark.range(3))
+    export = Export(spark, str(tmp_path / "export"))
+    export.write_csv(spark.range(3))
     texts = [(text, text) for text in [*awkward.TEXTS, "\r", "\n", '\\"', "\\N", "\t", None]]
-    export.write(spark.createDataFrame(texts, "first string, last string"))
-    assert_rows(export.read("first string, last string"), texts)
+    export.write_csv(spark.createDataFrame(texts, "first string, last string"))
+    assert_rows(export.read_csv("first string, last string"), texts)
+    assert all(path.read_text().startswith("first,last") for path in (tmp_path / "export").rglob("*.csv"))
+
+
+def test_an_export_leaves_a_folder_with_other_content_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        Export(spark, str(tmp_path)).write_csv(spark.range(1))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
+def test_many_appends_keep_a_bounded_number_of_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("nestmill.sources.warehouse._MOST_FOLDERS", 4)
+    table = warehouse.table("t")
+    for number in range(11):
+        table.append(spark.range(number, number + 1, 1, 1), Batch("feed", number))
+        assert len({Path(name).parent for name in table.read().inputFiles()}) <= 4
+    assert_rows(warehouse.catalog.read("t"), ids(*range(11)))
 
 
 def test_scratch_data_goes_to_the_shared_folder(spark):
