@@ -29,7 +29,7 @@ from nestmill.llm.arrays import Texts, lists
 from nestmill.llm.frames import configured, fingerprint, growing, per_text, text_or_empty, with_fields, with_match
 from nestmill.operators.components import lowest_connected
 from nestmill.operators.joins import lookup
-from nestmill.operators.staging import materialize
+from nestmill.operators.staging import materialize, materialize_result
 
 # A member of a block weighs its shingles plus this much, which bounds the number of short texts.
 _MEMBER_WEIGHT = 256
@@ -66,7 +66,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
         kept = component.eqNullSafe(F.col("doc_id"))
         return F.struct(match["n_shingles"].alias("n_shingles"), component.alias("component_id"), kept.alias("kept"))
 
-    return with_match(docs, fingerprint(text_or_empty()), _classify(configured(docs), similarity), describe)
+    return with_match(docs, fingerprint(text_or_empty()), _stored_classes(docs, similarity), describe)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -80,7 +80,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         leads = match["leads"] & match["component_id"].eqNullSafe(F.col("doc_id"))
         return F.struct((leads | ~linkable).alias("chosen"), (linkable & (match["ties"] > 1)).alias("tied"))
 
-    classes, key = _classify(configured(docs), similarity), fingerprint(text_or_empty())
+    classes, key = _stored_classes(docs, similarity), fingerprint(text_or_empty())
     chosen = with_match(docs.select(F.struct("*").alias("row"), "doc_id", "text"), key, classes, choose).where("chosen")
     rows = chosen.where(~F.col("tied")).select("row")
     if not classes.where("leads AND ties > 1 AND n_shingles > 0").isEmpty():
@@ -89,6 +89,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return rows.select("row.*")
 
 
+def _stored_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    return growing(materialize_result(docs.sparkSession, lambda: _classify(configured(docs), similarity)))
+
+
 def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Give for each distinct text its set size and component, and whether it has the component's lowest id.
 
@@ -102,11 +106,13 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     led = lookup(rooted, rooted.groupBy("root").agg(F.min(rank).alias("leader")), ["root"])
     leads = F.col("key") == F.col("leader.key")
     component = F.col("leader.doc_id").alias("component_id")
-    return growing(materialize(led.select("key", "n_shingles", "ties", component, leads.alias("leads"))))
+    return led.select("key", "n_shingles", "ties", component, leads.alias("leads"))
 
 
 def _sketch_distinct(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    kernel = functools.partial(sketches.sketch_texts, shingle_words=similarity.shingle_words, percent=similarity.percent)
+    def kernel(part: Texts) -> dict[str, object]:
+        return sketches.sketch_texts(part, similarity.shingle_words, similarity.percent)
+
     sketched = texts.select("key", "doc_id", per_text(kernel, sketches.SKETCHED, F.col("text")).alias("sketched"))
     rows = sketched.groupBy("key", "doc_id").agg(F.count("*").alias("ties"), F.first("sketched").alias("sketched"))
     first = F.min_by(F.struct("doc_id", "ties", "sketched.*"), F.struct(F.isnull("doc_id"), "doc_id"))
@@ -156,6 +162,10 @@ def _block_of(blocks: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(blocks))
 
 
+def _all_blocks(blocks: str) -> Column:
+    return F.sequence(F.lit(0), F.col(blocks) - 1)
+
+
 def _tiles(placed: DataFrame, candidates: DataFrame, *tile: str) -> DataFrame:
     """Gather rows (node, root, asks, answers) by tile, each with its sketch."""
     member = F.struct("node", "root", "asks", "answers", "n_shingles", "sketch")
@@ -169,7 +179,7 @@ def _pivot_tiles(members: DataFrame, candidates: DataFrame, similarity: Similari
     weighed = pairs.join(candidates.select("node", "n_shingles"), "node").groupBy("pivot")
     pivots = weighed.agg(_blocks(_weight(), similarity).alias("blocks"))
     answering = lookup(pairs, pivots, ["pivot"]).select("pivot", _block_of("blocks").alias("block"), "node")
-    asking = pivots.select("pivot", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), F.col("pivot").alias("node"))
+    asking = pivots.select("pivot", F.explode(_all_blocks("blocks")), F.col("pivot").alias("node"))
     is_pivot = F.col("node") == F.col("pivot")
     placed = answering.union(asking).withColumns({"root": F.col("node"), "asks": is_pivot, "answers": ~is_pivot})
     return _tiles(placed, candidates, "pivot", "block")
@@ -177,8 +187,8 @@ def _pivot_tiles(members: DataFrame, candidates: DataFrame, similarity: Similari
 
 def _open_buckets(members: DataFrame, roots: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Keep the members of buckets that span several components even without their pivot, which has met all."""
-    sizes = candidates.join(roots, "node", "left").select("node", "n_shingles", F.coalesce("root", "node").alias("root"))
-    rooted = members.where("node != pivot").join(sizes, "node")
+    sizes = candidates.select("node", "n_shingles").join(roots, "node", "left")
+    rooted = members.where("node != pivot").join(sizes, "node").withColumn("root", F.coalesce("root", "node"))
     parts = rooted.groupBy("bucket", "root").agg(_weight().alias("weight"))
     buckets = parts.groupBy("bucket").agg(
         F.max(F.struct("weight", "root"))["root"].alias("largest"),
@@ -192,8 +202,8 @@ def _outsider_tiles(opened: DataFrame, candidates: DataFrame) -> DataFrame:
     """Let each block of a bucket's outsiders ask each block of its members."""
     is_outsider = F.col("root") != F.col("largest")
     row, column = _block_of("outsider_blocks"), _block_of("member_blocks")
-    across = F.transform(F.sequence(F.lit(0), F.col("member_blocks") - 1), lambda other: F.shiftleft(row, 32) + other)
-    down = F.transform(F.sequence(F.lit(0), F.col("outsider_blocks") - 1), lambda other: F.shiftleft(other, 32) + column)
+    across = F.transform(_all_blocks("member_blocks"), lambda other: F.shiftleft(row, 32) + other)
+    down = F.transform(_all_blocks("outsider_blocks"), lambda other: F.shiftleft(other, 32) + column)
     placed = opened.withColumn("tile", F.explode(F.when(is_outsider, F.array_union(across, down)).otherwise(down)))
     roles = {"asks": is_outsider & (F.shiftright("tile", 32) == row), "answers": F.col("tile") % (1 << 32) == column}
     return _tiles(placed.withColumns(roles), candidates, "bucket", "tile")
@@ -242,7 +252,8 @@ def _screen(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
             asking, right = tile[asks[tile]], tile[answers[tile]]
             for first in range(0, len(asking), _SCREENED_ROWS):
                 left = asking[first : first + _SCREENED_ROWS]
-                close = plausible[sketches.differing_bits(bits[left], bits[right])] & (roots[left, None] != roots[right])
+                close = plausible[sketches.differing_bits(bits[left], bits[right])]
+                close &= roots[left, None] != roots[right]
                 close &= 100 * sizes[left, None] >= percent * sizes[right]
                 close &= percent * sizes[left, None] <= 100 * sizes[right]
                 passed[left] |= close.any(axis=1)

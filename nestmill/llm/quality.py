@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nestmill.llm.frames import configured, text_or_empty, with_fields, with_match
-from nestmill.operators.staging import materialize
+from nestmill.operators.staging import materialize, materialize_result
 
 # Disjoint classes. A histogram also has bins for a-z, for the blank and for everything else.
 _CLASSES = {
@@ -96,10 +96,14 @@ def judge_quality(
     Texts are measured whole. A NULL or empty text has no words and fails the base rules. Repeated rows
     and NULL ids get a row each, an empty table gives no rows, and clashing columns are replaced.
     """
-    references = language_references(docs) if references is None else references
     language = F.struct(F.col("lang").cast("string").alias("lang"))
-    keyed = references.select(language.alias("key"), "class_shares", "common_words", "word_shares")
-    return with_match(configured(docs), language, materialize(keyed), functools.partial(_judge, rules=rules))
+
+    def by_language() -> DataFrame:
+        chosen = language_references(docs) if references is None else references
+        return chosen.select(language.alias("key"), "class_shares", "common_words", "word_shares")
+
+    stored = materialize_result(docs.sparkSession, by_language)
+    return with_match(configured(docs), language, stored, functools.partial(_judge, rules=rules))
 
 
 def filter_quality(
