@@ -144,7 +144,8 @@ def _identified(records: DataFrame) -> DataFrame:
     digest = F.sha1(F.concat(F.lit(uuid.NAMESPACE_URL.bytes), name.cast("binary")))
     variant = F.translate(F.substring(digest, 17, 1), "0123456789abcdef", "89ab" * 4)
     layout = "(.{8})(.{4}).(.{3}).(.{3})(.{12}).{8}(.)"
-    return dated.withColumn("record_id", F.regexp_replace(F.concat(digest, variant), layout, "<urn:uuid:$1-$2-5$3-$6$4-$5>"))
+    record_id = F.regexp_replace(F.concat(digest, variant), layout, "<urn:uuid:$1-$2-5$3-$6$4-$5>")
+    return dated.withColumn("record_id", record_id)
 
 
 def _as_warc(rows: Iterator[dict]) -> Iterator[bytes]:
@@ -192,4 +193,5 @@ def _file_description(first: dict) -> bytes:
         "WARC-Date": first["date"],
         "Content-Type": "application/warc-fields",
     }
-    return warc_record(fields, b"software: nestmill\r\nformat: WARC File Format 1.1\r\ndescription: converted from ARC\r\n")
+    block = b"software: nestmill\r\nformat: WARC File Format 1.1\r\ndescription: converted from ARC\r\n"
+    return warc_record(fields, block)

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 import numpy as np
 
+Edge = tuple[int, int]
+
 
 def cheapest_transfers(sizes: Sequence[int], capacities: Sequence[int], costs: np.ndarray) -> np.ndarray:
     """Place all bytes within the capacities at the least cost, and give the bytes by old and new shard.
@@ -19,7 +21,7 @@ def cheapest_transfers(sizes: Sequence[int], capacities: Sequence[int], costs: n
         raise ValueError(f"{left.sum()} bytes do not fit into capacities of {room.sum()}")
     flow = np.zeros(costs.shape, np.int64)
 
-    def send(path: list[tuple[int, int]]) -> None:
+    def send(path: list[Edge]) -> None:
         """Push bytes along edges that are listed from the sink back, and alternately gain and lose them."""
         (_, sink), (source, _) = path[0], path[-1]
         amount = min(left[source], room[sink], *(flow[edge] for edge in path[1::2]))
@@ -35,7 +37,7 @@ def cheapest_transfers(sizes: Sequence[int], capacities: Sequence[int], costs: n
     return flow
 
 
-def _shortest_path(costs: np.ndarray, flow: np.ndarray, sources: np.ndarray, sinks: np.ndarray) -> list[tuple[int, int]]:
+def _shortest_path(costs: np.ndarray, flow: np.ndarray, sources: np.ndarray, sinks: np.ndarray) -> list[Edge]:
     """Run Bellman-Ford over the residual graph, a side at a time, and list the path's edges from its end."""
     to_old, to_new = np.where(sources, 0, np.inf), np.full(len(sinks), np.inf)
     via_new, via_old = np.full(len(sources), -1), np.full(len(sinks), -1)

@@ -105,7 +105,9 @@ def _shared_anchors(texts: DataFrame, total_bytes: int | None, min_bytes: int) -
     return materialize(sent.groupBy("bucket").applyInArrow(_keep_shared, "anchor bigint, label bigint"))
 
 
-def _repeated_spans(texts: DataFrame, firsts: DataFrame, shared: DataFrame, min_bytes: int, hot_texts: int) -> DataFrame:
+def _repeated_spans(
+    texts: DataFrame, firsts: DataFrame, shared: DataFrame, min_bytes: int, hot_texts: int
+) -> DataFrame:
     """Give by (label, owner) the spans, as ``start << 32 | end``, that earlier documents have."""
     hot = materialize(shared.groupBy("anchor").count().where(F.col("count") > hot_texts))
     anchors = shared.join(hot, "anchor", "left").groupBy("label")

@@ -34,7 +34,8 @@ def _match_with_previous_smaller(common: np.ndarray, positions: np.ndarray, shor
     """Let all suffixes jump back along each other's pointers, keeping the least common prefix on the way."""
     pointer, matched = np.arange(len(common)) - 1, np.where(common >= shortest, common, 0)
     searching = np.flatnonzero(matched)
-    while len(searching := searching[(matched[searching] > 0) & (positions[pointer[searching]] >= positions[searching])]):
+    while len(searching):
+        searching = searching[(matched[searching] > 0) & (positions[pointer[searching]] >= positions[searching])]
         passed = pointer[searching]
         matched[searching], pointer[searching] = np.minimum(matched[searching], matched[passed]), pointer[passed]
     return matched

@@ -26,7 +26,8 @@ def expected(rows, max_share=0.02, min_pages=5):
 
 def test_frequency_is_relative_to_each_host(spark):
     rows = [(n, f"Menu\r\n\nown {n}\n  Menu" if n < 4 else f"own {n}\nhalf", None, "small") for n in range(7)]
-    rows += [(n, f"Menu\nown {n}" if n < 15 else "twice\ntwice\ntwice"[: 17 * (n == 15)], None, "big") for n in range(10, 20)]
+    rows += [(n, f"Menu\nown {n}", None, "big") for n in range(10, 15)]
+    rows += [(n, "echo\n" * 9 * (n == 15), None, "big") for n in range(15, 20)]
     rows += [(n, "footer", None, None) for n in range(30, 70)] + [(*row, None, None) for row in odd_rows()]
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         found = find_boilerplate(documents(spark, rows), F.col("source"), max_share=0.5, min_pages=3)
