@@ -1,80 +1,79 @@
 """K-means over weighted sets, each seen as a vector of ones and zeros.
 
 MLlib's k-means picks its first centres without regard to weights. Key sets are a few heavy points
-among many one-off oddities, so it would start from the oddities. Here the first centres come from
-the heaviest sets, and Lloyd's passes then run as aggregations over all sets.
+among many one-off oddities, so it would start from the oddities. Here the first centres are weighted
+draws from all sets. Centres then stay in a table by item, so they may have any number of coordinates.
 """
 
 from __future__ import annotations
 
 import json
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestmill.operators.joins import lookup
+from nestmill.operators.staging import iterate
 
-_SEED_SETS = 500
-_SEED_TRIALS = 20
-# A centre keeps its largest coordinates. The rest are so small that they barely move a distance.
-_COORDINATES = 2000
-_MAX_PASSES = 10
-
-Centre = dict[str, float]
-
-
-def cluster_sets(sets: DataFrame, items: str, weight: str, clusters: int) -> Column:
-    """Fit centres to stored, distinct sets of strings, and give the formula for a set's cluster."""
-    heaviest = sets.orderBy(F.desc(weight), items).select(items, weight).take(_SEED_SETS)
-    if not heaviest:
-        return F.lit(0)
-    centres, explained = _first_centres(heaviest, clusters), 0.0
-    for _ in range(_MAX_PASSES):
-        before = explained
-        centres, explained = _move_centres(sets, items, weight, centres)
-        if explained - before <= 1e-3 * explained:
+_DRAWS_PER_SEED = 8
+
+# A set changes its cluster only for a real gain, so rounding cannot keep the passes going.
+_LEAST_GAIN = 1e-6
+
+
+def cluster_sets(sets: DataFrame, items: str, weight: str, clusters: int) -> DataFrame:
+    """Give (``items``, cluster) for stored, distinct sets of strings, once no set is nearer to another centre."""
+    points = sets.select(items, weight).toDF("items", "weight")
+    first = _place_of_least(_seed_distances(points, clusters) or [F.lit(0)])
+    start = points.withColumns({"set_id": F.monotonically_increasing_id(), "cluster": first, "moved": F.lit(True)})
+    settled = iterate(start, lambda rows: _reassign(rows, clusters), lambda rows: rows.where("moved").isEmpty())
+    return settled.select(F.col("items").alias(items), "cluster")
+
+
+def _seed_distances(points: DataFrame, clusters: int) -> list[Column]:
+    """Choose seeds by greedy k-means++, and give the formulas of the squared distances to them."""
+    distances: list[Column] = []
+    while len(distances) < clusters:
+        pull = F.col("weight") * (F.array_min(F.array(*distances)) if distances else 1)
+        draws = (_weighted_draw(pull, len(distances), number) for number in range(_DRAWS_PER_SEED))
+        drawn = points.where(pull > 0).agg(*draws).first()
+        if drawn[0] is None:
             break
-    return _nearest(items, centres)
-
-
-def _nearest(items: str, centres: list[Centre]) -> Column:
-    """Number the nearest centre. The set's own length adds the same to every distance."""
-    described = [{"shares": c, "length": sum(share**2 for share in c.values())} for c in centres]
-    table = F.from_json(F.lit(json.dumps(described)), "array<struct<shares:map<string,double>,length:double>>")
-
-    def distance(centre: Column) -> Column:
-        def closer(total: Column, item: Column) -> Column:
-            return total - 2 * F.ifnull(F.try_element_at(centre.shares, item), F.lit(0.0))
-
-        return F.aggregate(items, centre["length"], closer)
-
-    ranked = F.transform(table, lambda centre, number: F.struct(distance(centre), number.alias("number")))
-    return F.array_min(ranked)["number"]
-
-
-def _move_centres(sets: DataFrame, items: str, weight: str, centres: list[Centre]) -> tuple[list[Centre], float]:
-    """Give the means of the clusters, and the squared length they explain, which rises as cost falls."""
-    assigned = sets.withColumn("cluster", _nearest(items, centres))
-    sizes = assigned.groupBy("cluster").agg(F.sum(weight).alias("size"))
-    counts = assigned.withColumn("item", F.explode(items)).groupBy("cluster", "item").agg(F.sum(weight).alias("n"))
-    shares = lookup(counts, sizes, ["cluster"]).withColumn("share", F.col("n") / F.col("size"))
-    largest = shares.orderBy(F.desc("share"), "cluster", "item").take(_COORDINATES)
-    moved: list[Centre] = [{} for _ in centres]
-    for row in largest:
-        moved[row.cluster][row["item"]] = row.share
-    return moved, sum(row.share * row.n for row in largest)
-
-
-def _first_centres(heaviest: list, clusters: int) -> list[Centre]:
-    """Pick the best of several weighted k-means++ draws among the heaviest sets."""
-    sets, weights = [set(items) for items, _ in heaviest], np.array([weight for _, weight in heaviest])
-    distances = np.array([[len(one ^ other) for other in sets] for one in sets])
-    random, draws = np.random.default_rng(0), []
-    for _ in range(_SEED_TRIALS):
-        chosen, pull = [], weights
-        while len(chosen) < clusters and pull.any():
-            chosen.append(random.choice(len(sets), p=pull / pull.sum()))
-            pull = weights * distances[chosen].min(axis=0)
-        draws.append((pull.sum(), chosen))
-    return [dict.fromkeys(sorted(sets[index]), 1.0) for index in min(draws)[1]]
+        options = [_distance_to(seed) for seed in sorted(set(map(tuple, drawn)))]
+        nearest = (F.array_min(F.array(*distances, option)) for option in options)
+        costs = points.agg(*(F.sum(F.col("weight") * distance) for distance in nearest)).first()
+        distances.append(options[costs.index(min(costs))])
+    return distances
+
+
+def _weighted_draw(pull: Column, *salt: int) -> Column:
+    """Aggregate to one set, drawn in proportion to ``pull`` by a race of exponential waiting times."""
+    uniform = (F.pmod(F.xxhash64("items", *map(F.lit, salt)), F.lit(1 << 52)) + 1) / (1 << 52)
+    return F.min_by("items", -F.log(uniform) / pull)
+
+
+def _distance_to(seed: tuple[str, ...]) -> Column:
+    shared = F.array_intersect("items", F.from_json(F.lit(json.dumps(seed)), "array<string>"))
+    return F.size("items") + len(seed) - 2 * F.size(shared)
+
+
+def _place_of_least(values: list[Column]) -> Column:
+    placed = F.transform(F.array(*values), lambda value, place: F.struct(value, place.alias("place")))
+    return F.array_min(placed)["place"]
+
+
+def _reassign(assigned: DataFrame, clusters: int) -> DataFrame:
+    """Move each set to the nearest mean. Its own length adds the same to every distance, and is left out."""
+    weights = [F.sum(F.when(F.col("cluster") == number, F.col("weight")).otherwise(0)) for number in range(clusters)]
+    sizes = assigned.agg(*weights).first()
+    held = assigned.select("set_id", "cluster", "weight", F.explode("items").alias("item"))
+    means = (weight / max(size, 1) for weight, size in zip(weights, sizes))
+    centres = held.groupBy("item").agg(F.array(*means).alias("shares"))
+    shares = [F.col("shares")[number] for number in range(clusters)]
+    lengths = centres.agg(*(F.sum(share * share) for share in shares)).first()
+
+    products = lookup(held, centres, ["item"]).groupBy("set_id").agg(F.array(*map(F.sum, shares)).alias("products"))
+    distances = [(length or 0.0) - 2 * F.ifnull(F.col("products")[n], F.lit(0.0)) for n, length in enumerate(lengths)]
+    moved = F.array_min(F.array(*distances)) < F.get(F.array(*distances), "cluster") - _LEAST_GAIN
+    changes = {"cluster": F.when(moved, _place_of_least(distances)).otherwise(F.col("cluster")), "moved": moved}
+    return assigned.join(products, "set_id", "left").withColumns(changes).drop("products")

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,7 +74,8 @@ def predict_job_maximum(
     """Learn pay bands from early jobs and predict the maximum of all others from their minimum.
 
     The logarithm of maximum over minimum is a ridge regression on the title's words, the employer
-    and the pay interval. Its extremes are pulled in, so that a mistyped amount does little harm.
+    and the pay interval, all hashed so that none is left out. Its extremes are pulled in, so that a
+    mistyped amount does little harm.
     """
     postings = POSTING.sound(job_responses(spark, folder), with_record=True)
     labelled = {"employer": text_at(F.col("record"), "organization"), "interval": F.col("rate_interval_code")}
@@ -92,8 +93,8 @@ def predict_job_maximum(
     predicted = F.lit(None).cast("double")
     if usual is not None:
         stages = [
-            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=512, binary=True),
-            LinearRegression(regParam=1e-4, solver="normal"),
+            HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 16, binary=True),
+            LinearRegression(regParam=1e-4, standardization=False, tol=1e-4),
         ]
         label = F.greatest(F.lit(usual[0]), F.least(band, F.lit(usual[1])))
         others = Pipeline(stages=stages).fit(training.withColumn("label", label)).transform(others)
@@ -147,11 +148,8 @@ def cluster_document_shapes(spark: SparkSession, folder: str, clusters: int = 8)
     objects = feed_documents(spark, folder).where(is_object(F.col("doc")))
     documents = materialize(objects.select("doc_id", keys_of(F.col("doc")).alias("keys")))
     key_sets = materialize(documents.groupBy("keys").agg(F.count("*").alias("weight")))
-    return documents.select(
-        "doc_id",
-        F.array_size("keys").alias("key_count"),
-        cluster_sets(key_sets, "keys", "weight", clusters).alias("cluster_no"),
-    )
+    clustered = documents.join(cluster_sets(key_sets, "keys", "weight", clusters), "keys")
+    return clustered.select("doc_id", F.array_size("keys").alias("key_count"), F.col("cluster").alias("cluster_no"))
 
 
 def _traits() -> Column:

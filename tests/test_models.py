@@ -1,5 +1,6 @@
 """The fitted models, judged on rows that they were not trained on."""
 
+import json
 import statistics
 from collections import Counter
 from datetime import UTC, datetime
@@ -99,3 +100,23 @@ def test_shape_clusters_remove_much_of_the_spread(spark, larger):
     assert len(by_keys) == len(dict(by_keys))
     groups = grouped(larger.objects, lambda d: cluster[d.doc_id]).values()
     assert sum(map(cost, groups)) <= 0.6 * cost(larger.objects)
+
+
+def test_wide_disjoint_shapes_get_a_cluster_each(spark, tmp_path):
+    shapes = [json.dumps({f"{shape} {key}": 0 for key in range(1100)}) for shape in range(8)]
+    rows = [{"doc_id": number, "response": shapes[number % 8]} for number in range(20)]
+    clustered = rows_of(models.cluster_document_shapes(spark, write_tables(tmp_path, api_documents=rows)))
+    assert len({(doc_id % 8, cluster) for doc_id, _, cluster in clustered}) == len({row[2] for row in clustered}) == 8
+
+
+def test_the_pay_model_learns_from_every_employer_however_many_there_are(spark, tmp_path):
+    def page(number, moment):
+        postings = [
+            {"id": f"{number} {n}", "organization": f"firm {n}", "minimum": 100, "maximum": 100 + 100 * (n % 2)}
+            for n in range(1200)
+        ]
+        return {"response_id": number, "response": json.dumps(postings), "captured_at": moment}
+
+    folder = write_tables(tmp_path, job_responses=[page(1, LONG_AGO), page(2, CUT_OFF)])
+    errors = [abs(guess / high - 1) for *_, high, guess in rows_of(models.predict_job_maximum(spark, folder))]
+    assert np.quantile(errors, 0.9) < 0.15
