@@ -1,30 +1,33 @@
-"""Stored lookup tables that answer key and containment filters without testing every document."""
+"""Stored lookup tables that answer key and containment filters without reading every document."""
 
 from __future__ import annotations
 
+import functools
+import operator
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nestmill.functions.predicates import top_level_keys
+from nestmill.functions.predicates import Pattern, contains, top_level_keys
 from nestmill.functions.recursive import contains_pairwise
 from nestmill.functions.tokens import OUTER_FORMS, key_value_token, outer_form, path_hashes, scalars_of
-from nestmill.operators.filters import KEY_KINDS, can_broadcast, passes_key_test, usable_filters
-from nestmill.operators.joins import lookup
-from nestmill.operators.staging import materialize, spread, with_computed
+from nestmill.operators.filters import KEY_KINDS, can_broadcast, filters_from, passes_key_test, usable_filters
+from nestmill.operators.staging import materialize, with_computed
 from nestmill.sources.warehouse import Batch, Table
 
 _PUSHED_TOKENS = 1000
+_PUSHED_RANGES = 64
 
 
 class SearchIndex(ABC):
     """A table from tokens to the documents that hold them.
 
-    Documents are rows identified by ``keys``, with canonical JSON in the column ``doc_json``.
-    Each index file is sorted by token, so a search can skip pages of large files, and building
-    needs no shuffle that a common token could skew.
+    Documents are rows identified by ``keys``, of which the first is a number, with canonical JSON in
+    the column ``doc_json``. Entries are stored in ranges of token and key, so a search reads only the
+    files with its tokens, and a common token spans several tasks. Documents should be stored in the
+    order of their first key, so that those between the candidates are skipped too.
     """
 
     kinds: tuple[str, ...]
@@ -32,6 +35,7 @@ class SearchIndex(ABC):
 
     def __init__(self, table: Table, keys: Sequence[str]):
         self.table, self.keys = table, list(keys)
+        table.sort_by = ["token", self.keys[0]]
 
     @abstractmethod
     def parts_of(self, json: Column) -> Column:
@@ -55,63 +59,66 @@ class SearchIndex(ABC):
         self.table.delete(condition)
 
     def search(self, documents: DataFrame, filters: DataFrame) -> DataFrame:
-        """Give each document row once for every filter that it passes, with ``filter_id``.
+        """Give each document row once for every filter of a table that it passes, with ``filter_id``.
 
         Filters that are unusable, or of a kind that this index does not serve, give no rows.
         """
-        is_pattern, json = F.col("test_kind") == "contains", F.col("doc_json")
-        sought = F.when(is_pattern, F.col("operand")).otherwise(F.to_json("wanted_keys"))
+        texts = (F.when(_is_pattern(), F.col(name)) for name in ("doc_json", "operand"))
+        return self._search(documents, filters, contains_pairwise(*texts))
+
+    def search_for(self, documents: DataFrame, tests: Mapping[int, tuple[str, Pattern]]) -> DataFrame:
+        """Like ``search``, for {filter_id: (test_kind, operand)}. Such patterns are checked without Python."""
+        patterns = {number: operand for number, (kind, operand) in tests.items() if kind == "contains"}
+        checks = (F.when(F.col("filter_id") == n, contains(F.col("_doc"), pattern)) for n, pattern in patterns.items())
+        return self._search(documents, filters_from(documents.sparkSession, tests), F.coalesce(*checks, F.lit(False)))
+
+    def _search(self, documents: DataFrame, filters: DataFrame, holds_pattern: Column) -> DataFrame:
+        sought = F.when(_is_pattern(), F.col("operand")).otherwise(F.to_json("wanted_keys"))
         usable = materialize(usable_filters(filters, *self.kinds).withColumn("_parts", self.parts_of(sought)))
         strategy = "broadcast" if can_broadcast(filters) else "merge"
-        found = lookup(spread(documents, *self.keys), self._candidates(usable, strategy), self.keys)
-        parsed = found.withColumn("_doc", F.when(F.col("_needs_keys"), F.parse_json(json)))
-        keyed = with_computed(parsed, _keys=F.ifnull(top_level_keys(F.col("_doc")), F.array()))
-
-        # A document meets the filters that the index found it for, by their id. It also meets those
-        # that have no token to look up, such as the pattern {}, by its outer form.
-        offers = F.array_append(F.ifnull(F.col("_filter_ids"), F.array()), outer_form(json))
-        is_looked_up = (F.col("test_kind") == "has_any") | (F.array_size("_parts") > 0)
-        leads = (
-            F.when(is_looked_up, F.array(F.col("filter_id").cast("string")))
-            .when(is_pattern, F.array(outer_form(F.col("operand"))))
-            .otherwise(F.lit(OUTER_FORMS))
-        )
-        probes = usable.withColumn("_lead", F.explode(leads)).hint(strategy)
-        pairs = keyed.withColumn("_lead", F.explode(offers)).join(probes, "_lead")
-
-        plausible = pairs.where(is_pattern | passes_key_test(F.col("_keys")))
-        contained = contains_pairwise(F.when(is_pattern, json), F.when(is_pattern, F.col("operand")))
-        return plausible.where(~is_pattern | contained).select("filter_id", *documents.columns)
+        candidates = materialize(self._candidates(usable, strategy))
+        found = _parsed(documents.where(self._ranges_around(candidates)).join(candidates, self.keys))
+        pairs = found.withColumn("filter_id", F.explode("_filter_ids")).join(usable.hint(strategy), "filter_id")
+
+        # An operand with no token to look up, such as {}, meets all documents of a fitting outer form.
+        tokenless = usable.where((F.col("test_kind") != "has_any") & (F.array_size("_parts") == 0))
+        if not tokenless.isEmpty():
+            forms = F.when(_is_pattern(), F.array(outer_form(F.col("operand")))).otherwise(F.lit(OUTER_FORMS))
+            probes = tokenless.withColumn("_form", F.explode(forms)).hint(strategy)
+            scanned = _parsed(documents).join(probes, outer_form(F.col("doc_json")) == F.col("_form"))
+            pairs = pairs.unionByName(scanned, allowMissingColumns=True)
+
+        passes = F.when(_is_pattern(), holds_pattern).otherwise(passes_key_test(F.col("_keys")))
+        return with_computed(pairs, _passes=passes).where("_passes").select("filter_id", *documents.columns)
 
     def _with_tokens(self, df: DataFrame, parts: Column) -> DataFrame:
         return df.withColumn("_part", F.explode(parts)).withColumns(self.token_of(F.col("_part")))
 
     def _entries(self, documents: DataFrame) -> DataFrame:
-        entries = self._with_tokens(documents, self.parts_of(F.col("doc_json"))).select(*self.token_columns, *self.keys)
-        return entries.sortWithinPartitions(*self.table.partition_columns, "token")
+        return self._with_tokens(documents, self.parts_of(F.col("doc_json"))).select(*self.token_columns, *self.keys)
 
     def _candidates(self, filters: DataFrame, strategy: str) -> DataFrame:
-        """List per document the filters whose rarest token it holds, or any token for has_any."""
+        """List per document the filters of which it holds all tokens, or any for has_any."""
         tokens = list(self.token_columns)
-        wanted = self._with_tokens(filters, F.col("_parts")).select("filter_id", "test_kind", *tokens)
+        needed = F.when(F.col("test_kind") == "has_any", 1).otherwise(F.array_size("_parts")).alias("needed")
+        wanted = self._with_tokens(filters, F.col("_parts")).select("filter_id", needed, *tokens)
         entries = self.table.read()
-        # A short list of tokens is pushed into the Parquet scan. A long one is matched by the joins alone.
+        # A short list of tokens is pushed into the Parquet scan. A long one is matched by the join alone.
         listed = [row.token for row in wanted.select("token").distinct().take(_PUSHED_TOKENS + 1)]
         if len(listed) <= _PUSHED_TOKENS:
             entries = entries.where(F.col("token").isin(listed))
+        held = entries.join(wanted.hint(strategy), tokens).groupBy(*self.keys, "filter_id", "needed").count()
+        return held.where("count >= needed").groupBy(*self.keys).agg(F.collect_list("filter_id").alias("_filter_ids"))
 
-        counts = entries.join(wanted.hint(strategy), tokens, "semi").groupBy(*tokens).count()
-        token, alternative = F.struct(*tokens), F.when(F.col("test_kind") == "has_any", F.col("token"))
-        rarest = F.min_by(token, F.struct("count", token)).alias("lead")
-        leads = wanted.join(counts, tokens, "left").groupBy("filter_id", "test_kind", alternative).agg(rarest)
-        return (
-            entries.join(leads.select("filter_id", "test_kind", "lead.*").hint(strategy), tokens)
-            .groupBy(*self.keys)
-            .agg(
-                F.collect_set(F.col("filter_id").cast("string")).alias("_filter_ids"),
-                F.bool_or(F.col("test_kind") != "contains").alias("_needs_keys"),
-            )
-        )
+    def _ranges_around(self, candidates: DataFrame) -> Column:
+        """Cover the candidates' first keys with a few tight ranges, which a Parquet scan can skip by."""
+        key = F.col(self.keys[0])
+        lowest, highest = candidates.agg(F.min(key), F.max(key)).first()
+        if lowest is None:
+            return F.lit(False)
+        part = F.floor((key.cast("double") - lowest) / float(highest - lowest + 1) * _PUSHED_RANGES)
+        ranges = candidates.groupBy(part).agg(F.min(key), F.max(key)).collect()
+        return functools.reduce(operator.or_, (key.between(first, last) for _, first, last in ranges))
 
 
 class KeyValueIndex(SearchIndex):
@@ -138,3 +145,12 @@ class PathIndex(SearchIndex):
 
     def token_of(self, part: Column) -> dict[str, Column]:
         return {"token": part}
+
+
+def _is_pattern() -> Column:
+    return F.col("test_kind") == "contains"
+
+
+def _parsed(documents: DataFrame) -> DataFrame:
+    parsed = documents.withColumn("_doc", F.parse_json("doc_json"))
+    return with_computed(parsed, _doc=F.col("_doc"), _keys=top_level_keys(F.col("_doc")))

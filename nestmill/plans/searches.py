@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import functools
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +11,25 @@ from pyspark.sql import functions as F
 
 from nestmill.functions.parsing import canonical
 from nestmill.functions.predicates import Pattern
-from nestmill.operators.filters import filters_from, match_containment, match_key_filters, usable_filters, vet_filters
+from nestmill.operators.filters import match_containment, match_key_filters, usable_filters, vet_filters
 from nestmill.operators.joins import stack
 from nestmill.operators.records import flatten
 from nestmill.operators.search import KeyValueIndex, PathIndex, SearchIndex
-from nestmill.operators.staging import cached, spread, together
+from nestmill.operators.staging import cached, materialize, scratch_scope, together
+from nestmill.operators.unnest import parse_documents
 from nestmill.plans.people import MAPS_AND_WELDS, WOMEN_AT_QUILLMERE
-from nestmill.sources.formats import LANDING_ORDER, OBSERVATION, PERSON, feed_documents, people_lines
+from nestmill.sources.formats import (
+    LANDING_ORDER,
+    OBSERVATION,
+    PERSON,
+    feed_documents,
+    feed_responses,
+    people_lines,
+    weather_responses,
+)
 from nestmill.sources.inputs import read_table
-from nestmill.sources.warehouse import Batch, Warehouse
+from nestmill.sources.loads import id_batches, not_yet_in
+from nestmill.sources.warehouse import Batch, Table, Warehouse
 
 PERSON_PATTERNS = {
     1: WOMEN_AT_QUILLMERE,
@@ -74,7 +85,8 @@ def key_value_index_build(
 ) -> DataFrame:
     """Rebuild ``document_index``, which leads from every key and value to its documents."""
     index = _document_index(warehouse or Warehouse.scratch(spark, "search"))
-    index.rebuild(_printed_documents(spark, folder))
+    with cached(_printed_documents(spark, folder)) as documents:
+        index.rebuild(documents)
     return index.table.read()
 
 
@@ -83,9 +95,8 @@ def key_value_index_search(
 ) -> DataFrame:
     """Index the documents and count from the index how many pass each saved filter."""
     warehouse = warehouse or Warehouse.scratch(spark, "search")
-    documents, index = warehouse.table("indexed_documents"), _document_index(warehouse)
-    documents.replace(_printed_documents(spark, folder))
-    index.rebuild(documents.read())
+    documents, index = warehouse.table("indexed_documents", sort_by=["doc_id"]), _document_index(warehouse)
+    _store_indexed(_printed_documents(spark, folder), documents, index)
 
     filters = _saved_filters(spark, folder)
     counts = index.search(documents.read(), filters).groupBy("filter_id").agg(
@@ -105,34 +116,68 @@ def path_index_search(
 ) -> DataFrame:
     """Index persons by the hashes of their paths and values, and find those containing each pattern."""
     warehouse = warehouse or Warehouse.scratch(spark, "search")
-    persons = warehouse.table("indexed_persons")
+    persons = warehouse.table("indexed_persons", sort_by=["line_id", "pos"])
     index = PathIndex(warehouse.table("person_index"), ["line_id", "pos"])
     person = F.col("record")
     columns = (*index.keys, *flatten(person, PERSON.pick("id")), canonical(person).alias("doc_json"))
-    persons.replace(PERSON.records(people_lines(spark, folder)).select(*columns))
-    index.rebuild(persons.read())
-
-    filters = filters_from(spark, {number: ("contains", pattern) for number, pattern in patterns.items()})
-    found = index.search(persons.read(), filters)
+    _store_indexed(PERSON.records(people_lines(spark, folder)).select(*columns), persons, index)
+    found = index.search_for(persons.read(), {number: ("contains", pattern) for number, pattern in patterns.items()})
     return found.select(F.col("filter_id").cast("int").alias("pattern_no"), *index.keys, "id")
 
 
 def search_index_comparison(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build both kinds of index over the documents and compare their size and sharpness."""
     warehouse = warehouse or Warehouse.scratch(spark, "search")
-    documents = warehouse.table("indexed_documents")
-    documents.replace(_printed_documents(spark, folder))
+    by_path = PathIndex(warehouse.table("document_path_index"), ["doc_id"])
 
-    def measure(index: SearchIndex) -> DataFrame:
-        index.rebuild(documents.read())
+    def measure(index: SearchIndex, documents: DataFrame) -> DataFrame:
+        index.rebuild(documents)
         return index.table.read().groupBy(*index.token_columns).count().agg(
             F.ifnull(F.sum("count"), F.lit(0)).alias("entries"),
             F.count("*").alias("tokens"),
             F.max("count").alias("most_documents_per_token"),
+            F.lit(sum(index.table.file_sizes())).cast("bigint").alias("bytes_on_disk"),
         )
 
-    by_path = PathIndex(warehouse.table("document_path_index"), ["doc_id"])
-    return stack("index_kind", key_value=measure(_document_index(warehouse)), path=measure(by_path))
+    with cached(_printed_documents(spark, folder)) as printed:
+        indexes = {"key_value": _document_index(warehouse), "path": by_path}
+        return stack("index_kind", **{kind: measure(index, printed) for kind, index in indexes.items()})
+
+
+class DocumentStore:
+    """Feed documents as canonical JSON, with both kinds of index."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.documents = warehouse.table("documents", sort_by=["doc_id"])
+        self.key_value_index = KeyValueIndex(warehouse.table("key_value_index"), ["doc_id"])
+        self.path_index = PathIndex(warehouse.table("path_index"), ["doc_id"])
+        self.tables = [self.documents, self.key_value_index.table, self.path_index.table]
+
+    def add(self, responses: DataFrame, batch: Batch) -> None:
+        """Store and index the new valid responses, up to the end of one of ``id_batches``."""
+        _add_indexed(responses, "doc_id", batch, _printed, self.documents, self.key_value_index, self.path_index)
+
+
+def compact_document_store(
+    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, batches: int = 4
+) -> DataFrame:
+    """Append new documents and their index entries in batches, merge the small files, and report on each table."""
+    store, responses = DocumentStore(warehouse or Warehouse.scratch(spark, "search")), feed_responses(spark, folder)
+    for batch in id_batches(responses, "doc_id", "api_documents", batches):
+        store.add(responses, batch)
+
+    def compact(table: Table) -> tuple[str, DataFrame]:
+        before = table.file_sizes()
+        table.compact()
+        figures = [
+            F.lit(total(sizes)).cast("bigint").alias(f"{unit}_{moment}")
+            for moment, sizes in (("before", before), ("after", table.file_sizes()))
+            for unit, total in (("files", len), ("bytes", sum))
+        ]
+        counts = F.count("*").alias("entries"), F.count_distinct("doc_id").alias("doc_count")
+        return table.name, table.read().agg(*counts, *figures)
+
+    return stack("table_name", **dict(together(spark, *(functools.partial(compact, table) for table in store.tables))))
 
 
 class ObservationArchive:
@@ -143,29 +188,28 @@ class ObservationArchive:
 
     def __init__(self, warehouse: Warehouse):
         self._spark = warehouse.spark
-        self.observations = warehouse.table("raw_observations", partition_by="capture_date")
+        self.observations = warehouse.table("raw_observations", partition_by="capture_date", sort_by=LANDING_ORDER)
         entries = warehouse.table("observation_index", partition_by="capture_date")
         self.index = KeyValueIndex(entries, [*LANDING_ORDER, "capture_date"])
 
     def add(self, responses: DataFrame, batch: Batch) -> None:
-        """Store and index the observations of further responses, once per batch."""
+        """Store and index the observations of new responses, up to the end of one of ``id_batches``."""
         record = F.col("record")
-        rows = OBSERVATION.records(responses.withColumn("capture_date", F.to_date("captured_at"))).select(
-            *self.index.keys,
-            *flatten(record, OBSERVATION.pick("city_name")),
-            canonical(record).alias("doc_json"),
-        )
-        with cached(rows):
-            together(self._spark, lambda: self.observations.append(rows, batch), lambda: self.index.add(rows, batch))
+        columns = *self.index.keys, *flatten(record, OBSERVATION.pick("city_name")), canonical(record).alias("doc_json")
+
+        def observations(new: DataFrame) -> DataFrame:
+            return OBSERVATION.records(new.withColumn("capture_date", F.to_date("captured_at"))).select(*columns)
+
+        _add_indexed(responses, "response_id", batch, observations, self.observations, self.index)
 
     def expire(self, before: date) -> None:
         """Remove the observations captured before a day, and their index entries."""
         expired = F.col("capture_date") < before
         together(self._spark, lambda: self.observations.delete(expired), lambda: self.index.remove(expired))
 
-    def search(self, filters: DataFrame) -> DataFrame:
-        """Give each stored observation once for every filter that it passes."""
-        return self.index.search(self.observations.read(), filters)
+    def search_for(self, tests: Mapping[int, tuple[str, Pattern]]) -> DataFrame:
+        """Give each stored observation once for every test that it passes."""
+        return self.index.search_for(self.observations.read(), tests)
 
 
 def weather_index_refresh(
@@ -175,16 +219,17 @@ def weather_index_refresh(
     added_from: date = date(2024, 3, 1),
     kept_from: date = date(2024, 2, 19),
 ) -> DataFrame:
-    """Index early observations, add the later ones, expire the oldest and search what remains."""
+    """Index early observations, add the later ones, expire the oldest and search what remains.
+
+    A later run indexes only the responses that have landed since.
+    """
     archive = ObservationArchive(warehouse or Warehouse.scratch(spark, "search"))
-    # Neighbours of one day stay together, which keeps down the number of files.
-    neighbours = F.struct(F.to_date("captured_at"), F.shiftright("response_id", 8))
-    responses = spread(read_table(spark, folder, "weather_responses"), neighbours)
-    is_later = F.col("captured_at") >= added_from
-    archive.add(responses.where(~is_later), Batch("refresh", 1))
-    archive.add(responses.where(is_later), Batch("refresh", 2))
+    responses, is_later = weather_responses(spark, folder), F.col("captured_at") >= added_from
+    for period, captured in (("early", responses.where(~is_later)), ("later", responses.where(is_later))):
+        for batch in id_batches(captured, "response_id", period):
+            archive.add(captured, batch)
     archive.expire(kept_from)
-    found = archive.search(filters_from(spark, OBSERVATION_TESTS))
+    found = archive.search_for(OBSERVATION_TESTS)
     return found.select(F.col("filter_id").cast("int").alias("test_no"), *LANDING_ORDER, "city_name")
 
 
@@ -202,4 +247,33 @@ def _document_index(warehouse: Warehouse) -> KeyValueIndex:
 
 
 def _printed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return feed_documents(spark, folder).select("doc_id", canonical(F.col("doc")).alias("doc_json"))
+    return _printed(feed_responses(spark, folder))
+
+
+def _printed(responses: DataFrame) -> DataFrame:
+    return parse_documents(responses, "response").select("doc_id", canonical(F.col("doc")).alias("doc_json"))
+
+
+def _store_indexed(rows: DataFrame, table: Table, index: SearchIndex) -> None:
+    """Replace a table of documents and its index, parsing the input once for both."""
+    with scratch_scope(rows.sparkSession):
+        staged = materialize(rows)
+        together(rows.sparkSession, lambda: table.replace(staged), lambda: index.rebuild(staged))
+
+
+def _add_indexed(
+    source: DataFrame,
+    row_id: str,
+    batch: Batch,
+    documents_of: Callable[[DataFrame], DataFrame],
+    table: Table,
+    *indexes: SearchIndex,
+) -> None:
+    """Add the documents of a batch to a table and its indexes. The table commits last, so it is never ahead."""
+    if table.has(batch):
+        return
+    with scratch_scope(source.sparkSession):
+        staged = materialize(documents_of(not_yet_in(table, source, row_id, batch)))
+        steps = (functools.partial(each.add, not_yet_in(each.table, staged, row_id, batch), batch) for each in indexes)
+        together(source.sparkSession, *steps)
+        table.append(staged, batch)

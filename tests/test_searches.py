@@ -1,16 +1,21 @@
 """Filter matching and index searches against testing every document."""
 
 import json
+import re
 from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
 
+from nestmill.operators.search import KeyValueIndex
 from nestmill.plans import searches
+from nestmill.sources.inputs import read_table
 from nestmill.streaming.documents import stream_filter_matches
 from tests import json_model as model
-from tests.inputs import assert_rows, grouped
+from tests.inputs import assert_rows, grouped, rows_of, write_tables
 from tests.json_model import canonical
+from tests.settings import session_settings
+from tests.test_warehouse import data_files, reopened
 
 KEY_KINDS = ("has_key", "has_any", "has_all")
 
@@ -61,18 +66,56 @@ def test_index_holds_every_key_and_value(spark, inputs):
     assert_rows(searches.key_value_index_build(spark, inputs.folder), key_value_entries(inputs))
 
 
-def test_index_comparison(spark, inputs):
-    path_entries = {
+def path_entries(inputs):
+    return {
         (tuple(step for step in path if isinstance(step, str)), canonical(value), d.doc_id)
         for d in inputs.documents
         for path, value in model.walk(d.doc)
         if not isinstance(value, dict | list)
     }
-    expected = []
-    for kind, entries in [("key_value", key_value_entries(inputs)), ("path", path_entries)]:
+
+
+def test_index_comparison(spark, inputs, warehouse):
+    actual, expected = searches.search_index_comparison(spark, inputs.folder, warehouse), []
+    for kind, entries, table in [
+        ("key_value", key_value_entries(inputs), "document_index"),
+        ("path", path_entries(inputs), "document_path_index"),
+    ]:
         tokens = Counter(entry[:2] for entry in entries)
-        expected.append((kind, len(entries), len(tokens), max(tokens.values(), default=None)))
-    assert_rows(searches.search_index_comparison(spark, inputs.folder), expected)
+        size = sum(path.stat().st_size for path in data_files(warehouse.table(table)))
+        expected.append((kind, len(entries), len(tokens), max(tokens.values(), default=None), size))
+    assert_rows(actual, expected)
+
+
+def test_compaction_keeps_all_entries_and_answers_in_fewer_files(spark, inputs, warehouse, tmp_path):
+    rows = inputs.table("api_documents")
+    searches.compact_document_store(spark, write_tables(tmp_path, api_documents=rows[:50]), warehouse, batches=1)
+    folder = write_tables(tmp_path, api_documents=rows[50:])
+    report = rows_of(searches.compact_document_store(spark, folder, reopened(warehouse), batches=2))
+    entries = {"documents": [d("doc_id") for d in inputs.documents], "key_value_index": key_value_entries(inputs)}
+    entries["path_index"] = path_entries(inputs)
+    assert_rows([row[:3] for row in report], [(n, len(e), len({entry[-1] for entry in e})) for n, e in entries.items()])
+    assert all(before >= 3 and after == 1 and size > 0 for *_, before, _, after, size in report)
+
+    store = searches.DocumentStore(warehouse)
+    found = store.path_index.search(store.documents.read(), read_table(spark, inputs.folder, "saved_filters"))
+    assert_rows(found.select("filter_id", "doc_id"), [(f.filter_id, d.doc_id) for f, d in inputs.matches("contains")])
+
+
+def test_a_selective_search_reads_few_documents_and_checks_them_natively(spark, warehouse):
+    documents = warehouse.table("documents", sort_by=["doc_id"])
+    index = KeyValueIndex(warehouse.table("index"), ["doc_id"])
+    rows = spark.range(8000).selectExpr("id AS doc_id", "to_json(struct('any' AS a, id AS b)) AS doc_json")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        documents.replace(rows)
+        index.rebuild(documents.read())
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = index.search_for(documents.read(), {1: ("contains", {"a": "any", "b": 77})})
+        assert [row.doc_id for row in found.collect()] == [77]
+    plan = found._jdf.queryExecution().executedPlan()
+    assert not re.search("Outer|Python", plan.toString())
+    scans = (plan.collectLeaves().apply(number) for number in range(plan.collectLeaves().size()))
+    assert sum(scan.metrics().apply("numOutputRows").value() for scan in scans) < 2000
 
 
 @pytest.mark.usefixtures("either_join")
@@ -96,7 +139,7 @@ def test_path_index_search(spark, inputs):
     assert_rows(searches.path_index_search(spark, inputs.folder), expected)
 
 
-def test_refreshed_index_answers_like_a_scan_and_can_be_refreshed_again(spark, inputs, warehouse):
+def test_refreshed_index_answers_like_a_scan_and_can_be_refreshed_again(spark, inputs, warehouse, tmp_path):
     remaining = [o for o in inputs.observations if o.captured_at >= datetime(2024, 2, 19, tzinfo=UTC)]
     expected = [
         (number, *o("response_id pos city_name"))
@@ -104,6 +147,8 @@ def test_refreshed_index_answers_like_a_scan_and_can_be_refreshed_again(spark, i
         for o in remaining
         if model.passes(o.raw, kind, model.load(json.dumps(operand)))
     ]
+    earlier = write_tables(tmp_path, weather_responses=inputs.table("weather_responses")[:45])
+    searches.weather_index_refresh(spark, earlier, reopened(warehouse))
     for _ in range(2):
         assert_rows(searches.weather_index_refresh(spark, inputs.folder, warehouse), expected)
     indexed = warehouse.read("observation_index").select("response_id", "pos").distinct()
