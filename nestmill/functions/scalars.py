@@ -14,6 +14,9 @@ STATE_SUFFIX = r", [A-Z]{2}\z"
 
 _PLAUSIBLE_WEEKS = (date(2000, 1, 3), date(2050, 1, 3))
 
+# Stored tables are laid out by this number, so it cannot change without rebuilding them.
+_KEY_BUCKETS = 16
+
 
 def partition_week(moment: Column | str) -> Column:
     """Give the Monday of a time's week, for partitioning.
@@ -24,6 +27,11 @@ def partition_week(moment: Column | str) -> Column:
     return F.greatest(first, F.least(F.trunc(moment, "week"), last))
 
 
+def key_bucket(*key: Column | str) -> Column:
+    """Give the partition of a key, so that a merge rewrites only the partitions of its own keys."""
+    return F.pmod(F.xxhash64(*key), F.lit(_KEY_BUCKETS)).cast("int")
+
+
 def replace_first(text: Column, pattern: str, replacement: str) -> Column:
     """Replace only the first match of a regular expression, by literal text."""
     start = F.regexp_extract(text, rf"\A((?s:.*?))(?:{pattern})", 1)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from nestmill.functions.access import is_given, is_object, member
+from nestmill.functions.access import elements, is_given, is_object, member
 from nestmill.functions.parsing import canonical, is_valid, parse, quote_numbers
 from nestmill.functions.readers import READER_OF_TYPE, Reader
 from nestmill.operators.staging import quoted, with_computed
@@ -108,14 +108,19 @@ class RecordFormat:
         """Give the fields of the records that have no misfit."""
         return self.typed(df, with_record).where(F.col("misfits") == "").drop("misfits")
 
-    def audit(self, df: DataFrame) -> DataFrame:
+    def audit(self, df: DataFrame, parsed: str | None = None) -> DataFrame:
         """Account for everything: one row per element, or per text that has no elements.
 
         ``outcome`` is 'sound', 'misfit' or 'stray' (not an object) for an element, and 'missing',
         'invalid', 'no_list' or 'empty_list' for a text. ``rejected`` holds the text or element
         that could not be used. The fields, ``misfits`` and ``record`` are there as well.
+        ``parsed`` names a column that holds the text's value already, which saves parsing it again.
         """
-        listed = df.withColumn("_list", self._elements).withColumns(
+        if parsed:
+            df = df.withColumn("_list", elements(member(F.col(parsed), *filter(None, [self.list_key])))).drop(parsed)
+        else:
+            df = df.withColumn("_list", self._elements)
+        listed = df.withColumns(
             {"_length": F.array_size("_list"), self.text: F.when(F.isnull("_list"), F.col(self.text))}
         )
         split = listed.select("*", F.posexplode_outer("_list").alias("pos", "record"))

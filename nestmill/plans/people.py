@@ -9,11 +9,11 @@ from nestmill.functions.access import array_length, element, is_given, member, t
 from nestmill.functions.parsing import canonical, parse
 from nestmill.functions.predicates import Pattern, contained_by, contains, has_all_keys, has_any_key, has_key
 from nestmill.functions.readers import as_int
+from nestmill.functions.scalars import key_bucket
 from nestmill.functions.sql import register_functions
 from nestmill.operators.constraints import enforce, foreign_key_violations
 from nestmill.operators.joins import latest, lookup
 from nestmill.operators.normalize import dimension
-from nestmill.operators.ordering import number_rows
 from nestmill.operators.records import Field, accepted, flatten, quarantined, with_fields
 from nestmill.operators.staging import cached, materialize, scratch_scope
 from nestmill.operators.unnest import parse_documents, texts_of, to_eav
@@ -39,29 +39,31 @@ GROUP BY skill
 """
 
 
-def load_people_files(folder: str, warehouse: Warehouse) -> DataFrame:
+def load_people_files(spark: SparkSession, files: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load a folder of export files, each line a JSON list of persons, and give the people table.
 
     Every line is first kept in ``people_raw`` with a serial id, its place, its text and its parsed
     value. ``load_people`` does the rest.
     """
-    raw = warehouse.table("people_raw")
-    with cached(in_read_order(read_lines(warehouse.spark, folder))) as lines, cached(number_lines(lines)) as placed:
-        numbered, text = number_rows(placed, ["file_path", "line_no"], "line_id"), F.col("line")
+    warehouse = warehouse or Warehouse.scratch(spark, "people")
+    raw, text = warehouse.table("people_raw"), F.col("line")
+    with cached(in_read_order(read_lines(spark, files))) as lines, scratch_scope(spark):
+        numbered = number_lines(lines, serial="line_id")
         raw.replace(numbered.withColumns({"text_json": text, "doc": parse(text)}).drop("line"))
     load_people(raw.read(), warehouse)
     return warehouse.read("people").select(*PERSON_COLUMNS)
 
 
 def load_people(lines: DataFrame, warehouse: Warehouse, run: str | None = None) -> None:
-    """Replace the people tables from rows of (line_id, text_json).
+    """Replace the people tables from rows of (line_id, text_json), and their parsed ``doc`` if they have one.
 
     - ``person_records``: every person as one JSON value
     - ``people`` and ``people_parsed``: the sound persons, with position as text and as VARIANT
     - ``people_quarantine``: bad lines, stray elements and rejected persons, with the reason
     """
+    parsed = [name for name in lines.columns if name == "doc"]
     with Load(warehouse, run) as load:
-        audit = load.stage(lambda: PERSON.audit(lines.select("line_id", "text_json")))
+        audit = load.stage(lambda: PERSON.audit(lines.select("line_id", "text_json", *parsed), *parsed))
         is_person = F.col("outcome").isin("sound", "misfit")
         load.write(
             person_records=lambda: audit().where(is_person).select(*_LINE_ORDER, "record"),
@@ -184,16 +186,17 @@ def people_merge_attributes(
     ``person_attributes`` stores the winners, and later runs merge only the lines that are new.
     """
     warehouse = warehouse or Warehouse.scratch(spark, "people")
-    attributes, people = warehouse.table("person_attributes"), warehouse.table("merged_people")
+    attributes, people = warehouse.table("person_attributes", partition_by="bucket"), warehouse.table("merged_people")
     lines = people_lines(spark, folder)
     sent = to_eav(PERSON.records(lines), F.col("record")).where(F.isnotnull("entity"))
-    sent = sent.select("entity", "attr", "val", *_LINE_ORDER, F.lit(1).cast("bigint").alias("times"))
+    once, bucket = F.lit(1).cast("bigint").alias("times"), key_bucket("entity").alias("bucket")
+    sent = sent.select("entity", "attr", "val", *_LINE_ORDER, once, bucket)
 
     def last_sent(rows: DataFrame) -> DataFrame:
-        return latest(rows, ["entity", "attr"], _LINE_ORDER, times=F.sum("times"))
+        return latest(rows, ["entity", "attr"], _LINE_ORDER, times=F.sum("times")).hint("rebalance", "bucket")
 
     for batch in id_batches(lines, "line_id", "people_lines", batches):
-        attributes.merge(not_yet_in(attributes, sent, "line_id", batch), ["entity", "attr"], last_sent, batch)
+        attributes.merge(not_yet_in(attributes, sent, "line_id", batch), ["bucket"], last_sent, batch)
 
     names = ["last_name", "first_name", "email", "phone", "company", "position"]
     attr, val = F.col("attr"), F.col("val")

@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nestmill.functions.scalars import key_bucket
 from nestmill.operators.changes import update_from
 from nestmill.operators.constraints import enforce, foreign_key_violations
 from nestmill.operators.joins import all_present, latest
@@ -26,7 +27,7 @@ from nestmill.sources.formats import (
     SKY_MEASURES,
     weather_responses,
 )
-from nestmill.sources.loads import Load
+from nestmill.sources.loads import Load, id_batches, not_yet_in
 from nestmill.sources.warehouse import Batch, Table, Warehouse
 
 
@@ -91,7 +92,10 @@ def weather_measures_backfill(
 
 
 def merge_cities(observations: DataFrame, cities: Table, batch: Batch) -> None:
-    """Update known cities from a batch of observations and number the new ones after them."""
+    """Update known cities from a batch of observations with a ``period``, and number the new ones after them.
+
+    The table is partitioned by ``bucket``, and only the buckets of the batch's cities are rewritten.
+    """
     if cities.has(batch):
         return
     seen = observations.where(all_present(*SITE)).select(
@@ -100,19 +104,20 @@ def merge_cities(observations: DataFrame, cities: Table, batch: Batch) -> None:
         "country",
         *CAPTURE_ORDER,
         F.lit(None).cast("bigint").alias("city_id"),
-        F.lit(batch.number).alias("first_batch"),
+        F.col("period").alias("first_batch"),
         F.lit(1).cast("bigint").alias("observations"),
+        key_bucket(*SITE).alias("bucket"),
     )
-    merged = latest(
-        seen.unionByName(cities.read()) if cities.exists() else seen,
-        SITE,
-        CAPTURE_ORDER,
-        city_id=F.max("city_id"),
-        first_batch=F.min("first_batch"),
-        observations=F.sum("observations"),
-    )
-    with scratch_scope(merged.sparkSession):
-        cities.rewrite(extend_keys(materialize(merged), "city_id", SITE), batch)
+    totals = {"city_id": F.max("city_id"), "first_batch": F.min("first_batch"), "observations": F.sum("observations")}
+    with scratch_scope(seen.sparkSession):
+        merged = materialize(latest(seen, SITE, CAPTURE_ORDER, **totals))
+        buckets, highest = merged.select("bucket").distinct(), 0
+        if cities.exists():
+            highest = cities.read().agg(F.max("city_id")).first()[0] or 0
+            known = cities.read().where(F.col("bucket").isin([row.bucket for row in buckets.collect()]))
+            merged = materialize(latest(merged.unionByName(known), SITE, CAPTURE_ORDER, **totals))
+        numbered = extend_keys(merged, "city_id", SITE, above=highest)
+        cities.replace_keys(buckets, numbered.hint("rebalance", "bucket"), batch)
 
 
 def cities_incremental_merge(
@@ -121,14 +126,17 @@ def cities_incremental_merge(
     warehouse: Warehouse | None = None,
     borders: Sequence[datetime] = (datetime(2024, 2, 19, tzinfo=UTC), datetime(2024, 3, 1, tzinfo=UTC)),
 ) -> DataFrame:
-    """Grow ``cities`` period by period of capture time. A city keeps the key that it first got."""
+    """Grow ``cities`` period by period of capture time. A city keeps the key that it first got.
+
+    A later run merges the responses that have landed since, whichever period they were captured in.
+    """
     warehouse = warehouse or Warehouse.scratch(spark, "weather")
-    cities = warehouse.table("cities")
-    period = sum(((F.col("captured_at") >= border).cast("int") for border in borders), F.lit(1)).alias("period")
-    sound = OBSERVATION.sound(weather_responses(spark, folder))
-    with Load(warehouse) as load:
-        staged = load.stage(lambda: sound.select(period, *SITE, "api_id", "country", *CAPTURE_ORDER))
-        for number in range((cities.progress("periods") or 0) + 1, len(borders) + 2):
-            merge_cities(staged().where(F.col("period") == number), cities, Batch("periods", number))
+    cities = warehouse.table("cities", partition_by="bucket")
+    period = sum(((F.col("captured_at") >= border).cast("int") for border in borders), F.lit(1))
+    responses = weather_responses(spark, folder).withColumn("period", period)
+    for number in range(1, len(borders) + 2):
+        captured = responses.where(F.col("period") == number)
+        for batch in id_batches(captured, "response_id", f"period {number}"):
+            merge_cities(OBSERVATION.sound(not_yet_in(cities, captured, "response_id", batch)), cities, batch)
     last_captured = F.col("captured_at").alias("last_captured_at")
     return cities.read().select("city_id", *SITE, "api_id", "country", "first_batch", last_captured, "observations")

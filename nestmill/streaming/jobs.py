@@ -43,9 +43,11 @@ def normalize_pages(responses: DataFrame, warehouse: Warehouse, batch: Batch) ->
             lambda: warehouse.table("jobs_quarantine").append(quarantined(audit, "response_id"), batch),
         )
 
-        # The links come from the merged table, since the batch may hold only an outdated posting.
-        touched = postings.select("id").distinct()
-        current = place_links(jobs.read().join(touched, "id", "semi"), locations.read(), "week")
+        # The links come from the merged table, since the batch may hold only an outdated posting. The
+        # version that outdates it cannot lie in an earlier week.
+        touched, earliest = postings.select("id").distinct(), postings.agg(F.min("week")).first()[0]
+        recent = jobs.read().where(F.col("week") >= F.lit(earliest))
+        current = place_links(recent.join(touched, "id", "semi"), locations.read(), "week")
         links.replace_keys(touched.toDF("job_id"), current, batch)
 
 

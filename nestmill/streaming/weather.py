@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nestmill.functions.scalars import partition_week
+from nestmill.functions.scalars import key_bucket, partition_week
 from nestmill.operators.joins import all_present
 from nestmill.operators.records import accepted, quarantined
 from nestmill.operators.staging import cached
@@ -83,7 +83,7 @@ def stream_weather_hourly(
 
 def merge_city_readings(responses: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
     """Keep each city's two newest readings in ``city_latest``, which is all that a late one can displace."""
-    reading = F.struct("ts", *CAPTURE_ORDER, *_CITY_READING)
+    reading, bucket = F.struct("ts", *CAPTURE_ORDER, *_CITY_READING), key_bucket("api_id").alias("bucket")
 
     def nth(place: int) -> Column:
         return F.max(F.when(F.col("place") == place, reading))
@@ -93,10 +93,12 @@ def merge_city_readings(responses: DataFrame, warehouse: Warehouse, batch: Batch
         # Spark applies the limit in every task before the shuffle, so a busy city stays small.
         place = F.row_number().over(Window.partitionBy("api_id").orderBy(F.desc("ts")))
         top_two = candidates.withColumn("place", place).where(F.col("place") <= 2)
-        return top_two.groupBy("api_id").agg(nth(1).alias("newest"), nth(2).alias("previous"))
+        kept = top_two.groupBy("api_id").agg(nth(1).alias("newest"), nth(2).alias("previous"))
+        return kept.select("*", bucket).hint("rebalance", "bucket")
 
-    singles = OBSERVATION.sound(responses).select("api_id", reading.alias("newest"), F.lit(None).alias("previous"))
-    warehouse.table("city_latest").merge(singles, ["api_id"], fold, batch)
+    columns = "api_id", reading.alias("newest"), F.lit(None).alias("previous"), bucket
+    singles = OBSERVATION.sound(responses).select(*columns)
+    warehouse.table("city_latest", partition_by="bucket").merge(singles, ["bucket"], fold, batch)
 
 
 def stream_city_latest(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from tests.json_model import canonical, get, text
 TYPED = "id last_name first_name email phone gender company position"
 
 
-def test_file_load_keeps_sound_persons_and_quarantines_the_rest(warehouse, tmp_path):
+def test_file_load_keeps_sound_persons_and_quarantines_the_rest(spark, warehouse, tmp_path):
     exports = tmp_path / "exports"
     exports.mkdir()
     # Made-up persons and deliberately broken lines.
@@ -19,7 +19,7 @@ def test_file_load_keeps_sound_persons_and_quarantines_the_rest(warehouse, tmp_p
     (exports / "b.json").write_bytes(b'{}\n["caf\xe9"]\n[{"id":"x","gender":"Male"},{"position":null}]')
 
     for _ in range(2):
-        loaded = people.load_people_files(str(exports), warehouse)
+        loaded = people.load_people_files(spark, str(exports), warehouse)
         assert_rows(loaded.select("id", "gender", "position"), [("1", "F", '{"a":[],"b":1.5}'), (None,) * 3])
     assert_rows(
         warehouse.read("people_raw").select("line_id", "line_no", F.isnotnull("doc")),

@@ -1,14 +1,17 @@
 """Jobs that are stopped half way, resumed, or fed their input in parts give the same tables."""
 
+import itertools
+import json
 import random
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 
-from nestmill.plans import job_pay, job_upkeep, people
+from nestmill.plans import job_pay, job_upkeep, landing, people, weather_upkeep
 from nestmill.plans.rebuild import rebuild_all_tables
+from nestmill.sources.catalog import Catalog
 from nestmill.sources.filesystem import Files
 from nestmill.sources.inputs import stream_table
 from nestmill.streaming import documents, jobs, runner, weather
@@ -84,6 +87,56 @@ def test_upserts_resume_under_other_batch_borders(spark, inputs, warehouse):
     assert_rows(refused, [p("response_id pos") for p in inputs.postings if not p.sound or p.id is None])
 
 
+@pytest.mark.parametrize(
+    ("job", "table"), [(job_upkeep.jobs_upsert_latest, "jobs"), (landing.landing_append_by_day, "responses")]
+)
+def test_sql_users_see_whole_tables_wherever_a_run_stops(spark, warehouse, tmp_path, job, table):
+    def land(number):
+        page = {"response_id": number, "response": f'[{{"id":{number}}}]', "captured_at": MARCH, "captured_by": "x"}
+        return write_tables(tmp_path, job_responses=[page], weather_responses=[])
+
+    run, allowed = Catalog._run, []
+
+    def run_or_stop(catalog, statement):
+        if not allowed:
+            raise InterruptedError
+        allowed.pop()
+        return run(catalog, statement)
+
+    job(spark, land(0), warehouse)
+    for old_rows in itertools.count(1):
+        folder, restarted, finished = land(old_rows), reopened(warehouse), None
+        allowed[:] = range(old_rows - 1)
+        with patch.object(Catalog, "_run", run_or_stop), suppress(InterruptedError):
+            finished = job(spark, folder, restarted)
+        assert warehouse.catalog.read(table).count() in (old_rows, old_rows + 1)
+        job(spark, folder, reopened(warehouse))
+        assert warehouse.catalog.read(table).count() == old_rows + 1
+        if finished is not None:
+            break
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (people.people_merge_attributes, "person_attributes"),
+        (weather_upkeep.cities_incremental_merge, "cities"),
+        (weather.stream_city_latest, "city_latest"),
+    ],
+)
+def test_a_batch_of_one_key_rewrites_one_partition(spark, warehouse, tmp_path, job, table):
+    def merge(number, keys):
+        records = [{"id": key, "name": f"town {key}", "dt": number, "coord": {"lat": 1, "lon": 2}} for key in keys]
+        envelope = {"response_id": number, "response": json.dumps({"list": records}), "captured_at": MARCH}
+        line = {"line_id": number, "text_json": json.dumps(records)}
+        folder = write_tables(tmp_path, people_lines=[line], weather_responses=[envelope])
+        return rows_of(job(spark, folder, reopened(warehouse))), set(warehouse.read(table).inputFiles())
+
+    (old_rows, old_files), (new_rows, new_files) = merge(1, range(200)), merge(2, [200])
+    assert set(old_rows) < set(new_rows) and len(new_rows) == 201
+    assert len({Path(name).parent.name for name in old_files ^ new_files}) == 1 < len(old_files)
+
+
 def test_attribute_merges_take_only_new_lines(spark, inputs, warehouse, tmp_path):
     lines = inputs.table("people_lines")
     for part in (lines[:40], lines[40:]):
@@ -116,7 +169,7 @@ def typed_people(inputs):
         (documents.stream_filter_matches, "api_documents", "daily_matches", daily_matches),
     ],
 )
-def test_streams_ignore_arrival_order_and_restarts(
+def test_streams_ignore_arrival_order_file_dates_and_restarts(
     spark, inputs, warehouse, tmp_path, stream, source, last_table, expected
 ):
     rows, staged_before = inputs.table(source), staging_tables(spark)
@@ -124,7 +177,7 @@ def test_streams_ignore_arrival_order_and_restarts(
     folder = write_tables(tmp_path, saved_filters=inputs.table("saved_filters"), **{source: rows[::2]})
     early = rows_of(stream(spark, folder, warehouse))
 
-    write_tables(tmp_path, **{source: rows[1::2]})
+    write_tables(tmp_path, days_old=30, **{source: rows[1::2]})
     with stopped_before_commit_of(last_table):
         stream(spark, folder, reopened(warehouse))
     final = stream(spark, folder, reopened(warehouse))
