@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nestmill.functions.access import is_given, is_object, member, members, string_of, text_of, type_of
+from nestmill.functions.access import elements, is_given, is_object, member, members, string_of, text_of, type_of
 from nestmill.functions.inference import fitting_types, narrowest_type
 from nestmill.functions.parsing import canonical, parse
 from nestmill.functions.recursive import path_counts
@@ -39,15 +39,17 @@ def records_to_eav(spark: SparkSession, folder: str) -> DataFrame:
 
 def discover_record_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Count how many persons, postings, observations and weather envelopes have each key."""
-    weather = weather_responses(spark, folder)
-    records = stack(
+    listed = stack(
         "record_kind",
         person=PERSON.records(people_lines(spark, folder)).select("record"),
         posting=POSTING.records(job_responses(spark, folder)).select("record"),
-        observation=OBSERVATION.records(weather).select("record"),
-        envelope=weather.select(parse(F.col("response")).alias("record")),
     )
-    return discover_keys(records, F.col("record"), "record_kind")
+    # One parse gives an envelope and, after it, its observations.
+    envelope = F.col("doc")
+    parts = F.array_prepend(F.ifnull(elements(member(envelope, OBSERVATION.list_key)), F.array()), envelope)
+    weather = parse_documents(weather_responses(spark, folder), "response").select(F.posexplode(parts))
+    kind = F.when(F.col("pos") == 0, "envelope").otherwise("observation")
+    return discover_keys(listed.union(weather.select(kind, "col")), F.col("record"), "record_kind")
 
 
 def weather_inspect_sample(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestmill.functions.access import array_length
 from nestmill.operators.constraints import enforce, foreign_key_violations, primary_key_violations
-from nestmill.operators.joins import all_present
+from nestmill.operators.joins import all_present, stack
 from nestmill.operators.normalize import dimension, with_first_id
 from nestmill.operators.ordering import with_running_totals
 from nestmill.operators.records import accepted, quarantined
@@ -31,7 +31,7 @@ def load_weather(responses: DataFrame, warehouse: Warehouse, run: str | None = N
     """Replace the weather tables, keeping every observation, and save the analysis views.
 
     - ``observations``: numbered in landing order, with their JSON, city key and time
-    - ``cities``: one row per observation; the lowest id of a site is that site's key
+    - ``cities``: one row per observation; the lowest id of a site is that site's key, marked ``is_key``
     - ``measures``: for the observations that have a city
     - ``forecasts``: unique by id and icon, with what breaks that key in ``forecast_problems``
     - ``city_forecast_links``: one row per condition, from its city to its forecast id
@@ -51,7 +51,7 @@ def load_weather(responses: DataFrame, warehouse: Warehouse, run: str | None = N
                 .join(audit().select(*LANDING_ORDER, "record"), list(LANDING_ORDER))
                 .select("observation_id", *LANDING_ORDER, "city_id", "record", *CAPTURE, "ts")
             ),
-            cities=lambda: city_rows(linked()),
+            cities=lambda: city_rows(linked(), F.col("city_id").eqNullSafe(F.col("observation_id")).alias("is_key")),
             measures=lambda: (
                 linked().where(F.isnotnull("city_id")).select("observation_id", "city_id", *MEASURES)
             ),
@@ -60,12 +60,9 @@ def load_weather(responses: DataFrame, warehouse: Warehouse, run: str | None = N
             city_forecast_links=lambda: _city_links(linked()).select("link_id", "city_id", "forecast_id"),
             weather_quarantine=lambda: quarantined(audit(), "response_id"),
         )
-    enforce(
-        **{
-            f"{child}_city": foreign_key_violations(warehouse.read(child), warehouse.read("cities"), ["city_id"])
-            for child in ("observations", "measures", "city_forecast_links")
-        }
-    )
+    children = "observations", "measures", "city_forecast_links"
+    used = stack("table_name", **{name: warehouse.read(name).select("city_id") for name in children}).distinct()
+    enforce(city_keys=foreign_key_violations(used, warehouse.read("cities").where("is_key"), ["city_id"]))
     warehouse.catalog.save_view("weather_analysis_folded", weather_views.FOLDED_ANALYSIS_VIEW)
     warehouse.catalog.save_view("weather_analysis", weather_views.ANALYSIS_VIEW)
 
@@ -128,10 +125,10 @@ def link_observations(stored: DataFrame) -> DataFrame:
     return with_first_id(numbered, SITE, "observation_id", "city_id")
 
 
-def city_rows(numbered: DataFrame) -> DataFrame:
+def city_rows(numbered: DataFrame, *further: Column) -> DataFrame:
     """Lift one city row out of each observation, under the observation's number."""
     key = F.col("observation_id").alias("city_id")
-    return numbered.select(key, "city_name", "api_id", "lat", "lon", "country", *CAPTURE)
+    return numbered.select(key, "city_name", "api_id", "lat", "lon", "country", *CAPTURE, *further)
 
 
 def look_up_cities(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:

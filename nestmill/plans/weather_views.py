@@ -14,9 +14,9 @@ WITH link_counts AS (
     GROUP BY ALL
 ), linked_cities AS (
     SELECT /*+ REBALANCE */ c.*, f.* EXCEPT (city_id)
-    FROM (SELECT DISTINCT city_id FROM {observations}) used
-    JOIN {cities} c ON c.city_id = used.city_id
+    FROM {cities} c
     LEFT JOIN city_forecasts f ON f.city_id = c.city_id
+    WHERE c.is_key
 )
 SELECT
     o.observation_id, o.response_id, o.pos, c.forecast_id, c.icon_id,

@@ -1,5 +1,6 @@
 """Properties of physical plans that decide how jobs behave on large input."""
 
+import json
 from datetime import UTC, datetime
 
 import pytest
@@ -7,7 +8,11 @@ from pyspark.sql import functions as F
 
 from nestmill.operators.staging import spread
 from nestmill.plans import documents, exploration, job_reports, people, quality, searches, weather_reports
+from nestmill.plans.jobs import jobs_api_to_analysis
+from nestmill.plans.weather import weather_api_to_analysis
 from nestmill.sources.formats import OBSERVATION, weather_responses
+from tests.inputs import write_tables
+from tests.settings import session_settings
 
 
 @pytest.fixture
@@ -59,3 +64,25 @@ def test_only_a_small_input_is_shuffled_before_parsing(spark, plan_of):
 
 def test_a_ranking_is_cut_short_before_its_shuffle(spark, inputs, plan_of):
     assert "row_number(), 3, Partial" in plan_of(job_reports.top_paying_jobs_per_city(spark, inputs.folder))
+
+
+@pytest.mark.parametrize("job", [jobs_api_to_analysis, weather_api_to_analysis])
+def test_the_saved_views_split_a_hot_key(spark, tmp_path, job):
+    def response(number):
+        place = "Hot" if number % 2 else f"Cold {number}"
+        postings = [{"id": f"{number} {n}", "locations": [f"{place}, AA"]} for n in range(30)]
+        envelope = {"list": [{"name": place, "coord": {"lat": 1, "lon": 1}, "dt": number * 30 + n} for n in range(30)]}
+        return {"response_id": number, "response": json.dumps(postings if job is jobs_api_to_analysis else envelope)}
+
+    rows = [response(number) for number in range(100)]
+    tight = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with session_settings(spark, tight):
+        view = job(spark, write_tables(tmp_path, job_responses=rows, weather_responses=rows))
+        assert len(view.collect()) == 3000
+    assert "skew=true" in view._jdf.queryExecution().executedPlan().toString()
