@@ -1,4 +1,4 @@
-"""Choose column types for JSON values.
+"""Choose column types and names for JSON values.
 
 A value's possible types are a bit mask, so the types that suit a whole column are the bitwise AND
 of its values' masks.
@@ -6,6 +6,9 @@ of its values' masks.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,5 +51,24 @@ def mostly_fitting(masks: Column, share: float) -> Column:
     return sum(F.when(F.count_if(masks.bitwiseAND(bit) != 0) >= needed, bit).otherwise(0) for bit in bits)
 
 
+def common_type(one: str, other: str) -> str:
+    """Name the narrowest column type that takes the values of two others."""
+    types = {one, other} - {"unknown"}
+    if len(types) > 1 and "json" not in types and not types <= {"int", "bigint", "double"}:
+        return "string"
+    return max(types, key=COLUMN_TYPES.index, default="unknown")
+
+
+def plain_name(keys: Iterable[str], taken: set[str]) -> str:
+    """Make a plain SQL name from keys, numbering it if need be, and mark it as taken."""
+    name = stem = "_".join(re.findall("[a-z0-9]+", " ".join(keys).lower()))[:80].rstrip("_") or "value"
+    number = 1
+    while name in taken:
+        number += 1
+        name = f"{stem}_{number}"
+    taken.add(name)
+    return name
+
+
 def _mask(*names: str) -> int:
     return sum(1 << COLUMN_TYPES.index(name) for name in names)

@@ -1,227 +1,232 @@
-"""Split documents of unknown shape into relational tables, without a hand-written schema.
+"""Split feeds of unknown shape into relational tables, without a hand-written schema.
 
-Documents are first cut into cells. A cell is one value together with the list it lies in, if any,
-and the keys that lead to it from the document or from the list's element. A profile of the cells
-then decides the layout:
+Documents are cut into rows of cells (see ``operators.shredding``). Each feed's own profile then decides
+its tables, whatever the other feeds hold:
 
-- common cells outside lists become typed columns of ``entities``, with nested objects flattened
-- a common list of repeating strings becomes a dimension and a bridge
-- any other common list becomes a typed child table, keyed by (doc_id, pos)
-- rare cells, and values that do not fit their column, are kept as JSON in ``leftovers``, so none is lost
+- an *entity* table, with a typed column for each common cell and nested objects flattened
+- a *child* table for each common list at any depth, keyed by (doc_id, row_path), with ``parent_path``
+- a *key_value* table likewise for each common object whose keys are data
+- a *dimension* and a *bridge* for each common list of repeating strings
+- a view ``<entity table>_flat`` with one row per document and row below it
 
-The view ``flat_documents`` has one row per document and list element.
+Rare cells, and values that do not fit their column, are kept as JSON in ``leftovers``, so none is lost.
 """
 
 from __future__ import annotations
 
+import functools
 import json
 import re
 from collections import defaultdict
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from nestmill.functions.access import array_length, elements, is_given, keys_of, member, members, string_of
-from nestmill.functions.inference import fitting_types, mostly_fitting, narrowest_type
+from nestmill.functions.access import is_array, is_given, is_object, string_of
+from nestmill.functions.inference import fitting_types, mostly_fitting, narrowest_type, plain_name
 from nestmill.functions.parsing import canonical
 from nestmill.functions.readers import READER_OF_TYPE
+from nestmill.operators.joins import lookup, lookup_null_safe
 from nestmill.operators.normalize import dimension
-from nestmill.operators.staging import materialize, quoted, with_computed
-from nestmill.operators.unnest import unnest_elements
-from nestmill.sources.formats import CAPTURE, feed_documents
+from nestmill.operators.shredding import find_maps, shred
+from nestmill.operators.staging import literal_rows, materialize, quoted, with_computed
+from nestmill.sources.formats import CAPTURE, valid_feed_responses
 from nestmill.sources.loads import Load
 from nestmill.sources.warehouse import Warehouse
 
-_ORIGIN = ("doc_id", "feed", *CAPTURE)
-_NO_LIST = ""
-_TYPES_THAT_TAKE_ANYTHING = ("string", "json", "unknown")
+_TABLE = ("feed", "table_path")
+_PLACE = ("doc_id", "row_path", "parent_path", "pos")
+_KEY_COLUMNS = {
+    "entity": ("doc_id", *CAPTURE),
+    "child": _PLACE,
+    "key_value": (*_PLACE, "key"),
+    "dimension": (*_PLACE, "value_id"),
+}
+_LAYOUT = (
+    "feed string, table_path string, table_name string, table_kind string, parent_table string, flat_view string, "
+    "row_count bigint, column_name string, cell_path string, column_type string, value_count bigint"
+)
+
+
+class ColumnLayout(NamedTuple):
+    """A proposed column, and how many of its table's rows have a value for it."""
+
+    name: str
+    cell_path: str
+    column_type: str
+    value_count: int
 
 
 @dataclass(frozen=True)
 class TableLayout:
-    """A proposed table: the list it comes from and its columns, each with the profile of its cells."""
+    """A proposed table. A dimension also has a bridge, named like it with ``_links``."""
 
+    feed: str | None
+    table_path: str
     name: str
-    list_path: str
-    columns: dict[str, Row]
-    is_dimension: bool
+    kind: str
+    parent: str | None
+    flat_view: str
+    row_count: int
+    columns: list[ColumnLayout]
 
 
 def normalize_documents(
-    documents: DataFrame, warehouse: Warehouse, min_share: float = 0.002, max_columns: int = 200, min_fit: float = 0.9
+    documents: DataFrame, warehouse: Warehouse, min_share: float = 0.05, min_fit: float = 0.9
 ) -> list[TableLayout]:
-    """Write the tables and the view for rows of (doc_id, feed, captured_at, captured_by, doc).
+    """Write tables and views for rows of (doc_id, feed, captured_at, captured_by) and a valid ``response``.
 
-    Up to ``max_columns`` kinds of cell that occur at least ``min_share`` times per document get a
-    column, of the narrowest type that holds the share ``min_fit`` of their values. To give a feed
-    tables of its own, pass only its documents.
+    A list gets a table, and a cell a column, if the share ``min_share`` of the rows around it have it.
+    A column has the narrowest type that holds the share ``min_fit`` of its values. The table ``layouts``
+    describes the result. Documents without a feed count as one feed.
     """
     with Load(warehouse) as load:
-        staged = materialize(documents.select(*_ORIGIN, "doc"))
-        entities, *lists = layouts = _propose(_cells(staged), staged.count() * min_share, max_columns, min_fit)
-        bridged = [layout for layout in lists if layout.is_dimension]
-        load.write(
-            entities=partial(_entities, staged, entities),
-            leftovers=partial(_leftovers, staged, layouts),
-            **{each.name: partial(_values if each in bridged else _children, staged, each) for each in lists},
-        )
-        for layout in bridged:
-            links = _children(staged, layout).join(warehouse.read(layout.name), list(layout.columns), "left")
-            warehouse.table(f"{layout.name}_links").replace(links.select("doc_id", "pos", "value_id"))
-    warehouse.catalog.save_view("flat_documents", _flat_view(lists))
+        valid = materialize(documents.select("doc_id", "feed", *CAPTURE, "response"))
+        rows = materialize(shred(valid, "response", find_maps(valid, "response")))
+        layouts = _propose(_profile(rows, min_share, min_fit), min_share, min_fit)
+        described = materialize(_describe(warehouse.spark, layouts))
+        sorted_out = materialize(_with_table_names(rows, described), partition_by="table_name")
+
+        tables = {"layouts": lambda: described, "leftovers": lambda: _leftovers(rows, described)}
+        for layout in layouts:
+            own, columns = sorted_out.where(F.col("table_name") == layout.name), _KEY_COLUMNS[layout.kind]
+            if layout.kind == "dimension":
+                tables[f"{layout.name}_links"] = functools.partial(own.select, *columns)
+                own, columns = own.where(F.isnotnull("value_id")).dropDuplicates(["value_id"]), ("value_id",)
+            tables[layout.name] = functools.partial(_typed, own, columns, layout)
+        load.write(**tables)
+
+    by_view = defaultdict(list)
+    for layout in layouts:
+        by_view[layout.flat_view].append(layout)
+    for view, (entities, *children) in by_view.items():
+        warehouse.catalog.save_view(view, _flat_view(entities, children))
     return layouts
 
 
-def auto_normalize_documents(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None
-) -> DataFrame:
-    """Normalize all feeds into entity, child, dimension and bridge tables, and give the flat view."""
+def auto_normalize_documents(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Give each feed its own entity, child, dimension and bridge tables and flat view, and list their columns."""
     warehouse = warehouse or Warehouse.scratch(spark, "feeds")
-    normalize_documents(feed_documents(spark, folder), warehouse)
-    return warehouse.catalog.read("flat_documents")
-
-
-def _cells(documents: DataFrame) -> DataFrame:
-    """Open a document's members, then lists among them, then the members of what that gives."""
-    no_keys, value, in_list = F.array().cast("array<string>"), F.col("val"), F.isnotnull("pos")
-    top = _open_objects(documents.select("doc_id", no_keys.alias("keys"), F.col("doc").alias("val")))
-    listed = _unless_filled(top, elements(value)).select("*", F.posexplode_outer("inside").alias("pos", "part"))
-    placed = listed.select(
-        "doc_id",
-        F.when(in_list, F.to_json("keys")).otherwise(_NO_LIST).alias("list_path"),
-        "pos",
-        F.when(in_list, no_keys).otherwise(F.col("keys")).alias("keys"),
-        F.coalesce("part", value).alias("val"),
-    )
-    return _open_objects(placed).withColumn("cell_path", F.to_json("keys"))
+    normalize_documents(valid_feed_responses(spark, folder), warehouse)
+    return warehouse.read("layouts")
 
 
-def _open_objects(df: DataFrame) -> DataFrame:
-    """Replace each non-empty object in ``val`` by its members, extending ``keys``."""
-    listed = _unless_filled(df, members(F.col("val"))).select("*", F.explode_outer("inside").alias("key", "part"))
-    longer = F.when(F.isnull("key"), F.col("keys")).otherwise(F.array_append("keys", F.col("key")))
-    return listed.withColumns({"keys": longer, "val": F.coalesce("part", "val")}).drop("inside", "key", "part")
+def _cells(rows: DataFrame) -> DataFrame:
+    return rows.select(*_TABLE, "doc_id", "row_path", F.explode("cells").alias("cell_path", "val"))
 
 
-def _unless_filled(df: DataFrame, inside: Column) -> DataFrame:
-    """Add ``inside``, and keep ``val`` only if that is empty, so a container is not copied to every part."""
-    is_empty = F.ifnull(F.size("inside"), F.lit(0)) <= 0
-    return df.withColumn("inside", inside).withColumn("val", F.when(is_empty, F.col("val")))
+def _is_scalar(value: Column) -> Column:
+    return is_given(value) & ~is_object(value) & ~is_array(value)
 
 
-def _propose(cells: DataFrame, min_cells: float, max_columns: int, min_fit: float) -> list[TableLayout]:
-    """Lay out the entity table, followed by one table per common list."""
+def _profile(rows: DataFrame, min_share: float, min_fit: float) -> list[Row]:
+    """Describe each possible table by its rows, its lists and the columns that are common in it."""
     value = F.col("val")
-    judged = cells.withColumns({"fits": fitting_types(value), "text": F.when(F.size("keys") == 0, string_of(value))})
-    # An empty list or object says that there is nothing, which is no reason for a column.
-    profile = judged.groupBy("list_path", "cell_path").agg(
-        F.count_if(~_part_count(value).eqNullSafe(0)).alias("cells"),
+    text = F.when(F.col("cell_path") == "[]", string_of(value))
+    cells = _cells(rows).where(_is_scalar(value)).withColumns({"fits": fitting_types(value), "text": text})
+    columns = cells.groupBy(*_TABLE, "cell_path").agg(
+        F.count("*").alias("value_count"),
         F.count("text").alias("strings"),
         F.approx_count_distinct("text", 0.1).alias("different_strings"),
-        mostly_fitting(F.col("fits"), min_fit).alias("fits"),
+        narrowest_type(mostly_fitting(F.col("fits"), min_fit)).alias("column_type"),
     )
-    common = profile.where(F.col("cells") >= min_cells).withColumn("column_type", narrowest_type(F.col("fits")))
-    by_list: dict[str, list[Row]] = {_NO_LIST: []}
-    for row in common.orderBy(F.desc("cells"), "list_path", "cell_path").take(max_columns):
-        by_list.setdefault(row.list_path, []).append(row)
-
-    layouts, table_names, column_names = [], set(), {*_ORIGIN, "pos", "list_name", "value_id"}
-    for list_path, rows in by_list.items():
-        is_list = list_path != _NO_LIST
-        is_dimension = is_list and _repeats_strings(rows[0], min_fit * sum(row.cells for row in rows))
-        name = f"{_fresh_name(list_path, table_names)}_list" if is_list else "entities"
-        kept = rows[:1] if is_dimension else rows
-        columns = {_fresh_name(list_path + row.cell_path, column_names): row for row in kept}
-        layouts.append(TableLayout(name, list_path, columns, is_dimension))
-    return layouts
-
-
-def _repeats_strings(profile: Row, at_least: float) -> bool:
-    return profile.strings >= max(at_least, 2 * profile.different_strings)
-
-
-def _part_count(value: Column) -> Column:
-    return F.coalesce(F.array_size(keys_of(value)), array_length(value))
-
-
-def _fresh_name(path: str, taken: set[str]) -> str:
-    """Make a plain SQL name from a path, numbering it if need be, and mark it as taken."""
-    name = stem = "_".join(re.findall("[a-z0-9]+", path.lower()))[:100] or "value"
-    number = 1
-    while name in taken:
-        number += 1
-        name = f"{stem}_{number}"
-    taken.add(name)
-    return name
-
-
-def _entities(documents: DataFrame, layout: TableLayout) -> DataFrame:
-    def is_opened(value: Column, depth: int) -> Column:
-        return F.lit(depth < 2) & (_part_count(value) > 0)
-
-    return _typed(documents, _ORIGIN, F.col("doc"), layout, is_opened)
-
-
-def _children(documents: DataFrame, layout: TableLayout) -> DataFrame:
-    def is_opened(value: Column, depth: int) -> Column:
-        return F.lit(depth < 1) & (F.array_size(keys_of(value)) > 0)
-
-    listed = unnest_elements(documents, member(F.col("doc"), *json.loads(layout.list_path)), "pos", "item")
-    return _typed(listed, ["doc_id", "pos"], F.col("item"), layout, is_opened)
-
-
-def _typed(
-    df: DataFrame, kept: Sequence[str], root: Column, layout: TableLayout, is_opened: Callable[[Column, int], Column]
-) -> DataFrame:
-    """Read a layout's columns below ``root``. A value that was opened further is not a cell itself."""
-    cells, columns = [], []
-    for name, profile in layout.columns.items():
-        keys, value = json.loads(profile.cell_path), F.col(name)
-        cells.append((member(F.col("_top")[keys[0]], *keys[1:]) if keys else root).alias(name))
-        typed = READER_OF_TYPE.get(profile.column_type, _as_json_text)(value)
-        if profile.column_type in _TYPES_THAT_TAKE_ANYTHING:
-            typed = F.when(is_opened(value, len(keys)), None).otherwise(typed)
-        columns.append(F.when(F.isnotnull(value), typed).alias(name))
-    return df.withColumn("_top", members(root)).select(*kept, *cells).select(*kept, *columns)
-
-
-def _as_json_text(value: Column) -> Column:
-    return F.when(is_given(value), canonical(value))
-
-
-def _values(documents: DataFrame, layout: TableLayout) -> DataFrame:
-    return dimension(_children(documents, layout).dropna(), list(layout.columns), "value_id")
-
-
-def _leftovers(documents: DataFrame, layouts: list[TableLayout]) -> DataFrame:
-    paths_by_type = defaultdict(list)
-    for layout in layouts:
-        for profile in layout.columns.values():
-            paths_by_type[profile.column_type].append(f"{profile.list_path} {profile.cell_path}")
-    value, has_column = F.col("val"), F.lit(False)
-    for column_type, paths in paths_by_type.items():
-        fits = F.col("path").isin(paths)
-        if column_type not in _TYPES_THAT_TAKE_ANYTHING:
-            fits &= F.is_variant_null(value) | F.isnotnull(READER_OF_TYPE[column_type](value))
-        has_column |= fits
-    cells = _cells(documents).withColumn("path", F.concat_ws(" ", "list_path", "cell_path"))
-    rest = with_computed(cells, has_column=has_column).where(~F.col("has_column"))
-    return rest.select("doc_id", "list_path", "pos", "cell_path", canonical(F.col("val")).alias("val"))
-
-
-def _flat_view(lists: list[TableLayout]) -> str:
-    """Stack the lists before joining them, so that two lists of one document do not multiply."""
-    if not lists:
-        return "SELECT * FROM {entities}"
-    every_column = [name for layout in lists for name in layout.columns]
+    counts = F.count("*").alias("row_count"), F.count_if(F.col("pos") == 0).alias("lists")
+    tables = materialize(rows.groupBy(*_TABLE).agg(*counts))
+    feeds = tables.where(F.col("table_path") == "[]").select("feed", F.col("row_count").alias("documents"))
+    # One-off paths are left out before anything is collected.
+    tables = lookup_null_safe(tables, feeds, ["feed"]).where(F.col("row_count") >= min_share**2 * F.col("documents"))
+    column = F.struct("cell_path", "column_type", "value_count", "strings", "different_strings")
+    common = F.collect_list(F.when(F.col("value_count") >= min_share * F.col("row_count"), column))
+    grouped = lookup_null_safe(tables, columns, _TABLE).groupBy(*_TABLE, "row_count", "lists")
+    return grouped.agg(F.sort_array(common).alias("columns")).orderBy("feed", F.length("table_path"), *_TABLE).collect()
+
+
+def _propose(profiles: list[Row], min_share: float, min_fit: float) -> list[TableLayout]:
+    """Lay out the tables feed by feed, each after the one that it hangs on."""
+    layouts: dict[tuple, TableLayout] = {}
+    table_names = {"layouts", "leftovers"}
+    column_names = defaultdict(lambda: {"table_name", "load_id"}.union(*_KEY_COLUMNS.values()))
+    for profile in profiles:
+        steps, cells = tuple(map(tuple, json.loads(profile.table_path))), profile.columns
+        parent = layouts.get((profile.feed, steps[:-1]))
+        if steps and (parent is None or profile.lists < min_share * parent.row_count):
+            continue
+        kind = "entity" if not steps else "child" if steps[-1][-1] == "[]" else "key_value"
+        nearly_all = min_fit * profile.row_count
+        repeating = [cell for cell in cells if cell.strings >= max(nearly_all, 2 * cell.different_strings)]
+        if kind == "child" and repeating:
+            kind, cells = "dimension", repeating
+
+        keys = [key for step in steps for key in step]
+        # No table's name may end like that of a bridge or a view.
+        stem = re.sub(r"_(flat|links)\Z", r"\g<0>_rows", plain_name(["feed", profile.feed or "unknown", *keys], set()))
+        name, taken = plain_name([stem], table_names), column_names[profile.feed]
+        columns = [ColumnLayout(plain_name(keys + json.loads(cell.cell_path), taken), *cell[:3]) for cell in cells]
+        above = (parent.name, parent.flat_view) if parent else (None, f"{name}_flat")
+        layout = TableLayout(profile.feed, profile.table_path, name, kind, *above, profile.row_count, columns)
+        layouts[profile.feed, steps] = layout
+    return list(layouts.values())
+
+
+def _describe(spark: SparkSession, layouts: list[TableLayout]) -> DataFrame:
+    """Give one row per column, or per table that has only keys."""
+    rows = [
+        (each.feed, each.table_path, each.name, each.kind, each.parent, each.flat_view, each.row_count, *column)
+        for each in layouts
+        for column in each.columns or [(None,) * len(ColumnLayout._fields)]
+    ]
+    return literal_rows(spark, rows, _LAYOUT)
+
+
+def _with_table_names(rows: DataFrame, described: DataFrame) -> DataFrame:
+    """Keep the rows that have a table, and number the values of all dimensions in one go."""
+    tables = described.select(*_TABLE, "table_name", "table_kind").distinct()
+    text = F.when(F.col("table_kind") == "dimension", string_of(F.try_element_at("cells", F.lit("[]"))))
+    named = lookup_null_safe(rows, tables, _TABLE).where(F.isnotnull("table_name")).withColumn("text", text)
+    listed = named.where(F.isnotnull("text"))
+    linked = lookup(listed, dimension(listed, ["table_name", "text"], "value_id"), ["table_name", "text"])
+    return linked.unionByName(named.where(F.isnull("text")), allowMissingColumns=True).hint("rebalance", "table_name")
+
+
+@functools.cache
+def _reading(column_type: str, source: str) -> Column:
+    """Read a cell. Building this takes many calls into the JVM, and hundreds of tables can share it."""
+    return F.when(_is_scalar(F.col(source)), READER_OF_TYPE[column_type](F.col(source)))
+
+
+def _typed(rows: DataFrame, keys: tuple[str, ...], layout: TableLayout) -> DataFrame:
+    sources = {f"cell_{number}": column for number, column in enumerate(layout.columns)}
+    cells = (F.try_element_at("cells", F.lit(column.cell_path)).alias(name) for name, column in sources.items())
+    typed = (_reading(column.column_type, name).alias(column.name) for name, column in sources.items())
+    return rows.select(*keys, *cells).select(*keys, *typed)
+
+
+def _leftovers(rows: DataFrame, described: DataFrame) -> DataFrame:
+    """Give the cells that no column holds. JSON null counts as held if there is a column."""
+    columns = described.select(*_TABLE, "cell_path", "column_type", "table_kind")
+    cells, value = lookup_null_safe(_cells(rows), columns, [*_TABLE, "cell_path"]), F.col("val")
+    is_held = F.when(F.isnull("column_type"), False).when(F.is_variant_null(value), True)
+    is_held = is_held.when(F.col("table_kind") == "dimension", F.isnotnull(string_of(value)))
+    for column_type in READER_OF_TYPE:
+        is_held = is_held.when(F.col("column_type") == column_type, F.isnotnull(_reading(column_type, "val")))
+    rest = with_computed(cells, is_held=is_held).where(~F.col("is_held"))
+    return rest.select("doc_id", "feed", "row_path", "cell_path", canonical(value).alias("val"))
+
+
+def _flat_view(entities: TableLayout, children: list[TableLayout]) -> str:
+    """Stack the child tables before joining them, so that two lists of one document do not multiply."""
+    if not children:
+        return f"SELECT * FROM {{{entities.name}}}"
     branches = []
-    for layout in lists:
-        shown = (quoted(c) if c in layout.columns else f"NULL AS {quoted(c)}" for c in every_column)
-        source = f"{{{layout.name}}}"
-        if layout.is_dimension:
-            source = f"{{{layout.name}_links}} LEFT JOIN {source} USING (value_id)"
-        branches.append(f"SELECT doc_id, '{layout.name}' AS list_name, pos, {', '.join(shown)} FROM {source}")
-    return f"SELECT * FROM {{entities}} LEFT JOIN ({' UNION ALL '.join(branches)}) USING (doc_id)"
+    for child in children:
+        key = "key" if child.kind == "key_value" else "string(NULL) AS key"
+        shown = [f"'{child.name}' AS table_name", *_PLACE, key]
+        for other in children:
+            shown += [quoted(c.name) if other is child else f"NULL AS {quoted(c.name)}" for c in other.columns]
+        source = f"{{{child.name}}}"
+        if child.kind == "dimension":
+            source = f"{{{child.name}_links}} LEFT JOIN {source} USING (value_id)"
+        branches.append(f"SELECT {', '.join(shown)} FROM {source}")
+    return f"SELECT * FROM {{{entities.name}}} LEFT JOIN ({' UNION ALL '.join(branches)}) USING (doc_id)"
