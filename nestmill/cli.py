@@ -1,4 +1,4 @@
-"""The command line: list the jobs, or run one on a folder of input tables."""
+"""The command line: list the jobs, or run one on a folder of input tables or of JSON files."""
 
 from __future__ import annotations
 
@@ -12,8 +12,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from nestmill import plans, streaming
+from nestmill.sources.api import HttpApi
 from nestmill.sources.warehouse import Warehouse
 
+# What a job reads, by the name of its second parameter.
+_SOURCES = {"folder": "the folder of the input tables", "files": "a folder of files with one JSON value per line"}
+
 # How to read an option, by the type of its parameter's default.
 _OPTION_TYPES = {
     int: int,
@@ -25,21 +29,21 @@ _OPTION_TYPES = {
 }
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Collect the public functions of a session and an input folder in the job modules."""
+def find_jobs(source: str = "folder") -> dict[str, Callable[..., DataFrame]]:
+    """Collect the public functions of the job modules that need only a session and one of ``_SOURCES``."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
                 required = [p.name for p in inspect.signature(function).parameters.values() if p.default is p.empty]
-                if function.__module__ == found.name and not name.startswith("_") and required == ["spark", "folder"]:
+                if function.__module__ == found.name and not name.startswith("_") and required == ["spark", source]:
                     jobs[name] = function
     return jobs
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. Spark's own settings come from ``spark-submit`` or its defaults."""
-    jobs = find_jobs()
+    jobs = {name: job for source in _SOURCES for name, job in find_jobs(source).items()}
     options = vars(_parser(jobs).parse_args(arguments))
     name, folder, output = options.pop("job"), options.pop("input"), options.pop("output")
     spark = SparkSession.builder.appName(f"nestmill {name}").config("spark.ui.enabled", "false").getOrCreate()
@@ -59,13 +63,15 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     for name, job in sorted(jobs.items()):
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("input", help="the folder of the input tables")
+        command.add_argument("input", help=_SOURCES[list(inspect.signature(job).parameters)[1]])
         command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
         for parameter in inspect.signature(job).parameters.values():
             flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
             if parameter.name == "warehouse":
                 command.add_argument(flag, help="the folder for the job's tables (default: a scratch folder)")
                 command.add_argument("--namespace", default="nestmill", help="the tables' SQL namespace")
+            elif parameter.name == "api":
+                command.add_argument("--live", dest="api", action="store_const", const=HttpApi(), help="call the URLs")
             elif default is False:
                 command.add_argument(flag, action="store_true")
             elif read := _OPTION_TYPES.get(type(default)):

@@ -81,6 +81,11 @@ def elements(value: Column) -> Column:
     return F.try_variant_get(value, "$", "array<variant>")
 
 
+def as_array(value: Column) -> Column:
+    """Give an array's elements, and any other value as the only element."""
+    return F.ifnull(elements(value), F.array(value))
+
+
 def array_length(value: Column) -> Column:
     """Count an array's elements; NULL for other types."""
     return F.array_size(F.try_variant_get(value, "$", "array<struct<>>"))

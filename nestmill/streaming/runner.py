@@ -13,7 +13,7 @@ from nestmill.sources.inputs import stream_table
 from nestmill.sources.warehouse import Batch, Warehouse
 
 # A step writes one micro-batch to its tables, passing the batch along with every commit.
-Step = Callable[[DataFrame, Warehouse, Batch], None]
+Step = Callable[[DataFrame, Warehouse, Batch], object]
 
 
 def start(

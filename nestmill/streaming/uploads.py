@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestmill.functions.parsing import canonical
@@ -18,27 +18,30 @@ from nestmill.streaming.runner import catch_up
 _PLACE = ("file_path", "line_no")
 
 
-def land_lines(capture: Capture, lines: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
-    """Append well-formed lines to ``landed_lines`` and the others' bytes to ``rejected_lines``."""
+def land_lines(capture: Capture, lines: DataFrame, warehouse: Warehouse, batch: Batch) -> DataFrame:
+    """Append the bytes of bad lines to ``rejected_lines`` and the others to ``landed_lines``, and give those."""
     outcome = F.col("outcome")
     with cached(spread(in_read_order(lines), "file_path", "line")) as read:
         # Many small files make many small partitions, which are merged before anything is written.
         judged = materialize(capture.stamp(judge_lines(number_lines(read))).hint("rebalance"))
-        landed = judged.where(outcome == "landed").select(*_PLACE, "line", "doc", *CAPTURE)
-        warehouse.table("landed_lines").append(landed, batch)
-        rejected = judged.where(~outcome.isin("landed", "blank")).select(
-            *_PLACE, F.col("line").cast("binary").alias("line_bytes"), outcome.alias("reason"), *CAPTURE
-        )
-        warehouse.table("rejected_lines").append(rejected, batch)
+    landed = judged.where(outcome == "landed").select(*_PLACE, "line", "doc", *CAPTURE)
+    warehouse.table("landed_lines").append(landed, batch)
+    rejected = judged.where(~outcome.isin("landed", "blank")).select(
+        *_PLACE, F.col("line").cast("binary").alias("line_bytes"), outcome.alias("reason"), *CAPTURE
+    )
+    warehouse.table("rejected_lines").append(rejected, batch)
+    return landed
 
 
-def land_files(folder: str, warehouse: Warehouse, capture: Capture = Capture()) -> DataFrame:
-    """Land the files that earlier runs have not read, and give the outcome of every line so far.
+def land_files(
+    spark: SparkSession, files: str, warehouse: Warehouse | None = None, capture: Capture = Capture()
+) -> DataFrame:
+    """Land the files of a folder that earlier runs have not read, and give the outcome of every line so far.
 
     Blank lines are skipped but keep their number. A bad line never affects another.
     """
-    lines = read_lines(warehouse.spark, folder, streaming=True)
-    catch_up(lines, functools.partial(land_lines, capture), warehouse, "uploads")
+    warehouse = warehouse or Warehouse.scratch(spark, "uploads")
+    catch_up(read_lines(spark, files, streaming=True), functools.partial(land_lines, capture), warehouse, "uploads")
     landed = warehouse.read("landed_lines").select(*_PLACE, F.lit("landed"), canonical(F.col("doc")))
     rejected = warehouse.read("rejected_lines").select(*_PLACE, "reason", F.lit(None))
     return landed.union(rejected).toDF(*_PLACE, "outcome", "doc_json")
