@@ -1,7 +1,12 @@
-"""Bring raw JSON in from web APIs and uploaded files, stamped with time and user."""
+"""Bring raw JSON in from web APIs, stamped with time and user, and take it on to the analysis views.
+
+The jobs replay the calls that the input tables recorded, unless they are given an ``api`` such as
+``HttpApi``. A URL template has one ``%s`` for each value of a call.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +16,10 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Struc
 from nestmill.functions.access import array_length
 from nestmill.functions.parsing import parse
 from nestmill.operators.changes import with_default
-from nestmill.sources.api import Api, RecordedApi, fetch, with_page_offsets
+from nestmill.operators.staging import spread
+from nestmill.plans.jobs import load_jobs
+from nestmill.plans.weather import load_weather
+from nestmill.sources.api import WAVE_SIZE, Api, RecordedApi, fetch, with_page_offsets
 from nestmill.sources.capture import Capture
 from nestmill.sources.formats import CAPTURE
 from nestmill.sources.inputs import read_table
@@ -40,49 +48,83 @@ LANDING_SCHEMA = StructType(
 )
 
 
-def fetch_job_pages(
-    searches: DataFrame, api: Api, warehouse: Warehouse, capture: Capture = Capture(), waves: int = 1
-) -> DataFrame:
-    """Fetch every page of every complete search into ``job_pages``; see ``sources.api.fetch``."""
+def job_page_requests(searches: DataFrame, url_template: str = JOB_SEARCH_URL) -> DataFrame:
+    """List every page of every complete search. The template takes lat, lon, words, page size and offset."""
     pages = with_page_offsets(searches.dropna(), "page_size", "wanted")
-    url = F.format_string(JOB_SEARCH_URL, "lat", "lon", F.url_encode("search_text"), "page_size", "page_offset")
-    return fetch(pages.select(url.alias("request_url"), "page_offset"), api, warehouse, "job_pages", capture, waves)
+    url = F.format_string(url_template, "lat", "lon", F.url_encode("search_text"), "page_size", "page_offset")
+    return pages.select(url.alias("request_url"), "page_offset")
 
 
-def fetch_weather_envelopes(
-    points: DataFrame, api: Api, warehouse: Warehouse, capture: Capture = Capture(), waves: int = 1
-) -> DataFrame:
-    """Fetch the cities around every point into ``weather_envelopes``; see ``sources.api.fetch``."""
+def weather_requests(points: DataFrame, url_template: str = WEATHER_URL) -> DataFrame:
+    """List a call for the cities around every point. The template takes lat, lon and the number of cities."""
     located = points.dropna(subset=["lat", "lon"]).fillna(DEFAULT_CITY_COUNT, "cnt")
-    requests = located.select(F.format_string(WEATHER_URL, "lat", "lon", "cnt").alias("request_url"))
-    return fetch(requests, api, warehouse, "weather_envelopes", capture, waves)
-
-
-def jobs_fetch_pages(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Replay the listed searches against the recorded job API and give each page's outcome."""
-    calls = fetch_job_pages(
-        read_table(spark, folder, "job_searches"),
-        RecordedApi(read_table(spark, folder, "job_responses")),
-        warehouse or Warehouse.scratch(spark, "landing"),
-        REPLAY_CAPTURE,
-    )
+    return located.select(F.format_string(url_template, "lat", "lon", "cnt").alias("request_url"))
+
+
+def jobs_fetch_pages(
+    spark: SparkSession,
+    folder: str,
+    warehouse: Warehouse | None = None,
+    api: Api | None = None,
+    url_template: str = JOB_SEARCH_URL,
+    capture: Capture | None = None,
+    wave_size: int = WAVE_SIZE,
+) -> DataFrame:
+    """Fetch the pages of the listed searches into ``job_pages``, and give each page's outcome."""
+    requests = job_page_requests(read_table(spark, folder, "job_searches"), url_template)
+    source, stamp = _source(spark, folder, "job_responses", api, capture)
+    calls = fetch(requests, source, warehouse or Warehouse.scratch(spark, "landing"), "job_pages", stamp, wave_size)
     return calls.select("request_url", "page_offset", "outcome", "response", *CAPTURE)
 
 
 def weather_fetch_points(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    folder: str,
+    warehouse: Warehouse | None = None,
+    api: Api | None = None,
+    url_template: str = WEATHER_URL,
+    capture: Capture | None = None,
+    wave_size: int = WAVE_SIZE,
 ) -> DataFrame:
-    """Replay the listed points against the recorded weather API and give each call's outcome."""
-    calls = fetch_weather_envelopes(
-        read_table(spark, folder, "weather_points"),
-        RecordedApi(read_table(spark, folder, "weather_responses")),
-        warehouse or Warehouse.scratch(spark, "landing"),
-        REPLAY_CAPTURE,
-    )
+    """Fetch the envelopes of the listed points into ``weather_envelopes``, and give each call's outcome."""
+    warehouse = warehouse or Warehouse.scratch(spark, "landing")
+    requests = weather_requests(read_table(spark, folder, "weather_points"), url_template)
+    source, stamp = _source(spark, folder, "weather_responses", api, capture)
+    calls = fetch(requests, source, warehouse, "weather_envelopes", stamp, wave_size)
     cities = array_length(parse(F.col("response"), ".list")).alias("list_length")
     return calls.select("request_url", "outcome", "response", cities, *CAPTURE)
 
 
+def jobs_fetch_to_analysis(
+    spark: SparkSession,
+    folder: str,
+    warehouse: Warehouse | None = None,
+    api: Api | None = None,
+    url_template: str = JOB_SEARCH_URL,
+    capture: Capture | None = None,
+    wave_size: int = WAVE_SIZE,
+) -> DataFrame:
+    """Fetch what has not landed yet, load all landed pages, and give the jobs view with each row's origin."""
+    warehouse = warehouse or Warehouse.scratch(spark, "jobs")
+    jobs_fetch_pages(spark, folder, warehouse, api, url_template, capture, wave_size)
+    return _load_landed(warehouse, "job_pages", load_jobs, "jobs_analysis_traced")
+
+
+def weather_fetch_to_analysis(
+    spark: SparkSession,
+    folder: str,
+    warehouse: Warehouse | None = None,
+    api: Api | None = None,
+    url_template: str = WEATHER_URL,
+    capture: Capture | None = None,
+    wave_size: int = WAVE_SIZE,
+) -> DataFrame:
+    """Fetch what has not landed yet, load all landed envelopes, and give the folded view with each row's origin."""
+    warehouse = warehouse or Warehouse.scratch(spark, "weather")
+    weather_fetch_points(spark, folder, warehouse, api, url_template, capture, wave_size)
+    return _load_landed(warehouse, "weather_envelopes", load_weather, "weather_analysis_folded").drop("icon_id")
+
+
 def landing_append_by_day(
     spark: SparkSession, folder: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -100,3 +142,19 @@ def landing_append_by_day(
         for batch in id_batches(rows, "response_id", source):
             append_new(landing, rows, "response_id", batch)
     return landing.read()
+
+
+def _source(
+    spark: SparkSession, folder: str, log: str, api: Api | None, capture: Capture | None
+) -> tuple[Api, Capture]:
+    if api is None:
+        return RecordedApi(read_table(spark, folder, log)), capture or REPLAY_CAPTURE
+    return api, capture or Capture()
+
+
+def _load_landed(warehouse: Warehouse, table: str, load: Callable[..., None], view: str) -> DataFrame:
+    """Load a landing table under the name of its last response, so that a finished load is not done again."""
+    landed = warehouse.read(table)
+    load(spread(landed), warehouse, run=f"through {landed.agg(F.max('response_id')).first()[0]}")
+    rows = warehouse.catalog.read(view).join(landed.select("response_id", "request_url"), "response_id")
+    return rows.select(*dict.fromkeys(["response_id", "request_url", "pos", *rows.columns]))

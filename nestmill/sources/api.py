@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from nestmill.functions.parsing import is_valid
 from nestmill.operators.joins import latest, repeat_rows
+from nestmill.operators.ordering import extend_keys
 from nestmill.operators.staging import materialize, scratch_scope
 from nestmill.sources.capture import Capture
 from nestmill.sources.warehouse import Batch, Warehouse
@@ -27,6 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # An API takes rows with a distinct request_url and adds response, which is NULL for a failed call.
 Api = Callable[[DataFrame], DataFrame]
 
+WAVE_SIZE = 5000
+
 
 @dataclass(frozen=True)
 class HttpApi:
@@ -90,13 +93,14 @@ def fetch(
     warehouse: Warehouse,
     name: str,
     capture: Capture = Capture(),
-    waves: int = 1,
+    wave_size: int = WAVE_SIZE,
 ) -> DataFrame:
     """Call every distinct request that has not landed yet, and give the outcome of all.
 
-    Valid answers are appended to the table ``name``. Calls that were 'failed' or 'invalid' go to
-    ``<name>_failures`` and are tried again by the next run. The calls are made in ``waves`` that
-    are committed one by one, so a stop wastes at most one wave.
+    Valid answers are appended to the table ``name``, under a ``response_id`` that rises in landing
+    order and never changes. Calls that were 'failed' or 'invalid' stay in ``<name>_failures`` until a
+    later run has tried them again. The calls are made in waves of ``wave_size`` that are committed one
+    by one, so a stop wastes at most one wave, and a lost task only its share of that.
     """
     landed, failures = warehouse.table(name), warehouse.table(f"{name}_failures")
     outcome = (
@@ -104,21 +108,24 @@ def fetch(
         .when(is_valid(F.col("response")), "landed")
         .otherwise("invalid")
     )
-    is_landed = F.col("outcome") == "landed"
-
-    def call(wave: int) -> DataFrame:
-        pending = requests.distinct()
-        if waves > 1:
-            pending = pending.where(F.pmod(F.xxhash64("request_url"), F.lit(waves)) == wave)
-        if landed.exists():
-            pending = pending.join(landed.read(), "request_url", "anti")
-        return capture.stamp(api(pending).withColumn("outcome", outcome))
-
-    failures.drop()
-    for wave in range(waves):
-        with scratch_scope(warehouse.spark):
-            # Staged, so that writing two tables does not call the API twice.
-            answers = materialize(call(wave))
-            failures.append(answers.where(~is_landed), Batch("waves", wave))
-            landed.append(answers.where(is_landed), Batch("waves", (landed.progress("waves") or 0) + 1))
+    is_landed, pending = F.col("outcome") == "landed", requests.distinct()
+    reached = landed.progress("calls") or 0
+    if landed.has(Batch("calls", reached)):
+        pending = pending.join(landed.read(), "request_url", "anti")
+        # This is left to do if the run before stopped between the two commits of a wave.
+        failures.replace_keys(landed.read().select("request_url"), landed.read().limit(0), Batch("calls", reached))
+
+    with scratch_scope(warehouse.spark):
+        unnumbered = materialize(pending).withColumn("response_id", F.lit(None).cast("bigint"))
+        numbered = materialize(extend_keys(unnumbered, "response_id", ["request_url"], above=reached))
+        last = reached + numbered.count()
+        # A first run without requests makes one empty wave, which creates the tables.
+        for before in range(reached, last if landed.exists() else max(last, 1), wave_size):
+            batch = Batch("calls", min(before + wave_size, last))
+            wave = numbered.where(F.col("response_id").between(before + 1, batch.number))
+            with scratch_scope(warehouse.spark):
+                # Staged, so that writing two tables does not call the API twice.
+                answers = materialize(capture.stamp(api(wave).withColumn("outcome", outcome)))
+                landed.append(answers.where(is_landed), batch)
+                failures.replace_keys(answers.select("request_url"), answers.where(~is_landed), batch)
     return landed.read().unionByName(failures.read())

@@ -1,5 +1,7 @@
 """Fetching from APIs and landing responses and files."""
 
+import os
+import time
 from datetime import UTC, datetime
 from io import BytesIO
 from unittest.mock import patch
@@ -14,8 +16,12 @@ from nestmill.sources.api import HttpApi, fetch
 from nestmill.sources.capture import Capture
 from nestmill.streaming.uploads import land_files
 from tests import json_model as model
-from tests.inputs import assert_rows, rows_of, write_tables
+from tests.inputs import Inputs, assert_rows, rows_of, write_tables
 from tests.settings import session_settings
+from tests.test_jobs import analysis_rows
+from tests.test_recovery import commits, stopped_before_commit_of
+from tests.test_warehouse import reopened
+from tests.test_weather import folded_pairs
 
 STAMP = (datetime(2024, 3, 11, tzinfo=UTC), "loader")
 
@@ -68,7 +74,7 @@ def test_a_second_fetch_calls_only_what_has_not_landed(spark, warehouse, tmp_pat
 
     for page in pages.values():
         page.write_text("[2]")
-    second = fetch(requests, api, warehouse, "pages", Capture(by="retry"), waves=2)
+    second = fetch(requests, api, warehouse, "pages", Capture(by="retry"), wave_size=1)
     assert_rows(
         second.select("name", "response", F.col("captured_by") == "retry"),
         [("good", "[1]", False), ("cut", "[2]", True), ("gone", "[2]", True)],
@@ -76,6 +82,60 @@ def test_a_second_fetch_calls_only_what_has_not_landed(spark, warehouse, tmp_pat
     assert warehouse.read("pages_failures").isEmpty()
 
 
+def test_a_stopped_fetch_keeps_its_waves_and_its_record_of_failures(spark, warehouse):
+    requests, called = spark.range(6).selectExpr("string(id) AS request_url"), []
+
+    def answering(body):
+        def api(wave):
+            called.extend(url for (url,) in rows_of(wave.select("request_url")))
+            return wave.withColumn("response", F.lit(body))
+
+        return api
+
+    fetch(requests, answering("[cut"), warehouse, "pages")
+    with stopped_before_commit_of("pages_failures"):
+        fetch(requests, answering("[]"), reopened(warehouse), "pages", wave_size=2)
+    first_wave = rows_of(warehouse.read("pages").select("request_url", "response_id"))
+    assert (len(first_wave), warehouse.read("pages_failures").count()) == (2, 6)
+
+    final = fetch(requests, answering("[]"), reopened(warehouse), "pages", wave_size=3)
+    assert sorted(called[6:]) == list("012345")
+    assert_rows(final.select("outcome"), [("landed",)] * 6)
+    ids = dict(rows_of(final.select("request_url", "response_id")))
+    assert set(first_wave) < set(ids.items()) and len(set(ids.values())) == 6
+
+
+def landed_inputs(warehouse, folder, table, landed):
+    return Inputs(write_tables(folder / "landed", **{table: warehouse.read(landed).toArrow().to_pylist()}))
+
+
+def test_jobs_go_from_the_search_list_to_the_view_and_take_in_new_searches(spark, inputs, warehouse, tmp_path):
+    searches = inputs.table("job_searches")
+    folder = write_tables(tmp_path, job_searches=searches[::2], job_responses=inputs.table("job_responses"))
+    early = rows_of(landing.jobs_fetch_to_analysis(spark, folder, warehouse))
+    write_tables(tmp_path, job_searches=searches[1::2])
+    for _ in range(2):
+        rows = rows_of(landing.jobs_fetch_to_analysis(spark, folder, reopened(warehouse)))
+    assert commits(warehouse, "", "jobs") == 2
+    assert {row[:3] for row in early} < {row[:3] for row in rows}
+
+    landed, call = landed_inputs(warehouse, tmp_path, "job_responses", "job_pages"), replayed(inputs, "job_responses")
+    assert all(call(page.request_url) == ("landed", page.response) for page in landed.table("job_responses"))
+    assert_rows([row[3:] for row in rows], [(*row, *STAMP) for row in analysis_rows(landed)])
+
+
+def test_weather_goes_from_the_point_list_to_the_view_through_any_api(spark, inputs, warehouse, tmp_path):
+    points = [point for point in inputs.table("weather_points") if None not in point.values()]
+    for point, envelope in zip(points, inputs.table("weather_responses")):
+        (tmp_path / f"{point.lat}_{point.lon}_{point.cnt}").write_text(envelope.response or "")
+    api = HttpApi(connections=2, attempts=1)
+    view = landing.weather_fetch_to_analysis(spark, inputs.folder, warehouse, api, f"{tmp_path.as_uri()}/%s_%s_%s")
+    landed = landed_inputs(warehouse, tmp_path, "weather_responses", "weather_envelopes")
+    expected = [(*o("response_id request_url pos"), n, key[0], copies) for n, o, key, copies in folded_pairs(landed)]
+    assert expected
+    assert_rows(view.select(*view.columns[:5], "copies"), expected)
+
+
 @pytest.mark.parametrize(
     ("statuses", "body"),
     [([503, 429, 200], "[]"), ([500, 500, 500], None), ([404], None)],
@@ -110,7 +170,7 @@ def test_landing_refuses_rows_without_a_stamp(spark, warehouse, tmp_path):
     assert warehouse.read("responses").isEmpty()
 
 
-def test_files_are_judged_line_by_line_and_land_once(warehouse, tmp_path):
+def test_files_are_judged_line_by_line_and_land_once(spark, warehouse, tmp_path):
     drop = tmp_path / "drop"
     drop.mkdir()
     # Made-up content, damaged on purpose.
@@ -118,11 +178,12 @@ def test_files_are_judged_line_by_line_and_land_once(warehouse, tmp_path):
     (drop / "empty").write_bytes(b"")
     expected = [(1, "landed", '{"a":2,"b":1}'), (3, "bad_encoding", None), (4, "landed", "[1,2]")]
     expected += [(number, "bad_json", None) for number in (5, 6, 7)]
-    assert_rows(land_files(str(drop), warehouse).drop("file_path"), expected)
+    assert_rows(land_files(spark, str(drop), warehouse).drop("file_path"), expected)
     assert_rows(warehouse.read("rejected_lines").where("line_no = 3").select("line_bytes"), [(b'"caf\xe9"',)])
 
     (drop / "b").write_bytes(b"\nnull\n")
-    assert_rows(land_files(str(drop), warehouse).drop("file_path"), [*expected, (2, "landed", "null")])
+    os.utime(drop / "b", (time.time() - 30 * 86400,) * 2)
+    assert_rows(land_files(spark, str(drop), warehouse).drop("file_path"), [*expected, (2, "landed", "null")])
 
 
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, warehouse, tmp_path):
@@ -130,5 +191,5 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, warehouse, tmp_pat
     drop.mkdir()
     (drop / "long").write_text("".join(f"{number}\n" for number in range(1, 3001)))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 997}):
-        landed = land_files(str(drop), warehouse)
+        landed = land_files(spark, str(drop), warehouse)
     assert_rows(landed.select("line_no", "doc_json"), [(number, str(number)) for number in range(1, 3001)])
