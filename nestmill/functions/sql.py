@@ -3,69 +3,41 @@
 After ``register_functions(spark)`` a session can run, for example::
 
     SELECT doc_text(doc_member(person.value, 'email'))
-    FROM people_raw, LATERAL doc_elements(doc) person
-    WHERE doc_contains(person.value, parse_json('{"position": {"skills": ["welding"]}}'))
+    FROM (SELECT doc_parse(text_json) AS doc FROM people_lines), LATERAL doc_elements(doc) person
+    WHERE doc_contains(person.value, doc_parse('{"position": {"skills": ["welding"]}}'))
 
-They follow the rules of the column functions, except that objects print in Spark's own key order.
-Keys, paths and patterns may vary by row. Spark does not accept a call of them as the argument of a
-table function, so compute such an argument in a subquery or with ``variant_get``.
+All but ``doc_contains`` are defined in ``json_functions.sql``, which also runs without Python. Keys,
+paths and patterns may vary by row. Spark does not accept a call of them as the argument of a table
+function, so compute such an argument in a subquery.
 """
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+from string import Template
+
 from pyspark.sql import SparkSession
 
 from nestmill.functions.recursive import containment_test
 from nestmill.session import configure
 
-_DEFINITIONS = (
-    """doc_string(doc VARIANT) RETURNS STRING
-    RETURN CAST(try_variant_get(doc, '$', 'binary') AS string)""",
-    """doc_text(doc VARIANT) RETURNS STRING
-    RETURN coalesce(doc_string(doc), nullif(to_json(doc), 'null'))""",
-    """doc_length(doc VARIANT) RETURNS INT
-    RETURN array_size(try_variant_get(doc, '$', 'array<struct<>>'))""",
-    """doc_type(doc VARIANT) RETURNS STRING
-    RETURN CASE
-        WHEN try_variant_get(doc, '$', 'struct<>') IS NOT NULL THEN 'object'
-        WHEN doc_length(doc) IS NOT NULL THEN 'array'
-        WHEN doc IS NOT NULL
-            THEN decode(schema_of_variant(doc), 'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'number')
-    END""",
-    """doc_member(doc VARIANT, key STRING) RETURNS VARIANT
-    RETURN try_element_at(try_variant_get(doc, '$', 'map<string,variant>'), key)""",
-    """doc_element(doc VARIANT, place INT) RETURNS VARIANT
-    RETURN get(try_variant_get(doc, '$', 'array<variant>'), place)""",
-    r"""doc_path(doc VARIANT, steps ARRAY<STRING>) RETURNS VARIANT
-    RETURN aggregate(steps, doc, (here, step) -> coalesce(
-        try_element_at(try_variant_get(here, '$', 'map<string,variant>'), step),
-        get(try_variant_get(here, '$', 'array<variant>'), if(step RLIKE r'\A[0-9]+\z', try_cast(step AS int), NULL))
-    ))""",
-    """doc_keys(doc VARIANT) RETURNS ARRAY<STRING>
-    RETURN coalesce(
-        map_keys(try_variant_get(doc, '$', 'map<string,struct<>>')),
-        array_compact(CAST(try_variant_get(doc, '$', 'array<binary>') AS array<string>)),
-        if(doc IS NULL, NULL, array_compact(array(doc_string(doc))))
-    )""",
-    """doc_has_key(doc VARIANT, key STRING) RETURNS BOOLEAN
-    RETURN array_contains(doc_keys(doc), key)""",
-    """doc_has_any(doc VARIANT, wanted ARRAY<STRING>) RETURNS BOOLEAN
-    RETURN arrays_overlap(doc_keys(doc), array_compact(wanted))""",
-    """doc_has_all(doc VARIANT, wanted ARRAY<STRING>) RETURNS BOOLEAN
-    RETURN array_size(array_except(array_compact(wanted), doc_keys(doc))) = 0""",
-    """doc_contains(doc VARIANT, pattern VARIANT) RETURNS BOOLEAN
-    RETURN json_text_contains(to_json(doc), to_json(pattern))""",
-    """doc_elements(doc VARIANT) RETURNS TABLE (pos INT, value VARIANT)
-    RETURN SELECT posexplode(try_variant_get(doc, '$', 'array<variant>'))""",
-    """doc_members(doc VARIANT) RETURNS TABLE (key STRING, value VARIANT)
-    RETURN SELECT explode(try_variant_get(doc, '$', 'map<string,variant>'))""",
-)
+_CONTAINS = """
+CREATE OR REPLACE TEMPORARY FUNCTION doc_contains(doc VARIANT, pattern VARIANT) RETURNS BOOLEAN
+RETURN json_text_contains(to_json(doc), to_json(pattern))
+"""
 
 
 def register_functions(spark: SparkSession) -> None:
     """Define the ``doc_*`` functions for the rest of the session."""
-    if configure(spark).catalog.functionExists("doc_members"):
+    if configure(spark).catalog.functionExists("doc_contains"):
         return
+    run_script(spark, (files(__package__) / "json_functions.sql").read_text())
     spark.udf.register("json_text_contains", containment_test())
-    for definition in _DEFINITIONS:
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
+    spark.sql(_CONTAINS)
+
+
+def run_script(spark: SparkSession, script: str, **variables: str) -> None:
+    """Run statements that each end a line with a semicolon, filling in ``${name}`` as Spark's SQL shell does."""
+    for statement in re.split(r";$", Template(script).safe_substitute(variables), flags=re.MULTILINE)[:-1]:
+        spark.sql(statement)

@@ -227,3 +227,18 @@ def test_sql_functions_agree_with_the_column_functions(spark, inputs):
     """
     parts = [(d.doc_id, path, value) for d in inputs.documents for path, value in model.walk(d.doc) if len(path) == 1]
     assert_rows(spark.sql(steps, documents=documents), [(n, str(path[0]), model.type_name(v)) for n, path, v in parts])
+
+
+def test_sql_parses_and_reads_as_strictly_as_the_column_functions(spark, inputs):
+    register_functions(spark)
+    values = ['"2"', "2.0", "25E-3", "-1.5e+21", '" 7 "', '"2024-02-30"', '"2024-02-29"', "true", "[5]", "1 2", "1,2]"]
+    values += ['{"\U0001f600":1,"\uffff":2,"\uff5e":3}', "3000000000", "0." + "0" * 40, '"1e3"', '"\\"1"']
+    texts = [*values, *(row.response for row in inputs.table("api_documents"))]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    functions = {"canonical": canonical, "text": access.text_of, "is_given": access.is_given}
+    functions |= {name: readers.READER_OF_TYPE[name] for name in ("double", "bigint", "int", "boolean", "date")}
+    columns = (function(F.col("doc")).alias(f"as_{name}") for name, function in functions.items())
+    expected = rows.withColumn("doc", parse(F.col("text"))).select("text", is_valid(F.col("text")), *columns)
+    parsed = rows.selectExpr("text", "doc_parse(text) AS doc")
+    calls = (f"doc_{name}(doc)" for name in functions)
+    assert_rows(parsed.selectExpr("text", "doc_is_valid(text)", *calls), rows_of(expected))
