@@ -70,9 +70,9 @@ def convert_arc(
     """
     precedence = -F.unix_seconds("captured_at") if precedence is None else precedence
     may_revisit = (F.length("http_head") > 0) & (F.col("payload_bytes") >= min_revisit_bytes) & F.isnull("problem")
-    survey = materialize(_identified(read_arc(spark, source, payloads=False)))
+    headers = materialize(_identified(read_arc(spark, source, payloads=False)))
     original = F.max(F.struct(precedence.alias("precedence"), "record_id", "url", "date")).alias("original")
-    payloads = survey.where(may_revisit).groupBy(F.col("payload_sha1").alias("key"))
+    payloads = headers.where(may_revisit).groupBy(F.col("payload_sha1").alias("key"))
     originals = materialize(payloads.agg(original, F.count("*").alias("copies")).where("copies > 1"))
 
     def revisited(match: Column) -> Column:
@@ -82,7 +82,7 @@ def convert_arc(
     records = _identified(read_arc(spark, source)).where(F.isnull("problem"))
     records = with_match(records, F.col("payload_sha1"), originals, revisited).drop("captured_at", "file")
     write_records(records, _as_warc, target, ".warc.gz")
-    return survey.where(F.isnotnull("problem")).select("file", "offset", "url", "problem")
+    return headers.where(F.isnotnull("problem")).select("file", "offset", "url", "problem")
 
 
 def write_records(
