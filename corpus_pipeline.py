@@ -6,6 +6,8 @@ tables. All but the last return the columns that they were given.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from nestmill.llm.near_duplicates import drop_near_duplicates
 from nestmill.llm.quality import filter_quality
 from nestmill.llm.queries import tokenized
 from nestmill.llm.tables import for_all_cores, read_corpus, table_path
-from nestmill.operators.staging import materialize
+from nestmill.operators.staging import materialize_result
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,5 +62,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents. Each result is written to the shared scratch folder and read back."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(spark, functools.partial(stage, spark, docs, sf_dir))
     return docs
