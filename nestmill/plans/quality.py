@@ -36,7 +36,9 @@ def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
         return broken.select("key_1", no_second.alias("key_2"), "problem", "row_count")
 
     conditions = condition_variants(OBSERVATION.sound(weather_responses(spark, folder)))
-    forecast_keys = conditions.select(F.col("forecast_id").cast("string"), "icon_id").toDF("key_1", "key_2")
+    # Equal values may differ in whether their id reads as an integer, and then the first to land decides.
+    key = F.struct(F.col("forecast_id").cast("string").alias("key_1"), F.col("icon_id").alias("key_2"))
+    forecast_keys = conditions.groupBy("condition_json").agg(F.min_by(key, "first_landed").alias("key")).select("key.*")
     return stack(
         "table_name",
         people=by_id(PERSON.sound(people_lines(spark, folder))),

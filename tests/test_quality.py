@@ -4,12 +4,13 @@ from collections import Counter, defaultdict
 
 from nestmill.plans import quality
 from tests import json_model as model
-from tests.inputs import assert_rows, grouped, sound
+from tests.inputs import assert_rows, grouped, sound, write_tables
 from tests.json_model import ABSENT, get, text
 
 
 def test_primary_keys(spark, inputs):
-    conditions = {c.json: c for o in sound(inputs.observations) for c in o.conditions}.values()
+    equal = grouped([c for o in sound(inputs.observations) for c in o.conditions], lambda condition: condition.json)
+    conditions = [first for first, *_ in equal.values()]
     keys = Counter(("people", p.id) for p in sound(inputs.persons))
     keys.update(("jobs", p.id) for p in sound(inputs.postings))
     keys.update(("forecasts", None if c.id is None else str(c.id), c.icon) for c in conditions)
@@ -21,6 +22,13 @@ def test_primary_keys(spark, inputs):
     assert_rows(quality.check_primary_keys(spark, inputs.folder), expected)
 
 
+def test_equal_conditions_count_under_the_key_of_the_first(spark, tmp_path):
+    conditions = '{"id":500,"icon":"a"},{"id":500.0,"icon":"a"},{"id":7.0,"icon":"b"},{"id":7,"icon":"b"}'
+    envelope = {"response_id": 1, "response": f'{{"list":[{{"weather":[{conditions}]}}]}}'}
+    folder = write_tables(tmp_path, people_lines=[], job_responses=[], weather_responses=[envelope])
+    assert_rows(quality.check_primary_keys(spark, folder), [("forecasts", None, "b", "null_key", 1)])
+
+
 def test_foreign_keys(spark, inputs):
     expected = []
     for child, parent, key in [
