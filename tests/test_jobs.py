@@ -8,6 +8,7 @@ from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
 from nestmill.plans import job_pay, job_reports, job_upkeep, jobs
+from nestmill.plans.job_documents import jobs_tables_to_json
 from nestmill.streaming.jobs import stream_jobs_normalize
 from tests import json_model as model
 from tests.inputs import assert_rows, assert_serial, grouped, newest, newest_per, rows_of, sound, summary
@@ -61,7 +62,7 @@ def test_csv_export_is_sorted_and_lossless(spark, inputs, tmp_path):
     assert_rows(jobs.jobs_analysis_csv_export(spark, inputs.folder, str(tmp_path)), expected)
 
     written = []
-    for path in sorted(tmp_path.glob("*/*.csv")):
+    for path in sorted(tmp_path.rglob("*.csv")):
         with path.open(encoding="utf-8", newline="") as file:
             written += [int(row["sort_rank"]) for row in csv.DictReader(file)]
     assert written == [row[0] for row in expected]
@@ -244,3 +245,20 @@ def test_streamed_locations(spark, inputs):
     actual = rows_of(stream_jobs_normalize(spark, inputs.folder))
     assert_rows([row[1:] for row in actual], location_offers(inputs))
     assert_serial((row[1], row[0]) for row in actual)
+
+
+def test_tables_nest_back_into_documents(spark, inputs, tmp_path):
+    def comparable(key, value):
+        return set(map(canonical, value)) if key == "locations" else canonical(value)
+
+    expected = []
+    for job in current(inputs):
+        fields = {name: job[name] for name in STORED.split()[:-1] if job[name] is not None}
+        rebuilt = {name: model.Number(str(value)) if name in PAY else str(value) for name, value in fields.items()}
+        rebuilt["locations"] = sorted(distinct_locs(job))
+        sent = {key: value for key, value in job.raw.items() if value is not None}
+        changed = [key for key in sent.keys() & rebuilt if comparable(key, sent[key]) != comparable(key, rebuilt[key])]
+        expected.append((job.id, *map(canonical, (rebuilt, sorted(sent.keys() - rebuilt), sorted(changed)))))
+    assert_rows(jobs_tables_to_json(spark, inputs.folder, target=str(tmp_path / "export")), expected)
+    lines = b"".join(path.read_bytes() for path in (tmp_path / "export").glob("part-*")).decode().split("\n")
+    assert sorted(lines[:-1]) == sorted(row[1] for row in expected)
