@@ -1,7 +1,9 @@
 """Find and remove benchmark passages in training documents.
 
 The hashes of all benchmark word windows are broadcast as a set. Documents are scanned where they lie,
-and only the windows whose hash is in the set are joined to the benchmark, by their spelling.
+and each window whose hash is in the set is verified by its spelling. If the spellings are small enough
+to be broadcast too, that happens in the same pass and nothing is shuffled. Otherwise the suspect
+windows are joined to the benchmark's.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A window is
 ``window_words`` consecutive words of an item; a shorter item with any words is one window.
@@ -13,17 +15,19 @@ import functools
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nestmill.llm.arrays import Texts, Words, lists, merge_spans, window_hashes
-from nestmill.llm.frames import configured, fingerprint, per_text, text_or_empty, with_match
+from nestmill.llm.arrays import Texts, Words, lists, merge_spans, offsets_of, ranges, window_hashes
+from nestmill.llm.frames import configured, fingerprint, growing, per_text, text_or_empty, with_fields, with_match
 from nestmill.operators.staging import materialize
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-_WINDOWS = "windows array<struct<first: bigint, length: bigint, hash: bigint, spelling: binary>>"
+_WINDOWS = "windows array<struct<span: bigint, length: bigint, hash: bigint, spelling: binary>>"
 _HITS = "n_words bigint, n_hit bigint, spans array<struct<start: bigint, end: bigint>>, rest binary"
 _PREFIX_BITS = 24
+_NUMBER_BYTES = 8
 
 
 def find_contamination(
@@ -31,21 +35,41 @@ def find_contamination(
     benchmark: DataFrame,
     window_words: int = 13,
     hit_percent: int = 5,
-    max_broadcast_hashes: int = 8 << 20,
+    max_broadcast_bytes: int = 128 << 20,
 ) -> DataFrame:
     """Add to each document what it shares with the ``benchmark`` (item_id, text).
 
     The added columns are ``n_words``; ``n_hit``, the words inside any occurrence of a window; ``spans``,
     the UTF-8 byte ranges of the runs of hit words; ``clean_text``, the text without them; ``item_ids``;
-    and ``contaminated``, true if any words and at least ``hit_percent`` of them are hit. A benchmark
-    with over ``max_broadcast_hashes`` windows is broadcast in parts, with one scan for each.
+    and ``contaminated``, true if any words and at least ``hit_percent`` of them are hit. If even the
+    hashes exceed ``max_broadcast_bytes``, they go out in parts, with one scan for each.
 
     Every row is judged by its whole text alone, so repeated rows and NULL ids get a row each. A NULL
     or empty text has no words and is clean, as is every text under an empty benchmark. An item id
     counts once, and an item without id hits words but is not listed. Clashing columns are replaced.
     """
-    hits = _verified_hits(configured(docs), benchmark, window_words, max_broadcast_hashes)
-    return with_match(docs, fingerprint(text_or_empty()), hits, functools.partial(_judge, hit_percent=hit_percent))
+    of_item = per_text(functools.partial(_item_windows, window_words=window_words), _WINDOWS, text_or_empty())
+    listed = configured(benchmark).select("item_id", F.inline(of_item["windows"]))
+    windows = materialize(listed.groupBy("hash", "length", "spelling").agg(F.collect_set("item_id").alias("item_ids")))
+    size = F.length("spelling") + _NUMBER_BYTES * (3 + F.size("item_ids")) + F.octet_length(F.to_json("item_ids"))
+
+    def judge(measured: Column, item_ids: Column) -> Column:
+        n_words, n_hit = measured["n_words"], measured["n_hit"]
+        return F.struct(
+            *(measured[name].alias(name) for name in ("n_words", "n_hit", "spans")),
+            F.coalesce(measured["rest"].cast("string"), "text").alias("clean_text"),
+            F.ifnull(F.sort_array(item_ids), F.array()).alias("item_ids"),
+            ((n_hit > 0) & (100 * n_hit >= hit_percent * n_words)).alias("contaminated"),
+        )
+
+    def judge_joined(hits: Column) -> Column:
+        return judge(per_text(_measure_hits, _HITS, text_or_empty(), hits["spans"]), hits["item_ids"])
+
+    if (windows.agg(F.sum(size)).first()[0] or 0) <= max_broadcast_bytes:
+        found = _hits_verified_in_place(windows)
+        return with_fields(docs, judge(found, found["item_ids"]))
+    hits = _hits_verified_by_join(docs, windows, max_broadcast_bytes // (2 * _NUMBER_BYTES))
+    return with_match(docs, fingerprint(text_or_empty()), growing(hits), judge_joined)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, cut_spans: bool = False, **options: int) -> DataFrame:
@@ -59,14 +83,36 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, cut_spans: bool = False
     return judged.where(~F.col("contaminated")).select("row.*")
 
 
-def _verified_hits(docs: DataFrame, benchmark: DataFrame, window_words: int, max_hashes: int) -> DataFrame:
-    """Give the hit word spans and the items of each distinct text that has any."""
-    of_item = per_text(functools.partial(_item_windows, window_words=window_words), _WINDOWS, text_or_empty())
-    windows = materialize(benchmark.select("item_id", F.inline(of_item["windows"])).drop("first").distinct())
-    candidates = [_scan(docs, part) for part in _parts_of_at_most(windows.select("hash", "length"), max_hashes)]
-    verified = functools.reduce(DataFrame.union, candidates).join(windows.select("spelling", "item_id"), "spelling")
-    found = F.collect_set("span").alias("spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
-    return materialize(verified.groupBy("key").agg(*found))
+def _hits_verified_in_place(windows: DataFrame) -> Column:
+    """Give the ``_HITS`` and ``item_ids`` of a document, from a broadcast of the windows."""
+    table = windows.toArrow().sort_by("hash").combine_chunks()
+    shared = windows.sparkSession.sparkContext.broadcast((_hash_set(table), table["spelling"], table["item_ids"]))
+
+    def find(texts: Texts) -> dict[str, object]:
+        (lengths, prefixes, known), spellings, item_ids = shared.value
+        words = Words.of(texts, _SEPARATORS)
+        suspects = _suspects(words, lengths, prefixes, known)
+        spans, _, hashes, spelled = suspects.flatten().flatten()
+        first, end = (np.searchsorted(known, hashes, side) for side in ("left", "right"))
+        ours, theirs = np.repeat(np.arange(len(hashes)), end - first), ranges(first, end - first)
+        is_hit = np.flatnonzero(pc.equal(spelled.take(ours), spellings.take(theirs)))
+        ours, theirs = ours[is_hit], theirs[is_hit]
+
+        counts = np.bincount(pc.list_parent_indices(suspects).take(ours), minlength=len(texts))
+        hit_windows = np.split(theirs, offsets_of(counts)[1:-1])
+        items = [pc.list_flatten(item_ids.take(np.unique(own))).unique() if len(own) else None for own in hit_windows]
+        return _measure_hits(texts, lists(spans.take(ours), counts), words) | {"item_ids": items}
+
+    return per_text(find, f"{_HITS}, item_ids {windows.schema['item_ids'].dataType.simpleString()}", text_or_empty())
+
+
+def _hits_verified_by_join(docs: DataFrame, windows: DataFrame, max_hashes: int) -> DataFrame:
+    """Store the hit word spans and the items of each distinct text that has any."""
+    suspects = [_scan(docs, part) for part in _parts_of_at_most(windows.select("hash", "length"), max_hashes)]
+    verified = functools.reduce(DataFrame.union, suspects).join(windows, "spelling")
+    each_item = verified.select("key", "span", F.explode_outer("item_ids").alias("item_id"))
+    found = F.collect_set("span").alias("spans"), F.collect_set("item_id").alias("item_ids")
+    return materialize(each_item.groupBy("key").agg(*found))
 
 
 def _parts_of_at_most(windows: DataFrame, limit: int, bit: int = 0) -> list[DataFrame]:
@@ -79,32 +125,36 @@ def _parts_of_at_most(windows: DataFrame, limit: int, bit: int = 0) -> list[Data
 
 def _scan(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """Store the document windows that have the hash of one of these benchmark windows."""
-    collected = windows.distinct().toArrow()
-    lengths = set(collected["length"].unique().to_pylist())
-    hashes = np.unique(collected["hash"].to_numpy().view(np.uint64))
-    # Most windows are ruled out by their leading bits, which is cheaper than a binary search.
-    leading, prefixes = np.uint64(64 - _PREFIX_BITS), np.zeros(1 << _PREFIX_BITS, bool)
-    prefixes[hashes >> leading] = True
-    hash_set = docs.sparkSession.sparkContext.broadcast((prefixes, hashes))
-
-    def candidates(texts: Texts) -> dict[str, pa.Array]:
-        (possible, known), words = hash_set.value, Words.of(texts, _SEPARATORS)
-        remaining, found = words.remaining(), []
-        for length, keys in window_hashes(words.hashes(), max(lengths, default=0)):
-            if length in lengths:
-                firsts = np.flatnonzero(possible[(keys >> leading).view(np.int64)] & (remaining >= length))
-                firsts = firsts[known.take(np.searchsorted(known, keys[firsts]), mode="clip") == keys[firsts]]
-                found.append((firsts, np.full(len(firsts), length), keys[firsts].view(np.int64)))
-        return _spell_out(words, found)
-
-    text = text_or_empty()
-    scanned = docs.select(fingerprint(text).alias("key"), per_text(candidates, _WINDOWS, text).alias("found"))
-    span = F.shiftleft("first", 32) + F.col("first") + F.col("length")
-    stored = materialize(scanned.select("key", F.inline("found.windows")).select("key", span.alias("span"), "spelling"))
+    hash_set, text = docs.sparkSession.sparkContext.broadcast(_hash_set(windows.toArrow())), text_or_empty()
+
+    def find(texts: Texts) -> dict[str, pa.Array]:
+        return {"windows": _suspects(Words.of(texts, _SEPARATORS), *hash_set.value)}
+
+    scanned = docs.select(fingerprint(text).alias("key"), per_text(find, _WINDOWS, text).alias("found"))
+    stored = materialize(scanned.select("key", F.inline("found.windows")).select("key", "span", "spelling"))
     hash_set.destroy()
     return stored
 
 
+def _hash_set(windows: pa.Table) -> tuple[set[int], np.ndarray, np.ndarray]:
+    """Give the windows' lengths, a table of their hashes' leading bits, and the sorted hashes."""
+    hashes, prefixes = np.sort(windows["hash"].to_numpy()), np.zeros(1 << _PREFIX_BITS, bool)
+    prefixes[hashes >> (64 - _PREFIX_BITS)] = True
+    return set(windows["length"].unique().to_pylist()), prefixes, hashes
+
+
+def _suspects(words: Words, lengths: set[int], prefixes: np.ndarray, hashes: np.ndarray) -> pa.Array:
+    """List each text's windows whose hash is in the set. Most are ruled out by their leading bits."""
+    remaining, found = words.remaining(), []
+    for length, unsigned in window_hashes(words.hashes(), max(lengths, default=0)):
+        if length in lengths:
+            keys = unsigned.view(np.int64)
+            firsts = np.flatnonzero(prefixes[keys >> (64 - _PREFIX_BITS)] & (remaining >= length))
+            firsts = firsts[hashes.take(np.searchsorted(hashes, keys[firsts]), mode="clip") == keys[firsts]]
+            found.append((firsts, np.full(len(firsts), length), keys[firsts]))
+    return _spell_out(words, found)
+
+
 def _item_windows(texts: Texts, window_words: int) -> dict[str, pa.Array]:
     words = Words.of(texts, _SEPARATORS)
     wanted, remaining = np.repeat(np.minimum(words.counts, window_words), words.counts), words.remaining()
@@ -112,34 +162,22 @@ def _item_windows(texts: Texts, window_words: int) -> dict[str, pa.Array]:
     for length, keys in window_hashes(words.hashes(), window_words):
         firsts = np.flatnonzero((wanted == length) & (remaining >= length))
         found.append((firsts, wanted[firsts], keys[firsts].view(np.int64)))
-    return _spell_out(words, found)
+    return {"windows": _spell_out(words, found)}
 
 
-def _spell_out(words: Words, found: list[tuple[np.ndarray, ...]]) -> dict[str, pa.Array]:
+def _spell_out(words: Words, found: list[tuple[np.ndarray, ...]]) -> pa.Array:
     """List windows, given as arrays of first words, lengths and hashes, by text."""
     table = np.hstack([np.empty((3, 0), np.int64), *map(np.stack, found)])
     firsts, lengths, hashes = table[:, np.argsort(table[0])]
     rows = np.searchsorted(words.offsets, firsts, "right") - 1
-    columns = [firsts - words.offsets[rows], lengths, hashes, words.joined(firsts, lengths)]
-    windows = pa.StructArray.from_arrays(columns, ["first", "length", "hash", "spelling"])
-    return {"windows": lists(windows, np.bincount(rows, minlength=len(words.counts)))}
-
+    places = firsts - words.offsets[rows]
+    columns = [places << 32 | (places + lengths), lengths, hashes, words.joined(firsts, lengths)]
+    windows = pa.StructArray.from_arrays(columns, ["span", "length", "hash", "spelling"])
+    return lists(windows, np.bincount(rows, minlength=len(words.counts)))
 
-def _judge(hits: Column, hit_percent: int) -> Column:
-    measured = per_text(_measure_hits, _HITS, text_or_empty(), hits["spans"])
-    n_words, n_hit = measured["n_words"], measured["n_hit"]
-    return F.struct(
-        n_words.alias("n_words"),
-        n_hit.alias("n_hit"),
-        measured["spans"].alias("spans"),
-        F.coalesce(measured["rest"].cast("string"), "text").alias("clean_text"),
-        F.ifnull(hits["item_ids"], F.array()).alias("item_ids"),
-        ((n_hit > 0) & (100 * n_hit >= hit_percent * n_words)).alias("contaminated"),
-    )
 
-
-def _measure_hits(texts: Texts, word_spans: pa.Array) -> dict[str, object]:
-    words = Words.of(texts, _SEPARATORS)
+def _measure_hits(texts: Texts, word_spans: pa.Array, words: Words | None = None) -> dict[str, object]:
+    words = words or Words.of(texts, _SEPARATORS)
     rows, firsts, ends = merge_spans(word_spans, words.offsets)
     cuts = rows, words.starts[firsts], words.ends[ends - 1]
     return {
