@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import functools
 import math
-import operator
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -165,7 +164,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(f"{_WORD}+"), 0)
+    return F.array_remove(F.split(F.regexp_replace(text, _CLASSES["breaks"], " "), " "), "")
 
 
 def _total(values: Column) -> Column:
@@ -200,33 +199,49 @@ def _class_counts(text: Column) -> Column:
 
 
 def _common_word_counts(words: Column, common: Column) -> Column:
+    """Count each common word, and then all others. Most of those are too long to need a comparison."""
+
+    def ranks_of(listed: Column, longest: Column) -> Column:
+        short = F.filter(words, lambda word: F.octet_length(word) <= longest)
+        return F.array_remove(F.transform(short, lambda word: F.array_position(listed, word)), 0)
+
     def count(ranks: Column) -> Column:
-        return F.transform(common, lambda _, index: F.size(ranks) - F.size(F.array_remove(ranks, index + 1)))
+        firsts = F.transform(every_rank, lambda rank: F.array_position(ranks, rank))
+        return _let(firsts, lambda places: F.transform(common, lambda _, index: places[index + 1] - places[index] - 1))
 
-    ranks = F.array_remove(F.transform(words, lambda word: F.array_position(common, word).cast("int")), 0)
-    return _with_rest(_let(ranks, count), F.size(words))
+    # With one more of every rank sorted in, each count is the gap between two first places.
+    every_rank = F.sequence(F.lit(1).cast("bigint"), F.array_size(common) + 1)
+    longest_common = F.array_max(F.transform(common, lambda word: F.octet_length(word)))
+    found = _let(F.array_distinct(common), lambda listed: _let(longest_common, functools.partial(ranks_of, listed)))
+    return _with_rest(_let(F.sort_array(F.concat(found, every_rank)), count), F.size(words))
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sort the windows so that equal ones are neighbours, and measure what the repeated ones cover."""
-
-    def window(first: Column) -> Column:
-        return F.concat_ws(" ", *(words[first + step] for step in range(_REPEAT_WINDOW)))
+    """Measure what the repeated windows cover. Sorting hashes finds the few that are worth spelling out."""
 
-    def repeated_places(ordered: Column) -> Column:
-        def has_twin(entry: Column, index: Column) -> Column:
-            twins = (F.get(ordered, index + step)["window"].eqNullSafe(entry["window"]) for step in (-1, 1))
-            return functools.reduce(operator.or_, twins)
+    def paired(items: Column, gap: int) -> Column:
+        return F.zip_with(items, F.slice(items, gap + 1, F.size(items)), lambda one, other: F.hash(one, other))
 
-        return F.sort_array(F.filter(ordered, has_twin)["place"])
+    def spelled(entry: Column) -> Column:
+        place = entry.bitwiseAND(2**31 - 1).cast("int")
+        window = F.concat_ws(" ", *(words[place + step] for step in range(_REPEAT_WINDOW)))
+        return F.struct(window.alias("window"), place.alias("place"))
 
     def covered(places: Column) -> Column:
         whole = F.lit(_REPEAT_WINDOW)
         return _total(F.transform(places, lambda place, index: F.least(F.get(places, index + 1) - place, whole)))
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda value, place: F.struct(value.alias("window"), place.alias("place")))
-        return F.when(_repeats(windows) > 0, _let(_let(F.sort_array(placed), repeated_places), covered)).otherwise(0)
+    openings = F.slice(_let(paired(words, 1), lambda pairs: paired(pairs, 2)), 1, F.size(words) - _REPEAT_WINDOW + 1)
+    hashed = F.transform(openings, lambda opening, place: F.shiftleft(opening.cast("bigint"), 32) + place)
+    suspects = F.transform(_with_twins(hashed, lambda entry: F.shiftright(entry, 32)), spelled)
+    repeated = F.sort_array(_with_twins(suspects, lambda entry: entry["window"])["place"])
+    return F.when(F.size(words) > _REPEAT_WINDOW, _let(repeated, covered)).otherwise(0)
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """Keep the entries whose key, by which they sort, another one has too."""
+
+    def keep(ordered: Column, keys: Column) -> Column:
+        return F.filter(ordered, lambda _, at: (F.get(keys, at - 1) == keys[at]) | (F.get(keys, at + 1) == keys[at]))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW), window)
-    return F.when(F.size(words) > _REPEAT_WINDOW, _let(windows, count)).otherwise(0)
+    return _let(F.sort_array(entries), lambda rows: _let(F.transform(rows, key), functools.partial(keep, rows)))
