@@ -79,6 +79,7 @@ def normalize_documents(
     """Write tables and views for rows of (doc_id, feed, captured_at, captured_by) and a valid ``response``.
 
     A list gets a table, and a cell a column, if the share ``min_share`` of the rows around it have it.
+    However deep it lies, a table needs the square of that share in rows per document of its feed.
     A column has the narrowest type that holds the share ``min_fit`` of its values. The table ``layouts``
     describes the result. Documents without a feed count as one feed.
     """

@@ -26,21 +26,22 @@ def extend_history(responses: DataFrame, warehouse: Warehouse, batch: Batch) ->
     """Take the new responses, up to the end of one of ``id_batches``, into ``job_history``.
 
     A capture that lands late can split a version. So all captures are kept in ``job_captures``, and the
-    versions of the batch's jobs are made anew from those. Other jobs keep their rows.
+    versions of the batch's jobs are made anew from those. Only their key buckets are read.
     """
-    history, captures = warehouse.table("job_history", partition_by="bucket"), warehouse.table("job_captures")
+    history, captures = (warehouse.table(name, partition_by="bucket") for name in ("job_history", "job_captures"))
     if history.has(batch):
         return
+    bucket = key_bucket("id").alias("bucket")
     with scratch_scope(warehouse.spark):
         audit = materialize(audit_keyed_postings(not_yet_in(history, responses, "response_id", batch)))
         postings = accepted(audit).withColumn("locations", canonical(F.col("locations")))
         # The history commits last, so it is never ahead of the other two.
         append_new(warehouse.table("jobs_quarantine"), quarantined(audit, "response_id"), "response_id", batch)
-        append_new(captures, postings.select("id", *CAPTURE_ORDER, *_FIELDS), "response_id", batch)
+        new = postings.select("id", *CAPTURE_ORDER, *_FIELDS, bucket)
+        append_new(captures, new.hint("rebalance", "bucket"), "response_id", batch)
 
-        bucket = key_bucket("id").alias("bucket")
-        touched = postings.select("id", bucket).distinct()
-        versions = job_versions(lookup(captures.read(), touched, ["id"], "semi"))
+        touched = new.select("id", "bucket").distinct()
+        versions = job_versions(lookup(captures.read_around(touched), touched, ["id"], "semi"))
         history.replace_keys(touched, versions.select("*", bucket).hint("rebalance", "bucket"), batch)
 
 

@@ -114,8 +114,7 @@ def merge_cities(observations: DataFrame, cities: Table, batch: Batch) -> None:
         buckets, highest = merged.select("bucket").distinct(), 0
         if cities.exists():
             highest = cities.read().agg(F.max("city_id")).first()[0] or 0
-            known = cities.read().where(F.col("bucket").isin([row.bucket for row in buckets.collect()]))
-            merged = materialize(latest(merged.unionByName(known), SITE, CAPTURE_ORDER, **totals))
+            merged = materialize(latest(merged.unionByName(cities.read_around(buckets)), SITE, CAPTURE_ORDER, **totals))
         numbered = extend_keys(merged, "city_id", SITE, above=highest)
         cities.replace_keys(buckets, numbered.hint("rebalance", "bucket"), batch)
 

@@ -93,7 +93,7 @@ class Catalog:
         return True
 
     def _switch(self, name: str, columns: list[str], wanted: _Definition) -> str:
-        outdated = self._external_tables(name)
+        outdated = self._external_tables(name) if self.has(name) else []
         external = f"{self._hidden}.{quoted(f'{name}__{uuid.uuid4().hex[:12]}')}"
         self._run(f"CREATE TABLE {external} {wanted.layout} LOCATION {_literal(wanted.location)}")
         self._alter(external, wanted._replace(partitions=frozenset()), wanted)
@@ -103,12 +103,10 @@ class Catalog:
         return external
 
     def _external_tables(self, name: str) -> list[str]:
-        """List the tables behind a name that is in use, making sure that it is one of ours."""
-        if not self.has(name):
-            return []
+        """List the tables behind a name, making sure that nothing else goes by it."""
         listed = (table.tableName for table in self._run(f"SHOW TABLES IN {self._hidden}").collect())
         own = [f"{self._hidden}.{quoted(table)}" for table in listed if table.rpartition("__")[0] == name.lower()]
-        if not own:
+        if not own and self.has(name):
             raise ValueError(f"{self.name_of(name)} exists and is not an external table of this warehouse")
         return own
 

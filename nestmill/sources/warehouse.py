@@ -109,7 +109,10 @@ class Warehouse:
 
 
 class Table:
-    """One table of a warehouse. Every method that changes it makes a single commit.
+    """One table of a warehouse. Every method that changes its rows does so in a single commit.
+
+    Once a partition has many folders, a further commit merges the smaller half of them. Their number
+    stays bounded, and large folders are seldom rewritten.
 
     Folders that this object wrote are removed once two later commits have done without them.
     Those of earlier runs are never removed; ``unused_folders`` lists them.
@@ -155,6 +158,11 @@ class Table:
         current = self._current()
         return self._read(current, current.folders)
 
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """Read only the folders that may hold one of the keys."""
+        current = self._current()
+        return self._read(current, self._folders_with(current, keys))
+
     def create(self, schema: StructType | str) -> None:
         """Create an empty table if there is none."""
         if (base := self._current()).schema is None:
@@ -177,20 +185,10 @@ class Table:
             self._commit(base, schema=schema, folders=self._write(base, rows), progress=progress)
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
-        """Add rows by column name, unless the batch has been taken in already.
-
-        Once a partition has many folders, a second commit merges the smaller half of them. Their number
-        stays bounded, and large folders are seldom rewritten.
-        """
-        if self.has(batch):
-            return
-        self._store(self._current(), rows, batch, replaced=[])
-        by_partition = defaultdict(list)
-        for folder in self._current().folders:
-            by_partition[_partition_of(folder)].append(folder)
-        crowded = (folders for folders in by_partition.values() if len(folders) > _MOST_FOLDERS)
-        by_size = (sorted(folders, key=lambda folder: sum(self._file_sizes(folder))) for folders in crowded)
-        self._compact([folder for folders in by_size for folder in folders[: -_MOST_FOLDERS // 2]])
+        """Add rows by column name, unless the batch has been taken in already."""
+        if not self.has(batch):
+            self._store(self._current(), rows, batch, replaced=[])
+            self._limit_folders()
 
     def merge(
         self, rows: DataFrame, keys: Sequence[str], fold: Callable[[DataFrame], DataFrame], batch: Batch
@@ -219,6 +217,7 @@ class Table:
         if touched := self._folders_with(base, keys):
             rows = lookup(self._read(base, touched), keys, keys.columns, "anti").unionByName(rows)
         self._store(base, rows, batch, touched)
+        self._limit_folders()
 
     def update(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows by a function of them, keeping the columns and their types."""
@@ -296,6 +295,14 @@ class Table:
     def _file_sizes(self, folder: str) -> list[int]:
         return self._files.sizes(f"{self.folder}/{folder}/part-*")
 
+    def _limit_folders(self) -> None:
+        by_partition = defaultdict(list)
+        for folder in self._current().folders:
+            by_partition[_partition_of(folder)].append(folder)
+        crowded = (folders for folders in by_partition.values() if len(folders) > _MOST_FOLDERS)
+        by_size = (sorted(folders, key=lambda folder: sum(self._file_sizes(folder))) for folders in crowded)
+        self._compact([folder for folders in by_size for folder in folders[: -_MOST_FOLDERS // 2]])
+
     def _compact(self, folders: list[str]) -> None:
         if folders:
             base, size = self._current(), sum(sum(self._file_sizes(folder)) for folder in folders)

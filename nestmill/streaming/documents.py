@@ -67,7 +67,7 @@ def log_matches(filters: DataFrame, responses: DataFrame, warehouse: Warehouse,
     with cached(matches.drop("doc")) as found:
         warehouse.table("filter_matches").append(found, batch)
         singles = found.withColumnRenamed("doc_id", "first_doc_id").withColumn("matches", F.lit(1))
-        warehouse.table("daily_matches").merge(singles, ["filter_id", "capture_date"], fold, batch)
+        warehouse.table("daily_matches", partition_by="capture_date").merge(singles, ["capture_date"], fold, batch)
 
 
 def stream_filter_matches(
