@@ -20,6 +20,7 @@ PACKED = "bucket int, packed binary"
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+_RANGES_AT_ONCE = 1 << 13
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -49,13 +50,13 @@ class Texts:
 
     def pieces(self, starts: np.ndarray, ends: np.ndarray) -> Texts:
         """Copy ranges of the data, which may overlap, as texts of their own."""
-        return Texts(self.data[ranges(starts, ends - starts)], offsets_of(ends - starts))
+        return Texts(_copy_ranges(self.data, starts, ends - starts), offsets_of(ends - starts))
 
     def without(self, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """Cut disjoint ranges of the data out of the texts ``rows``. A text that loses nothing is NULL."""
         lost = np.bincount(rows, ends - starts, len(self)).astype(np.int64)
-        kept = np.ones(len(self.data), bool)
-        kept[ranges(starts, ends - starts)] = False
+        runs = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(self.data))
+        kept = np.repeat(np.arange(len(runs)) % 2 == 0, runs)
         return pc.if_else(lost > 0, Texts(self.data[kept], self.offsets - offsets_of(lost)).to_arrow(), None)
 
     def span_lists(self, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -108,11 +109,14 @@ class Words:
 
     def joined(self, firsts: np.ndarray, counts: np.ndarray) -> pa.Array:
         """Spell out runs of words with a blank after each word."""
-        chosen = ranges(firsts, counts)
-        sizes = self.ends[chosen] - self.starts[chosen] + 1
-        data, borders = self.data[ranges(self.starts[chosen], sizes)], offsets_of(sizes)
-        data[borders[1:] - 1] = ord(" ")
-        return Texts(data, borders[offsets_of(counts)]).to_arrow()
+        reached = np.zeros(len(self.starts), np.int64)
+        np.maximum.at(reached, firsts, firsts + counts)
+        used = np.flatnonzero(np.maximum.accumulate(reached) > np.arange(len(reached)))
+        sizes = self.ends[used] - self.starts[used] + 1
+        spelled = Texts(_copy_ranges(self.data, self.starts[used], sizes), offsets_of(sizes))
+        spelled.data[spelled.offsets[1:] - 1] = ord(" ")
+        places = np.searchsorted(used, firsts)
+        return spelled.pieces(spelled.offsets[places], spelled.offsets[places + counts]).to_arrow()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -149,6 +153,12 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def _copy_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Concatenate ranges of bytes, some at a time, since an index takes eight times their room."""
+    runs = (slice(first, first + _RANGES_AT_ONCE) for first in range(0, len(starts) + 1, _RANGES_AT_ONCE))
+    return np.concatenate([data[ranges(starts[run], lengths[run])] for run in runs])
+
+
 def lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Cut values into an Arrow array of lists."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
