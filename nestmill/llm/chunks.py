@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Callable
 from typing import Generic, TypeVar
@@ -16,7 +17,7 @@ from nestmill.llm.arrays import Texts
 Tool = TypeVar("Tool")
 
 # Words are looked up a slice at a time, and larger slices have more repeats.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 _MAX_MODEL_BYTES = 64 << 20
 
@@ -42,6 +43,8 @@ class SharedModel(Generic[Tool]):
         """Give this worker's tool, which lives as long as its copy of the broadcast."""
         held = self._shared.value
         if "tool" not in held:
+            # The tool of an earlier job refers to itself, and would otherwise stay beside this one.
+            gc.collect()
             held["tool"] = self._build(held["content"])
         return held["tool"]
 
@@ -52,12 +55,14 @@ class Memo:
     Frequent words come early, so these are the ones worth their memory.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 64 << 20):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 32 << 20):
         self._compute, self._capacity = compute, capacity
         self._words = pa.array([], pa.large_string())
         self._results = compute(self._words)
 
     def __call__(self, words: pa.Array) -> pa.Array:
+        # The arrays below grow from call to call, so Arrow cannot reuse the room of the earlier ones.
+        pa.default_memory_pool().release_unused()
         encoded = words.dictionary_encode()
         places = pc.index_in(self._words, encoded.dictionary)
         sources = np.full(len(encoded.dictionary), -1)

@@ -9,11 +9,13 @@ depth first. See Berglund and van der Merwe, "Formalizing BPE Tokenization" (202
 from __future__ import annotations
 
 import functools
+import itertools
 import math
 from array import array
 from collections.abc import Sequence
 
 _CACHED_STEPS = 1 << 17
+_WORDS_PER_TRIE = 4096
 
 
 class MergeTable:
@@ -33,22 +35,28 @@ class MergeTable:
         self._step = functools.lru_cache(_CACHED_STEPS)(self._endings)
 
     def encode(self, words: Sequence[str]) -> list[bytes]:
-        """Give the ids of each of some distinct words as packed 32-bit integers."""
+        """Give the ids of each word as packed 32-bit integers. The trie is built a run of branches at a time."""
+        encoded, ordered = {}, iter(sorted(words))
+        while neighbours := list(itertools.islice(ordered, _WORDS_PER_TRIE)):
+            encoded |= self._walk(neighbours)
+        return [encoded[word] for word in words]
+
+    def _walk(self, words: list[str]) -> dict[str, bytes]:
         trie: dict = {}
-        for place, word in enumerate(words):
+        for word in words:
             node = trie
             for symbol in word[:-1]:
                 node = node.get(symbol) or node.setdefault(symbol, {})
             # A word's last symbol has tokens of its own, so it is a leaf even where other words go on.
-            node[word[-1], self._suffix] = place
+            node[word[-1], self._suffix] = word
 
         ids, step, may_follow = self._ids, self._step, self._may_follow
         # For each prefix on the current path, by its length: the last token and where that starts.
         states: dict[int, tuple[int, int]] = {}
-        encoded, pending = [b""] * len(words), [(1, "", edge) for edge in trie.items()]
+        encoded, pending = {}, [(1, "", edge) for edge in trie.items()]
         while pending:
             depth, tail, (symbol, below) = pending.pop()
-            is_leaf = type(below) is int
+            is_leaf = type(below) is str
             tail, endings = step(tail + symbol[0], is_leaf)
             for token, length in endings:
                 start = depth - length
