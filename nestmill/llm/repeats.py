@@ -50,7 +50,7 @@ from nestmill.llm.frames import (
     with_match,
 )
 from nestmill.llm.suffixes import longest_previous_factors, suffix_array
-from nestmill.operators.staging import materialize
+from nestmill.operators.staging import materialize, materialize_result
 
 _SEGMENTS = "label bigint, owner bigint, start bigint, suffixes bigint, segment binary, bucket int"
 _SPANS = "label bigint, owner bigint, span bigint"
@@ -80,12 +80,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, hot_anchor_texts: int =
     text = text_or_empty().cast("binary")
     # A text's short label stands for it in shuffles. With the owner's id it is as distinct as its key.
     texts = configured(docs).select(key, doc_id, F.xxhash64(text), text).toDF("key", "owner", "label", "text")
-    distinct = texts.groupBy("key", "label", F.length("text").alias("size"))
-    firsts = materialize(distinct.agg(F.min("owner").alias("owner")))
-
-    shared = _shared_anchors(texts, firsts.agg(F.sum("size")).first()[0], min_bytes)
-    spans = _repeated_spans(texts, firsts, shared, min_bytes, hot_anchor_texts)
-    verdicts = materialize(firsts.join(spans, ["label", "owner"], "left").select("key", "owner", "size", "spans"))
+    verdicts = materialize_result(docs.sparkSession, lambda: _judge_distinct(texts, min_bytes, hot_anchor_texts))
 
     def cut(verdict: Column) -> Column:
         size = verdict["size"].cast("bigint")
@@ -97,30 +92,34 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, hot_anchor_texts: int =
     return with_match(docs, key, growing(verdicts), cut)
 
 
-def _shared_anchors(texts: DataFrame, total_bytes: int | None, min_bytes: int) -> DataFrame:
-    """Store (anchor, label) for the anchors that more than one distinct text has."""
-    buckets = bucket_count(texts, total_bytes, _TEXT_BYTES_PER_BUCKET)
-    send = functools.partial(_send_anchors, min_bytes=min_bytes, buckets=buckets)
-    sent = texts.select("label", "text").mapInArrow(send, PACKED)
-    return materialize(sent.groupBy("bucket").applyInArrow(_keep_shared, "anchor bigint, label bigint"))
-
+def _judge_distinct(texts: DataFrame, min_bytes: int, hot_texts: int) -> DataFrame:
+    """Give each distinct text's first owner, size and repeated spans, as ``start << 32 | end``."""
+    distinct = texts.groupBy("key", "label", F.length("text").alias("size"))
+    firsts = materialize(distinct.agg(F.min("owner").alias("owner")))
+    wanted = materialize_result(texts.sparkSession, lambda: _shared_anchors(texts, firsts, min_bytes, hot_texts))
 
-def _repeated_spans(
-    texts: DataFrame, firsts: DataFrame, shared: DataFrame, min_bytes: int, hot_texts: int
-) -> DataFrame:
-    """Give by (label, owner) the spans, as ``start << 32 | end``, that earlier documents have."""
-    hot = materialize(shared.groupBy("anchor").count().where(F.col("count") > hot_texts))
-    anchors = shared.join(hot, "anchor", "left").groupBy("label")
-    anchors = anchors.agg(
-        F.collect_set("anchor").alias("anchors"),
-        F.collect_set(F.when(F.isnotnull("count"), F.col("anchor"))).alias("hot_anchors"),
-    )
-    wanted = materialize(anchors.join(firsts.select("label", "owner"), "label"))
-    buckets = bucket_count(texts, shared.count() * min_bytes // 4, _SUFFIXES_PER_BUCKET)
+    # An anchor lasts for about a quarter of ``min_bytes`` suffixes.
+    suffixes = wanted.agg(F.sum(F.size("anchors")) * (min_bytes // 4)).first()[0]
+    buckets = bucket_count(texts, suffixes, _SUFFIXES_PER_BUCKET)
     send = functools.partial(_send_segments, min_bytes=min_bytes, buckets=buckets)
     segments = texts.drop("key").join(growing(wanted), ["label", "owner"]).mapInArrow(send, _SEGMENTS)
-    spans = materialize(segments.groupBy("bucket").applyInArrow(lambda rows: _find_spans(rows, min_bytes), _SPANS))
-    return spans.groupBy("label", "owner").agg(F.collect_set("span").alias("spans"))
+    found = materialize(segments.groupBy("bucket").applyInArrow(lambda rows: _find_spans(rows, min_bytes), _SPANS))
+    spans = found.groupBy("label", "owner").agg(F.collect_set("span").alias("spans"))
+    return firsts.join(spans, ["label", "owner"], "left").drop("label")
+
+
+def _shared_anchors(texts: DataFrame, firsts: DataFrame, min_bytes: int, hot_texts: int) -> DataFrame:
+    """List for each distinct text, by (label, owner), the anchors that another has too, and the hot ones."""
+    buckets = bucket_count(texts, firsts.agg(F.sum("size")).first()[0], _TEXT_BYTES_PER_BUCKET)
+    send = functools.partial(_send_anchors, min_bytes=min_bytes, buckets=buckets)
+    sent = texts.select("label", "text").mapInArrow(send, PACKED).repartitionById(buckets, "bucket")
+    shared = materialize(sent.groupBy("bucket").applyInArrow(_keep_shared, "anchor bigint, label bigint"))
+
+    hot = materialize(shared.groupBy("anchor").count().where(F.col("count") > hot_texts))
+    hot_anchors = F.collect_set(F.when(F.isnotnull("count"), F.col("anchor"))).alias("hot_anchors")
+    by_text = shared.join(hot, "anchor", "left").groupBy("label")
+    listed = by_text.agg(F.collect_set("anchor").alias("anchors"), hot_anchors)
+    return listed.join(firsts.select("label", "owner"), "label")
 
 
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
