@@ -84,7 +84,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unigram_token_counts(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """Count the pieces of each document's best segmentation under the scores of a SentencePiece model."""
+    """Count the pieces of each document's best segmentation under the scores of a SentencePiece model.
+
+    For a unigram model that is its token count. The default file holds a BPE model, whose own encoder
+    merges greedily and so arrives at other counts.
+    """
     counted = count_tokens(read_corpus(spark, folder), model_path or tokenizer_file(PIECE_MODEL))
     return counted.select("doc_id", "n_tokens", "score")
 
