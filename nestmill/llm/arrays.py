@@ -226,7 +226,7 @@ def pack(buckets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": pa.array(buckets[firsts], pa.int32()), "packed": pa.array(packed, pa.binary())})
 
 
-def unpack(packed: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+def unpack(packed: Iterable[pa.Scalar], width: int) -> np.ndarray:
     """Give back the ``width`` columns of packed rows."""
     blocks = [np.empty((0, width), np.uint64)]
     for value in packed:
