@@ -67,6 +67,7 @@ def language_references(docs: DataFrame, common_words: int = 24, min_documents:
 
     words = texts.where(F.isnotnull("lang")).select("lang", F.explode(_words(F.col("text"))).alias("word"))
     counts = materialize(words.groupBy("lang", "word").count())
+    # Spark applies the rank limit in each task before the shuffle, so a language's words never meet in one.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     ranked = counts.withColumn("rank", rank).where(F.col("rank") <= common_words)
     common = ranked.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
@@ -217,7 +218,10 @@ def _common_word_counts(words: Column, common: Column) -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Measure what the repeated windows cover. Sorting hashes finds the few that are worth spelling out."""
+    """Measure what the repeated windows cover.
+
+    In most texts all windows differ in their hashes. In the others, sorting finds the few worth spelling out.
+    """
 
     def paired(items: Column, gap: int) -> Column:
         return F.zip_with(items, F.slice(items, gap + 1, F.size(items)), lambda one, other: F.hash(one, other))
@@ -231,11 +235,18 @@ def _words_in_repeated_windows(words: Column) -> Column:
         whole = F.lit(_REPEAT_WINDOW)
         return _total(F.transform(places, lambda place, index: F.least(F.get(places, index + 1) - place, whole)))
 
-    openings = F.slice(_let(paired(words, 1), lambda pairs: paired(pairs, 2)), 1, F.size(words) - _REPEAT_WINDOW + 1)
-    hashed = F.transform(openings, lambda opening, place: F.shiftleft(opening.cast("bigint"), 32) + place)
-    suspects = F.transform(_with_twins(hashed, lambda entry: F.shiftright(entry, 32)), spelled)
-    repeated = F.sort_array(_with_twins(suspects, lambda entry: entry["window"])["place"])
-    return F.when(F.size(words) > _REPEAT_WINDOW, _let(repeated, covered)).otherwise(0)
+    def measure(hashes: Column) -> Column:
+        placed = F.transform(hashes, lambda value, place: F.shiftleft(value.cast("bigint"), 32) + place)
+        suspects = F.transform(_with_twins(placed, lambda entry: F.shiftright(entry, 32)), spelled)
+        repeated = F.sort_array(_with_twins(suspects, lambda entry: entry["window"])["place"])
+        return F.when(_repeats(hashes) > 0, _let(repeated, covered)).otherwise(0)
+
+    runs, length = words, 1
+    while length < _REPEAT_WINDOW:
+        gap = min(length, _REPEAT_WINDOW - length)
+        runs, length = _let(runs, lambda shorter: paired(shorter, gap)), length + gap
+    windows = F.slice(runs, 1, F.size(words) - _REPEAT_WINDOW + 1)
+    return F.when(F.size(words) > _REPEAT_WINDOW, _let(windows, measure)).otherwise(0)
 
 
 def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:

@@ -1,6 +1,7 @@
 """Quality rules against plain Python, and against labels that they never see."""
 
 import math
+import random
 import re
 import unicodedata
 from collections import Counter
@@ -50,6 +51,17 @@ def test_base_measures_of_odd_rows(spark):
     assert_rows(judge_quality(documents(spark, rows)).select(BASE), [base_measures(*row) for row in rows])
 
 
+def test_repeated_windows_are_found_wherever_they_lie(spark):
+    draw = random.Random(1)
+    rows = [(number, " ".join(draw.choices("ab", k=draw.randrange(20)))) for number in range(600)]
+    assert_rows(judge_quality(documents(spark, rows)).select(BASE), [base_measures(*row) for row in rows])
+
+
+def test_each_task_passes_on_only_its_commonest_words(spark, capsys):
+    language_references(documents(spark, [(1, "some words", "en")])).explain()
+    assert re.search(r"WindowGroupLimit .* 24, Partial", capsys.readouterr().out)
+
+
 def test_references_hold_the_commonest_words(references, data_dir):
     for reference in references.collect():
         counts = Counter(word for row in sample_rows(data_dir) if row[2] == reference.lang for word in words_of(row[1]))
