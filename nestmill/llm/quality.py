@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import math
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -28,10 +29,12 @@ _CLASSES = {
     "marks": r"[!?]",
     "quotes_and_dashes": r"""["'()\p{Pd}\p{Pi}\p{Pf}]""",
 }
+_PLAIN = f"[{string.ascii_lowercase} ]+"
 _WORD = r"[^\x20\x09-\x0D]"
 _NO_SYMBOLS = r"[^#*$%&|<>]+"
 _REPEAT_WINDOW = 5
 _SHARE_DIGITS = 3
+_MOST_COMMON_WORDS = 255
 
 
 @dataclass(frozen=True)
@@ -59,8 +62,11 @@ def language_references(docs: DataFrame, common_words: int = 24, min_documents:
     words. Languages with fewer than ``min_documents`` non-empty texts get no reference. Texts with a
     NULL language may be in any, so their reference has classes and no words.
     """
+    if common_words > _MOST_COMMON_WORDS:
+        raise ValueError(f"a histogram has room for at most {_MOST_COMMON_WORDS} common words")
     texts = configured(docs).select(F.col("lang").cast("string"), text_or_empty().alias("text")).where("text != ''")
-    shares = with_fields(texts, F.struct(_shares(_class_counts(F.col("text"))).alias("shares")))
+    histogram = _with_classes(F.col("text"), lambda counts, _: _shares(counts))
+    shares = with_fields(texts, F.struct(histogram.alias("shares")))
     # Rounded shares have few distinct values, so exact medians need only a small, mergeable state.
     medians = [F.median(F.round(F.col("shares")[index], _SHARE_DIGITS)) for index in range(len(_CLASSES) + 3)]
     classes = shares.groupBy("lang").agg(F.array(*medians).alias("medians"), F.count("*").alias("documents"))
@@ -126,20 +132,21 @@ def jensen_shannon_distance(one: Column, other: Column) -> Column:
 def _judge(reference: Column, rules: QualityRules) -> Column:
     text = text_or_empty()
 
-    def measure(words: Column) -> Column:
-        class_distance = jensen_shannon_distance(_shares(_class_counts(text)), reference["class_shares"])
+    def measure(words: Column, classes: Column, rest: Column) -> Column:
+        n_chars, white_space = _total(classes), classes[1] + classes[2 + list(_CLASSES).index("breaks")]
+        class_distance = jensen_shannon_distance(_shares(classes), reference["class_shares"])
         word_counts = _common_word_counts(words, reference["common_words"])
         word_distance = jensen_shannon_distance(_shares(word_counts), reference["word_shares"])
         counts = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.length(F.regexp_replace(text, _NO_SYMBOLS, "")),
+            "word_chars": n_chars - white_space,
+            "n_symbols": F.length(F.regexp_replace(rest, _NO_SYMBOLS, "")),
             "n_dup_lines": _let(F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)), _repeats),
             "n_repeat_words": _words_in_repeated_windows(words),
         }
         return F.struct(
             *(count.cast("bigint").alias(name) for name, count in counts.items()),
-            F.when(F.length(text) >= rules.min_class_chars, class_distance).alias("class_distance"),
+            F.when(n_chars >= rules.min_class_chars, class_distance).alias("class_distance"),
             F.when(F.size(words) >= rules.min_histogram_words, word_distance).alias("word_distance"),
         )
 
@@ -151,7 +158,7 @@ def _judge(reference: Column, rules: QualityRules) -> Column:
         diverges = (measured["class_distance"] > class_limit) | (measured["word_distance"] > word_limit)
         return measured.withField("base_failed", failed).withField("kept", ~failed & ~diverges.eqNullSafe(True))
 
-    return _let(_let(_words(text), measure), decide)
+    return _let(_let(_words(text), lambda words: _with_classes(text, functools.partial(measure, words))), decide)
 
 
 def _widened(limit: float, shares: Column, draws: Column) -> Column:
@@ -188,33 +195,38 @@ def _repeats(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _class_counts(text: Column) -> Column:
-    """Count characters by class. Only what is left without a-z and blanks is searched for each class."""
-    blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+def _with_classes(text: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """Give ``body`` the counts of characters by class, and the short rest of the text without a-z and blanks."""
 
-    def count(rest: Column, n_blanks: Column) -> Column:
+    def count(rest: Column, n_chars: Column, n_blanks: Column) -> Column:
         found = [F.length(rest) - F.length(F.regexp_replace(rest, f"{kind}+", "")) for kind in _CLASSES.values()]
-        return _with_rest(F.array(F.length(text) - F.length(rest) - n_blanks, n_blanks, *found), F.length(text))
+        counts = _with_rest(F.array(n_chars - F.length(rest) - n_blanks, n_blanks, *found), n_chars)
+        return _let(counts, lambda classes: body(classes, rest))
 
-    return _let(F.regexp_replace(text, "[a-z ]+", ""), lambda rest: _let(blanks, functools.partial(count, rest)))
+    sizes = F.array(F.length(text), F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))))
+    return _let(F.regexp_replace(text, _PLAIN, ""), lambda rest: _let(sizes, lambda n: count(rest, n[0], n[1])))
 
 
 def _common_word_counts(words: Column, common: Column) -> Column:
-    """Count each common word, and then all others. Most of those are too long to need a comparison."""
+    """Count each common word, and then all others. Most of those are too long to need a comparison.
+
+    Spark searches strings much faster than arrays, so each short word becomes the character of its rank.
+    """
+
+    def without_commas(word: Column) -> Column:
+        return F.replace(word, F.lit(","), F.lit(" "))
 
     def ranks_of(listed: Column, longest: Column) -> Column:
         short = F.filter(words, lambda word: F.octet_length(word) <= longest)
-        return F.array_remove(F.transform(short, lambda word: F.array_position(listed, word)), 0)
+        return F.concat_ws("", F.transform(short, lambda word: F.char(F.find_in_set(without_commas(word), listed))))
 
     def count(ranks: Column) -> Column:
-        firsts = F.transform(every_rank, lambda rank: F.array_position(ranks, rank))
-        return _let(firsts, lambda places: F.transform(common, lambda _, index: places[index + 1] - places[index] - 1))
+        return F.transform(common, lambda _, index: F.length(ranks) - F.length(F.replace(ranks, F.char(index + 1))))
 
-    # With one more of every rank sorted in, each count is the gap between two first places.
-    every_rank = F.sequence(F.lit(1).cast("bigint"), F.array_size(common) + 1)
     longest_common = F.array_max(F.transform(common, lambda word: F.octet_length(word)))
-    found = _let(F.array_distinct(common), lambda listed: _let(longest_common, functools.partial(ranks_of, listed)))
-    return _with_rest(_let(F.sort_array(F.concat(found, every_rank)), count), F.size(words))
+    as_set = F.array_join(F.transform(common, without_commas), ",")
+    found = _let(as_set, lambda listed: _let(longest_common, functools.partial(ranks_of, listed)))
+    return _with_rest(_let(found, count), F.size(words))
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
@@ -223,8 +235,11 @@ def _words_in_repeated_windows(words: Column) -> Column:
     In most texts all windows differ in their hashes. In the others, sorting finds the few worth spelling out.
     """
 
-    def paired(items: Column, gap: int) -> Column:
-        return F.zip_with(items, F.slice(items, gap + 1, F.size(items)), lambda one, other: F.hash(one, other))
+    def lengthen(runs: Column, length: int) -> Column:
+        if not (gap := min(length, _REPEAT_WINDOW - length)):
+            return measure(runs)
+        longer = F.transform(runs, lambda run, at: F.hash(run, F.get(runs, at + gap)))
+        return _let(longer, lambda hashes: lengthen(hashes, length + gap))
 
     def spelled(entry: Column) -> Column:
         place = entry.bitwiseAND(2**31 - 1).cast("int")
@@ -236,17 +251,13 @@ def _words_in_repeated_windows(words: Column) -> Column:
         return _total(F.transform(places, lambda place, index: F.least(F.get(places, index + 1) - place, whole)))
 
     def measure(hashes: Column) -> Column:
-        placed = F.transform(hashes, lambda value, place: F.shiftleft(value.cast("bigint"), 32) + place)
+        whole = F.slice(hashes, 1, F.size(words) - _REPEAT_WINDOW + 1)
+        placed = F.transform(whole, lambda value, place: F.shiftleft(value.cast("bigint"), 32) + place)
         suspects = F.transform(_with_twins(placed, lambda entry: F.shiftright(entry, 32)), spelled)
         repeated = F.sort_array(_with_twins(suspects, lambda entry: entry["window"])["place"])
         return F.when(_repeats(hashes) > 0, _let(repeated, covered)).otherwise(0)
 
-    runs, length = words, 1
-    while length < _REPEAT_WINDOW:
-        gap = min(length, _REPEAT_WINDOW - length)
-        runs, length = _let(runs, lambda shorter: paired(shorter, gap)), length + gap
-    windows = F.slice(runs, 1, F.size(words) - _REPEAT_WINDOW + 1)
-    return F.when(F.size(words) > _REPEAT_WINDOW, _let(windows, measure)).otherwise(0)
+    return F.when(F.size(words) > _REPEAT_WINDOW, lengthen(words, 1)).otherwise(0)
 
 
 def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:

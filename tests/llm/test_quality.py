@@ -84,6 +84,19 @@ def test_distances_are_judged_only_from_a_minimum_length_and_with_a_reference(sp
     assert_rows(judged.select("doc_id", "class_distance", "word_distance"), expected)
 
 
+def test_common_words_may_be_many_and_hold_commas(spark):
+    draw, vocabulary = random.Random(1), [",", "a", "a,", ",a", "a,b", "b", "é,", *prose(1, 300).split()]
+    rows = [(number, " ".join(draw.choices(vocabulary + vocabulary[:7] * 9, k=400)), "xx") for number in range(12)]
+    learnt = materialize(language_references(documents(spark, rows), common_words=255))
+    reference, expected = learnt.first(), []
+    for doc_id, text, _ in rows:
+        counts = [words_of(text).count(word) for word in reference.common_words]
+        expected.append((doc_id, distance([*counts, 400 - sum(counts)], reference.word_shares)))
+    assert_rows(judge_quality(documents(spark, rows), learnt).select("doc_id", "word_distance"), expected)
+    with pytest.raises(ValueError, match="at most 255"):
+        language_references(documents(spark, rows), common_words=256)
+
+
 def test_shouting_and_the_wrong_language_are_filtered_out(spark, references, data_dir):
     text = next(row[1] for row in sample_rows(data_dir) if row[2] == "de" and row[1].count(" der ") > 20)
     docs = documents(spark, [(1, text, "de"), (2, text.upper(), "de"), (3, text, "en"), (4, None, "de")])
