@@ -12,9 +12,9 @@ Edge = tuple[int, int]
 def cheapest_transfers(sizes: Sequence[int], capacities: Sequence[int], costs: np.ndarray) -> np.ndarray:
     """Place all bytes within the capacities at the least cost, and give the bytes by old and new shard.
 
-    ``costs[old, new]`` is the whole, non-negative cost of a byte. Free transfers are made first, which
-    is optimal for the amount that they place. The rest follows successive shortest paths, which may
-    undo earlier transfers.
+    ``costs[old, new]`` is the whole, non-negative cost of a byte. Bytes follow successive shortest paths,
+    which may undo earlier transfers. Paths never get cheaper, so all direct transfers that cost as much
+    as the last one are made without a further search. With a few cost levels, a few searches suffice.
     """
     left, room = np.array(sizes, np.int64), np.array(capacities, np.int64)
     if left.sum() > room.sum():
@@ -30,10 +30,20 @@ def cheapest_transfers(sizes: Sequence[int], capacities: Sequence[int], costs: n
         left[source] -= amount
         room[sink] -= amount
 
-    for edge in zip(*np.nonzero(costs == 0)):
-        send([edge])
+    def send_directly(price: int) -> None:
+        for old in np.flatnonzero(left):
+            offered = np.where(costs[old] == price, room, 0)
+            amounts = np.diff(np.minimum(offered.cumsum(), left[old]), prepend=0)
+            flow[old] += amounts
+            room[:] -= amounts
+            left[old] -= amounts.sum()
+
+    send_directly(level := 0)
     while left.any():
-        send(_shortest_path(costs, flow, left > 0, room > 0))
+        send(path := _shortest_path(costs, flow, left > 0, room > 0))
+        price = sum(costs[edge] for edge in path[::2]) - sum(costs[edge] for edge in path[1::2])
+        if price > level:
+            send_directly(level := price)
     return flow
 
 
