@@ -27,7 +27,8 @@ class Export:
     """A folder that holds exactly one finished export.
 
     A new export is written beside the folder and then takes its place. The one before moves to
-    ``<folder>.retired``, for an operator to clear. A folder with any other content is refused.
+    ``<folder>.retired``, for an operator to clear, and comes back if the new one cannot take its place.
+    A folder with any other content is refused.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -52,12 +53,14 @@ class Export:
         files, run = self._files, f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         if files.names(f"{self.folder}/*") and not files.exists(f"{self.folder}/{_MARKER}"):
             raise FileExistsError(f"{self.folder} holds something other than an export")
-        draft = f"{self.folder}.draft-{run}"
+        draft, retired = f"{self.folder}.draft-{run}", f"{self.folder}.retired/{run}"
         try:
             write(draft)
             files.publish_text(f"{draft}/{_MARKER}", "")
             if files.exists(self.folder):
-                files.rename(self.folder, f"{self.folder}.retired/{run}")
+                files.rename(self.folder, retired)
             files.rename(draft, self.folder)
         finally:
+            if files.exists(retired) and not files.exists(self.folder):
+                files.rename(retired, self.folder)
             files.remove(draft)

@@ -10,6 +10,7 @@ from nestmill.functions.parsing import parse
 from nestmill.functions.readers import as_int
 from nestmill.session import scratch_path
 from nestmill.sources.exports import Export
+from nestmill.sources.filesystem import Files
 from nestmill.sources.warehouse import Batch, Warehouse
 from tests import awkward
 from tests.inputs import assert_rows
@@ -135,6 +136,21 @@ def test_a_second_export_replaces_the_first_and_reads_back_whole(spark, tmp_path
     assert all(path.read_text().startswith("first,last") for path in (tmp_path / "export").rglob("*.csv"))
 
 
+def test_an_export_that_fails_at_the_last_step_leaves_the_one_before(spark, tmp_path, monkeypatch):
+    export, rename = Export(spark, str(tmp_path / "export")), Files.rename
+    export.write_csv(spark.range(2))
+
+    def refuse_drafts(files, path, new_path):
+        if ".draft-" in path:
+            raise OSError("stopped")
+        rename(files, path, new_path)
+
+    monkeypatch.setattr(Files, "rename", refuse_drafts)
+    with pytest.raises(OSError, match="stopped"):
+        export.write_csv(spark.range(5))
+    assert_rows(export.read_csv("id bigint"), ids(0, 1))
+
+
 def test_an_export_leaves_a_folder_with_other_content_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError):
