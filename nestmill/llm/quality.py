@@ -35,6 +35,8 @@ _NO_SYMBOLS = r"[^#*$%&|<>]+"
 _REPEAT_WINDOW = 5
 _SHARE_DIGITS = 3
 _MOST_COMMON_WORDS = 255
+_SHORT_WORD_CHARS = 5
+_LONG_WORD_GROUPS = 1024
 
 
 @dataclass(frozen=True)
@@ -71,15 +73,8 @@ def language_references(docs: DataFrame, common_words: int = 24, min_documents:
     medians = [F.median(F.round(F.col("shares")[index], _SHARE_DIGITS)) for index in range(len(_CLASSES) + 3)]
     classes = shares.groupBy("lang").agg(F.array(*medians).alias("medians"), F.count("*").alias("documents"))
 
-    words = texts.where(F.isnotnull("lang")).select("lang", F.explode(_words(F.col("text"))).alias("word"))
-    counts = materialize(words.groupBy("lang", "word").count())
-    # Spark applies the rank limit in each task before the shuffle, so a language's words never meet in one.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    ranked = counts.withColumn("rank", rank).where(F.col("rank") <= common_words)
-    common = ranked.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
-    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
-
-    known = classes.where(F.col("documents") >= min_documents).join(common.join(totals, "lang"), "lang", "left")
+    words = _count_words(texts.where(F.isnotnull("lang")), common_words)
+    known = classes.where(F.col("documents") >= min_documents).join(words, "lang", "left")
     return known.select(
         "lang",
         _shares(F.col("medians")).alias("class_shares"),
@@ -129,6 +124,38 @@ def jensen_shannon_distance(one: Column, other: Column) -> Column:
     return F.sqrt(F.abs(_total(F.zip_with(one, other, lambda p, q: term(p, q) + term(q, p))) / 2))
 
 
+def _count_words(texts: DataFrame, common_words: int) -> DataFrame:
+    """Give each language's ``total`` of words and its ``top`` ones, exactly, without shuffling its vocabulary.
+
+    Long words are many and mostly rare, so at first they are counted only in hashed groups. The groups
+    that are large enough to hide a common word, if there are any, are counted again word by word.
+    """
+    word, is_short = F.col("word"), F.col("group") < 0
+
+    def words_of(rows: DataFrame) -> DataFrame:
+        group = F.when(F.length(word) > _SHORT_WORD_CHARS, F.pmod(F.hash(word), _LONG_WORD_GROUPS)).otherwise(-1)
+        return rows.select("lang", F.explode(_words(F.col("text"))).alias("word")).withColumn("group", group)
+
+    def commonest(counts: DataFrame) -> DataFrame:
+        # Spark applies the rank limit in each task before the shuffle, so a language's words never meet in one.
+        rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+        return counts.withColumn("rank", rank).where(F.col("rank") <= common_words)
+
+    coarse = words_of(texts).withColumn("word", F.when(is_short, word).otherwise(""))
+    coarse = materialize(coarse.groupBy("lang", "group", "word").count())
+    spelled = coarse.where(is_short)
+    last = commonest(spelled).where(F.col("rank") == common_words).select("lang", F.col("count").alias("needed"))
+    doubtful = coarse.where(~is_short).join(last, "lang", "left").where("needed IS NULL OR count >= needed")
+    doubtful = materialize(doubtful.select("lang", "group"))
+    if not doubtful.isEmpty():
+        hidden = words_of(texts.join(doubtful, "lang", "semi")).join(doubtful, ["lang", "group"], "semi")
+        spelled = spelled.union(hidden.groupBy("lang", "group", "word").count())
+
+    top = F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top")
+    totals = coarse.groupBy("lang").agg(F.sum("count").alias("total"))
+    return commonest(spelled).groupBy("lang").agg(top).join(totals, "lang")
+
+
 def _judge(reference: Column, rules: QualityRules) -> Column:
     text = text_or_empty()
 
@@ -172,7 +199,9 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.regexp_replace(text, _CLASSES["breaks"], " "), " "), "")
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def _total(values: Column) -> Column:

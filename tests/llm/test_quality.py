@@ -69,6 +69,23 @@ def test_references_hold_the_commonest_words(references, data_dir):
         assert reference.word_shares[:-1] == pytest.approx([counts[w] / counts.total() for w in reference.common_words])
 
 
+def test_long_common_words_are_found_among_the_rare_ones_that_share_their_group(spark):
+    draw, long_words = random.Random(1), [f"lengthy{number}" for number in range(30)]
+    vocabularies = {"mixed": [*"abcdefghijklmnopqrstuvwxyz", *long_words], "long": long_words}
+    rows = [
+        (number, " ".join([*draw.choices(common, k=300), *(f"rare{number}.{n}" for n in range(300))]), lang)
+        for lang, common in vocabularies.items()
+        for number in range(10)
+    ]
+    rows += [(number, " ".join([*"bcdefghijklmnopqrstuvwxy", "aaaaaaaa", "zzzzzzzz"]), "tied") for number in range(10)]
+    learnt = language_references(documents(spark, rows)).collect()
+    assert len(learnt) == 3
+    for reference in learnt:
+        counts = Counter(word for _, text, lang in rows if lang == reference.lang for word in words_of(text))
+        assert reference.common_words == sorted(counts, key=lambda word: (-counts[word], word))[:24]
+        assert reference.word_shares[:-1] == pytest.approx([counts[w] / counts.total() for w in reference.common_words])
+
+
 def test_distances_are_judged_only_from_a_minimum_length_and_with_a_reference(spark, references, data_dir):
     by_language = {reference.lang: reference for reference in references.collect()}
     rows, expected = [*sample_rows(data_dir), (-1, prose(1, 99), "unheard"), (-2, prose(1, 99), None)], []
