@@ -42,38 +42,33 @@ class MergeTable:
         return [encoded[word] for word in words]
 
     def _walk(self, words: list[str]) -> dict[str, bytes]:
-        trie: dict = {}
-        for word in words:
-            node = trie
-            for symbol in word[:-1]:
-                node = node.get(symbol) or node.setdefault(symbol, {})
-            # A word's last symbol has tokens of its own, so it is a leaf even where other words go on.
-            node[word[-1], self._suffix] = word
-
         ids, step, may_follow = self._ids, self._step, self._may_follow
-        # For each prefix on the current path, by its length: the last token and where that starts.
-        states: dict[int, tuple[int, int]] = {}
-        encoded, pending = {}, [(1, "", edge) for edge in trie.items()]
+        # For each prefix on the current path, by its length: the last token and the symbols in that.
+        states = [(0, 0)] * (1 + max(map(len, words)))
+        encoded, pending = {}, [(0, "", edge) for edge in _trie_of(words).values()]
         while pending:
-            depth, tail, (symbol, below) = pending.pop()
+            depth, tail, (symbols, below) = pending.pop()
             is_leaf = type(below) is str
-            tail, endings = step(tail + symbol[0], is_leaf)
-            for token, length in endings:
-                start = depth - length
-                if not start or may_follow(states[start][0], token):
-                    break
-            else:
-                raise ValueError(f"the vocabulary lacks the symbol {symbol[0]!r}")
+            for symbol in symbols:
+                depth += 1
+                tail, endings = step(tail + symbol, is_leaf)
+                for ending in endings:
+                    token, length = ending
+                    if length == depth or may_follow(states[depth - length][0], token):
+                        states[depth] = ending
+                        break
+                else:
+                    raise ValueError(f"the vocabulary lacks the symbol {symbol!r}")
             if is_leaf:
-                backwards = [ids[token]]
-                while start:
-                    token, start = states[start]
+                backwards = []
+                while depth:
+                    token, length = states[depth]
                     backwards.append(ids[token])
+                    depth -= length
                 encoded[below] = array("i", backwards[::-1]).tobytes()
             else:
-                states[depth] = token, start
-                for edge in below.items():
-                    pending.append((depth + 1, tail, edge))
+                for edge in below.values():
+                    pending.append((depth, tail, edge))
         return encoded
 
     @functools.cached_property
@@ -110,3 +105,25 @@ class MergeTable:
             else:
                 return True
         return False
+
+
+def _trie_of(words: list[str]) -> dict:
+    """Build a trie with nodes only where words part, so that even a huge word takes little more than its text.
+
+    A node maps the first symbol of each edge to the edge's symbols and the node, or at a leaf the word, below.
+    """
+    trie: dict = {}
+    for word in words:
+        node, stem, depth = trie, word[:-1], 0
+        while depth < len(stem):
+            first = stem[depth]
+            symbols, below = node.get(first) or node.setdefault(first, (stem[depth:], {}))
+            if not stem.startswith(symbols, depth):
+                shared = 1
+                while stem.startswith(symbols[shared], depth + shared):
+                    shared += 1
+                node[first] = symbols, below = symbols[:shared], {symbols[shared]: (symbols[shared:], below)}
+            node, depth = below, depth + len(symbols)
+        # A word's last symbol has tokens of its own, so it is a leaf even where other words go on.
+        node[word[-1], "end"] = word[-1], word
+    return trie

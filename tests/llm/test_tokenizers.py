@@ -5,6 +5,7 @@ import itertools
 import json
 import random
 import struct
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -77,6 +78,24 @@ def test_the_trie_walk_equals_merging_in_order_for_random_merge_lists(suffix):
             assert np.frombuffer(ids, np.int32).tolist() == [token.id for token in library.tokenize(word)]
 
 
+def with_peak_bytes(compute, *arguments):
+    tracemalloc.start()
+    try:
+        return compute(*arguments), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_huge_words_with_a_common_prefix_are_encoded_in_little_memory():
+    model = {"vocab": {"a": 0, "b": 1, "ab": 2, "aab": 3}, "merges": [("a", "b"), ("a", "ab")]}
+    prefix = "".join(random.Random(1).choices("ab", k=100_000))
+    words = [prefix, prefix + "ab", prefix + "ba"]
+    encoded, peak = with_peak_bytes(MergeTable(model | {"end_of_word_suffix": None}).encode, words)
+    assert peak < 40 * len(prefix)
+    for word, ids in zip(words, encoded):
+        assert np.frombuffer(ids, np.int32).tolist() == [token.id for token in models.BPE(**model).tokenize(word)]
+
+
 def unigram_model(scores, byte_pieces):
     reserved = ["unknown", *(f"<0x{byte:02X}>" for byte in range(256))]
     return models.Unigram([*((piece, 0.0) for piece in reserved), *scores.items()], 0, byte_pieces)
