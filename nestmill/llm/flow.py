@@ -1,69 +1,122 @@
-"""Minimum-cost flow from old shards to new ones. The problem has one node per shard, however large they are."""
+"""Minimum-cost flow from old shards to new ones.
+
+Bytes either stay in the shard of their number or travel through the hubs of two zones. So the network
+has a few edges for each shard, and none for each pair of shards, however large the shards are.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import Counter, defaultdict, deque
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+Node = tuple[str, int]
+
+_SOURCE, _SINK = ("source", 0), ("sink", 0)
+
 
-import numpy as np
+class Zones(NamedTuple):
+    """The zone, such as a rack, of each ``old`` and each ``new`` shard.
 
-Edge = tuple[int, int]
+    ``costs[a][b]`` is the whole, non-negative cost of moving a byte from zone a to another shard in zone b.
+    """
+
+    old: Sequence[int]
+    new: Sequence[int]
+    costs: Sequence[Sequence[int]]
 
 
-def cheapest_transfers(sizes: Sequence[int], capacities: Sequence[int], costs: np.ndarray) -> np.ndarray:
-    """Place all bytes within the capacities at the least cost, and give the bytes by old and new shard.
+def cheapest_transfers(sizes: Sequence[int], capacities: Sequence[int], zones: Zones | None = None) -> list[Counter]:
+    """Place all bytes within the capacities at the least cost. Staying is free, and by default any move costs 1.
 
-    ``costs[old, new]`` is the whole, non-negative cost of a byte. Bytes follow successive shortest paths,
-    which may undo earlier transfers. Paths never get cheaper, so all direct transfers that cost as much
-    as the last one are made without a further search. With a few cost levels, a few searches suffice.
+    The result has for each old shard its bytes by new shard, cheapest first.
     """
-    left, room = np.array(sizes, np.int64), np.array(capacities, np.int64)
-    if left.sum() > room.sum():
-        raise ValueError(f"{left.sum()} bytes do not fit into capacities of {room.sum()}")
-    flow = np.zeros(costs.shape, np.int64)
-
-    def send(path: list[Edge]) -> None:
-        """Push bytes along edges that are listed from the sink back, and alternately gain and lose them."""
-        (_, sink), (source, _) = path[0], path[-1]
-        amount = min(left[source], room[sink], *(flow[edge] for edge in path[1::2]))
-        for step, edge in enumerate(path):
-            flow[edge] += -amount if step % 2 else amount
-        left[source] -= amount
-        room[sink] -= amount
-
-    def send_directly(price: int) -> None:
-        for old in np.flatnonzero(left):
-            offered = np.where(costs[old] == price, room, 0)
-            amounts = np.diff(np.minimum(offered.cumsum(), left[old]), prepend=0)
-            flow[old] += amounts
-            room[:] -= amounts
-            left[old] -= amounts.sum()
-
-    send_directly(level := 0)
-    while left.any():
-        send(path := _shortest_path(costs, flow, left > 0, room > 0))
-        price = sum(costs[edge] for edge in path[::2]) - sum(costs[edge] for edge in path[1::2])
-        if price > level:
-            send_directly(level := price)
-    return flow
-
-
-def _shortest_path(costs: np.ndarray, flow: np.ndarray, sources: np.ndarray, sinks: np.ndarray) -> list[Edge]:
-    """Run Bellman-Ford over the residual graph, a side at a time, and list the path's edges from its end."""
-    to_old, to_new = np.where(sources, 0, np.inf), np.full(len(sinks), np.inf)
-    via_new, via_old = np.full(len(sources), -1), np.full(len(sinks), -1)
-    undoing = np.where(flow > 0, -costs, np.inf).T
-
-    def relax(distances: np.ndarray, via: np.ndarray, offered: np.ndarray) -> bool:
-        better = np.flatnonzero(offered.min(axis=0) < distances)
-        via[better] = offered[:, better].argmin(axis=0)
-        distances[better] = offered[via[better], better]
-        return len(better) > 0
-
-    while relax(to_new, via_old, to_old[:, None] + costs):
-        relax(to_old, via_new, to_new[:, None] + undoing)
-
-    new = np.where(sinks, to_new, np.inf).argmin()
-    path = [(via_old[new], new)]
-    while (new := via_new[path[-1][0]]) >= 0:
-        path += [(path[-1][0], new), (via_old[new], new)]
-    return path
+    total = sum(sizes)
+    if total > sum(capacities):
+        raise ValueError(f"{total} bytes do not fit into capacities of {sum(capacities)}")
+    zones, network = zones or Zones([0] * len(sizes), [0] * len(capacities), [[1]]), _Network()
+    for shard, size in enumerate(sizes):
+        network.connect(_SOURCE, ("old", shard), size)
+        network.connect(("old", shard), ("leaving", zones.old[shard]), size)
+        if shard < len(capacities):
+            network.connect(("old", shard), ("new", shard), size)
+    for origin, costs in enumerate(zones.costs):
+        for end, cost in enumerate(costs):
+            network.connect(("leaving", origin), ("arriving", end), total, int(cost))
+    for shard, capacity in enumerate(capacities):
+        network.connect(("arriving", zones.new[shard]), ("new", shard), capacity)
+        network.connect(("new", shard), _SINK, capacity)
+    network.fill()
+
+    transfers = [Counter() for _ in sizes]
+    for _, (_, old), (_, new), amount in sorted(network.routes()):
+        transfers[old][new] += amount
+    return transfers
+
+
+class _Network:
+    """A residual graph. Edges are numbered in pairs, and the room of each odd one is the flow in its partner."""
+
+    def __init__(self):
+        self._leaving: dict[Node, list[int]] = defaultdict(list)
+        self._ends: list[Node] = []
+        self._room: list[int] = []
+        self._costs: list[int] = []
+
+    def connect(self, start: Node, end: Node, capacity: int, cost: int = 0) -> None:
+        self._leaving[start].append(len(self._ends))
+        self._leaving[end].append(len(self._ends) + 1)
+        self._ends += end, start
+        self._room += capacity, 0
+        self._costs += cost, -cost
+
+    def fill(self) -> None:
+        """Send all that fits along successive shortest paths. One search serves all paths of equal length."""
+        while shortest := self._shortest_edges():
+            for path, amount in self._drain(shortest, self._room):
+                for edge in path:
+                    self._room[edge ^ 1] += amount
+
+    def routes(self) -> Iterator[tuple[int, Node, Node, int]]:
+        """Take the flow apart into paths, and give each one's cost, first and last inner node, and amount."""
+        flow = [self._room[edge ^ 1] for edge in range(len(self._room))]
+        forward = {node: [edge for edge in edges if edge % 2 == 0] for node, edges in self._leaving.items()}
+        for path, amount in self._drain(forward, flow):
+            yield sum(self._costs[edge] for edge in path), self._ends[path[0]], self._ends[path[-2]], amount
+
+    def _shortest_edges(self) -> dict[Node, list[int]]:
+        """List by Bellman-Ford the edges of the cheapest paths with the fewest steps; none if the sink is cut off."""
+        lengths = [cost * len(self._leaving) + 1 if room else math.inf for cost, room in zip(self._costs, self._room)]
+        distances, changed = {_SOURCE: 0}, deque([(_SOURCE, 0)])
+        while changed:
+            node, distance = changed.popleft()
+            for edge in self._leaving[node] if distance == distances[node] else ():
+                end, offered = self._ends[edge], distance + lengths[edge]
+                if offered < distances.get(end, math.inf):
+                    distances[end] = offered
+                    changed.append((end, offered))
+        if _SINK not in distances:
+            return {}
+        return {
+            node: [edge for edge in self._leaving[node] if distance + lengths[edge] == distances.get(self._ends[edge])]
+            for node, distance in distances.items()
+        }
+
+    def _drain(self, usable: dict[Node, list[int]], amounts: list[int]) -> Iterator[tuple[list[int], int]]:
+        """Subtract paths to the sink from the ``amounts`` of some acyclic edges, using those up, until none is left."""
+        path: list[int] = []
+        while usable.get(_SOURCE):
+            node = self._ends[path[-1]] if path else _SOURCE
+            if node == _SINK:
+                amount = min(amounts[edge] for edge in path)
+                for edge in path:
+                    amounts[edge] -= amount
+                yield path, amount
+                path = []
+            elif not usable[node]:
+                usable[self._ends[path.pop() ^ 1]].pop()
+            elif amounts[usable[node][-1]]:
+                path.append(usable[node][-1])
+            else:
+                usable[node].pop()

@@ -8,6 +8,7 @@ stay readable. Only sizes of files and blocks are collected.
 
 from __future__ import annotations
 
+import heapq
 import json
 import re
 import uuid
@@ -17,13 +18,12 @@ from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import unquote
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nestmill.llm.flow import cheapest_transfers
+from nestmill.llm.flow import Zones, cheapest_transfers
 from nestmill.llm.frames import free_name, text_or_empty, with_match
 from nestmill.session import configure
 from nestmill.sources.filesystem import Files
@@ -114,13 +114,13 @@ def reshard(
     old: ShardSet,
     capacities: Sequence[int],
     folder: str,
-    costs: np.ndarray | None = None,
+    zones: Zones | None = None,
     blocks_per_shard: int = 512,
 ) -> ShardSet:
     """Fit shards into ``capacities`` and publish them in ``folder``, which must not hold shards yet.
 
     By default a byte costs nothing if it stays in the shard of the same number and 1 otherwise. Pass
-    ``costs[old, new]`` to prefer, say, transfers within a rack. A shard exceeds its capacity by less than
+    ``zones`` to prefer, say, transfers within a rack. A shard exceeds its capacity by less than
     one block, and a document is never split, however long. A stopped run can be repeated.
 
     Rows are told apart by their place alone, so NULLs, repeated rows and any further columns are
@@ -129,12 +129,11 @@ def reshard(
     files = Files(old.spark, folder)
     if files.exists(f"{files.root}/{_MANIFEST}"):
         raise FileExistsError(f"{folder} holds shards already")
-    costs = 1 - np.eye(len(old.sizes), len(capacities), dtype=np.int64) if costs is None else np.asarray(costs)
-    transfers = cheapest_transfers(old.sizes, capacities, costs)
+    transfers = cheapest_transfers(old.sizes, capacities, zones)
 
     whole, parting = [], []
     for file in old.files:
-        shard = _claim(transfers[file.shard], costs[file.shard], file.size)
+        shard = _claim(transfers[file.shard], file.size)
         if shard is None:
             parting.append(file)
         else:
@@ -142,24 +141,21 @@ def reshard(
     if parting:
         affected = ShardSet(old.spark, old.schema, parting)
         block_size = sum(old.sizes) / (len(capacities) * blocks_per_shard)
-        whole += _split_files(affected, transfers, costs, block_size, f"{files.root}/{uuid.uuid4().hex}")
+        whole += _split_files(affected, transfers, block_size, f"{files.root}/{uuid.uuid4().hex}")
     files.publish_text(f"{files.root}/{_MANIFEST}", json.dumps({"schema": old.schema.jsonValue(), "files": whole}))
     return ShardSet(old.spark, old.schema, whole)
 
 
-def _claim(transfers: np.ndarray, costs: np.ndarray, size: int) -> int | None:
+def _claim(transfers: Counter, size: int) -> int | None:
     """Take ``size`` bytes out of the cheapest of one shard's transfers that has them left, and name its end."""
-    possible = np.flatnonzero(transfers >= size)
-    if not len(possible):
-        return None
-    shard = int(possible[costs[possible].argmin()])
-    transfers[shard] -= size
-    return shard
+    for shard, left in transfers.items():
+        if left >= size:
+            transfers[shard] -= size
+            return shard
+    return None
 
 
-def _split_files(
-    affected: ShardSet, transfers: np.ndarray, costs: np.ndarray, block_size: float, folder: str
-) -> list[ShardFile]:
+def _split_files(affected: ShardSet, transfers: list[Counter], block_size: float, folder: str) -> list[ShardFile]:
     """Deal the blocks of some files to what is left of the transfers, and write them to their shards."""
     block, target = (free_name(affected.spark.createDataFrame([], affected.schema), n) for n in ("block", "to_shard"))
 
@@ -170,7 +166,7 @@ def _split_files(
     block_rows = [max(1, int(block_size * file.rows / file.size)) for file in affected.files]
     rows = affected._read_with(locate, file=range(len(block_rows)), block_rows=block_rows)
     blocks = sorted(_Block(*key, size) for key, size in rows.groupBy(block).agg(F.sum(row_size())).collect())
-    shard_of = _deal(blocks, [file.shard for file in affected.files], transfers, costs, block_size)
+    shard_of = _deal(blocks, [file.shard for file in affected.files], transfers, block_size)
 
     ends = defaultdict(set)
     for moved, shard in shard_of.items():
@@ -186,7 +182,7 @@ def _split_files(
 
 
 def _deal(
-    blocks: list[_Block], old_shards: list[int], transfers: np.ndarray, costs: np.ndarray, block_size: float
+    blocks: list[_Block], old_shards: list[int], transfers: list[Counter], block_size: float
 ) -> dict[_Block, int]:
     """Place oversized blocks first and the others in their order, so that neighbours stay together.
 
@@ -194,12 +190,14 @@ def _deal(
     """
     shard_of = {}
     for block in sorted(blocks, key=lambda block: -max(block.size, 2 * block_size)):
-        old = old_shards[block.file]
-        shard_of[block] = _claim(transfers[old], costs[old], block.size)
-    lacking = transfers.sum(axis=0)
+        shard_of[block] = _claim(transfers[old_shards[block.file]], block.size)
+    unclaimed = Counter()
+    for left in transfers:
+        unclaimed.update(left)
+    most_lacking = sorted((-size, shard) for shard, size in unclaimed.items())
     for block in sorted((block for block in blocks if shard_of[block] is None), key=lambda block: -block.size):
-        shard_of[block] = int(lacking.argmax())
-        lacking[shard_of[block]] -= block.size
+        balance, shard_of[block] = most_lacking[0]
+        heapq.heapreplace(most_lacking, (balance + block.size, shard_of[block]))
     return shard_of
 
 
