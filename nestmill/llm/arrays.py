@@ -14,13 +14,14 @@ import pyarrow.compute as pc
 Sized = TypeVar("Sized", np.ndarray, pa.RecordBatch)
 
 WHITE_SPACE = b" \t\n\v\f\r"
-PACKED = "bucket int, packed binary"
+PACKED = "bucket int, packed struct<rows: int, compressed: boolean, data: binary>"
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _RANGES_AT_ONCE = 1 << 13
+_ROWS_WORTH_COMPRESSING = 128
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -214,25 +215,48 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
 def pack(buckets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     """Turn rows of 64-bit numbers, sorted by bucket, into one ``PACKED`` row for each bucket.
 
-    This spares a shuffle the overhead of a row per number. The first column is stored as
-    differences, and bytes of equal weight lie together, so sorted keys and small counts compress.
+    This spares a shuffle the overhead of a row per number. The larger the corpus, the more buckets there
+    are and the fewer rows a task has for each. Those go as they are, so that no work is done per bucket.
     """
     firsts = np.flatnonzero(starts_run(buckets))
-    packed = []
-    for first, end in itertools.pairwise([*firsts, len(buckets)]):
-        block = np.stack([column[first:end].view(np.uint64) for column in columns], axis=1)
-        block[1:, 0] = np.diff(block[:, 0])
-        packed.append(block.nbytes.to_bytes(4) + pa.compress(block.view(np.uint8).T.tobytes(), "zstd", asbytes=True))
-    return pa.record_batch({"bucket": pa.array(buckets[firsts], pa.int32()), "packed": pa.array(packed, pa.binary())})
-
-
-def unpack(packed: Iterable[pa.Scalar], width: int) -> np.ndarray:
-    """Give back the ``width`` columns of packed rows."""
-    blocks = [np.empty((0, width), np.uint64)]
-    for value in packed:
-        stored = value.as_buffer()
-        planes = np.frombuffer(pa.decompress(stored[4:], int.from_bytes(stored[:4]), "zstd"), np.uint8)
-        block = planes.reshape(8 * width, -1).T.copy().view(np.uint64)
-        block[:, 0] = np.cumsum(block[:, 0])
-        blocks.append(block)
-    return np.concatenate(blocks).T.copy()
+    borders, compress = np.append(firsts, len(buckets)), len(buckets) >= _ROWS_WORTH_COMPRESSING * len(firsts)
+
+    def rows(first: int, end: int) -> np.ndarray:
+        return np.stack([column[first:end].view(np.uint64) for column in columns], axis=1)
+
+    if compress:
+        data = pa.array([_compress(rows(*run)) for run in itertools.pairwise(borders)], pa.binary())
+    else:
+        plain = rows(0, len(buckets)).view(np.uint8)
+        data = Texts(plain.ravel(), borders * plain.shape[1]).to_arrow().cast(pa.binary())
+    fields = {"rows": np.diff(borders).astype(np.int32), "compressed": np.full(len(firsts), compress), "data": data}
+    packed = pa.record_batch(fields).to_struct_array()
+    return pa.record_batch({"bucket": pa.array(buckets[firsts], pa.int32()), "packed": packed})
+
+
+def unpack(packed: pa.ChunkedArray, width: int) -> np.ndarray:
+    """Give back the ``width`` columns of packed rows, in their order."""
+    counts, compressed, data = packed.flatten()
+    counts, compressed = counts.to_numpy(), compressed.to_numpy()
+    offsets = offsets_of(counts)
+    columns = np.empty((width, offsets[-1]), np.uint64)
+    if not compressed.all():
+        plain = Texts.of(data.filter(~compressed)).data.view(np.uint64)
+        columns[:, np.repeat(~compressed, counts)] = plain.reshape(-1, width).T
+    for index in np.flatnonzero(compressed):
+        own = columns[:, offsets[index] : offsets[index + 1]]
+        own[:] = _decompress(data[index].as_buffer(), *own.shape).T
+    return columns
+
+
+def _compress(rows: np.ndarray) -> bytes:
+    """Store the first column as differences and bytes of equal weight together, which suits sorted keys and counts."""
+    rows[1:, 0] = np.diff(rows[:, 0])
+    return pa.compress(rows.view(np.uint8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _decompress(stored: pa.Buffer, width: int, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(stored, 8 * width * count, "zstd"), np.uint8)
+    rows = planes.reshape(8 * width, count).T.copy().view(np.uint64)
+    rows[:, 0] = np.cumsum(rows[:, 0])
+    return rows

@@ -63,6 +63,9 @@ _TEXT_BYTES_PER_BUCKET = 8 << 20
 _SUFFIXES_PER_BUCKET = 1 << 17
 _SUFFIXES_PER_SEGMENT = 128
 
+# Each bucket of anchors has a task of its own, until there would be more than Spark schedules well.
+_MOST_TASKS = 100_000
+
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 50, hot_anchor_texts: int = 1000) -> DataFrame:
     """Cut from each ``text`` all bytes in a string of ``min_bytes`` that a smaller ``doc_id`` also has.
@@ -112,7 +115,7 @@ def _shared_anchors(texts: DataFrame, firsts: DataFrame, min_bytes: int, hot_tex
     """List for each distinct text, by (label, owner), the anchors that another has too, and the hot ones."""
     buckets = bucket_count(texts, firsts.agg(F.sum("size")).first()[0], _TEXT_BYTES_PER_BUCKET)
     send = functools.partial(_send_anchors, min_bytes=min_bytes, buckets=buckets)
-    sent = texts.select("label", "text").mapInArrow(send, PACKED).repartitionById(buckets, "bucket")
+    sent = texts.select("label", "text").mapInArrow(send, PACKED).repartitionById(min(buckets, _MOST_TASKS), "bucket")
     shared = materialize(sent.groupBy("bucket").applyInArrow(_keep_shared, "anchor bigint, label bigint"))
 
     hot = materialize(shared.groupBy("anchor").count().where(F.col("count") > hot_texts))
