@@ -3,7 +3,7 @@
 The hashes of all benchmark word windows are broadcast as a set. Documents are scanned where they lie,
 and each window whose hash is in the set is verified by its spelling. If the spellings are small enough
 to be broadcast too, that happens in the same pass and nothing is shuffled. Otherwise the suspect
-windows are joined to the benchmark's.
+windows are joined to the benchmark's, and hardly any documents but those with hits are shuffled.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A window is
 ``window_words`` consecutive words of an item; a shorter item with any words is one window.
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestmill.llm.arrays import Texts, Words, lists, merge_spans, offsets_of, ranges, window_hashes
-from nestmill.llm.frames import configured, fingerprint, growing, per_text, text_or_empty, with_fields, with_match
+from nestmill.llm.frames import configured, fingerprint, per_text, text_or_empty, with_fields, with_rare_match
 from nestmill.operators.staging import materialize
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -69,7 +69,7 @@ def find_contamination(
         found = _hits_verified_in_place(windows)
         return with_fields(docs, judge(found, found["item_ids"]))
     hits = _hits_verified_by_join(docs, windows, max_broadcast_bytes // (2 * _NUMBER_BYTES))
-    return with_match(docs, fingerprint(text_or_empty()), growing(hits), judge_joined)
+    return with_rare_match(docs, fingerprint(text_or_empty()), hits, judge_joined)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, cut_spans: bool = False, **options: int) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from nestmill.llm.arrays import Texts, slices
+from nestmill.operators.staging import materialize
 from nestmill.session import configure
 
 Kernel = Callable[..., Mapping[str, object]]
@@ -26,6 +27,8 @@ SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+_BITMAP_WORDS = 1 << 22
+
 
 def configured(df: DataFrame) -> DataFrame:
     """Apply the library's settings and those for long texts to the session of a DataFrame."""
@@ -77,6 +80,28 @@ def with_match(df: DataFrame, key: Column, table: DataFrame, fields: Callable[[C
     return with_fields(joined, fields(F.col(match))).drop(key_name, match)
 
 
+def with_rare_match(df: DataFrame, key: Column, table: DataFrame, fields: Callable[[Column], Column]) -> DataFrame:
+    """Do ``with_match`` for a table of any size that few rows match, reading ``df`` twice in place of shuffling it.
+
+    Only the rows that pass a bitmap of the keys' hashes are joined. It has at most 2**28 bits, so it is broadcast.
+    """
+
+    def word(value: Column) -> Column:
+        return F.pmod(F.shiftright(F.xxhash64(value), 6), _BITMAP_WORDS)
+
+    def bit(value: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(value), 64).cast("int"))
+
+    def test(match: Column) -> Column:
+        return F.struct((match["bits"].bitwiseAND(bit(key)) != 0).eqNullSafe(True).alias(passes))
+
+    passes, listed = free_name(df, "_passes"), F.col("key")
+    bitmap = materialize(table.groupBy(word(listed)).agg(F.bit_or(bit(listed))).toDF("key", "bits"))
+    tested = with_match(df, word(key), F.broadcast(bitmap), test)
+    joined = with_match(tested.where(F.col(passes)), key, growing(table), fields)
+    return joined.union(with_match(tested.where(~F.col(passes)), key, table.limit(0), fields)).drop(passes)
+
+
 def per_text(kernel: Kernel, schema: str, text: Column, *others: Column, slice_bytes: int = 1 << 20) -> Column:
     """Compute a struct for each row with a vectorized function.
 
