@@ -7,8 +7,10 @@ Each worker does this once for each distinct word, and nothing is shuffled.
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -66,7 +68,7 @@ class Segmenter:
         """Give the best score and its number of tokens."""
         matches = self._pieces.iter(word)
         if not self._characters.issuperset(word):
-            matches = sorted([*matches, *self._unknown(word)], key=lambda match: match[0])
+            matches = heapq.merge(matches, self._unknown(word), key=lambda match: match[0])
         # Entry i is for the prefix that ends with character i, and the last entry for the empty one.
         scores, counts, in_run = [-math.inf] * len(word) + [0.0], [0] * (len(word) + 1), [False] * (len(word) + 1)
         # Matches with one end come longest first, and a later one must be strictly better.
@@ -77,12 +79,12 @@ class Segmenter:
                 counts[end] = counts[before] if fuses and in_run[before] else counts[before] + tokens
         return scores[len(word) - 1], counts[len(word) - 1]
 
-    def _unknown(self, word: str) -> list[tuple[int, tuple[int, float, int, bool]]]:
-        return [
+    def _unknown(self, word: str) -> Iterator[tuple[int, tuple[int, float, int, bool]]]:
+        return (
             (end, (1, self._unknown_score, len(character.encode()) if self._byte_pieces else 1, not self._byte_pieces))
             for end, character in enumerate(word)
             if character not in self._characters
-        ]
+        )
 
 
 class _Counter:

@@ -111,6 +111,13 @@ def test_ties_and_unknown_characters_count_as_in_the_library(byte_pieces):
             assert segmenter.best(word)[1] == len(library.tokenize(word))
 
 
+def test_the_matches_in_a_huge_word_with_unknown_characters_are_not_listed():
+    scores, word = {"a" * length: -1.0 for length in range(1, 6)}, ("a" * 999 + "z") * 30
+    (_, count), peak = with_peak_bytes(Segmenter(scores, True).best, word)
+    assert count == len(unigram_model(scores, True).tokenize(word))
+    assert peak < 120 * len(word)
+
+
 def test_counts_equal_those_of_segmenting_whole_texts(spark, data_dir):
     path, rows = tokenizer_file(queries.PIECE_MODEL), [*sample_rows(data_dir), *jumbled_rows(), *odd_rows()]
     processor = SentencePieceProcessor(model_file=path)
