@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestmill.functions.access import type_of
+from nestmill.functions.scalars import key_bucket
 from nestmill.operators.filters import match_containment, match_key_filters
 from nestmill.operators.joins import lookup_null_safe
 from nestmill.operators.staging import cached
@@ -27,16 +28,18 @@ def merge_keys(responses: DataFrame, warehouse: Warehouse, batch: Batch) -> None
         F.lit(1).cast("bigint").alias("doc_count"),
         F.col("captured_at").alias("first_seen"),
         F.col("captured_at").alias("last_seen"),
+        key_bucket("feed", "attr").alias("bucket"),
     )
+    keys = ["bucket", "feed", "attr", "json_type"]
 
     def fold(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("feed", "attr", "json_type").agg(
+        return rows.groupBy(*keys).agg(
             F.sum("doc_count").alias("doc_count"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
         )
 
-    warehouse.table("key_catalogue").merge(sightings, ["feed", "attr", "json_type"], fold, batch)
+    warehouse.table("key_catalogue", partition_by="bucket").merge(sightings, keys, fold, batch)
 
 
 def stream_key_drift(
@@ -49,7 +52,7 @@ def stream_key_drift(
     catalogue = follow_table(spark, folder, "api_documents", merge_keys, "keys", warehouse).read("key_catalogue")
     starts = catalogue.groupBy("feed").agg(F.min("first_seen").alias("feed_start"))
     drifted = F.col("first_seen") > F.col("feed_start") + F.lit(settling_time)
-    return lookup_null_safe(catalogue, starts, ["feed"]).withColumn("drifted", drifted).drop("feed_start")
+    return lookup_null_safe(catalogue, starts, ["feed"]).withColumn("drifted", drifted).drop("bucket", "feed_start")
 
 
 def log_matches(filters: DataFrame, responses: DataFrame, warehouse: Warehouse, batch: Batch) -> None:

@@ -122,6 +122,7 @@ def test_sql_users_see_whole_tables_wherever_a_run_stops(spark, warehouse, tmp_p
         (people.people_merge_attributes, "person_attributes"),
         (weather_upkeep.cities_incremental_merge, "cities"),
         (weather.stream_city_latest, "city_latest"),
+        (documents.stream_key_drift, "key_catalogue"),
     ],
 )
 def test_a_batch_of_one_key_rewrites_one_partition(spark, warehouse, tmp_path, job, table):
@@ -129,7 +130,8 @@ def test_a_batch_of_one_key_rewrites_one_partition(spark, warehouse, tmp_path, j
         records = [{"id": key, "name": f"town {key}", "dt": number, "coord": {"lat": 1, "lon": 2}} for key in keys]
         envelope = {"response_id": number, "response": json.dumps({"list": records}), "captured_at": MARCH}
         line = {"line_id": number, "text_json": json.dumps(records)}
-        folder = write_tables(tmp_path, people_lines=[line], weather_responses=[envelope])
+        document = {"doc_id": number, "response": json.dumps(dict.fromkeys(keys)), "captured_at": MARCH}
+        folder = write_tables(tmp_path, people_lines=[line], weather_responses=[envelope], api_documents=[document])
         return rows_of(job(spark, folder, reopened(warehouse))), set(warehouse.read(table).inputFiles())
 
     (old_rows, old_files), (new_rows, new_files) = merge(1, range(200)), merge(2, [200])
