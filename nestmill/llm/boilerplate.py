@@ -21,11 +21,14 @@ def host_of(url: Column) -> Column:
     return F.regexp_replace(F.lower(F.try_parse_url(url, F.lit("HOST"))), r"^www\.", "")
 
 
-def find_boilerplate(docs: DataFrame, host: Column, max_share: float = 0.02, min_pages: int = 5) -> DataFrame:
+def find_boilerplate(
+    docs: DataFrame, host: Column, max_share: float = 0.02, min_pages: int = 5, large_share: float = 0.5
+) -> DataFrame:
     """Add ``n_lines``, the numbers of the ``dropped_lines`` from 0, and the ``clean_text`` to each page.
 
     A line is dropped from all pages of a host if over ``max_share`` of them, and at least ``min_pages``,
-    contain it. A share of exactly ``max_share`` stays, and so do blank lines.
+    contain it. Two pages are enough where they make up ``large_share`` of the host or more, so that small
+    sites lose their footers too. A share of exactly ``max_share`` stays, and so do blank lines.
 
     Every row is a page, also a repeated one, and pages with a NULL host form one site. Texts are read
     whole. A NULL or empty text has no lines and stays as it is. An empty table gives no rows, and
@@ -38,7 +41,7 @@ def find_boilerplate(docs: DataFrame, host: Column, max_share: float = 0.02, min
     trimmed = F.btrim("line", F.lit(WHITE_SPACE.decode()))
     lines = lines.where(trimmed != "").select("key", "key.site", "line_no", fingerprint(trimmed).alias("line"))
 
-    frequent = materialize(_frequent_lines(docs.select(site.alias("site"), "text"), max_share, min_pages))
+    frequent = materialize(_frequent_lines(docs.select(site.alias("site"), "text"), max_share, min_pages, large_share))
     dropped = lines.join(frequent, ["site", "line"], "semi").groupBy("key")
     dropped = dropped.agg(F.collect_set("line_no").alias("lines"))
     return with_match(docs, page, growing(materialize(dropped)), _without_lines)
@@ -56,13 +59,15 @@ def _lines() -> Column:
     return F.when(text_or_empty() == "", F.array()).otherwise(F.split(text_or_empty(), "\n"))
 
 
-def _frequent_lines(pages: DataFrame, max_share: float, min_pages: int) -> DataFrame:
+def _frequent_lines(pages: DataFrame, max_share: float, min_pages: int, large_share: float) -> DataFrame:
     trimmed = F.transform(_lines(), lambda line: F.btrim(line, F.lit(WHITE_SPACE.decode())))
     once_per_page = pages.select("site", F.explode(F.array_remove(F.array_distinct(trimmed), "")).alias("line"))
     containing = once_per_page.groupBy("site", fingerprint(F.col("line")).alias("line")).count()
     totals = pages.groupBy("site").agg(F.count("*").alias("total"))
-    shares = lookup(containing.where(F.col("count") >= min_pages), totals, ["site"])
-    return shares.where(F.col("count") / F.col("total") > max_share).select("site", "line")
+    repeated = lookup(containing.where(F.col("count") >= min(2, min_pages)), totals, ["site"])
+    share = F.col("count") / F.col("total")
+    has_enough_pages = (F.col("count") >= min_pages) | (share >= large_share)
+    return repeated.where((share > max_share) & has_enough_pages).select("site", "line")
 
 
 def _without_lines(found: Column) -> Column:

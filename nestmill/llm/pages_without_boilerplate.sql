@@ -1,4 +1,5 @@
 -- DuckDB: each document without the lines that over 2 percent, and at least five, of its source's documents have.
+-- Two documents are enough where they make up half of the source or more.
 WITH pages AS (
     SELECT doc_id, source, text, if(text <> '', string_split(text, chr(10)), []) AS all_lines,
         count(*) OVER (PARTITION BY source) AS site_pages
@@ -8,7 +9,8 @@ WITH pages AS (
     FROM (SELECT doc_id, source, site_pages, unnest(all_lines) AS line, unnest(range(len(all_lines))) AS place FROM pages)
 ), judged AS (
     SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, content) AS holders,
-        content <> '' AND holders >= 5 AND 100 * holders > 2 * site_pages AS dropped
+        content <> '' AND 100 * holders > 2 * site_pages
+            AND (holders >= 5 OR (holders >= 2 AND 2 * holders >= site_pages)) AS dropped
     FROM lines
 ), rebuilt AS (
     SELECT doc_id, count(*) FILTER (dropped) AS lost,

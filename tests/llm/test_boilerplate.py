@@ -18,7 +18,8 @@ def expected(rows, max_share=0.02, min_pages=5):
     pages = [(doc_id, text, text.split("\n") if text else [], host) for doc_id, text, _, host, *_ in rows]
     totals = Counter(host for *_, host in pages)
     counts = Counter((host, line) for *_, lines, host in pages for line in set(map(trimmed, lines)) if line)
-    frequent = {key for key, count in counts.items() if count >= min_pages and count / totals[key[0]] > max_share}
+    floors = {host: min(min_pages, max(2, total / 2)) for host, total in totals.items()}
+    frequent = {key for key, count in counts.items() if count >= floors[key[0]] and count / totals[key[0]] > max_share}
     for doc_id, text, lines, host in pages:
         kept = [line for line in lines if (host, trimmed(line)) not in frequent]
         yield doc_id, host, len(lines), len(lines) - len(kept), text and "\n".join(kept)
@@ -37,6 +38,17 @@ def test_frequency_is_relative_to_each_host(spark):
     assert [wanted[index][-1] for index in (0, 4, 7, 17)] == ["\nown 0", "own 4\nhalf", "Menu\nown 10", ""]
 
 
+def test_small_sites_lose_their_footers(spark):
+    losing, keeping = [(2, 2), (2, 3), (4, 4), (2, 4), (4, 8), (5, 11)], [(1, 1), (1, 2), (2, 5), (4, 9)]
+    rows, wanted = [], []
+    for holders, pages in losing + keeping:
+        for page in range(pages):
+            text = f"own {page}" + "\nfooter" * (page < holders)
+            wanted.append((len(rows), f"own {page}" if (holders, pages) in losing else text))
+            rows.append((len(rows), text, None, f"{holders} of {pages}"))
+    assert_rows(remove_boilerplate(documents(spark, rows), F.col("source")).select("doc_id", "text"), wanted)
+
+
 def test_pages_of_nothing_but_boilerplate_go(spark):
     docs = documents(spark, [(1, "menu\n \nmenu"), (2, "menu\nbody"), (3, ""), (4, None)])
     cleaned = remove_boilerplate(docs, F.col("host"), min_pages=2)
