@@ -107,11 +107,37 @@ def normalize_documents(
     return layouts
 
 
+def read_cells(warehouse: Warehouse, layouts: list[TableLayout]) -> DataFrame:
+    """Read the tables back with one row per stored row and column, together with the ``leftovers``.
+
+    ``val`` is the typed value as text, NULL if the row has none, and JSON for a leftover. Bridges show the
+    values of their dimensions. A row of a table that has only keys appears once, without a column.
+    """
+    leftovers = warehouse.read("leftovers").withColumn("table_name", F.lit("leftovers"))
+    leftovers = leftovers.withColumns(dict.fromkeys(["column_name", "column_type"], F.lit(None).cast("string")))
+    if not layouts:
+        return leftovers
+    rows = functools.reduce(DataFrame.union, (_stored_rows(warehouse, layout) for layout in layouts))
+    cells = rows.select("table_name", "doc_id", "row_path", F.explode_outer("cells").alias("column_name", "val"))
+    described = lookup_null_safe(cells, warehouse.read("layouts"), ["table_name", "column_name"])
+    return described.select(leftovers.columns).union(leftovers)
+
+
 def auto_normalize_documents(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Give each feed its own entity, child, dimension and bridge tables and flat view, and list their columns."""
+    """Give each feed its own entity, child, dimension and bridge tables and flat view, and list all their cells."""
     warehouse = warehouse or Warehouse.scratch(spark, "feeds")
-    normalize_documents(valid_feed_responses(spark, folder), warehouse)
-    return warehouse.read("layouts")
+    return read_cells(warehouse, normalize_documents(valid_feed_responses(spark, folder), warehouse))
+
+
+def _stored_rows(warehouse: Warehouse, layout: TableLayout) -> DataFrame:
+    """Give a table's rows in the shape that all tables share, with ``cells`` as a map from column to text."""
+    rows = warehouse.read(layout.name)
+    if layout.kind == "dimension":
+        rows = lookup(warehouse.read(f"{layout.name}_links"), rows, ["value_id"])
+    row_path = "'[]' AS row_path" if layout.kind == "entity" else "row_path"
+    pairs = ", ".join(f"'{column.name}', string({quoted(column.name)})" for column in layout.columns)
+    cells = f"CAST(map({pairs}) AS map<string, string>) AS cells"
+    return rows.selectExpr(f"'{layout.name}' AS table_name", "doc_id", row_path, cells)
 
 
 def _cells(rows: DataFrame) -> DataFrame:
