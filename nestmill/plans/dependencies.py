@@ -2,39 +2,55 @@
 
 from __future__ import annotations
 
+import functools
+import json
+import sys
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from nestmill.functions.access import elements, is_given, member, members
+from nestmill.functions.access import elements, is_given, member, members, string_of
 from nestmill.functions.parsing import canonical
 from nestmill.operators.joins import stack
-from nestmill.operators.staging import with_computed
+from nestmill.operators.staging import materialize, materialize_result, with_computed
 from nestmill.sources.formats import OBSERVATION, PERSON, POSTING, job_responses, people_lines, weather_responses
 
-_DIGEST_BYTES = 32
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_CODE_BYTES = 16
+_PAIRS_PER_TASK = 1_500_000
+_SAMPLED_PER_COMMON_VALUE = 20
+_MOST_COMMON_VALUES = 100_000
+_PAIR = ["determinant", "dependent"]
+_TALLIES = "determinant string, dependent string, cause binary, size bigint, agreeing bigint, groups bigint"
 
 
-def dependencies(records: DataFrame, value: Column, *by: str) -> DataFrame:
+def dependencies(records: DataFrame, value: Column, *by: str, common_from: int = 1000) -> DataFrame:
     """Measure for each ordered pair of top-level keys how far the first one's value determines the second's.
 
     Of the ``records`` that give both a value, ``violations`` is the fewest to remove for the dependency
-    to hold. Pairs of values are counted before the shuffle, so a frequent value is no hot key.
+    to hold. Equal records are folded, and each is shuffled once per value, not once per pair of values.
+    A value in about ``common_from`` different records or more would be a hot key, so it is counted
+    along with the rarer values beside it. That limit has no effect on the result.
     """
-    given = F.map_filter(members(value), lambda _, item: is_given(item))
-    printed = F.transform_values(given, lambda _, item: canonical(item))
-    cells = with_computed(records, cells=F.transform_values(printed, lambda _, text: _shortened(text)))
-    firsts = cells.select(*by, "cells", F.explode("cells").alias("determinant", "cause"))
-    pairs = firsts.select(*by, "determinant", "cause", F.explode("cells").alias("dependent", "effect"))
-
-    keys = [*by, "determinant", "dependent"]
-    combinations = pairs.where("determinant != dependent").groupBy(*keys, "cause", "effect").count()
-    groups = combinations.groupBy(*keys, "cause").agg(F.sum("count").alias("size"), F.max("count").alias("agreeing"))
-    return groups.groupBy(*keys).agg(
-        F.sum("size").alias("records"),
-        F.count("*").alias("determinant_values"),
-        F.count_if(F.col("agreeing") < F.col("size")).alias("conflicting_values"),
-        F.sum(F.col("size") - F.col("agreeing")).alias("violations"),
-    )
+
+    def measure() -> DataFrame:
+        tallies = _tallies(materialize(_coded(records, value, by)), by, common_from)
+        size, agreeing, groups = map(F.col, ("size", "agreeing", "groups"))
+        return tallies.groupBy(*by, *_PAIR).agg(
+            F.sum(groups * size).alias("records"),
+            F.sum(groups).alias("determinant_values"),
+            F.sum(F.when(agreeing < size, groups).otherwise(0)).alias("conflicting_values"),
+            F.sum(groups * (size - agreeing)).alias("violations"),
+        )
+
+    return materialize_result(records.sparkSession, measure)
 
 
 def discover_dependencies(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +68,106 @@ def discover_dependencies(spark: SparkSession, folder: str) -> DataFrame:
     return dependencies(listed.union(weather.select(kind, "col")), record, "record_kind")
 
 
-def _shortened(text: Column) -> Column:
-    """Let its SHA-256 digest stand for a long value, which is repeated in every pair that it is part of."""
-    return F.when(F.octet_length(text) < _DIGEST_BYTES, text.cast("binary")).otherwise(F.unhex(F.sha2(text, 256)))
+def _coded(records: DataFrame, value: Column, by: Sequence[str]) -> DataFrame:
+    """Count equal records, each given as its ``keys`` and the ``codes`` of its values end to end."""
+    given = with_computed(records, cells=F.map_filter(members(value), lambda _, item: is_given(item)))
+    codes = F.unhex(F.array_join(F.transform(F.transform(F.map_values("cells"), _spelled), _hex_code), ""))
+    coded = with_computed(given.where(F.size("cells") > 1), keys=F.map_keys("cells"), codes=codes)
+    return coded.groupBy(*by, "keys", "codes").count()
+
+
+def _spelled(item: Column) -> Column:
+    """Give equal values, and only those, equal text. For that a string needs no escapes, which are slow to print."""
+    return F.coalesce(F.concat(F.lit('"'), string_of(item), F.lit('"')), canonical(item))
+
+
+def _hex_code(text: Column) -> Column:
+    """Pad a short value to the width of a code, and let 128 bits of its SHA-256 digest stand for a long one."""
+    padded, digest = F.rpad(F.hex(text), 2 * _CODE_BYTES, "0"), F.substring(F.sha2(text, 256), 1, 2 * _CODE_BYTES)
+    return F.when(F.octet_length(text) < _CODE_BYTES, padded).otherwise(digest)
+
+
+def _code_at(place: str) -> Column:
+    return F.substring("codes", F.col(place) * _CODE_BYTES + 1, _CODE_BYTES)
+
+
+def _cells(coded: DataFrame) -> DataFrame:
+    return coded.select("*", F.posexplode("keys").alias("pos", "key")).withColumn("code", _code_at("pos"))
+
+
+def _tallies(coded: DataFrame, by: Sequence[str], common_from: int) -> DataFrame:
+    """Say per pair of keys how many ``groups`` of one determinant value have a ``size``, with so many ``agreeing``."""
+    pairs = int(coded.agg(F.sum(F.pow(F.size("keys"), 2))).first()[0] or 0)
+    tasks = max(coded.sparkSession.sparkContext.defaultParallelism, pairs // _PAIRS_PER_TASK)
+    # The sample only decides where a value is counted.
+    share = min(1.0, _SAMPLED_PER_COMMON_VALUE / common_from)
+    seen = _cells(coded.sample(share, seed=0)).groupBy("code").count()
+    most_seen = seen.where(F.col("count") >= share * common_from).orderBy(F.desc("count")).limit(_MOST_COMMON_VALUES)
+    common = F.broadcast(materialize(most_seen.select("code")))
+    common_codes = pa.array([bytes(row.code) for row in common.collect()], pa.binary(_CODE_BYTES))
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            rows = pa.Table.from_batches(held).combine_chunks()
+            places = rows.append_column("place", [np.arange(len(rows))]).group_by(["task", *by], use_threads=False)
+            for own in places.aggregate([("place", "list")])["place_list"]:
+                yield from _beside_rare(rows.take(own.values), by, common_codes).to_batches()
+
+    dealt = coded.repartition(tasks, "codes")
+    cells = _cells(dealt.withColumn("shape", F.to_json("keys")))
+    task = F.pmod(F.xxhash64("key", "code"), F.lit(tasks)).cast("int").alias("task")
+    rare = cells.join(common, "code", "anti").select(*by, "shape", "codes", "count", "pos", task)
+    schema = StructType([*coded.select(*by).schema, *StructType.fromDDL(_TALLIES)])
+    beside_rare = rare.repartitionById(tasks, "task").mapInArrow(tally, schema)
+
+    parts = materialize(beside_rare.unionByName(_among_common(dealt, by, common)))
+    totals = F.sum("size").alias("size"), F.max("agreeing").alias("agreeing"), F.lit(1).alias("groups")
+    merged = parts.where(F.isnotnull("cause")).groupBy(*by, *_PAIR, "cause").agg(*totals)
+    return parts.where(F.isnull("cause")).unionByName(merged)
+
+
+def _among_common(coded: DataFrame, by: Sequence[str], common: DataFrame) -> DataFrame:
+    """Count each pair of common values once, and give it as a part of the groups of both."""
+    firsts = _cells(coded).join(common, "code", "semi")
+    later = firsts.select("*", F.posexplode("keys").alias("other_pos", "other_key")).where("pos < other_pos")
+    pairs = later.withColumn("other_code", _code_at("other_pos")).join(common.toDF("other_code"), "other_code", "semi")
+    counted = pairs.groupBy(*by, "key", "code", "other_key", "other_code").agg(F.sum("count").alias("count"))
+    both = "stack(2, key, other_key, code, other_key, key, other_code) AS (determinant, dependent, cause)"
+    totals = F.sum("count").alias("size"), F.max("count").alias("agreeing"), F.lit(1).alias("groups")
+    return counted.select(*by, "count", F.expr(both)).groupBy(*by, *_PAIR, "cause").agg(*totals)
+
+
+def _beside_rare(rows: pa.Table, by: Sequence[str], common: pa.Array) -> pa.Table:
+    """Pair the rare value at each row's ``pos`` with the row's other values.
+
+    All records of a rare value are here, so its groups are whole and need no ``cause``. The groups of
+    the common values beside it go on in other buckets, and their parts keep the value as ``cause``.
+    """
+    shapes = rows["shape"].combine_chunks().dictionary_encode()
+    listed = pa.array(map(json.loads, shapes.dictionary.to_pylist()), pa.list_(pa.string()))
+    names = listed.flatten().dictionary_encode()
+    keys = pa.ListArray.from_arrays(listed.offsets, names.indices).take(shapes.indices)
+    row, key = pc.list_parent_indices(keys), keys.flatten()
+    joined = pa.py_buffer(b"".join(rows["codes"].to_numpy()))
+    codes = pa.Array.from_buffers(pa.binary(_CODE_BYTES), len(key), [None, joined]).dictionary_encode()
+    own = pc.add(keys.offsets[:-1], rows["pos"].combine_chunks()).take(row)
+    pairs = {"determinant": key.take(own), "dependent": key, "cause": codes.indices.take(own), "effect": codes.indices}
+    pairs["common"] = pc.is_in(codes.dictionary, common).take(codes.indices)
+
+    grouped = functools.partial(pa.Table.group_by, use_threads=False)
+    weighted = pa.table(pairs | {"n": rows["count"].take(row)}).filter(pc.not_equal(pairs["determinant"], key))
+    counted = grouped(weighted, list(pairs)).aggregate([("n", "sum")])
+
+    def groups_of(combinations: pa.Table, *columns: str) -> pa.Table:
+        totals = grouped(combinations, list(columns)).aggregate([("n_sum", "sum"), ("n_sum", "max")])
+        return totals.rename_columns([*_PAIR, "cause", "size", "agreeing"])
+
+    whole = grouped(groups_of(counted, *_PAIR, "cause"), [*_PAIR, "size", "agreeing"]).aggregate([([], "count_all")])
+    parts = groups_of(counted.filter(counted["common"]), "dependent", "determinant", "effect")
+    found = pa.concat_tables([whole, parts], promote_options="default")
+    return pa.table(
+        {name: rows[name].take(np.zeros(len(found), int)) for name in by}
+        | {name: names.dictionary.take(found[name]) for name in _PAIR}
+        | {"cause": codes.dictionary.take(found["cause"]).cast(pa.binary())}
+        | {"size": found["size"], "agreeing": found["agreeing"], "groups": found["count_all"].fill_null(1)}
+    )

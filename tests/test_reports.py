@@ -3,7 +3,10 @@
 import itertools
 from collections import Counter, defaultdict
 
-from nestmill.plans.dependencies import discover_dependencies
+import pytest
+from pyspark.sql import functions as F
+
+from nestmill.plans.dependencies import dependencies, discover_dependencies
 from nestmill.plans.scripts import sql_script_tag_report
 from tests import json_model as model
 from tests.inputs import Inputs, assert_rows, grouped, write_tables
@@ -26,6 +29,15 @@ def test_dependencies(spark, inputs):
     assert_rows(discover_dependencies(spark, inputs.folder), expected)
 
 
+@pytest.mark.parametrize("common_from", [1, 3, 1000])
+def test_dependencies_are_exact_whichever_values_are_common(spark, common_from):
+    pairs = [("1", '"x"'), ("1.0", '"x"'), ("1", '"y"'), ("1", '"x\\u0000"'), ('"1"', '"x"'), ("[1]", '"x"')]
+    texts = [(f'{{"a":{a},"b":{b}}}',) for a, b in [*pairs, ("[1]", '"y"'), ("1", "null")]]
+    records = spark.createDataFrame([*texts, ("[1]",), (None,)], "text string")
+    found = dependencies(records, F.parse_json("text"), common_from=common_from)
+    assert_rows(found, [("a", "b", 7, 3, 2, 3), ("b", "a", 7, 3, 2, 3)])
+
+
 def tag_summaries(inputs):
     readers = {("score",): model.to_double, ("issued",): model.to_date, ("meta", "version"): model.to_int}
     by_tag = defaultdict(list)
