@@ -8,11 +8,11 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -79,6 +79,13 @@ class RecordedApi:
         answers = latest(calls, ["request_url"], ["response_id"]).drop("response_id")
         return requests.join(answers, "request_url", "left")
 
+    def split(self, requests: DataFrame, wave: Column) -> Callable[[int], RecordedApi]:
+        """Go through the log once, and give for each ``wave`` of the requests a replay of just the entries it needs."""
+        entries = latest(self.calls.select("request_url", "response_id", "response"), ["request_url"], ["response_id"])
+        needed = entries.join(requests.select("request_url", wave.alias("wave")), "request_url")
+        stored = materialize(needed.hint("rebalance", "wave"), partition_by="wave")
+        return lambda number: replace(self, calls=stored.where(F.col("wave") == number))
+
 
 def with_page_offsets(df: DataFrame, page_size: str, wanted: str) -> DataFrame:
     """Give one row per ``page_offset`` from 0, in steps of the page size, below the wanted count."""
@@ -120,12 +127,17 @@ def fetch(
         numbered = materialize(extend_keys(unnumbered, "response_id", ["request_url"], above=reached))
         last = reached + numbered.count()
         # A first run without requests makes one empty wave, which creates the tables.
-        for before in range(reached, last if landed.exists() else max(last, 1), wave_size):
+        starts = range(reached, last if landed.exists() else max(last, 1), wave_size)
+        replay_of = None
+        if isinstance(api, RecordedApi) and len(starts) > 1:
+            replay_of = api.split(numbered, F.floor((F.col("response_id") - reached - 1) / wave_size))
+        for number, before in enumerate(starts):
+            call = replay_of(number) if replay_of else api
             batch = Batch("calls", min(before + wave_size, last))
             wave = numbered.where(F.col("response_id").between(before + 1, batch.number))
             with scratch_scope(warehouse.spark):
                 # Staged, so that writing two tables does not call the API twice.
-                answers = materialize(capture.stamp(api(wave).withColumn("outcome", outcome)))
+                answers = materialize(capture.stamp(call(wave).withColumn("outcome", outcome)))
                 landed.append(answers.where(is_landed), batch)
                 failures.replace_keys(answers.select("request_url"), answers.where(~is_landed), batch)
     return landed.read().unionByName(failures.read())

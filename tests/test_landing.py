@@ -3,6 +3,7 @@
 import os
 import time
 from datetime import UTC, datetime
+from decimal import Decimal
 from io import BytesIO
 from unittest.mock import patch
 from urllib.error import HTTPError
@@ -12,12 +13,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from nestmill.plans import landing
-from nestmill.sources.api import HttpApi, fetch
+from nestmill.sources.api import HttpApi, RecordedApi, fetch
 from nestmill.sources.capture import Capture
 from nestmill.streaming.uploads import land_files
 from tests import json_model as model
 from tests.inputs import Inputs, assert_rows, rows_of, write_tables
 from tests.settings import session_settings
+from tests.spies import counting_reads
 from tests.test_jobs import analysis_rows
 from tests.test_recovery import commits, stopped_before_commit_of
 from tests.test_warehouse import reopened
@@ -193,3 +195,20 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, warehouse, tmp_pat
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 997}):
         landed = land_files(spark, str(drop), warehouse)
     assert_rows(landed.select("line_no", "doc_json"), [(number, str(number)) for number in range(1, 3001)])
+
+
+def replay_in_waves(spark, folder, job, body):
+    """Run a job over three recorded calls in two waves. Give the URLs in its result, and the log entries read."""
+    place = {"lat": Decimal(1), "lon": Decimal(2)}
+    points = [{"point_id": n, **place, "cnt": n} for n in (1, 2, 3)]
+    searches = [{"search_id": n, **place, "search_text": str(n), "page_size": 1, "wanted": 1} for n in (1, 2, 3)]
+    entries = spark.range(1, 4, 1, 1).selectExpr("id AS response_id", "string(id) AS request_url")
+    log, read = counting_reads(entries.withColumn("response", F.lit(body)))
+    tables = write_tables(folder, weather_points=points, job_searches=searches)
+    rows = job(spark, tables, api=RecordedApi(log), url_template="%3$s", wave_size=2)
+    landed = rows.where("outcome = 'landed'") if "outcome" in rows.columns else rows
+    return sorted(url for (url,) in rows_of(landed.select("request_url"))), read.value
+
+
+def test_all_waves_of_points_share_one_reading_of_the_log(spark, tmp_path):
+    assert replay_in_waves(spark, tmp_path, landing.weather_fetch_points, "{}") == (["1", "2", "3"], 3)
