@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import math
 import operator
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
@@ -20,6 +21,9 @@ from nestmill.sources.warehouse import Batch, Table
 _PUSHED_TOKENS = 1000
 _PUSHED_RANGES = 64
 
+# While they are sorted, entries take about ten times the room of the JSON that they come from.
+_JSON_BYTES_PER_SORT = 8 << 20
+
 
 class SearchIndex(ABC):
     """A table from tokens to the documents that hold them.
@@ -48,7 +52,7 @@ class SearchIndex(ABC):
     def rebuild(self, documents: DataFrame) -> None:
         """Drop the index if it exists and index all documents."""
         self.table.drop()
-        self.table.replace(self._entries(documents))
+        self.table.replace(self._entries(documents), ranges=_sorts_for(documents))
 
     def add(self, documents: DataFrame, batch: Batch) -> None:
         """Index further documents, leaving the stored entries as they are."""
@@ -98,17 +102,29 @@ class SearchIndex(ABC):
         return self._with_tokens(documents, self.parts_of(F.col("doc_json"))).select(*self.token_columns, *self.keys)
 
     def _candidates(self, filters: DataFrame, strategy: str) -> DataFrame:
-        """List per document the filters of which it holds all tokens, or any for has_any."""
-        tokens = list(self.token_columns)
-        needed = F.when(F.col("test_kind") == "has_any", 1).otherwise(F.array_size("_parts")).alias("needed")
-        wanted = self._with_tokens(filters, F.col("_parts")).select("filter_id", needed, *tokens)
+        """List per document the filters of which it holds all tokens, or any for has_any.
+
+        A filter that needs all of its tokens meets only the documents with the rarest one, so a key
+        that most documents and filters share does not pair them all up.
+        """
+        token, is_any = F.xxhash64(*self.token_columns).alias("_token"), F.col("test_kind") == "has_any"
+        wanted = self._with_tokens(filters, F.col("_parts")).select("filter_id", "test_kind", "token", token)
         entries = self.table.read()
         # A short list of tokens is pushed into the Parquet scan. A long one is matched by the join alone.
         listed = [row.token for row in wanted.select("token").distinct().take(_PUSHED_TOKENS + 1)]
         if len(listed) <= _PUSHED_TOKENS:
             entries = entries.where(F.col("token").isin(listed))
-        held = entries.join(wanted.hint(strategy), tokens).groupBy(*self.keys, "filter_id", "needed").count()
-        return held.where("count >= needed").groupBy(*self.keys).agg(F.collect_list("filter_id").alias("_filter_ids"))
+        entries = entries.select(*self.keys, token).join(wanted.select("_token").hint(strategy), "_token", "semi")
+
+        # Each token of a has_any filter is enough by itself.
+        counted = wanted.join(entries.groupBy("_token").count(), "_token", "left").fillna(0, "count")
+        leads = counted.groupBy("filter_id", F.when(is_any, F.col("_token")).alias("_choice")).agg(
+            F.min_by("_token", F.struct("count", "_token")).alias("_lead"), F.collect_set("_token").alias("_needed")
+        )
+        held = entries.repartition(*self.keys).groupBy(*self.keys).agg(F.collect_list("_token").alias("_held"))
+        met = held.withColumn("_lead", F.explode("_held")).join(leads.hint(strategy), "_lead")
+        complete = met.where(F.array_size(F.array_except("_needed", "_held")) == 0)
+        return complete.groupBy(*self.keys).agg(F.collect_set("filter_id").alias("_filter_ids"))
 
     def _ranges_around(self, candidates: DataFrame) -> Column:
         """Cover the candidates' first keys with a few tight ranges, which a Parquet scan can skip by."""
@@ -147,6 +163,14 @@ class PathIndex(SearchIndex):
         return {"token": part}
 
 
+def _sorts_for(documents: DataFrame) -> int | None:
+    """Give the number of tasks that sort the documents' entries, or None if one task could sort them all."""
+    size = documents.agg(F.sum(F.octet_length("doc_json"))).first()[0] or 0
+    if size <= _JSON_BYTES_PER_SORT:
+        return None
+    return max(documents.sparkSession.sparkContext.defaultParallelism, math.ceil(size / _JSON_BYTES_PER_SORT))
+
+
 def _is_pattern() -> Column:
     return F.col("test_kind") == "contains"
 

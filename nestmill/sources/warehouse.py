@@ -177,12 +177,15 @@ class Table:
         if added := [column for column in declared if column.name not in schema.names]:
             self._commit(base, schema=StructType([*schema, *added]).jsonValue())
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Make the table hold exactly these rows and columns, forgetting earlier batches."""
+    def replace(self, rows: DataFrame, batch: Batch | None = None, ranges: int | None = None) -> None:
+        """Make the table hold exactly these rows and columns, forgetting earlier batches.
+
+        ``ranges`` is the number of tasks that share the sorting of a table with ``sort_by``.
+        """
         if not self.has(batch):
             base = self._current()
             schema, progress = rows.schema.toNullable().jsonValue(), _Version().progress_after(batch)
-            self._commit(base, schema=schema, folders=self._write(base, rows), progress=progress)
+            self._commit(base, schema=schema, folders=self._write(base, rows, ranges), progress=progress)
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add rows by column name, unless the batch has been taken in already."""

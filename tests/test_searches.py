@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 
 import pytest
 
+from nestmill.operators.filters import filters_from
 from nestmill.operators.search import KeyValueIndex
 from nestmill.plans import searches
 from nestmill.sources.inputs import read_table
@@ -15,6 +16,7 @@ from tests import json_model as model
 from tests.inputs import assert_rows, grouped, rows_of, write_tables
 from tests.json_model import canonical
 from tests.settings import session_settings
+from tests.spies import physical_plan, written_frames
 from tests.test_warehouse import data_files, reopened
 
 KEY_KINDS = ("has_key", "has_any", "has_all")
@@ -164,3 +166,20 @@ def test_streamed_matches(spark, inputs, warehouse):
     expected = daily_matches(inputs)
     assert_rows(stream_filter_matches(spark, inputs.folder, warehouse), expected)
     assert warehouse.read("filter_matches").count() == sum(row[2] for row in expected)
+
+
+def most_rows_of_a_step(plan):
+    own = plan.metrics().get("numOutputRows")
+    below = (most_rows_of_a_step(plan.children().apply(number)) for number in range(plan.children().size()))
+    return max([own.get().value() if own.isDefined() else 0, *below])
+
+
+def test_a_shared_key_does_not_pair_every_document_with_every_filter(spark, warehouse):
+    documents = spark.range(500).selectExpr("id AS doc_id", "to_json(struct(id AS shared)) AS doc_json")
+    index = KeyValueIndex(warehouse.table("index"), ["doc_id"])
+    index.rebuild(documents)
+    filters = filters_from(spark, {number: ("contains", {"shared": number}) for number in range(-1, 40)})
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}), written_frames() as frames:
+        assert_rows(index.search(documents, filters).select("filter_id", "doc_id"), [(n, n) for n in range(40)])
+        assert len(frames[-1].collect()) == 40
+    assert most_rows_of_a_step(physical_plan(frames[-1])) <= index.table.read().count()
