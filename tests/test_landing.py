@@ -217,3 +217,7 @@ def test_all_waves_of_points_share_one_reading_of_the_log(spark, tmp_path):
 def test_the_weather_view_is_built_from_one_reading_of_the_log(spark, tmp_path):
     body = '{"list":[{"name":"A"}]}'
     assert replay_in_waves(spark, tmp_path, landing.weather_fetch_to_analysis, body) == (["1", "2", "3"], 3)
+
+
+def test_all_waves_of_pages_share_one_reading_of_the_log(spark, tmp_path):
+    assert replay_in_waves(spark, tmp_path, landing.jobs_fetch_pages, "[]") == (["1", "2", "3"], 3)
