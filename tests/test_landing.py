@@ -221,3 +221,7 @@ def test_the_weather_view_is_built_from_one_reading_of_the_log(spark, tmp_path):
 
 def test_all_waves_of_pages_share_one_reading_of_the_log(spark, tmp_path):
     assert replay_in_waves(spark, tmp_path, landing.jobs_fetch_pages, "[]") == (["1", "2", "3"], 3)
+
+
+def test_the_jobs_view_is_built_from_one_reading_of_the_log(spark, tmp_path):
+    assert replay_in_waves(spark, tmp_path, landing.jobs_fetch_to_analysis, '[{"id":"a"}]') == (["1", "2", "3"], 3)
