@@ -31,7 +31,9 @@ from nestmill.session import configure, scratch_path
 from nestmill.sources.catalog import Catalog
 from nestmill.sources.filesystem import Files
 
-_FILE_BYTES = 128 << 20
+# One task sorts a range, uncompressed. Narrow rows compress so well that their number matters too.
+_RANGE_BYTES = 32 << 20
+_RANGE_ROWS = 2_000_000
 _MOST_FOLDERS = 16
 
 
@@ -308,10 +310,14 @@ class Table:
 
     def _compact(self, folders: list[str]) -> None:
         if folders:
-            base, size = self._current(), sum(sum(self._file_sizes(folder)) for folder in folders)
-            rows = self._read(base, folders)
-            rows = rows if self.sort_by else rows.hint("rebalance", *filter(None, [base.partition_by]))
-            self._store(base, rows, None, folders, ranges=math.ceil(size / _FILE_BYTES))
+            base, sizes = self._current(), [size for folder in folders for size in self._file_sizes(folder)]
+            rows, ranges = self._read(base, folders), None
+            if self.sort_by:
+                by_rows = min(math.ceil(rows.count() / _RANGE_ROWS), len(sizes) - 1)
+                ranges = max(by_rows, math.ceil(sum(sizes) / _RANGE_BYTES))
+            else:
+                rows = rows.hint("rebalance", *filter(None, [base.partition_by]))
+            self._store(base, rows, None, folders, ranges)
 
     def _write(self, base: _Version, rows: DataFrame, ranges: int | None = None) -> list[str]:
         load = f"load_id=x{uuid.uuid4().hex}"

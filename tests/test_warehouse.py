@@ -187,3 +187,13 @@ def test_a_merge_moves_keys_between_partitions_and_leaves_the_others_alone(spark
     table.merge(spark.sql("VALUES (NULL, 3), ('d', 3) AS t(key, part)"), ["key"], newest, Batch("feed", 2))
     assert_rows(table.read(), [("a", 1), ("c", 2), (None, 3), ("d", 3)])
     assert {path.parent.name for path in data_files(table) - before} == {"part=2", "part=3"}
+
+
+def test_compaction_shares_the_sorting_of_many_narrow_rows_among_tasks(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("nestmill.sources.warehouse._RANGE_ROWS", 200, raising=False)
+    table = warehouse.table("t", sort_by=["id"])
+    for number in range(4):
+        table.append(spark.range(number, 400, 4), Batch("feed", number))
+    table.compact()
+    assert len(table.file_sizes()) == 2
+    assert_rows(table.read(), ids(*range(400)))
