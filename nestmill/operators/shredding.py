@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import sys
+from collections import Counter
 from collections.abc import Iterator, Set
 
 import pyarrow as pa
@@ -30,12 +31,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A map is named by its feed, the path of the table that it lies in, and its own path from a row there.
 MapPlace = tuple[str | None, str, str]
 
-_ROW = (
-    "table_path string, row_path string, parent_path string, pos int, key string, cells string, "
-    "members array<struct<object_path: string, member: string>>"
-)
+_ROW = "table_path string, row_path string, parent_path string, pos int, key string, cells string"
+_MEMBER_COUNTS = "feed string, table_path string, object_path string, member string, count bigint"
 _USUAL_KEY_SHARE = 0.25
 _MOST_FIELDS = 500
+_CONTAINERS = (dict, list)
+_ROOT_TABLE = ("[]", "")
 
 
 class _Spelled(str):
@@ -45,25 +46,47 @@ class _Spelled(str):
 def shred(documents: DataFrame, text: str, maps: Set[MapPlace]) -> DataFrame:
     """Give the rows of valid JSON texts, with ``cells`` as a map from path to value. Other columns repeat."""
     cells = parse(F.col("cells"), as_type="map<string,variant>")
-    return _rows(documents, text, maps).drop("members").withColumn("cells", cells)
+    return _rows(documents, text, maps).withColumn("cells", cells)
 
 
 def find_maps(documents: DataFrame, text: str) -> set[MapPlace]:
     """Find the places where objects have hundreds of keys, or seldom share a key with each other.
 
-    The members of a map are pooled into one table, which can reveal further maps inside them.
+    The members of a map are pooled into one table, which can reveal further maps inside them. So the
+    feeds in which one was found are read again.
     """
     maps: set[MapPlace] = set()
+    unsettled = documents
     while True:
         place = "feed", "table_path", "object_path"
-        seen = _rows(documents, text, maps).select("feed", "table_path", F.inline("members"))
+        seen = _member_counts(unsettled, text, maps).groupBy(*place, "member").agg(F.sum("count").alias("count"))
         count = F.when(F.isnotnull("member"), F.col("count").cast("double"))
         objects, members = F.sum(F.when(F.isnull("member"), F.col("count"))), F.sum(count)
         is_map = (F.sum(count * count) / members < _USUAL_KEY_SHARE * objects) | (members > _MOST_FIELDS * objects)
-        judged = seen.groupBy(*place, "member").count().groupBy(*place).agg(is_map.alias("is_map"))
+        judged = seen.groupBy(*place).agg(is_map.alias("is_map"))
         if not (found := judged.where("is_map").select(*place).collect()):
             return maps
         maps.update(map(tuple, found))
+        feeds = {row.feed for row in found}
+        unsettled = documents.where(F.col("feed").isin(list(feeds - {None})) | F.isnull("feed") & F.lit(None in feeds))
+
+
+def _member_counts(documents: DataFrame, text: str, maps: Set[MapPlace]) -> DataFrame:
+    """Count, batch by batch, the keys of the objects that are no known map. A NULL member counts the objects."""
+    result, known = StructType.fromDDL(_MEMBER_COUNTS), frozenset(maps)
+    arrow_type = to_arrow_type(result)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shapes, members = Counter(), Counter()
+            for pair in zip(*(column.to_pylist() for column in batch.columns)):
+                shapes.update(_objects(*pair, known))
+            for (place, keys), times in shapes.items():
+                for member in (None, *map(_printed, keys)):
+                    members[*place, member] += times
+            yield pa.RecordBatch.from_struct_array(pa.array([(*key, n) for key, n in members.items()], arrow_type))
+
+    return documents.select("feed", text).mapInArrow(count, result)
 
 
 def _rows(documents: DataFrame, text: str, maps: Set[MapPlace]) -> DataFrame:
@@ -76,27 +99,56 @@ def _rows(documents: DataFrame, text: str, maps: Set[MapPlace]) -> DataFrame:
     return documents.select("*", F.inline(F.arrow_udf(cut, result)("feed", text))).drop(text)
 
 
+# In both walks a path is the text of its steps, each after a comma, so that it is never printed anew.
+def _objects(feed: str | None, text: str, maps: Set[MapPlace]) -> Iterator[tuple[MapPlace, tuple[str, ...]]]:
+    values = [(_ROOT_TABLE, "", _loaded(text))]
+    while values:
+        table, keys, value = values.pop()
+        if not (value and isinstance(value, _CONTAINERS)):
+            continue
+        is_list = isinstance(value, list)
+        if is_list or (place := (feed, table[0], f"[{keys[1:]}]")) in maps:
+            below, items = _table_below(table, keys, is_list), value if is_list else value.values()
+            values += [(below, "", inner) for inner in items if isinstance(inner, _CONTAINERS)]
+        else:
+            yield place, tuple(value)
+            values += [(table, f"{keys},{_printed(k)}", v) for k, v in value.items() if isinstance(v, _CONTAINERS)]
+
+
 def _walk(feed: str | None, text: str, maps: Set[MapPlace]) -> Iterator[tuple]:
-    rows = [([], [], None, None, None, json.loads(text, parse_int=_Spelled, parse_float=_Spelled))]
+    rows = [(_ROOT_TABLE, "", None, None, None, _loaded(text))]
     while rows:
         table, path, parent_path, pos, key, root = rows.pop()
-        table_path, row_path = _printed(table), _printed(path)
-        cells, members, values = [], [], [([], root)]
+        row_path, cells, values = f"[{path[1:]}]", [], [("", root)]
         while values:
             keys, value = values.pop()
-            if not (value and isinstance(value, dict | list)):
-                cells.append(f"{_printed(_printed(keys))}:{value if isinstance(value, _Spelled) else _printed(value)}")
-            elif isinstance(value, dict) and (feed, table_path, _printed(keys)) not in maps:
-                members += [(_printed(keys), member) for member in [None, *map(_printed, value)]]
-                values += [([*keys, member], inner) for member, inner in value.items()]
+            cell_path = f"[{keys[1:]}]"
+            if not (value and isinstance(value, _CONTAINERS)):
+                cells.append(f"{_printed(cell_path)}:{value if isinstance(value, _Spelled) else _printed(value)}")
+            elif isinstance(value, dict) and (feed, table[0], cell_path) not in maps:
+                values += [(f"{keys},{_printed(member)}", inner) for member, inner in value.items()]
             else:
                 is_list = isinstance(value, list)
-                step = [*keys, "[]" if is_list else "{}"]
-                below = table if keys and table[-1:] == [step] else [*table, step]
+                below = _table_below(table, keys, is_list)
                 for place, (member, inner) in enumerate(enumerate(value) if is_list else sorted(value.items())):
                     name = None if is_list else member.encode(errors="replace").decode()
-                    rows.append((below, [*path, *keys, member], row_path, place, name, inner))
-        yield table_path, row_path, parent_path, pos, key, "{" + ",".join(cells) + "}", members
+                    step = member if is_list else _printed(member)
+                    rows.append((below, f"{path}{keys},{step}", row_path, place, name, inner))
+        yield table[0], row_path, parent_path, pos, key, "{" + ",".join(cells) + "}"
+
+
+def _table_below(table: tuple[str, str], keys: str, is_list: bool) -> tuple[str, str]:
+    """Go from a table, given as its path and last step, to that of a list or map in its rows."""
+    path, last_step = table
+    closing = ',"[]"' if is_list else ',"{}"'
+    step = f"[{(keys + closing)[1:]}]"
+    if keys and step == last_step:
+        return table
+    return f"{path[:-1]},{step}]" if last_step else f"[{step}]", step
+
+
+def _loaded(text: str) -> object:
+    return json.loads(text, parse_int=_Spelled, parse_float=_Spelled)
 
 
 _printed = json.JSONEncoder(separators=(",", ":")).encode
