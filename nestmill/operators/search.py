@@ -55,8 +55,15 @@ class SearchIndex(ABC):
         self.table.replace(self._entries(documents), ranges=_sorts_for(documents))
 
     def add(self, documents: DataFrame, batch: Batch) -> None:
-        """Index further documents, leaving the stored entries as they are."""
-        self.table.append(self._entries(documents), batch)
+        """Index further documents, leaving the stored entries as they are.
+
+        The documents are shuffled instead of their far more numerous entries. Each new file is sorted by
+        token, so a search skips pages within it; compacting the table restores the ranges across files.
+        """
+        order = [*filter(None, [self.table.partition_by]), self.keys[0]]
+        texts = documents.select(*self.keys, "doc_json")
+        dealt = texts.repartitionByRange(*filter(None, [_sorts_for(texts)]), *order)
+        self.table.append(self._entries(dealt), batch, shuffle=False)
 
     def remove(self, condition: Column) -> None:
         """Remove the entries of the documents whose key columns meet the condition."""

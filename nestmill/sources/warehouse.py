@@ -189,10 +189,13 @@ class Table:
             schema, progress = rows.schema.toNullable().jsonValue(), _Version().progress_after(batch)
             self._commit(base, schema=schema, folders=self._write(base, rows, ranges), progress=progress)
 
-    def append(self, rows: DataFrame, batch: Batch) -> None:
-        """Add rows by column name, unless the batch has been taken in already."""
+    def append(self, rows: DataFrame, batch: Batch, shuffle: bool = True) -> None:
+        """Add rows by column name, unless the batch has been taken in already.
+
+        Without ``shuffle``, a table with ``sort_by`` gets files that are each sorted, but whose ranges overlap.
+        """
         if not self.has(batch):
-            self._store(self._current(), rows, batch, replaced=[])
+            self._store(self._current(), rows, batch, replaced=[], shuffle=shuffle)
             self._limit_folders()
 
     def merge(
@@ -319,12 +322,14 @@ class Table:
                 rows = rows.hint("rebalance", *filter(None, [base.partition_by]))
             self._store(base, rows, None, folders, ranges)
 
-    def _write(self, base: _Version, rows: DataFrame, ranges: int | None = None) -> list[str]:
+    def _write(self, base: _Version, rows: DataFrame, ranges: int | None = None, shuffle: bool = True) -> list[str]:
         load = f"load_id=x{uuid.uuid4().hex}"
         if self.sort_by:
             order = [*filter(None, [base.partition_by]), *self.sort_by]
-            # Without a number, adaptive execution sizes the ranges.
-            rows = rows.repartitionByRange(*filter(None, [ranges]), *order).sortWithinPartitions(*order)
+            if shuffle:
+                # Without a number, adaptive execution sizes the ranges.
+                rows = rows.repartitionByRange(*filter(None, [ranges]), *order)
+            rows = rows.sortWithinPartitions(*order)
         rows.write.parquet(f"{self.folder}/{load}", partitionBy=base.partition_by)
         folders = [load]
         if base.partition_by:
@@ -333,14 +338,20 @@ class Table:
         return folders
 
     def _store(
-        self, base: _Version, rows: DataFrame, batch: Batch | None, replaced: list[str], ranges: int | None = None
+        self,
+        base: _Version,
+        rows: DataFrame,
+        batch: Batch | None,
+        replaced: list[str],
+        ranges: int | None = None,
+        shuffle: bool = True,
     ) -> None:
         """Commit rows in place of some folders. A table that does not exist takes their columns."""
         if base.schema is None:
             schema = rows.schema.toNullable().jsonValue()
         else:
             schema, rows = base.schema, conform(rows, self._schema_at(base))
-        folders = sorted(set(base.folders) - set(replaced)) + self._write(base, rows, ranges)
+        folders = sorted(set(base.folders) - set(replaced)) + self._write(base, rows, ranges, shuffle)
         self._commit(base, schema=schema, folders=folders, progress=base.progress_after(batch))
 
     def _commit(self, base: _Version, **changes: object) -> None:

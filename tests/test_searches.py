@@ -11,6 +11,7 @@ from nestmill.operators.filters import filters_from
 from nestmill.operators.search import KeyValueIndex
 from nestmill.plans import searches
 from nestmill.sources.inputs import read_table
+from nestmill.sources.warehouse import Batch
 from nestmill.streaming.documents import stream_filter_matches
 from tests import json_model as model
 from tests.inputs import assert_rows, grouped, rows_of, write_tables
@@ -183,3 +184,11 @@ def test_a_shared_key_does_not_pair_every_document_with_every_filter(spark, ware
         assert_rows(index.search(documents, filters).select("filter_id", "doc_id"), [(n, n) for n in range(40)])
         assert len(frames[-1].collect()) == 40
     assert most_rows_of_a_step(physical_plan(frames[-1])) <= index.table.read().count()
+
+
+def test_added_documents_are_indexed_without_shuffling_their_entries(spark, warehouse):
+    index = KeyValueIndex(warehouse.table("index"), ["doc_id"])
+    with written_frames() as frames:
+        index.add(spark.range(2).selectExpr("id AS doc_id", "to_json(struct(id AS a)) AS doc_json"), Batch("feed"))
+    assert "Exchange" not in physical_plan(frames[-1]).toString().partition("Generate")[0]
+    assert rows_of(index.table.read().select("token", "doc_id")) == [("0", 0), ("1", 1), ("a", 0), ("a", 1)]
