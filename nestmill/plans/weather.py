@@ -46,8 +46,10 @@ def load_weather(responses: DataFrame, warehouse: Warehouse, run: str | None = N
         linked = load.stage(lambda: link_observations(accepted(audit()).drop("record")))
         variants = load.stage(lambda: condition_variants(accepted(audit())))
         load.write(
+            # Spark underrates the columns beside a VARIANT, and would broadcast a row for every observation.
             observations=lambda: (
                 linked()
+                .hint("shuffle_hash")
                 .join(audit().select(*LANDING_ORDER, "record"), list(LANDING_ORDER))
                 .select("observation_id", *LANDING_ORDER, "city_id", "record", *CAPTURE, "ts")
             ),

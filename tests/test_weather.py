@@ -17,7 +17,9 @@ from tests.inputs import (
     rows_of,
     sound,
     summary,
+    write_tables,
 )
+from tests.spies import physical_plan, written_frames
 
 
 def located(inputs):
@@ -230,3 +232,19 @@ def test_streamed_hours(spark, inputs):
 
 def test_streamed_city_latest(spark, inputs):
     assert_rows(streams.stream_city_latest(spark, inputs.folder), latest_readings(inputs))
+
+
+def broadcasts_on(key, *frames):
+    return any(f"BroadcastHashJoin [{key}#" in physical_plan(frame).toString() for frame in frames)
+
+
+def one_observation(folder):
+    body = '{"list":[{"name":"Varnholt","coord":{"lat":1,"lon":2},"wind":{"deg":3}}]}'
+    return write_tables(folder, weather_responses=[{"response_id": 1, "response": body}])
+
+
+def test_the_load_does_not_broadcast_its_observations(spark, warehouse, tmp_path):
+    with written_frames() as frames:
+        weather.weather_api_to_analysis(spark, one_observation(tmp_path), warehouse)
+    assert not broadcasts_on("response_id", *frames)
+    assert warehouse.read("observations").count() == 1
