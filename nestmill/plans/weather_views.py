@@ -1,7 +1,8 @@
 """The SQL of the saved weather views. Names in braces are tables or views of the same warehouse."""
 
 # A city's links are counted per forecast before they meet its observations. A city that is observed
-# n times therefore costs n rows per forecast, and not n * n.
+# n times therefore costs n rows per forecast, and not n * n. The measures are never broadcast,
+# as they take far more room in memory than their files suggest.
 FOLDED_ANALYSIS_VIEW = """
 WITH link_counts AS (
     SELECT city_id, forecast_id, count(*) AS links
@@ -18,7 +19,7 @@ WITH link_counts AS (
     LEFT JOIN city_forecasts f ON f.city_id = c.city_id
     WHERE c.is_key
 )
-SELECT
+SELECT /*+ MERGE(m) */
     o.observation_id, o.response_id, o.pos, c.forecast_id, c.icon_id,
     o.captured_at, o.captured_by, o.ts AS forecast_timestamp, o.city_id, c.city_name,
     m.* EXCEPT (observation_id, city_id),

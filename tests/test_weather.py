@@ -248,3 +248,9 @@ def test_the_load_does_not_broadcast_its_observations(spark, warehouse, tmp_path
         weather.weather_api_to_analysis(spark, one_observation(tmp_path), warehouse)
     assert not broadcasts_on("response_id", *frames)
     assert warehouse.read("observations").count() == 1
+
+
+def test_the_view_does_not_broadcast_the_measures(spark, tmp_path):
+    view = weather.weather_api_to_analysis(spark, one_observation(tmp_path))
+    assert not broadcasts_on("observation_id", view)
+    assert_rows(view.select("wind_deg"), [(3.0,)])
