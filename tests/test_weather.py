@@ -254,3 +254,10 @@ def test_the_view_does_not_broadcast_the_measures(spark, tmp_path):
     view = weather.weather_api_to_analysis(spark, one_observation(tmp_path))
     assert not broadcasts_on("observation_id", view)
     assert_rows(view.select("wind_deg"), [(3.0,)])
+
+
+def test_a_city_lookup_broadcasts_no_table_of_all_observations(spark, tmp_path):
+    with written_frames() as frames:
+        found = weather.weather_city_lookup(spark, one_observation(tmp_path))
+    assert not broadcasts_on("response_id", *frames) and not broadcasts_on("observation_id", found)
+    assert_rows(found.select("city_name"), [("Varnholt",)])
