@@ -69,7 +69,8 @@ def weather_observations_link(
 def backfill_measures(warehouse: Warehouse, names: Sequence[str] = SKY_MEASURES) -> None:
     """Add measure columns to ``measures`` and fill them from the JSON kept in ``observations``."""
     values = flatten(F.col("record"), OBSERVATION.pick(*names))
-    source = warehouse.read("observations").select(*LANDING_ORDER, *values)
+    # Spark underrates what is read out of a VARIANT, and would broadcast a row for every observation.
+    source = warehouse.read("observations").select(*LANDING_ORDER, *values).hint("merge")
     measures = warehouse.table("measures")
     measures.add_columns(source.select(*names).schema.toDDL())
     measures.update(lambda stored: update_from(stored, source, LANDING_ORDER))

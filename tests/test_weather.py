@@ -261,3 +261,10 @@ def test_a_city_lookup_broadcasts_no_table_of_all_observations(spark, tmp_path):
         found = weather.weather_city_lookup(spark, one_observation(tmp_path))
     assert not broadcasts_on("response_id", *frames) and not broadcasts_on("observation_id", found)
     assert_rows(found.select("city_name"), [("Varnholt",)])
+
+
+def test_the_backfill_does_not_broadcast_the_new_values(spark, tmp_path):
+    with written_frames() as frames:
+        measures = weather_upkeep.weather_measures_backfill(spark, one_observation(tmp_path))
+    assert not broadcasts_on("response_id", *frames)
+    assert_rows(measures.select("wind_deg"), [(3.0,)])
