@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from nestmill.llm.arrays import bucket_of, pack, unpack
+from nestmill.llm.arrays import bucket_of, distinct_hashes, pack, unpack
 
 
 def test_few_and_many_buckets_can_be_unpacked_together():
@@ -17,3 +17,12 @@ def test_few_and_many_buckets_can_be_unpacked_together():
     assert {row["compressed"] for row in packed.to_pylist()} == {False, True}
     assert np.array_equal(unpack(packed, 2), np.hstack(expected))
     assert unpack(pa.chunked_array([], packed.type), 2).shape == (2, 0)
+
+
+def test_hashes_are_told_apart_even_by_their_lowest_bits():
+    draw = np.random.default_rng(1)
+    spread = draw.integers(2**64, size=300, dtype=np.uint64)
+    close = draw.choice(spread, 5000) ^ draw.integers(8, size=5000, dtype=np.uint64)
+    for keys in (spread[:0], spread[:1], spread[:256], close):
+        for found, expected in zip(distinct_hashes(keys), np.unique(keys, return_inverse=True), strict=True):
+            assert np.array_equal(found, expected)
