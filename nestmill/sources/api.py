@@ -107,7 +107,8 @@ def fetch(
     Valid answers are appended to the table ``name``, under a ``response_id`` that rises in landing
     order and never changes. Calls that were 'failed' or 'invalid' stay in ``<name>_failures`` until a
     later run has tried them again. The calls are made in waves of ``wave_size`` that are committed one
-    by one, so a stop wastes at most one wave, and a lost task only its share of that.
+    by one, so a stop wastes at most one wave, and a lost task only its share of that. A wave only
+    appends. The failures that newer attempts have replaced are removed once, when a run ends.
     """
     landed, failures = warehouse.table(name), warehouse.table(f"{name}_failures")
     outcome = (
@@ -117,10 +118,10 @@ def fetch(
     )
     is_landed, pending = F.col("outcome") == "landed", requests.distinct()
     reached = landed.progress("calls") or 0
-    if landed.has(Batch("calls", reached)):
+    if is_rerun := landed.has(Batch("calls", reached)):
         pending = pending.join(landed.read(), "request_url", "anti")
-        # This is left to do if the run before stopped between the two commits of a wave.
-        failures.replace_keys(landed.read().select("request_url"), landed.read().limit(0), Batch("calls", reached))
+        # This is left to do if the run before stopped between the two commits of the very first wave.
+        failures.create(landed.schema)
 
     with scratch_scope(warehouse.spark):
         unnumbered = materialize(pending).withColumn("response_id", F.lit(None).cast("bigint"))
@@ -139,5 +140,8 @@ def fetch(
                 # Staged, so that writing two tables does not call the API twice.
                 answers = materialize(capture.stamp(call(wave).withColumn("outcome", outcome)))
                 landed.append(answers.where(is_landed), batch)
-                failures.replace_keys(answers.select("request_url"), answers.where(~is_landed), batch)
+                failures.append(answers.where(~is_landed), batch)
+    if is_rerun:
+        failing = latest(failures.read().join(landed.read(), "request_url", "anti"), ["request_url"], ["response_id"])
+        failures.replace(failing.select(*failures.schema.names), Batch("retries", last))
     return landed.read().unionByName(failures.read())

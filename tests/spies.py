@@ -1,6 +1,8 @@
 """Ways to see how much work a job does."""
 
+from collections import Counter
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 from pyspark.sql import DataFrameWriter
@@ -34,3 +36,17 @@ def written_frames():
 
     with patch.object(DataFrameWriter, "parquet", record):
         yield frames
+
+
+@contextmanager
+def rows_written(spark):
+    """Count the rows that are written within a block, by the name of their table."""
+    counts, write = Counter(), DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        write(writer, path, **options)
+        if Path(path).name.startswith("load_id="):
+            counts[Path(path).parent.name] += spark.read.parquet(path).count()
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        yield counts

@@ -19,7 +19,7 @@ from nestmill.streaming.uploads import land_files
 from tests import json_model as model
 from tests.inputs import Inputs, assert_rows, rows_of, write_tables
 from tests.settings import session_settings
-from tests.spies import counting_reads
+from tests.spies import counting_reads, rows_written
 from tests.test_jobs import analysis_rows
 from tests.test_recovery import commits, stopped_before_commit_of
 from tests.test_warehouse import reopened
@@ -225,3 +225,26 @@ def test_all_waves_of_pages_share_one_reading_of_the_log(spark, tmp_path):
 
 def test_the_jobs_view_is_built_from_one_reading_of_the_log(spark, tmp_path):
     assert replay_in_waves(spark, tmp_path, landing.jobs_fetch_to_analysis, '[{"id":"a"}]') == (["1", "2", "3"], 3)
+
+
+def refusing(wave):
+    return wave.withColumn("response", F.lit(None).cast("string"))
+
+
+def test_a_wave_does_not_rewrite_the_failures_before_it(spark, warehouse):
+    requests = spark.range(6).selectExpr("string(id) AS request_url")
+    for writes_per_call in (1, 2):
+        with rows_written(spark) as written:
+            calls = fetch(requests, refusing, reopened(warehouse), "pages", wave_size=2)
+        assert written["pages_failures"] == 6 * writes_per_call
+        assert_rows(calls.select("request_url", "outcome"), [(url, "failed") for url in "012345"])
+
+
+def test_failures_that_a_stopped_run_tried_again_are_listed_once(spark, warehouse):
+    requests = spark.range(2).selectExpr("string(id) AS request_url")
+    fetch(requests, refusing, warehouse, "pages", Capture(by="first"))
+    with stopped_before_commit_of("pages", skip=1):
+        fetch(requests, refusing, reopened(warehouse), "pages", Capture(by="second"), wave_size=1)
+    calls = fetch(requests.limit(0), refusing, reopened(warehouse), "pages")
+    assert_rows(calls.select("request_url"), [("0",), ("1",)])
+    assert_rows(calls.select("captured_by"), [("first",), ("second",)])
