@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from nestmill.functions.parsing import is_valid
 from nestmill.operators.joins import latest, repeat_rows
 from nestmill.operators.ordering import extend_keys
-from nestmill.operators.staging import materialize, scratch_scope
+from nestmill.operators.staging import materialize, scratch_scope, spread
 from nestmill.sources.capture import Capture
 from nestmill.sources.warehouse import Batch, Warehouse
 
@@ -125,17 +125,19 @@ def fetch(
 
     with scratch_scope(warehouse.spark):
         unnumbered = materialize(pending).withColumn("response_id", F.lit(None).cast("bigint"))
-        numbered = materialize(extend_keys(unnumbered, "response_id", ["request_url"], above=reached))
-        last = reached + numbered.count()
+        numbered = extend_keys(unnumbered, "response_id", ["request_url"], above=reached)
+        dealt = numbered.withColumn("_wave", F.floor((F.col("response_id") - reached - 1) / wave_size))
+        waves = materialize(dealt.hint("rebalance", "_wave"), partition_by="_wave")
+        last = reached + waves.count()
         # A first run without requests makes one empty wave, which creates the tables.
         starts = range(reached, last if landed.exists() else max(last, 1), wave_size)
         replay_of = None
         if isinstance(api, RecordedApi) and len(starts) > 1:
-            replay_of = api.split(numbered, F.floor((F.col("response_id") - reached - 1) / wave_size))
+            replay_of = api.split(waves, F.col("_wave"))
         for number, before in enumerate(starts):
             call = replay_of(number) if replay_of else api
             batch = Batch("calls", min(before + wave_size, last))
-            wave = numbered.where(F.col("response_id").between(before + 1, batch.number))
+            wave = spread(waves.where(F.col("_wave") == number).drop("_wave"), "request_url")
             with scratch_scope(warehouse.spark):
                 # Staged, so that writing two tables does not call the API twice.
                 answers = materialize(capture.stamp(call(wave).withColumn("outcome", outcome)))

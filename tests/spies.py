@@ -24,6 +24,12 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan()
 
 
+def rows_scanned(df):
+    """Count the rows that a DataFrame takes from its files, before any filter that the reader does not apply."""
+    scans = df._jdf.queryExecution().sparkPlan().collectLeaves()
+    return sum(scans.apply(number).execute().count() for number in range(scans.size()))
+
+
 @contextmanager
 def written_frames():
     """Collect the DataFrames that are written as Parquet within a block."""

@@ -19,7 +19,7 @@ from nestmill.streaming.uploads import land_files
 from tests import json_model as model
 from tests.inputs import Inputs, assert_rows, rows_of, write_tables
 from tests.settings import session_settings
-from tests.spies import counting_reads, rows_written
+from tests.spies import counting_reads, rows_scanned, rows_written
 from tests.test_jobs import analysis_rows
 from tests.test_recovery import commits, stopped_before_commit_of
 from tests.test_warehouse import reopened
@@ -248,3 +248,15 @@ def test_failures_that_a_stopped_run_tried_again_are_listed_once(spark, warehous
     calls = fetch(requests.limit(0), refusing, reopened(warehouse), "pages")
     assert_rows(calls.select("request_url"), [("0",), ("1",)])
     assert_rows(calls.select("captured_by"), [("first",), ("second",)])
+
+
+def test_a_wave_reads_only_its_own_requests(spark, warehouse):
+    scanned = []
+
+    def api(wave):
+        scanned.append(rows_scanned(wave))
+        return refusing(wave)
+
+    with session_settings(spark, {"spark.sql.parquet.enableVectorizedReader": "false"}):
+        fetch(spark.range(5).selectExpr("string(id) AS request_url"), api, warehouse, "pages", wave_size=2)
+    assert scanned == [2, 2, 1]
