@@ -12,6 +12,7 @@ A job that stops before its commit leaves the table as it was. A table takes one
 
 from __future__ import annotations
 
+import itertools
 import json
 import math
 import uuid
@@ -113,8 +114,8 @@ class Warehouse:
 class Table:
     """One table of a warehouse. Every method that changes its rows does so in a single commit.
 
-    Once a partition has many folders, a further commit merges the smaller half of them. Their number
-    stays bounded, and large folders are seldom rewritten.
+    Once a partition has many folders, a further commit merges the smaller ones. Their number
+    stays bounded, and a large folder is rewritten only together with others of about its size.
 
     Folders that this object wrote are removed once two later commits have done without them.
     Those of earlier runs are never removed; ``unused_folders`` lists them.
@@ -308,8 +309,15 @@ class Table:
         for folder in self._current().folders:
             by_partition[_partition_of(folder)].append(folder)
         crowded = (folders for folders in by_partition.values() if len(folders) > _MOST_FOLDERS)
-        by_size = (sorted(folders, key=lambda folder: sum(self._file_sizes(folder))) for folders in crowded)
-        self._compact([folder for folders in by_size for folder in folders[: -_MOST_FOLDERS // 2]])
+        self._compact([folder for folders in crowded for folder in self._worth_merging(folders)])
+
+    def _worth_merging(self, folders: list[str]) -> list[str]:
+        """Choose as many of the smallest folders as makes the largest of them grow by the highest factor."""
+        sizes = {folder: max(1, sum(self._file_sizes(folder))) for folder in folders}
+        rising = sorted(folders, key=sizes.get)
+        totals = itertools.accumulate(map(sizes.get, rising))
+        growth = [total / sizes[folder] for folder, total in zip(rising, totals)]
+        return rising[: growth.index(max(growth)) + 1]
 
     def _compact(self, folders: list[str]) -> None:
         if folders:

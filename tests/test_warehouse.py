@@ -14,6 +14,7 @@ from nestmill.sources.filesystem import Files
 from nestmill.sources.warehouse import Batch, Warehouse
 from tests import awkward
 from tests.inputs import assert_rows
+from tests.spies import rows_written
 
 
 def ids(*numbers):
@@ -167,6 +168,16 @@ def test_many_appends_keep_a_bounded_number_of_folders(spark, warehouse, monkeyp
     assert_rows(warehouse.catalog.read("t"), ids(*range(11)))
 
 
+def test_many_appends_rewrite_each_row_only_a_few_times(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("nestmill.sources.warehouse._MOST_FOLDERS", 2)
+    table, rows = warehouse.table("t"), spark.range(0, 2000, 1, 1)
+    with rows_written(spark) as written:
+        for number in range(20):
+            table.append(rows.select(F.xxhash64("id", F.lit(number)).alias("id")), Batch("feed", number))
+    assert table.read().distinct().count() == 40_000
+    assert written["t"] <= 5 * 40_000
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark):
     assert scratch_path(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
