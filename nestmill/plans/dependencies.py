@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,17 +25,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CODE_BYTES = 16
 _PAIRS_PER_TASK = 1_500_000
+_PAIRS_PER_SECTION = 256
 _SAMPLED_PER_COMMON_VALUE = 20
 _MOST_COMMON_VALUES = 100_000
 _PAIR = ["determinant", "dependent"]
-_TALLIES = "determinant string, dependent string, cause binary, size bigint, agreeing bigint, groups bigint"
+_TALLIES = "determinant string, dependent string, cause bigint, size bigint, agreeing bigint, groups bigint"
 
 
 def dependencies(records: DataFrame, value: Column, *by: str, common_from: int = 1000) -> DataFrame:
     """Measure for each ordered pair of top-level keys how far the first one's value determines the second's.
 
     Of the ``records`` that give both a value, ``violations`` is the fewest to remove for the dependency
-    to hold. Equal records are folded, and each is shuffled once per value, not once per pair of values.
+    to hold. Equal records are folded, and a value is numbered after the first record that holds it. Records
+    are shuffled as such numbers, once per different one, so values that always occur together share a copy.
     A value in about ``common_from`` different records or more would be a hot key, so it is counted
     along with the rarer values beside it. That limit has no effect on the result.
     """
@@ -69,11 +71,11 @@ def discover_dependencies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _coded(records: DataFrame, value: Column, by: Sequence[str]) -> DataFrame:
-    """Count equal records, each given as its ``keys`` and the ``codes`` of its values end to end."""
+    """Count equal records, each given as a ``record_id``, its ``keys`` and the ``codes`` of its values end to end."""
     given = with_computed(records, cells=F.map_filter(members(value), lambda _, item: is_given(item)))
     codes = F.unhex(F.array_join(F.transform(F.transform(F.map_values("cells"), _spelled), _hex_code), ""))
     coded = with_computed(given.where(F.size("cells") > 1), keys=F.map_keys("cells"), codes=codes)
-    return coded.groupBy(*by, "keys", "codes").count()
+    return coded.groupBy(*by, "keys", "codes").count().withColumn("record_id", F.monotonically_increasing_id())
 
 
 def _spelled(item: Column) -> Column:
@@ -87,58 +89,96 @@ def _hex_code(text: Column) -> Column:
     return F.when(F.octet_length(text) < _CODE_BYTES, padded).otherwise(digest)
 
 
-def _code_at(place: str) -> Column:
-    return F.substring("codes", F.col(place) * _CODE_BYTES + 1, _CODE_BYTES)
+def _code_at(pos: Column) -> Column:
+    return F.substring("codes", pos * _CODE_BYTES + 1, _CODE_BYTES)
+
+
+def _section_at(pos: Column) -> Column:
+    """Cut a wide record into sections, so that its many pairs of keys do not all fall to one task."""
+    return F.least(pos, F.floor(pos / _PAIRS_PER_SECTION * F.size("keys")))
 
 
 def _cells(coded: DataFrame) -> DataFrame:
-    return coded.select("*", F.posexplode("keys").alias("pos", "key")).withColumn("code", _code_at("pos"))
+    return coded.select("*", F.posexplode("keys").alias("pos", "key")).withColumn("code", _code_at(F.col("pos")))
 
 
 def _tallies(coded: DataFrame, by: Sequence[str], common_from: int) -> DataFrame:
     """Say per pair of keys how many ``groups`` of one determinant value have a ``size``, with so many ``agreeing``."""
-    pairs = int(coded.agg(F.sum(F.pow(F.size("keys"), 2))).first()[0] or 0)
-    tasks = max(coded.sparkSession.sparkContext.defaultParallelism, pairs // _PAIRS_PER_TASK)
+    width = F.size("keys")
+    pairs, sections = coded.agg(F.sum(F.pow(width, 2)), F.max(_section_at(width - 1)) + 1).first()
+    tasks = max(coded.sparkSession.sparkContext.defaultParallelism, int(pairs or 0) // _PAIRS_PER_TASK)
     # The sample only decides where a value is counted.
     share = min(1.0, _SAMPLED_PER_COMMON_VALUE / common_from)
     seen = _cells(coded.sample(share, seed=0)).groupBy("code").count()
     most_seen = seen.where(F.col("count") >= share * common_from).orderBy(F.desc("count")).limit(_MOST_COMMON_VALUES)
     common = F.broadcast(materialize(most_seen.select("code")))
-    common_codes = pa.array([bytes(row.code) for row in common.collect()], pa.binary(_CODE_BYTES))
+    common_codes = pa.array([bytes(row.code) for row in common.collect()], pa.binary())
+
+    @F.arrow_udf("array<int>")
+    def places_among_common(codes: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(codes.offsets, pc.index_in(codes.values, common_codes))
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held := list(batches):
             rows = pa.Table.from_batches(held).combine_chunks()
             places = rows.append_column("place", [np.arange(len(rows))]).group_by(["task", *by], use_threads=False)
             for own in places.aggregate([("place", "list")])["place_list"]:
-                yield from _beside_rare(rows.take(own.values), by, common_codes).to_batches()
-
-    dealt = coded.repartition(tasks, "codes")
-    cells = _cells(dealt.withColumn("shape", F.to_json("keys")))
-    task = F.pmod(F.xxhash64("key", "code"), F.lit(tasks)).cast("int").alias("task")
-    rare = cells.join(common, "code", "anti").select(*by, "shape", "codes", "count", "pos", task)
+                yield from _beside_rare(rows.take(own.values), by).to_batches()
+
+    common_numbers = places_among_common(F.transform("keys", lambda _, pos: _code_at(pos)))
+    dealt = coded.withColumn("numbers", common_numbers).drop("codes").repartition(tasks, "record_id")
+    numbered = _with_rare_numbers(dealt, _cells(coded).join(common, "code", "anti"), sections or 1, tasks)
+    copies = numbered.withColumn("shape", F.to_json("keys")).withColumn("own", F.explode(F.array_distinct("numbers")))
+    task = F.pmod(F.xxhash64("own"), F.lit(tasks)).cast("int").alias("task")
+    rare = copies.where(F.col("own") >= _MOST_COMMON_VALUES).select(*by, "shape", "numbers", "count", "own", task)
     schema = StructType([*coded.select(*by).schema, *StructType.fromDDL(_TALLIES)])
     beside_rare = rare.repartitionById(tasks, "task").mapInArrow(tally, schema)
 
-    parts = materialize(beside_rare.unionByName(_among_common(dealt, by, common)))
+    parts = materialize(beside_rare.unionByName(_among_common(dealt, by)))
     totals = F.sum("size").alias("size"), F.max("agreeing").alias("agreeing"), F.lit(1).alias("groups")
     merged = parts.where(F.isnotnull("cause")).groupBy(*by, *_PAIR, "cause").agg(*totals)
     return parts.where(F.isnull("cause")).unionByName(merged)
 
 
-def _among_common(coded: DataFrame, by: Sequence[str], common: DataFrame) -> DataFrame:
+def _with_rare_numbers(records: DataFrame, rare_cells: DataFrame, sections: int, tasks: int) -> DataFrame:
+    """Fill the gaps in ``numbers``: a rare value is numbered after the first section that holds it under its key.
+
+    A section has one value per key, so under one key equal numbers mean equal values. The numbers
+    below ``_MOST_COMMON_VALUES`` are left to the common values.
+    """
+
+    def number_at(pos: Column) -> Column:
+        return _MOST_COMMON_VALUES + F.col("record_id") * sections + _section_at(pos)
+
+    cells = rare_cells.select(number_at(F.col("pos")).alias("here"), "key", "code")
+    first = F.min("here").over(Window.partitionBy("code", "key"))
+    # A record can work out the numbers of the values that it is the first to hold, so only the others go back to it.
+    repeats = cells.repartition(tasks, "code", "key").withColumn("first", first).where("first < here")
+    firsts = F.map_from_entries(F.collect_list(F.struct("key", "first"))).alias("firsts")
+    holder = F.expr(f"(here - {_MOST_COMMON_VALUES}) DIV {sections}").alias("record_id")
+    earlier = repeats.select("key", holder, "first").repartition(tasks, "record_id").groupBy("record_id").agg(firsts)
+    numbers = F.transform(
+        "keys", lambda key, pos: F.coalesce(F.get("numbers", pos), F.try_element_at("firsts", key), number_at(pos))
+    )
+    return with_computed(records.join(earlier.hint("merge"), "record_id", "left"), numbers=numbers)
+
+
+def _among_common(records: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count each pair of common values once, and give it as a part of the groups of both."""
-    firsts = _cells(coded).join(common, "code", "semi")
-    later = firsts.select("*", F.posexplode("keys").alias("other_pos", "other_key")).where("pos < other_pos")
-    pairs = later.withColumn("other_code", _code_at("other_pos")).join(common.toDF("other_code"), "other_code", "semi")
-    counted = pairs.groupBy(*by, "key", "code", "other_key", "other_code").agg(F.sum("count").alias("count"))
-    both = "stack(2, key, other_key, code, other_key, key, other_code) AS (determinant, dependent, cause)"
+    # A plain explode would push a filter below the shuffle of the records, which could then not be shared.
+    cells = F.posexplode_outer("numbers")
+    firsts = records.select("*", cells.alias("pos", "number")).where(F.isnotnull("number"))
+    later = firsts.select("*", cells.alias("other_pos", "other_number")).where("pos < other_pos")
+    keys = {"key": F.get("keys", "pos"), "other_key": F.get("keys", "other_pos")}
+    pairs = later.where(F.isnotnull("other_number")).withColumns(keys)
+    counted = pairs.groupBy(*by, "key", "number", "other_key", "other_number").agg(F.sum("count").alias("count"))
+    both = "stack(2, key, other_key, number, other_key, key, other_number) AS (determinant, dependent, cause)"
     totals = F.sum("count").alias("size"), F.max("count").alias("agreeing"), F.lit(1).alias("groups")
     return counted.select(*by, "count", F.expr(both)).groupBy(*by, *_PAIR, "cause").agg(*totals)
 
 
-def _beside_rare(rows: pa.Table, by: Sequence[str], common: pa.Array) -> pa.Table:
-    """Pair the rare value at each row's ``pos`` with the row's other values.
+def _beside_rare(rows: pa.Table, by: Sequence[str]) -> pa.Table:
+    """Pair the rare values that have a row's ``own`` number with the row's other values.
 
     All records of a rare value are here, so its groups are whole and need no ``cause``. The groups of
     the common values beside it go on in other buckets, and their parts keep the value as ``cause``.
@@ -147,15 +187,19 @@ def _beside_rare(rows: pa.Table, by: Sequence[str], common: pa.Array) -> pa.Tabl
     listed = pa.array(map(json.loads, shapes.dictionary.to_pylist()), pa.list_(pa.string()))
     names = listed.flatten().dictionary_encode()
     keys = pa.ListArray.from_arrays(listed.offsets, names.indices).take(shapes.indices)
-    row, key = pc.list_parent_indices(keys), keys.flatten()
-    joined = pa.py_buffer(b"".join(rows["codes"].to_numpy()))
-    codes = pa.Array.from_buffers(pa.binary(_CODE_BYTES), len(key), [None, joined]).dictionary_encode()
-    own = pc.add(keys.offsets[:-1], rows["pos"].combine_chunks()).take(row)
-    pairs = {"determinant": key.take(own), "dependent": key, "cause": codes.indices.take(own), "effect": codes.indices}
-    pairs["common"] = pc.is_in(codes.dictionary, common).take(codes.indices)
+    row, numbers = pc.list_parent_indices(keys), rows["numbers"].combine_chunks().flatten()
+    values = numbers.dictionary_encode()
+    cells = pa.record_batch({"row": row, "key": keys.flatten(), "value": values.indices})
+    own = cells.filter(pc.equal(numbers, rows["own"].combine_chunks().take(row)))
+    effects = pa.ListArray.from_arrays(keys.offsets, values.indices).take(own["row"])
+    causes = own.take(pc.list_parent_indices(effects))
+    pairs = {"determinant": causes["key"], "dependent": keys.take(own["row"]).flatten()}
+    pairs |= {"cause": causes["value"], "effect": effects.flatten()}
+    pairs["common"] = pc.less(values.dictionary, _MOST_COMMON_VALUES).take(pairs["effect"])
 
     grouped = functools.partial(pa.Table.group_by, use_threads=False)
-    weighted = pa.table(pairs | {"n": rows["count"].take(row)}).filter(pc.not_equal(pairs["determinant"], key))
+    different = pc.not_equal(pairs["determinant"], pairs["dependent"])
+    weighted = pa.table(pairs | {"n": rows["count"].take(causes["row"])}).filter(different)
     counted = grouped(weighted, list(pairs)).aggregate([("n", "sum")])
 
     def groups_of(combinations: pa.Table, *columns: str) -> pa.Table:
@@ -168,6 +212,6 @@ def _beside_rare(rows: pa.Table, by: Sequence[str], common: pa.Array) -> pa.Tabl
     return pa.table(
         {name: rows[name].take(np.zeros(len(found), int)) for name in by}
         | {name: names.dictionary.take(found[name]) for name in _PAIR}
-        | {"cause": codes.dictionary.take(found["cause"]).cast(pa.binary())}
+        | {"cause": values.dictionary.take(found["cause"])}
         | {"size": found["size"], "agreeing": found["agreeing"], "groups": found["count_all"].fill_null(1)}
     )

@@ -24,6 +24,13 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan()
 
 
+def steps_of(plan):
+    """List the steps of a plan that was made without adaptive execution."""
+    yield plan
+    for number in range(plan.children().size()):
+        yield from steps_of(plan.children().apply(number))
+
+
 def rows_scanned(df):
     """Count the rows that a DataFrame takes from its files, before any filter that the reader does not apply."""
     scans = df._jdf.queryExecution().sparkPlan().collectLeaves()

@@ -1,24 +1,26 @@
 """Dependency discovery and the SQL tag report against their brute-force versions."""
 
 import itertools
+import json
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from nestmill.functions.parsing import parse
 from nestmill.plans.dependencies import dependencies, discover_dependencies
 from nestmill.plans.scripts import sql_script_tag_report
 from tests import json_model as model
 from tests.inputs import Inputs, assert_rows, grouped, write_tables
 from tests.json_model import canonical, get, text
+from tests.settings import session_settings
+from tests.spies import physical_plan, steps_of, written_frames
 
 
-def test_dependencies(spark, inputs):
-    kinds = {"person": inputs.persons, "posting": inputs.postings, "observation": inputs.observations}
-    objects = [(kind, record.raw) for kind, records in kinds.items() for record in records]
-    conditions = [item for record in inputs.observations for item in model.listed(get(record.raw, "weather"))]
+def counted_dependencies(objects):
     pairs = defaultdict(lambda: defaultdict(Counter))
-    for kind, value in objects + [("condition", item) for item in conditions if isinstance(item, dict)]:
+    for kind, value in objects:
         given = [(key, canonical(item)) for key, item in value.items() if item is not None]
         for (determinant, cause), (dependent, effect) in itertools.permutations(given, 2):
             pairs[kind, determinant, dependent][cause][effect] += 1
@@ -26,6 +28,14 @@ def test_dependencies(spark, inputs):
     for key, groups in pairs.items():
         sizes, dissent = zip(*((group.total(), group.total() - max(group.values())) for group in groups.values()))
         expected.append((*key, sum(sizes), len(groups), sum(map(bool, dissent)), sum(dissent)))
+    return expected
+
+
+def test_dependencies(spark, inputs):
+    kinds = {"person": inputs.persons, "posting": inputs.postings, "observation": inputs.observations}
+    objects = [(kind, record.raw) for kind, records in kinds.items() for record in records]
+    conditions = [item for record in inputs.observations for item in model.listed(get(record.raw, "weather"))]
+    expected = counted_dependencies(objects + [("condition", item) for item in conditions if isinstance(item, dict)])
     assert_rows(discover_dependencies(spark, inputs.folder), expected)
 
 
@@ -38,6 +48,32 @@ def test_dependencies_are_exact_whichever_values_are_common(spark, common_from):
     assert_rows(found, [("a", "b", 7, 3, 2, 3), ("b", "a", 7, 3, 2, 3)])
 
 
+@pytest.mark.parametrize("common_from", [15, 1000])
+def test_dependencies_are_exact_for_wide_repeated_and_odd_records(spark, common_from):
+    wide = [{f"key {k}": [k, n % (k % 5 + 1)] for k in range(n, 40)} for n in range(8)]
+    swapped = [{"a": n % 3, "b": (n + 1) % 4, "": None if n % 5 else {"of": n % 2, "x": None}} for n in range(30)]
+    values = [*wide, *swapped, *swapped[:7], {"a": 1}, {"a": 1, "key 39": [39, 0]}, {}]
+    objects = [(kind, value) for kind in ("feed", None) for value in values] + [(None, {"a": 0, "b": 0})]
+    rows = [(kind, json.dumps(value)) for kind, value in objects] + [("feed", None), ("feed", ""), (None, "[1, 2]")]
+    records = spark.createDataFrame(rows, "kind string, text string")
+    found = dependencies(records, parse(F.col("text")), "kind", common_from=common_from)
+    assert_rows(found, counted_dependencies((kind, model.load(json.dumps(value))) for kind, value in objects))
+
+
+def test_no_records_have_no_dependencies(spark):
+    assert dependencies(spark.createDataFrame([], "text string"), F.parse_json("text")).isEmpty()
+
+
+def test_values_that_occur_together_share_one_shuffled_copy_of_a_record(spark):
+    city = "id % 10 AS city, concat('name ', id % 10) AS name, array(id % 10) AS place"
+    records = spark.range(200).selectExpr(f"to_json(struct(id, concat('page ', id) AS page, {city})) AS text")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}), written_frames() as frames:
+        with patch("nestmill.sources.filesystem.Files.remove"):
+            dependencies(records, F.parse_json("text"))
+    (tally,) = (step for frame in frames for step in steps_of(physical_plan(frame)) if step.nodeName() == "MapInArrow")
+    assert tally.child().execute().count() <= 2 * 200
+
+
 def tag_summaries(inputs):
     readers = {("score",): model.to_double, ("issued",): model.to_date, ("meta", "version"): model.to_int}
     by_tag = defaultdict(list)
