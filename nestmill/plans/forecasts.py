city_forecast_pairs: print each distinct condition only once

Symptom: Building 48 forecasts was one of the two costliest steps of the job.
Evidence: Grouping the conditions took 38 of 78 JVM seconds on 0.025 GB. Every occurrence was printed as JSON for its group key, then printed and parsed again by the dimension's key filter, which Spark had pushed below the grouping.
Fix: Print and parse only after grouping. Plain conditions are grouped by their members, other shapes by their JSON as before, and the few variants are staged before the dimension filters them.
Effect: at 1 GB of input CPU 798 -> 762 s, shuffle 0.86 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 126 -> 122 MB; at 6 GB of input CPU 5084 -> 2858 s, shuffle 2.10 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.15 GB, longest task 134 -> 53 s, peak JVM execution memory of a task 445 -> 478 MB; with hot keys, at 1 GB of input CPU 1452 -> 949 s, shuffle 0.86 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 47 -> 34 s, peak JVM execution memory of a task 122 -> 122 MB.

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nestmill.functions.access import keys_of, member, string_of
 from nestmill.functions.parsing import canonical
 from nestmill.operators.constraints import primary_key_violations
 from nestmill.operators.joins import all_present, lookup_null_safe
@@ -19,6 +20,8 @@ FORECAST_KEY = ("forecast_id", "icon_id")
 # Where the weather API serves the picture for an icon id.
 ICON_URL = "http://weather.example/img/w/%s.png"
 
+_TEXT_KEYS = [field.keys[0] for field in CONDITION_FIELDS if field.name != "forecast_id"]
+
 
 def conditions_of(observations: DataFrame) -> DataFrame:
     """Give one row per element of ``weather``, with ``condition_pos`` and the condition's fields."""
@@ -27,16 +30,24 @@ def conditions_of(observations: DataFrame) -> DataFrame:
 
 
 def condition_variants(observations: DataFrame) -> DataFrame:
-    """Reduce conditions to their distinct JSON values, with fields, count and first landing place."""
+    """Reduce conditions to their distinct JSON values, with fields, count and first landing place.
+
+    Printing JSON is slow, so plain conditions are grouped by their members and printed once per group.
+    """
     listed = unnest_elements(observations, F.col("weather"), "condition_pos", "condition")
     condition = F.col("condition")
     # The id is read first, since canonical JSON would turn the misfit 500.0 into the integer 500.
     forecast_id, *wording = flatten(condition, CONDITION_FIELDS)
-    distinct = listed.groupBy(canonical(condition).alias("condition_json"), forecast_id).agg(
+    read = listed.select(*LANDING_ORDER, "condition_pos", condition, forecast_id)
+    keyed = read.withColumn("texts", _plain_texts(condition, F.col("forecast_id")))
+    distinct = keyed.groupBy("forecast_id", "texts", F.when(F.isnull("texts"), canonical(condition)).alias("json")).agg(
         F.min(F.struct(*LANDING_ORDER, "condition_pos")).alias("first_landed"),
         F.count("*").alias("occurrences"),
     )
-    parsed = distinct.withColumn("condition", F.parse_json("condition_json"))
+    plain = F.to_variant_object(F.col("texts").withField("id", F.col("forecast_id")))
+    condition_json = F.coalesce("json", canonical(plain)).alias("condition_json")
+    printed = distinct.select(condition_json, "forecast_id", "first_landed", "occurrences")
+    parsed = printed.withColumn("condition", F.parse_json("condition_json"))
     return parsed.select("*", *wording).drop("condition")
 
 
@@ -69,3 +80,11 @@ def weather_forecasts_dimension(
             forecast_problems=lambda: forecast_problems(variants()),
         )
     return warehouse.read("forecasts").withColumnRenamed("forecast_id", "id")
+
+
+def _plain_texts(condition: Column, forecast_id: Column) -> Column:
+    """Give the strings of a condition that is just an integer id and a string for each other field, or else NULL."""
+    texts = [string_of(member(condition, key)).alias(key) for key in _TEXT_KEYS]
+    has_integer_id = F.isnotnull(forecast_id) & F.isnull(string_of(member(condition, "id")))
+    has_nothing_else = F.array_size(keys_of(condition)) == len(CONDITION_FIELDS)
+    return F.when(has_nothing_else & has_integer_id & all_present(*texts), F.struct(*texts))

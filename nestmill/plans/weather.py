@@ -185,7 +185,9 @@ def city_forecast_pairs(spark: SparkSession, folder: str) -> DataFrame:
     sound = OBSERVATION.sound(weather_responses(spark, folder))
     observations = materialize(sound.select(*LANDING_ORDER, *SITE, "weather"))
     links = _city_links(link_observations(observations)).where(F.isnotnull("city_id"))
-    forecasts = materialize(forecast_dimension(condition_variants(observations)))
+    # Staging the variants keeps the dimension's filter from being run, with a parse, on every single condition.
+    variants = materialize(condition_variants(observations))
+    forecasts = materialize(forecast_dimension(variants))
     pairs = links.select("link_id", "city_id", "city_name", "forecast_id").join(forecasts, "forecast_id")
     return pairs.select("link_id", "icon_id", "city_id", "city_name", "forecast_id", "category")
 

@@ -1,11 +1,16 @@
 """The weather loads and reports against their brute-force versions."""
 
+import json
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 
+from pyspark.sql import functions as F
+
+from nestmill.functions.parsing import canonical
 from nestmill.plans import forecasts, weather, weather_reports, weather_upkeep
 from nestmill.streaming import weather as streams
+from tests import json_model as model
 from tests.inputs import (
     MAIN_MEASURES,
     MEASURES,
@@ -137,6 +142,54 @@ def test_city_forecast_pairs(spark, inputs):
     assert_rows(weather.city_forecast_pairs(spark, inputs.folder), expected)
 
 
+def observed(spark, lists):
+    """Give one observation for each text of a weather list. Every two of them share their ids."""
+    rows = [(number // 2, 0, text) for number, text in enumerate(lists)]
+    texts = spark.createDataFrame(rows, "response_id bigint, pos int, weather string")
+    return texts.withColumn("weather", F.parse_json("weather"))
+
+
+RAIN = {"id": 500, "main": "Rain", "description": "light rain", "icon": "10d"}
+
+
+def test_condition_variants_keep_plain_and_odd_conditions_apart(spark):
+    # These conditions are made up for the test, and most are malformed on purpose.
+    changes = [{}, {}, {"more": None}, {"description": 'a "b"\\\n\x01/\u00e9\U0001f327'}]
+    changes += [{"id": value} for value in ("500", 500.0, None, -1, 2**31)]
+    changes += [{"icon": value} for value in ("", "10", 10, None, ["10d"])]
+    conditions = [RAIN | change for change in changes] + [dict(reversed(RAIN.items())), {"id": 500}, {}, None, 5]
+    conditions.append({"id": 500, "main": "Rain", "description": "light rain", "ICON": "10d"})
+    lists = [json.dumps(conditions)] * 3 + ["[]", "null", None]
+    places = grouped(range(len(conditions)), lambda place: json.dumps(conditions[place], sort_keys=True))
+    expected = []
+    for text, group in places.items():
+        value, written = model.load(text), conditions[group[0]]
+        written_id = repr(written.get("id")) if isinstance(written, dict) else None
+        forecast_id = {"500": 500, "'500'": 500, "-1": -1}.get(written_id)
+        wording = (model.text(model.get(value, key)) for key in ("icon", "main", "description"))
+        expected.append((model.canonical(value), forecast_id, 3 * len(group), *wording, 0, 0, group[0]))
+    variants = forecasts.condition_variants(observed(spark, lists))
+    assert_rows(variants.select("*", "first_landed.*").drop("first_landed"), expected)
+    assert forecasts.condition_variants(observed(spark, [])).isEmpty()
+
+
+def test_a_plain_condition_is_not_printed_for_each_occurrence(spark, monkeypatch):
+    def refuse_occurrences(value):
+        return F.raise_error(F.to_json(value)) if str(value) == str(F.col("condition")) else canonical(value)
+
+    monkeypatch.setattr(forecasts, "canonical", refuse_occurrences)
+    (variant,) = forecasts.condition_variants(observed(spark, [json.dumps([RAIN])] * 5)).collect()
+    assert (json.loads(variant.condition_json), variant.occurrences) == (RAIN, 5)
+
+
+def test_city_forecast_pairs_parses_no_condition_again_before_grouping(spark, inputs):
+    with written_frames() as frames:
+        weather.city_forecast_pairs(spark, inputs.folder)
+    before_shuffle = physical_plan(frames[1]).toString().rpartition("Exchange")[2]
+    assert "condition_pos" in before_shuffle
+    assert "Filter" not in before_shuffle.partition("Generate")[0]
+
+
 def test_measures_by_latitude_come_in_rank_order(spark, inputs):
     keys = sorted((round(o.lat), o.city_name) for o in located(inputs))
     expected = [
