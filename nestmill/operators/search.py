@@ -20,6 +20,7 @@ from nestmill.sources.warehouse import Batch, Table
 
 _PUSHED_TOKENS = 1000
 _PUSHED_RANGES = 64
+_FEW_FILTERS = 8
 
 # While they are sorted, entries take about ten times the room of the JSON that they come from.
 _JSON_BYTES_PER_SORT = 8 << 20
@@ -54,15 +55,16 @@ class SearchIndex(ABC):
         self.table.drop()
         self.table.replace(self._entries(documents), ranges=_sorts_for(documents))
 
-    def add(self, documents: DataFrame, batch: Batch) -> None:
+    def add(self, documents: DataFrame, batch: Batch, json_bytes: int | None = None) -> None:
         """Index further documents, leaving the stored entries as they are.
 
         The documents are shuffled instead of their far more numerous entries. Each new file is sorted by
         token, so a search skips pages within it; compacting the table restores the ranges across files.
+        ``json_bytes`` is the most that their JSON takes. Giving it saves a pass over them.
         """
         order = [*filter(None, [self.table.partition_by]), self.keys[0]]
         texts = documents.select(*self.keys, "doc_json")
-        dealt = texts.repartitionByRange(*filter(None, [_sorts_for(texts)]), *order)
+        dealt = texts.repartitionByRange(*filter(None, [_sorts_for(texts, json_bytes)]), *order)
         self.table.append(self._entries(dealt), batch, shuffle=False)
 
     def remove(self, condition: Column) -> None:
@@ -112,19 +114,24 @@ class SearchIndex(ABC):
         """List per document the filters of which it holds all tokens, or any for has_any.
 
         A filter that needs all of its tokens meets only the documents with the rarest one, so a key
-        that most documents and filters share does not pair them all up.
+        that most documents and filters share does not pair them all up. Finding the rarest takes a
+        second pass over the entries, which is left out where no token is shared by more than a few filters.
         """
         token, is_any = F.xxhash64(*self.token_columns).alias("_token"), F.col("test_kind") == "has_any"
         wanted = self._with_tokens(filters, F.col("_parts")).select("filter_id", "test_kind", "token", token)
         entries = self.table.read()
         # A short list of tokens is pushed into the Parquet scan. A long one is matched by the join alone.
-        listed = [row.token for row in wanted.select("token").distinct().take(_PUSHED_TOKENS + 1)]
-        if len(listed) <= _PUSHED_TOKENS:
-            entries = entries.where(F.col("token").isin(listed))
+        uses = dict(wanted.groupBy("token").count().take(_PUSHED_TOKENS + 1))
+        is_short = len(uses) <= _PUSHED_TOKENS
+        if is_short:
+            entries = entries.where(F.col("token").isin(list(uses)))
         entries = entries.select(*self.keys, token).join(wanted.select("_token").hint(strategy), "_token", "semi")
 
+        if is_short and max(uses.values(), default=0) <= _FEW_FILTERS:
+            counted = wanted.withColumn("count", F.lit(0))
+        else:
+            counted = wanted.join(entries.groupBy("_token").count(), "_token", "left").fillna(0, "count")
         # Each token of a has_any filter is enough by itself.
-        counted = wanted.join(entries.groupBy("_token").count(), "_token", "left").fillna(0, "count")
         leads = counted.groupBy("filter_id", F.when(is_any, F.col("_token")).alias("_choice")).agg(
             F.min_by("_token", F.struct("count", "_token")).alias("_lead"), F.collect_set("_token").alias("_needed")
         )
@@ -170,9 +177,15 @@ class PathIndex(SearchIndex):
         return {"token": part}
 
 
-def _sorts_for(documents: DataFrame) -> int | None:
+def total_json_bytes() -> Column:
+    """Add up the size of the documents' JSON, as ``json_bytes``."""
+    return F.coalesce(F.sum(F.octet_length("doc_json")), F.lit(0)).alias("json_bytes")
+
+
+def _sorts_for(documents: DataFrame, size: int | None = None) -> int | None:
     """Give the number of tasks that sort the documents' entries, or None if one task could sort them all."""
-    size = documents.agg(F.sum(F.octet_length("doc_json"))).first()[0] or 0
+    if size is None:
+        size = documents.agg(total_json_bytes()).first()[0]
     if size <= _JSON_BYTES_PER_SORT:
         return None
     return max(documents.sparkSession.sparkContext.defaultParallelism, math.ceil(size / _JSON_BYTES_PER_SORT))

@@ -6,7 +6,7 @@ import functools
 from collections.abc import Callable, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from nestmill.functions.parsing import canonical
@@ -14,7 +14,7 @@ from nestmill.functions.predicates import Pattern
 from nestmill.operators.filters import match_containment, match_key_filters, usable_filters, vet_filters
 from nestmill.operators.joins import stack
 from nestmill.operators.records import flatten
-from nestmill.operators.search import KeyValueIndex, PathIndex, SearchIndex
+from nestmill.operators.search import KeyValueIndex, PathIndex, SearchIndex, total_json_bytes
 from nestmill.operators.staging import cached, materialize, scratch_scope, together
 from nestmill.operators.unnest import parse_documents
 from nestmill.plans.people import MAPS_AND_WELDS, WOMEN_AT_QUILLMERE
@@ -273,7 +273,11 @@ def _add_indexed(
     if table.has(batch):
         return
     with scratch_scope(source.sparkSession):
-        staged = materialize(documents_of(not_yet_in(table, source, row_id, batch)))
-        steps = (functools.partial(each.add, not_yet_in(each.table, staged, row_id, batch), batch) for each in indexes)
-        together(source.sparkSession, *steps)
+        size = Observation()
+        staged = materialize(documents_of(not_yet_in(table, source, row_id, batch)).observe(size, total_json_bytes()))
+
+        def add_to(index: SearchIndex) -> None:
+            index.add(not_yet_in(index.table, staged, row_id, batch), batch, size.get["json_bytes"])
+
+        together(source.sparkSession, *(functools.partial(add_to, index) for index in indexes))
         table.append(staged, batch)

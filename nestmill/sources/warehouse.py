@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from nestmill.operators.changes import conform, delete_where
 from nestmill.operators.joins import lookup
-from nestmill.operators.staging import materialize, scratch_scope
+from nestmill.operators.staging import literal_rows, materialize, scratch_scope
 from nestmill.session import configure, scratch_path
 from nestmill.sources.catalog import Catalog
 from nestmill.sources.filesystem import Files
@@ -234,8 +234,16 @@ class Table:
         self._store(base, change(self._read(base, base.folders)), None, replaced=base.folders)
 
     def delete(self, condition: Column) -> None:
-        """Delete the rows that meet the condition. Partitions that have none are not rewritten."""
+        """Delete the rows that meet the condition. Partitions that have none are not rewritten.
+
+        A condition on the partition column alone drops whole folders, without reading or writing any row.
+        """
         base = self._current()
+        if self._decides_by_partition(base, condition):
+            kept = _folders_of(delete_where(self._partitions(base), condition))
+            if len(kept) < len(base.folders):
+                self._commit(base, folders=sorted(kept))
+            return
         touched = base.folders
         if len(touched) > 1:
             touched = _folders_of(self._read(base, touched, with_folder=True).where(condition))
@@ -301,6 +309,21 @@ class Table:
         stored = self._read(version, folders, with_folder=True).select(key, "_folder")
         return _folders_of(lookup(stored, keys.select(key).distinct(), ["key"], "semi"))
 
+    def _decides_by_partition(self, version: _Version, condition: Column) -> bool:
+        """Tell whether a condition is sure to give all rows of a partition the same answer."""
+        if not (version.partition_by and version.folders):
+            return False
+        test = self._read(version, version.folders[:1]).where(condition)._jdf.queryExecution().analyzed()
+        columns = test.references()
+        return test.deterministic() and columns.size() == 1 and columns.head().name() == version.partition_by
+
+    def _partitions(self, version: _Version) -> DataFrame:
+        """Give each ``_folder`` with its value of the partition column."""
+        named = ((folder, _partition_of(folder)) for folder in version.folders)
+        value = F.col("text").try_cast(self._schema_at(version)[version.partition_by].dataType)
+        folders = literal_rows(self._spark, named, "_folder string, text string")
+        return folders.select("_folder", value.alias(version.partition_by))
+
     def _file_sizes(self, folder: str) -> list[int]:
         return self._files.sizes(f"{self.folder}/{folder}/part-*")
 

@@ -4,6 +4,7 @@ import json
 import re
 from collections import Counter
 from datetime import UTC, datetime
+from unittest.mock import patch
 
 import pytest
 
@@ -17,7 +18,7 @@ from tests import json_model as model
 from tests.inputs import assert_rows, grouped, rows_of, write_tables
 from tests.json_model import canonical
 from tests.settings import session_settings
-from tests.spies import physical_plan, written_frames
+from tests.spies import physical_plan, steps_of, written_frames
 from tests.test_warehouse import data_files, reopened
 
 KEY_KINDS = ("has_key", "has_any", "has_all")
@@ -192,3 +193,30 @@ def test_added_documents_are_indexed_without_shuffling_their_entries(spark, ware
         index.add(spark.range(2).selectExpr("id AS doc_id", "to_json(struct(id AS a)) AS doc_json"), Batch("feed"))
     assert "Exchange" not in physical_plan(frames[-1]).toString().partition("Generate")[0]
     assert rows_of(index.table.read().select("token", "doc_id")) == [("0", 0), ("1", 1), ("a", 0), ("a", 1)]
+
+
+def test_a_search_for_few_filters_reads_the_index_once(spark, warehouse):
+    documents = spark.range(20).selectExpr("id AS doc_id", "to_json(struct(id AS shared)) AS doc_json")
+    index = KeyValueIndex(warehouse.table("index"), ["doc_id"])
+    index.rebuild(documents)
+    tests = {number: ("contains", {"shared": number}) for number in (-1, 3, 7)}
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}), written_frames() as frames:
+        assert_rows(index.search_for(documents, tests).select("filter_id", "doc_id"), [(3, 3), (7, 7)])
+    scans = (step for step in steps_of(physical_plan(frames[-1])) if step.nodeName().startswith("Scan"))
+    assert sum("token_kind" in scan.schema().fieldNames() for scan in scans) == 1
+
+
+def test_added_documents_are_not_read_just_for_their_size(spark, inputs, warehouse):
+    responses = read_table(spark, inputs.folder, "weather_responses")
+    with patch.object(type(responses), "agg", side_effect=AssertionError("a further pass")):
+        searches.ObservationArchive(warehouse).add(responses, Batch("all", 2**63 - 1))
+    assert warehouse.read("raw_observations").count() == len(inputs.observations)
+
+
+def test_a_refresh_takes_an_empty_period_and_odd_responses(spark, tmp_path):
+    # These responses are made up for the test.
+    rainy = '{"list": [{"name": "Varnholt"}, {}, 5, {"name": null, "rain": null}]}'
+    texts = [(1, rainy), (1, rainy), (2, None), (3, ""), (4, '{"list": []}'), (None, rainy)]
+    rows = [{"response_id": n, "response": text, "captured_at": datetime(2024, 3, 2, tzinfo=UTC)} for n, text in texts]
+    folder = write_tables(tmp_path, weather_responses=[*rows, {"response_id": 5, "response": rainy}])
+    assert_rows(searches.weather_index_refresh(spark, folder), [(1, 1, 0, "Varnholt"), (5, 1, 3, None)] * 2)

@@ -14,7 +14,7 @@ from nestmill.sources.filesystem import Files
 from nestmill.sources.warehouse import Batch, Warehouse
 from tests import awkward
 from tests.inputs import assert_rows
-from tests.spies import rows_written
+from tests.spies import rows_written, written_frames
 
 
 def ids(*numbers):
@@ -103,6 +103,30 @@ def test_a_delete_rewrites_only_the_partitions_it_touches(spark, warehouse):
     assert {path.parent.name for path in data_files(table) - before} == {"part=1"}
 
 
+def test_a_delete_by_partition_reads_and_writes_no_rows(spark, warehouse):
+    table = warehouse.table("t", partition_by="part")
+    table.replace(spark.range(8).selectExpr("CAST(id % 4 - 1 AS int) AS part", "id"))
+    for path in data_files(table):
+        if path.parent.name == "part=-1":
+            # The damage is made up for the test: reading this partition would fail.
+            path.write_bytes(b"no Parquet")
+    with written_frames() as frames:
+        table.delete(F.nullif("part", F.lit(0)) < 2)
+        table.delete(F.col("part") > 9)
+    assert not frames
+    for rows in (table.read(), warehouse.catalog.read("t")):
+        assert_rows(rows, [(0, 1), (0, 5), (2, 3), (2, 7)])
+    table.delete(F.col("part") >= 0)
+    assert table.read().isEmpty()
+
+
+def test_a_delete_by_another_column_keeps_the_rest_of_its_partition(spark, warehouse):
+    table = warehouse.table("t", partition_by="part")
+    table.replace(spark.createDataFrame([(0, 1), (0, 1), (0, None), (1, 2)], "part int, id int"))
+    table.delete(F.col("id") == 1)
+    assert_rows(table.read(), [(0, None), (1, 2)])
+
+
 def test_a_run_removes_only_its_own_outdated_folders(spark, warehouse):
     warehouse.table("t").replace(spark.range(1))
     table = reopened(warehouse).table("t")
